@@ -1,0 +1,131 @@
+"""Bring the logged events and the tracking together."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pitchflow.config import BALL, DEFAULT, REFEREE, Config
+from pitchflow.functions.clock import MICROS_PER_SECOND, bucket
+from pitchflow.functions.geometry import distance
+from pitchflow.operators.blocks import BLOCK, overlapping_blocks, time_block
+from pitchflow.operators.events import COMPLETED, attribute, distinct_plays
+from pitchflow.operators.lookups import narrow_to_keys
+from pitchflow.operators.positions import ball_track, located_by_frame
+from pitchflow.operators.stages import STAGE
+from pitchflow.session import materialize
+
+PRESSURE_RADIUS = 5.0
+
+_STAGE_BUCKET_FRAMES = 100
+
+
+def events_at_frames(
+    events: DataFrame, positions: DataFrame, tolerance_seconds: float = 1.0, config: Config = DEFAULT
+) -> DataFrame:
+    """Each event with the ball's last frame at or before it, if that is within the tolerance.
+
+    This as-of join forms no pairs: events and frames are ordered on one timeline per block, along which
+    the latest frame is carried forward.
+    """
+    tolerance = round(tolerance_seconds * MICROS_PER_SECOND)
+    at = F.unix_micros("timestamp")
+    frames = ball_track(positions).select(
+        "match_id",
+        overlapping_blocks(at, config.block_seconds * MICROS_PER_SECOND, tolerance).alias(BLOCK),
+        at.alias("at"),
+        F.struct(
+            at.alias("at"), "frame_id", F.col("x").alias("ball_x"), F.col("y").alias("ball_y"),
+            "ball_possession", "ball_status",
+        ).alias("ball"),
+    )
+    logged = (
+        events.select("event_id", "match_id", "event_time", "calculated_frame")
+        .distinct()
+        .withColumns({BLOCK: time_block("event_time", config), "at": F.unix_micros("event_time")})
+    )
+    timeline = (
+        Window.partitionBy("match_id", BLOCK)
+        .orderBy("at", F.asc_nulls_last("ball.frame_id"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        logged.unionByName(frames, allowMissingColumns=True)
+        .withColumn("ball", F.last("ball", ignorenulls=True).over(timeline))
+        .where("event_id IS NOT NULL")
+        .withColumn("ball", F.when(F.col("at") - F.col("ball.at") <= tolerance, F.col("ball").dropFields("at")))
+        .selectExpr("event_id", "match_id", "event_time", "ball.*", "ball.frame_id - calculated_frame AS frame_drift")
+    )
+
+
+def plays_per_stage(stages: DataFrame, events: DataFrame) -> DataFrame:
+    """Each stage with the plays and shots logged during it, and the plays credited to the other team.
+
+    Actions are counted per frame first. The range join then runs as an equi-join on short frame buckets.
+    """
+    plays = distinct_plays(events, "match_id", "calculated_frame", "team", "evaluation")
+    shots = events.select(
+        "event_id", "match_id", "calculated_frame", attribute(events, "ShotAtGoal", "_Team").alias("team")
+    ).distinct()
+    actions = (
+        plays.unionByName(shots, allowMissingColumns=True)
+        .where("team IS NOT NULL AND calculated_frame IS NOT NULL")
+        .groupBy(F.col("match_id").alias("logged_match"), "calculated_frame", "team")
+        .agg(
+            F.count("play_context").alias("plays"),
+            F.count_if(F.col("evaluation") == COMPLETED).alias("completed"),
+            F.count_if(F.isnull("play_context")).alias("shots"),
+        )
+    )
+    first, last, logged = F.col("start_frame"), F.col("end_frame"), F.col("calculated_frame")
+    covering = stages.withColumn("bucket", overlapping_blocks(first, _STAGE_BUCKET_FRAMES, last - first))
+    during = (
+        (F.col("match_id") == F.col("logged_match"))
+        & (F.col("bucket") == bucket(logged, _STAGE_BUCKET_FRAMES))
+        & logged.between(first, last)
+    )
+    own = F.col("team") == F.col("team_id")
+
+    def total(figure: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(figure)).otherwise(0))
+
+    return (
+        covering.join(actions, during, "left")
+        .groupBy(*STAGE, "team_id", "possession_zone")
+        .agg(
+            total("plays", own).alias("n_plays"),
+            total("completed", own).alias("n_completed"),
+            total("plays", ~own).alias("n_other_team_plays"),
+            total("shots", own).alias("n_shots"),
+        )
+    )
+
+
+def pass_pressure(events: DataFrame, positions: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """For each play whose passer is tracked at that frame: the nearest opponent, and how many are close."""
+    plays = materialize(
+        distinct_plays(events, "match_id", "calculated_frame", "player", "evaluation").withColumnRenamed(
+            "calculated_frame", "frame_id"
+        )
+    )
+    frame = ["frame_id", "match_id"]
+    scenes = located_by_frame(narrow_to_keys(positions, plays.select(*frame), config))
+    passer = F.col("passer")
+
+    def is_opponent(entity: Column) -> Column:
+        return ~entity["team_id"].isin(BALL, REFEREE, passer["team_id"])
+
+    def measured(entity: Column) -> Column:
+        gap = distance(entity["x"], entity["y"], passer["x"], passer["y"])
+        return F.struct(gap.alias("gap"), entity["person_id"].alias("person_id"))
+
+    return (
+        plays.join(scenes, frame)
+        .where("array_contains(located.person_id, player)")
+        .withColumn("passer", F.filter("located", lambda entity: entity["person_id"] == F.col("player"))[0])
+        .withColumn("opponents", F.transform(F.filter("located", is_opponent), measured))
+        .select(
+            *plays.columns,
+            F.array_min("opponents")["person_id"].alias("nearest_opponent"),
+            F.array_min("opponents.gap").alias("nearest_distance"),
+            F.size(F.filter("opponents.gap", lambda gap: gap <= PRESSURE_RADIUS)).cast("long").alias("n_within_5m"),
+        )
+    )

@@ -1,0 +1,85 @@
+"""Reports on the ball: who has it, when it is in play, and who is near it."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from pitchflow.config import ALIVE, DEFAULT, GUEST, HOME, Config
+from pitchflow.functions.entities import is_ball
+from pitchflow.functions.geometry import distance
+from pitchflow.functions.rounding import percentage
+from pitchflow.operators.blocks import in_blocks
+from pitchflow.operators.lookups import join_match_summaries
+from pitchflow.operators.positions import ball_track, located_by_frame, select_entities
+from pitchflow.operators.runs import RUN, Measure, collapse_runs
+
+BALL_CODES = ("ball_possession", "ball_status")
+
+
+def possession_share(positions: DataFrame, match_info: DataFrame) -> DataFrame:
+    """Each side's percentage of a match's live-ball rows; null unless both sides have had the ball."""
+    side = F.col("ball_possession")
+    counts = (
+        select_entities(positions, "ball")
+        .where(F.col("ball_status") == ALIVE)
+        .groupBy("match_id")
+        .agg(
+            F.nullifzero(F.count_if(side == HOME)).alias("home"),
+            F.nullifzero(F.count_if(side == GUEST)).alias("guest"),
+        )
+    )
+    both = F.col("home") + F.col("guest")
+    return join_match_summaries(counts, match_info).select(
+        "match_id",
+        "match_title",
+        "home_team_id",
+        "guest_team_id",
+        percentage(F.col("home"), both).alias("home_pct"),
+        percentage(F.col("guest"), both).alias("guest_pct"),
+    )
+
+
+def ball_status_summary(positions: DataFrame) -> DataFrame:
+    """Per ball status: its share of the ball's rows, and the ball's speed and displacement in it."""
+    figures = {
+        f"{statistic.__name__}_{measure}": statistic(measure)
+        for measure in ("speed", "distance")
+        for statistic in (F.min, F.max, F.avg)
+    }
+    by_status = (
+        select_entities(positions, "ball")
+        .groupBy("ball_status")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count("speed").alias("n_speed"),
+            *(figure.alias(name) for name, figure in figures.items()),
+        )
+    )
+    share = percentage(F.col("n_rows"), F.sum("n_rows").over(Window.partitionBy(F.lit(0))))
+    return by_status.select("ball_status", "n_rows", share.alias("pct"), "n_speed", *figures)
+
+
+def ball_transitions(positions: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """The ball rows whose side or status differs from the match's ball row before; nulls are no change."""
+    opening = Measure(F.min, F.struct("frame_id", "timestamp", *BALL_CODES, "x", "y", "speed"))
+    steady = collapse_runs(
+        in_blocks(ball_track(positions), config), ["match_id"], F.col("frame_id"), BALL_CODES, {"first": opening}
+    )
+    in_order = Window.partitionBy("match_id").orderBy(RUN)
+    new_side, new_status = (F.col(code) != F.lag(code).over(in_order) for code in BALL_CODES)
+    return steady.withColumn("changed", new_side | new_status).where("changed").select("match_id", "first.*")
+
+
+def nearest_to_ball(positions: DataFrame) -> DataFrame:
+    """Rank the players and referees of each frame by their distance to the ball, then by id."""
+    frames = located_by_frame(
+        positions, *(F.max(F.when(is_ball(), F.col(axis))).alias(f"ball_{axis}") for axis in "xy")
+    )
+    to_ball = distance(F.col("x"), F.col("y"), F.col("ball_x"), F.col("ball_y"))
+    nearest_first = Window.partitionBy("frame_id", "match_id").orderBy("ball_distance", "person_id")
+    return (
+        frames.where("ball_x IS NOT NULL")
+        .select("match_id", "frame_id", "ball_x", "ball_y", F.inline("located"))
+        .where(~is_ball())
+        .select("match_id", "frame_id", "team_id", "person_id", to_ball.alias("ball_distance"))
+        .withColumn("distance_rank", F.row_number().over(nearest_first))
+    )

@@ -1,0 +1,123 @@
+"""Passing: who plays to whom, who is central, and what each zone is worth."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pitchflow.config import DEFAULT, FIRST_HALF, SECOND_HALF, Config
+from pitchflow.functions.geometry import length, zone_at
+from pitchflow.functions.rounding import round_half_up
+from pitchflow.operators.directions import attach_direction
+from pitchflow.operators.equations import MAX_UNKNOWNS_PER_TASK, solve_small_systems, solve_systems
+from pitchflow.operators.events import COMPLETED, attribute, distinct_plays, has_child
+from pitchflow.operators.lookups import attach_match_context
+from pitchflow.session import materialize
+
+PLAY_POINTS = ("x_source_position", "y_source_position", "x_position", "y_position")
+
+
+def play_length() -> Column:
+    """The distance from where a play began to where it was aimed."""
+    from_x, from_y, to_x, to_y = map(F.col, PLAY_POINTS)
+    return length(to_x - from_x, to_y - from_y)
+
+
+def pass_network(events: DataFrame) -> DataFrame:
+    """One edge for each team, player and recipient, over the completed plays of all matches."""
+    edges = (
+        distinct_plays(events, "match_id", "team", "player", "recipient", "evaluation", *PLAY_POINTS)
+        .where(F.col("evaluation") == COMPLETED)
+        .where("team IS NOT NULL AND player != recipient")
+        .groupBy("team", "player", "recipient")
+        .agg(
+            F.count("*").alias("n_plays"),
+            F.count_distinct("match_id").alias("n_matches"),
+            F.avg(play_length()).alias("avg_length"),
+        )
+    )
+    share = F.col("n_plays") / F.sum("n_plays").over(Window.partitionBy("team", "player"))
+    return edges.select("team", "player", "recipient", "n_plays", "n_matches", share.alias("share"), "avg_length")
+
+
+def pass_network_rank(
+    network: DataFrame, damping: float = 0.85, max_unknowns: int = MAX_UNKNOWNS_PER_TASK
+) -> DataFrame:
+    """Each person's weighted PageRank within their team's `pass_network`.
+
+    Random jumps and persons who never pass both spread their weight evenly. The ranks are therefore
+    proportional to the solution of x = 1 + damping * (incoming shares of x).
+    """
+    edges = materialize(network.select("team", "player", "recipient", "n_plays", "share"))
+    persons = (
+        edges.selectExpr("team", "stack(2, player, n_plays, 0L, recipient, 0L, n_plays) AS (unknown, made, got)")
+        .groupBy("team", "unknown")
+        .agg(F.sum("made").alias("plays_made"), F.sum("got").alias("plays_received"))
+    )
+    passed_on = edges.select(
+        "team",
+        F.col("recipient").alias("unknown"),
+        F.col("player").alias("depends_on"),
+        (F.col("share") * damping).alias("weight"),
+    )
+    jumps = persons.select("team", "unknown", F.lit(1.0).alias("weight"))
+    ranks = materialize(solve_systems(passed_on.unionByName(jumps, allowMissingColumns=True), "team", max_unknowns))
+    totals = ranks.groupBy("team").agg(F.sum("value").alias("total"))
+    return (
+        persons.join(ranks, ["team", "unknown"])
+        .join(totals, "team")
+        .selectExpr("team", "unknown AS person_id", "plays_made", "plays_received", "value / total AS centrality")
+    )
+
+
+def zone_threat(
+    events: DataFrame, positions: DataFrame, match_info: DataFrame, config: Config = DEFAULT
+) -> DataFrame:
+    """Expected threat: the chance that a chain of completed plays from each zone ends in a goal.
+
+    The tracking tells which way each team attacks. Actions that cannot be oriented are left out.
+    """
+    frame = F.col("calculated_frame")
+    half = F.when(frame < config.second_half_start, FIRST_HALF).when(frame < config.extra_time_start, SECOND_HALF)
+    actions = attach_match_context(_ball_actions(events).withColumn("game_section", half), match_info, config)
+    oriented = attach_direction(actions, positions, match_info, config, team="team").dropna(
+        subset=["attacking_direction", "pitch_x", "pitch_y", *PLAY_POINTS]
+    )
+
+    def zone(x: str, y: str) -> Column:
+        turned = F.col("attacking_direction") == -1
+        point = (
+            F.when(turned, round_half_up(F.col(extent) - F.col(value), 2)).otherwise(F.col(value))
+            for value, extent in ((x, "pitch_x"), (y, "pitch_y"))
+        )
+        return zone_at(*point, config)
+
+    outcomes = oriented.groupBy(
+        zone(*PLAY_POINTS[:2]).alias("unknown"),
+        F.when(F.col("evaluation") == COMPLETED, zone(*PLAY_POINTS[2:])).alias("depends_on"),
+    ).agg(F.count("*").alias("actions"), F.count("scored").alias("shots"), F.count_if("scored").alias("goals"))
+    from_zone = Window.partitionBy("unknown")
+    totals = {f"n_{name}": F.sum(name).over(from_zone) for name in ("actions", "shots", "goals")}
+    successes = F.when(F.isnull("depends_on"), F.col("goals")).otherwise(F.col("actions"))
+    terms = materialize(
+        outcomes.withColumns(totals).withColumns({"pitch": F.lit(0), "weight": successes / F.col("n_actions")})
+    )
+    zones = terms.select("unknown", *totals).distinct()
+    return zones.join(solve_small_systems(terms, "pitch"), "unknown").selectExpr(
+        "unknown AS zone_id", *totals, "value AS threat"
+    )
+
+
+def _ball_actions(events: DataFrame) -> DataFrame:
+    """The distinct plays and shots. A shot starts where it happened, and only shots have `scored`."""
+    plays = distinct_plays(events, "match_id", "calculated_frame", "team", "evaluation", *PLAY_POINTS)
+    shots = events.where(has_child(events, "ShotAtGoal")).select(
+        "event_id",
+        "match_id",
+        "calculated_frame",
+        attribute(events, "ShotAtGoal", "_Team").alias("team"),
+        has_child(events, "ShotAtGoal", "SuccessfulShot").alias("scored"),
+        "x_position",
+        "y_position",
+        F.col("x_position").alias("x_source_position"),
+        F.col("y_position").alias("y_source_position"),
+    )
+    return plays.unionByName(shots.distinct(), allowMissingColumns=True)

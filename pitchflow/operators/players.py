@@ -1,0 +1,89 @@
+"""Reports on single players: their paths, workload and fast runs."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from pitchflow.config import DEFAULT, Config
+from pitchflow.operators import runs
+from pitchflow.operators.blocks import BLOCK, frame_block, split_into_blocks
+from pitchflow.operators.bronze import ball_distance, previous_frame
+from pitchflow.operators.positions import distinct_positions, select_entities
+from pitchflow.operators.presence import TRACK, continued_frames
+from pitchflow.operators.ranking import block_offsets, ordered_head
+
+PERSON_IN_MATCH = ("match_id", "person_id")
+
+# Speeds in m/s: where high-speed running begins, and above which a reading is a tracking fault.
+HIGH_SPEED = 5.5
+TOP_HUMAN_SPEED = 12.0
+
+_TRACED = ("x", "y", "speed", "ball_distance")
+_TRACE_COLUMNS = tuple(name for column in _TRACED for name in (column, f"prev_{column}"))
+
+
+def entity_trace(bronze: DataFrame, match_id: str, person_id: str, limit: int | None = None) -> DataFrame:
+    """One person's current and previous values in frame order, from a stored bronze layer."""
+    own = bronze.where((F.col("match_id") == match_id) & (F.col("person_id") == person_id))
+    return ordered_head(own.select("frame_id", *_TRACE_COLUMNS), ["frame_id"], limit)
+
+
+def entity_traces(positions: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """Every entity's path through its match, numbered by `step`, with the previous values beside it."""
+    blocks = split_into_blocks(distinct_positions(positions), config, lookback=1)
+    traced = previous_frame(ball_distance(blocks), _TRACED)
+    track_block = [*PERSON_IN_MATCH, BLOCK]
+    steps = continued_frames(positions).withColumn(BLOCK, frame_block(config))
+    in_block = F.row_number().over(Window.partitionBy("match_id", BLOCK, "person_id").orderBy("frame_id"))
+    return (
+        traced.withColumn("step", in_block)
+        .join(block_offsets(steps, PERSON_IN_MATCH), track_block)
+        .withColumn("step", (F.col("_offset") + F.col("step")).cast("int"))
+        .select(*PERSON_IN_MATCH, "step", "frame_id", *_TRACE_COLUMNS)
+    )
+
+
+def sheet_entries(players: DataFrame, *columns: str) -> DataFrame:
+    """Each listed player of a match once, with the given columns of the match sheet."""
+    return players.select(*PERSON_IN_MATCH, *columns).distinct()
+
+
+def player_workload(positions: DataFrame, players: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """Each tracked player's time, distance and speed per match, with their entry on the match sheet."""
+    plausible_speed = F.when(F.col("speed") <= TOP_HUMAN_SPEED, F.col("speed"))
+    figures = {
+        "tracked_sec": F.count("*") / config.frames_per_second,
+        "total_distance": F.sum("distance"),
+        "avg_speed": F.avg(plausible_speed),
+        "top_speed": F.max(plausible_speed),
+    }
+    workload = (
+        distinct_positions(select_entities(positions, "player"))
+        .groupBy(*PERSON_IN_MATCH, "team_id")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    )
+    listed = sheet_entries(players, "short_name", "playing_position").withColumn("listed", F.lit(True))
+    return workload.join(listed, list(PERSON_IN_MATCH), "left").select(
+        *PERSON_IN_MATCH,
+        "team_id",
+        F.isnotnull("listed").alias("on_sheet"),
+        "short_name",
+        "playing_position",
+        *figures,
+    )
+
+
+def high_speed_runs(positions: DataFrame, min_seconds: float = 1.0, config: Config = DEFAULT) -> DataFrame:
+    """The unbroken stretches of at least `min_seconds` in which a player runs at high speed."""
+    fast = select_entities(positions, "player").where(F.col("speed").between(HIGH_SPEED, TOP_HUMAN_SPEED))
+    measures = {
+        "num_frames": runs.count_rows(),
+        "top_speed": runs.Measure(F.max, "speed"),
+        "run_distance": runs.Measure(F.sum, "distance"),
+    }
+    frames = distinct_positions(fast).withColumn(BLOCK, frame_block(config))
+    return (
+        runs.collapse_runs(frames, TRACK, F.col("frame_id"), [], measures, max_step=1)
+        .where(F.col("num_frames") >= min_seconds * config.frames_per_second)
+        .withColumnsRenamed({runs.RUN_START: "start_frame", runs.RUN_END: "end_frame"})
+        .select(*PERSON_IN_MATCH, "start_frame", "end_frame", "game_section", "team_id", *measures)
+    )

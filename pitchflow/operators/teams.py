@@ -1,0 +1,122 @@
+"""Reports on teams frame by frame: shape, defensive line, momentum and the use of the zones."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pitchflow.config import DEFAULT, Config
+from pitchflow.functions.entities import is_active, is_ball, is_player, is_referee
+from pitchflow.functions.geometry import pitch_zone
+from pitchflow.functions.rounding import from_units, to_units
+from pitchflow.operators.blocks import BLOCK, frame_block, split_into_blocks
+from pitchflow.operators.positions import SECTION, select_entities
+
+
+def zone_occupancy(bronze: DataFrame) -> DataFrame:
+    """The entity-frames spent in each zone, by kind. `n_unplaced` of them are there for lack of a position."""
+    return bronze.groupBy("zone_id", "pitch_zone").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(is_player()).alias("n_player"),
+        F.count_if(is_ball()).alias("n_ball"),
+        F.count_if(is_referee()).alias("n_referee"),
+        F.count_if(F.isnull("x_norm") | F.isnull("y_norm")).alias("n_unplaced"),
+    )
+
+
+def player_zone_occupancy(bronze: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """The player-frames per zone when binning `raw` and `normalised` coordinates, to show why both differ."""
+    zones = select_entities(bronze, "player").select(
+        pitch_zone(F.col("x"), F.col("y"), config).alias("raw"),
+        pitch_zone(F.col("x_norm"), F.col("y_norm"), config).alias("normalised"),
+    )
+    return (
+        zones.unpivot([], zones.columns, "coordinates", "pitch_zone")
+        .groupBy("coordinates", "pitch_zone")
+        .agg(F.count("*").alias("n_rows"))
+    )
+
+
+def outfield(players: Column) -> Column:
+    """A team's placed players other than the deepest, who is taken to be the keeper."""
+    return F.filter(
+        players, lambda player, index: (index > 0) & player["x_norm"].isNotNull() & player["y_norm"].isNotNull()
+    )
+
+
+def team_shape(silver: DataFrame) -> DataFrame:
+    """The mean height, length and width of each outfield in live play, with and without the ball."""
+    outfields = (
+        select_entities(silver, "non_ball")
+        .where(is_active())
+        .withColumn("outfield", outfield(F.col("players")))
+        .selectExpr(*SECTION, "team_id", "has_possession", "outfield.x_norm AS xs", "outfield.y_norm AS ys")
+    )
+    shaped = F.size("xs") >= 2
+    height = F.try_divide(F.aggregate("xs", F.lit(0.0), lambda total, x: total + x), F.size("xs"))
+    return (
+        outfields.groupBy(*SECTION, "team_id", "has_possession")
+        .agg(
+            F.count_if(shaped).alias("n_frames"),
+            F.avg(F.when(shaped, height)).alias("avg_height"),
+            F.avg(F.when(shaped, F.array_max("xs") - F.array_min("xs"))).alias("avg_length"),
+            F.avg(F.when(shaped, F.array_max("ys") - F.array_min("ys"))).alias("avg_width"),
+        )
+        .where("n_frames > 0")
+    )
+
+
+def defensive_line_by_zone(held: DataFrame) -> DataFrame:
+    """How high each team holds its offside line in live play without the ball, by the ball's zone.
+
+    `held` has the holder's rows with their opponent context. Lines are whole centimetres, so the exact
+    median is read from a histogram whose size does not grow with the number of frames.
+    """
+    histogram = (
+        held.where(is_active() & F.isnotnull("opponent_offside_line"))
+        .groupBy(
+            F.col("opponent_id").alias("team_id"),
+            F.col("opponent_possession_zone").alias("possession_zone"),
+            "match_id",
+            F.col("opponent_offside_line").alias("line"),
+        )
+        .agg(F.count("*").alias("frames"))
+    )
+    return histogram.groupBy("team_id", "possession_zone").agg(
+        F.sum("frames").alias("n_frames"),
+        F.count_distinct("match_id").alias("n_matches"),
+        (F.sum(F.col("line") * F.col("frames")) / F.sum("frames")).alias("avg_offside_line"),
+        F.percentile("line", 0.5, F.col("frames")).alias("median_offside_line"),
+    )
+
+
+def rolling_momentum(silver: DataFrame, seconds: int = 5, config: Config = DEFAULT) -> DataFrame:
+    """For each team and frame: its live possession and progress toward goal over the last `seconds`.
+
+    Each figure is the difference of two running totals, so its cost does not depend on the span.
+    """
+    span = seconds * config.frames_per_second
+    held = F.col("has_possession") & is_active()
+    frames = select_entities(silver, "non_ball").select(
+        *SECTION,
+        "frame_id",
+        "team_id",
+        held.cast("int").alias("held"),
+        F.when(held, to_units(F.col("frame_score"))).alias("gain"),
+    )
+    track = Window.partitionBy("match_id", BLOCK, "game_section", "team_id").orderBy("frame_id")
+
+    def over_span(total: Column) -> Column:
+        until_now = total.over(track.rangeBetween(Window.unboundedPreceding, 0))
+        before_span = total.over(track.rangeBetween(Window.unboundedPreceding, -span))
+        return F.zeroifnull(until_now) - F.zeroifnull(before_span)
+
+    figures = {
+        "span_frames": over_span(F.count("*")),
+        "held_frames": over_span(F.sum("held")),
+        "momentum": from_units(over_span(F.sum("gain"))),
+    }
+    return (
+        split_into_blocks(frames, config, lookback=span - 1)
+        .withColumns(figures)
+        .where(F.col(BLOCK) == frame_block(config))
+        .select(*SECTION, "frame_id", "team_id", *figures)
+    )

@@ -1,0 +1,128 @@
+"""How the ball moves from zone to zone, read from consecutive rows of the flat stage table.
+
+The windows here span the stages of one half: a few hundred rows, and never more than it has frames.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from pitchflow.config import DEFAULT, Config
+from pitchflow.functions.geometry import THIRDS, zone_id
+from pitchflow.functions.rounding import from_units, to_units
+from pitchflow.operators.equations import solve_small_systems
+from pitchflow.operators.positions import SECTION
+from pitchflow.operators.ranking import sum_before, top_k
+from pitchflow.operators.stages import POSSESSION
+from pitchflow.session import materialize
+
+# The outcomes of a stage other than a move to another zone.
+LOST = "lost"
+END = "end"
+
+
+def in_stage_order() -> WindowSpec:
+    """The window over the stages of a half, in the order of play."""
+    return Window.partitionBy(*SECTION).orderBy("stage_id")
+
+
+def stage_outcome() -> Column:
+    """The next zone if the team keeps the ball, `lost` if it does not, and `end` after a half's last stage."""
+    next_team = F.lead("team_id").over(in_stage_order())
+    return (
+        F.when(next_team.isNull(), END)
+        .when(next_team != F.col("team_id"), LOST)
+        .otherwise(F.lead("possession_zone").over(in_stage_order()))
+    )
+
+
+def zone_move_matrix(stages: DataFrame) -> DataFrame:
+    """For each team and zone: how often each outcome follows, and after how long."""
+    moves = (
+        stages.withColumns({"from_zone": F.col("possession_zone"), "outcome": stage_outcome()})
+        .groupBy("team_id", "from_zone", "outcome")
+        .agg(F.count("*").alias("n_stages"), F.avg("duration_sec").alias("avg_duration_sec"))
+    )
+    share = F.col("n_stages") / F.sum("n_stages").over(Window.partitionBy("team_id", "from_zone"))
+    return moves.select("team_id", "from_zone", "outcome", "n_stages", share.alias("share"), "avg_duration_sec")
+
+
+def possession_routes(stages: DataFrame) -> DataFrame:
+    """Each possession's route through the zones, such as `2>5>8`, its length and its approach to goal."""
+    steps = stages.withColumns(
+        {
+            "step": F.struct("stage_id", zone_id(F.col("possession_zone")).cast("string").alias("zone")),
+            "elapsed": sum_before("num_frames", POSSESSION, ["stage_id"]),
+        }
+    )
+    in_final_third = F.col("possession_zone").startswith(THIRDS[-1])
+    return steps.groupBy(*POSSESSION, "team_id").agg(
+        F.array_join(F.sort_array(F.collect_list("step"))["zone"], ">").alias("route"),
+        F.count("*").alias("n_stages"),
+        F.min("start_frame").alias("start_frame"),
+        F.max("end_frame").alias("end_frame"),
+        F.sum("num_frames").alias("num_frames"),
+        from_units(F.sum(to_units(F.col("cumulative_score")))).alias("total_score"),
+        F.min("min_ball_distance_target").alias("min_goal_distance"),
+        F.min(F.when(in_final_third, F.col("elapsed"))).alias("frames_to_final_third"),
+    )
+
+
+def frequent_zone_routes(stages: DataFrame, length: int = 3, k: int = 10) -> DataFrame:
+    """Each team's `k` most widespread patterns of `length` consecutive zones within a possession."""
+    possession = Window.partitionBy(*POSSESSION).orderBy("stage_id")
+    zone = zone_id(F.col("possession_zone"))
+    zones = [zone, *(F.lead(zone, ahead).over(possession) for ahead in range(1, length))]
+    patterns = (
+        stages.withColumn("pattern", F.when(zones[-1].isNotNull(), F.concat_ws(">", *zones)))
+        .where("pattern IS NOT NULL")
+        .groupBy(*POSSESSION, "team_id", "pattern")
+        .agg(F.count("*").alias("occurrences"))
+        .groupBy("team_id", "pattern")
+        .agg(F.count("*").alias("n_possessions"), F.sum("occurrences").alias("n_occurrences"))
+    )
+    order = [F.desc("n_possessions"), F.desc("n_occurrences"), "pattern"]
+    return top_k(patterns, order, k, per=["team_id"]).select(
+        "team_id", "place", "pattern", "n_possessions", "n_occurrences"
+    )
+
+
+def turnovers_by_zone(stages: DataFrame, quick_seconds: float = 5, config: Config = DEFAULT) -> DataFrame:
+    """Where each team loses the ball, and how soon it wins it back.
+
+    The two teams' possessions alternate, so the next one is the loss and the one after it the regain.
+    """
+    possessions = stages.groupBy(*POSSESSION, "team_id").agg(
+        F.max_by("possession_zone", "stage_id").alias("possession_zone"), F.min("start_frame").alias("start")
+    )
+    in_order = Window.partitionBy(*SECTION).orderBy("possession_id")
+    lost_at, regained_at = (F.lead("start", ahead).over(in_order) for ahead in (1, 2))
+    return (
+        possessions.withColumns({"lost": lost_at.isNotNull(), "delay": regained_at - lost_at})
+        .where("lost")
+        .groupBy("team_id", "possession_zone")
+        .agg(
+            F.count("*").alias("n_losses"),
+            F.count("delay").alias("n_regained"),
+            F.count_if(F.col("delay") <= quick_seconds * config.frames_per_second).alias("n_quick_regains"),
+            (F.avg("delay") / config.frames_per_second).alias("avg_delay_sec"),
+        )
+    )
+
+
+def zone_reach_probability(stages: DataFrame, target: str = "final-third_centre") -> DataFrame:
+    """Each team's chance of carrying a possession from a zone into `target`, as an absorbing Markov chain."""
+    moves = materialize(zone_move_matrix(stages).withColumnRenamed("from_zone", "unknown"))
+    arrived = F.col("unknown") == target
+    terms = moves.select(
+        "team_id",
+        "unknown",
+        F.when(~arrived, F.col("outcome")).alias("depends_on"),
+        F.when(arrived, 1.0).otherwise(F.col("share")).alias("weight"),
+    ).distinct()
+    zones = moves.groupBy("team_id", "unknown").agg(F.sum("n_stages").alias("n_stages"))
+    return zones.join(solve_small_systems(terms, "team_id"), ["team_id", "unknown"]).select(
+        "team_id",
+        F.col("unknown").alias("possession_zone"),
+        "n_stages",
+        F.least("value", F.lit(1.0)).alias("reach_probability"),
+    )
