@@ -8,8 +8,9 @@ from pitchflow.functions.clock import MICROS_PER_SECOND, bucket
 from pitchflow.functions.geometry import distance
 from pitchflow.operators.blocks import BLOCK, overlapping_blocks, time_block
 from pitchflow.operators.events import COMPLETED, attribute, distinct_plays
+from pitchflow.operators.frames import nest_frames
 from pitchflow.operators.lookups import narrow_to_keys
-from pitchflow.operators.positions import ball_track, located_by_frame
+from pitchflow.operators.positions import ball_track
 from pitchflow.operators.stages import STAGE
 from pitchflow.session import materialize
 
@@ -107,7 +108,8 @@ def pass_pressure(events: DataFrame, positions: DataFrame, config: Config = DEFA
         )
     )
     frame = ["frame_id", "match_id"]
-    scenes = located_by_frame(narrow_to_keys(positions, plays.select(*frame), config))
+    located = narrow_to_keys(positions.dropna(subset=["x", "y"]), plays.select(*frame), config)
+    scenes = nest_frames(located, ["x", "y"], keys=frame)
     passer = F.col("passer")
 
     def is_opponent(entity: Column) -> Column:
@@ -119,9 +121,9 @@ def pass_pressure(events: DataFrame, positions: DataFrame, config: Config = DEFA
 
     return (
         plays.join(scenes, frame)
-        .where("array_contains(located.person_id, player)")
-        .withColumn("passer", F.filter("located", lambda entity: entity["person_id"] == F.col("player"))[0])
-        .withColumn("opponents", F.transform(F.filter("located", is_opponent), measured))
+        .where("array_contains(entities.person_id, player)")
+        .withColumn("passer", F.filter("entities", lambda entity: entity["person_id"] == F.col("player"))[0])
+        .withColumn("opponents", F.transform(F.filter("entities", is_opponent), measured))
         .select(
             *plays.columns,
             F.array_min("opponents")["person_id"].alias("nearest_opponent"),

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from pitchflow.config import ALIVE, DEFAULT, GUEST, HOME, Config
 from pitchflow.functions.entities import is_ball
-from pitchflow.functions.geometry import distance
 from pitchflow.functions.rounding import percentage
 from pitchflow.operators.blocks import in_blocks
+from pitchflow.operators.bronze import ball_distance
+from pitchflow.operators.frames import nest_frames
 from pitchflow.operators.lookups import join_match_summaries
-from pitchflow.operators.positions import ball_track, located_by_frame, select_entities
+from pitchflow.operators.positions import ball_track, select_entities
 from pitchflow.operators.runs import RUN, Measure, collapse_runs
 
 BALL_CODES = ("ball_possession", "ball_status")
@@ -71,15 +72,14 @@ def ball_transitions(positions: DataFrame, config: Config = DEFAULT) -> DataFram
 
 def nearest_to_ball(positions: DataFrame) -> DataFrame:
     """Rank the players and referees of each frame by their distance to the ball, then by id."""
-    frames = located_by_frame(
-        positions, *(F.max(F.when(is_ball(), F.col(axis))).alias(f"ball_{axis}") for axis in "xy")
-    )
-    to_ball = distance(F.col("x"), F.col("y"), F.col("ball_x"), F.col("ball_y"))
-    nearest_first = Window.partitionBy("frame_id", "match_id").orderBy("ball_distance", "person_id")
+    frame = ("frame_id", "match_id")
+    frames = nest_frames(positions.dropna(subset=["x", "y"]), ["x", "y"], of_ball=["x", "y"], keys=frame)
     return (
-        frames.where("ball_x IS NOT NULL")
-        .select("match_id", "frame_id", "ball_x", "ball_y", F.inline("located"))
+        frames.where("the_ball_x IS NOT NULL")
+        .select("*", F.inline("entities"))
         .where(~is_ball())
-        .select("match_id", "frame_id", "team_id", "person_id", to_ball.alias("ball_distance"))
-        .withColumn("distance_rank", F.row_number().over(nearest_first))
+        .select("match_id", "frame_id", "team_id", "person_id", ball_distance().alias("ball_distance"))
+        .withColumn(
+            "distance_rank", F.row_number().over(Window.partitionBy(*frame).orderBy("ball_distance", "person_id"))
+        )
     )

@@ -43,10 +43,9 @@ def in_blocks(rows: DataFrame, config: Config = DEFAULT) -> DataFrame:
     return rows if BLOCK in rows.columns else split_into_blocks(rows, config)
 
 
-def same_frame(rows: DataFrame) -> WindowSpec:
-    """The window over all rows of a frame, which reuses the blocks of `rows` if there are any."""
-    blocks = [BLOCK] if BLOCK in rows.columns else []
-    return Window.partitionBy("match_id", *blocks, "frame_id")
+def same_frame() -> WindowSpec:
+    """The window over all rows of a frame, for rows that are partitioned into blocks."""
+    return Window.partitionBy("frame_id", "match_id", BLOCK)
 
 
 def cluster_by_match(rows: DataFrame, config: Config = DEFAULT) -> DataFrame:

@@ -1,156 +1,80 @@
-"""The state of play in every frame, straight from the raw positions.
+"""Positions nested by frame.
 
-This is the short way to silver's metrics, for jobs that store no layers. Bronze sorts every position
-twice to put its previous frame beside it. Yet the metrics only ask whether a player *has* a previous
-frame, which the presence masks tell. So the positions are shuffled just once here, already nested by
-frame and with copies removed, and every later step sees one row per frame.
+Nearly every question about a position concerns its frame: where the ball is, who holds it, what was
+there one frame earlier. So the positions are shuffled once, by frame, with copies removed on the way.
+Joins, sorts and windows then handle one row per frame, not one for each of its two dozen entities.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchflow.config import BALL, DEFAULT, Config
-from pitchflow.functions import entities, geometry
-from pitchflow.operators.blocks import split_into_blocks
-from pitchflow.operators.bronze import normalize_coordinates, previous_frame
+from pitchflow.functions.entities import for_holder, holding_team
+from pitchflow.operators.blocks import BLOCK, split_into_blocks
 from pitchflow.operators.directions import attach_both_directions
-from pitchflow.operators.lookups import MATCH_CONTEXT, attach_match_context
-from pitchflow.operators.positions import select_entities
-from pitchflow.operators.presence import track_starts
-from pitchflow.operators.silver import side_metrics, team_metrics
+from pitchflow.operators.lookups import attach_match_context
 
+# The frame number leads because Spark's sorter compares a prefix of the first key before anything else.
 FRAME = ("frame_id", "match_id", "game_section")
 
-_BALL_READINGS = ("x", "y", "speed", "distance", "ball_possession", "ball_status")
-_METRIC_FIELDS = ("x_norm", "speed", "distance")
-_BALL_HISTORY = ("x", "y", "x_norm", "y_norm")
 
-
-def frame_states(
-    positions: DataFrame,
-    match_info: DataFrame,
-    config: Config = DEFAULT,
-    *,
-    fields: Sequence[str] = ("x",),
-    whole_team: bool = False,
+def nest_frames(
+    positions: DataFrame, measures: Sequence[str], of_ball: Sequence[str] = (), keys: Sequence[str] = FRAME
 ) -> DataFrame:
-    """One row per frame that directly follows another, with its match context, `ball` and `clubs`.
-
-    As in bronze, an entity counts only if it was also tracked one frame earlier; `ball` is null
-    otherwise. `clubs` has a `team_id` and the `players` of each club, deepest first.
+    """One row per frame, with its `timestamp` and its distinct `entities`: team, person and `measures`.
 
-    Args:
-        fields: The raw columns to keep for each player; `x` and `y` become `x_norm` and `y_norm`. Jobs
-            that only follow the ball save time by keeping none. Their offside lines are then null.
-        whole_team: Whether to keep all players, not just the two deepest that the metrics need.
+    The ball's value of each column in `of_ball` is also put beside them, such as `the_ball_x`.
+    Spark does not collect the entities for a query that never looks at them.
     """
-    frames = _nest_frames(select_entities(positions, "non_referee"), fields)
-    frames = attach_both_directions(attach_match_context(frames, match_info, config), positions, match_info, config)
-    ordered = frames.withColumn("continuing", _sort_by_depth(F.col("continuing"), fields))
-    holder = entities.holding_team(F.col("ball_possession"))
-    summary = ordered.select(
-        *FRAME,
-        "timestamp",
-        *MATCH_CONTEXT,
-        *_BALL_READINGS,
-        "has_ball",
-        holder.alias("holder_id"),
-        F.when(F.array_contains("tracked.team_id", holder), _direction(holder)).alias("attacking_direction"),
-        _split_by_club(F.col("continuing"), whole_team, lambda player: _placed(player, fields)).alias("clubs"),
-    )
-    blocks = split_into_blocks(normalize_coordinates(summary), config, lookback=1)
-    followed = previous_frame(blocks, ["has_ball", *_BALL_HISTORY], entity=())
-    ball = F.struct(
-        *_BALL_READINGS,
-        "attacking_direction",
-        "x_norm",
-        "y_norm",
-        geometry.zone_at(F.col("x_norm"), F.col("y_norm"), config).alias("zone_id"),
-        *(f"prev_{name}" for name in _BALL_HISTORY),
-    )
-    return followed.withColumn("ball", F.when(F.expr("has_ball AND prev_has_ball"), ball))
-
-
-def team_states(frames: DataFrame, config: Config = DEFAULT) -> DataFrame:
-    """Silver's rows and metrics from `frame_states`: a row for each club and one for the ball."""
-    teams = frames.selectExpr(
-        "*", f"posexplode(array_append(clubs.team_id, nvl2(ball, '{BALL}', NULL))) AS (_club, team_id)"
-    )
-    present = teams.where("team_id IS NOT NULL").withColumn("players", F.get("clubs", "_club")["players"])
-    return team_metrics(present, config)
-
-
-def holder_states(frames: DataFrame, config: Config = DEFAULT) -> DataFrame:
-    """From `frame_states`, the silver row of the team on the ball, with its opponent's metrics beside it."""
-    held = frames.where("ball IS NOT NULL AND array_contains(clubs.team_id, holder_id)").selectExpr(
-        "*",
-        "get(clubs, if(clubs[0].team_id = holder_id, 0, 1)) AS _holder",
-        "get(clubs, if(clubs[0].team_id = holder_id, 1, 0)) AS _opponent",
-    )
-    sides = held.withColumns(
-        {
-            "team_id": F.col("holder_id"),
-            "players": F.col("_holder.players"),
-            "play_state": entities.play_state(F.col("ball.ball_status")),
-            "has_possession": F.lit(True),
-            "opponent_id": F.col("_opponent.team_id"),
-            "opponent_players": F.col("_opponent.players"),
-            "opponent_ball": F.expr("nvl2(_opponent, ball, NULL)"),
-        }
-    )
-    return side_metrics(sides, {"": F.lit(True), "opponent_": F.lit(False)}, config)
-
-
-def _nest_frames(positions: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Per frame: the ball's readings, the `tracked` players and, among them, the `continuing` ones."""
-    on_ball = entities.is_ball()
-    frames = positions.groupBy(*FRAME).agg(
-        F.collect_set(F.when(~on_ball, F.struct("team_id", "person_id", *fields))).alias("tracked"),
+    # Built ahead of the aggregate, an entity reaches `collect_set` as a binary row that is cheap to hash.
+    packed = positions.withColumn("entity", F.struct("team_id", "person_id", *measures))
+    return packed.groupBy(*keys).agg(
         F.max("timestamp").alias("timestamp"),
-        F.bool_or(on_ball).alias("has_ball"),
-        *(F.max(F.when(on_ball, F.col(reading))).alias(reading) for reading in _BALL_READINGS),
-    )
-    starts = track_starts(positions).groupBy(*FRAME).agg(F.collect_set("person_id").alias("newcomers"))
-    newcomers = F.col("newcomers")
-    others = F.filter("tracked", lambda player: ~F.array_contains(newcomers, player["person_id"]))
-    return frames.join(starts, list(FRAME), "left").withColumn(
-        "continuing", F.when(newcomers.isNull(), F.col("tracked")).otherwise(others)
+        F.collect_set("entity").alias("entities"),
+        *(F.expr(f"max(if(team_id = '{BALL}', {column}, NULL)) AS {ball_column(column)}") for column in of_ball),
     )
 
 
-def _direction(team_id: Column) -> Column:
-    return F.try_element_at("directions", team_id)
-
-
-def _sort_by_depth(players: Column, fields: Sequence[str]) -> Column:
-    """Order a frame's players by team and then as their `x_norm` would, without computing it for all."""
-
-    def keyed(player: Column) -> Column:
-        signed = F.when(_direction(player["team_id"]) == 1, player["x"]).otherwise(-player["x"])
-        return F.struct(player["team_id"], geometry.depth(signed + F.col("pitch_x")), player.alias("player"))
+def ball_column(column: str) -> str:
+    """The name under which `nest_frames` keeps the ball's value of a column."""
+    return f"the_ball_{column.removeprefix('ball_')}"
 
-    return F.sort_array(F.transform(players, keyed))["player"] if "x" in fields else F.sort_array(players)
 
+def orient_frames(
+    frames: DataFrame, tracked_teams: Column, positions: DataFrame, match_info: DataFrame, config: Config = DEFAULT
+) -> DataFrame:
+    """Add the match context and `home_direction`, `guest_direction` and `ball_direction`.
 
-def _placed(player: Column, fields: Sequence[str]) -> Column:
-    entry = {"person_id": player["person_id"], **dict.fromkeys(_METRIC_FIELDS, F.lit(None).cast("double"))}
-    for field in fields:
-        if field in ("x", "y"):
-            extent = F.col(f"pitch_{field}")
-            entry[f"{field}_norm"] = geometry.normalize(player[field], extent, _direction(player["team_id"]))
-        else:
-            entry[field] = player[field]
-    return F.struct(*(value.alias(name) for name, value in entry.items()))
-
+    The ball takes the direction of the team in possession, provided that is among the `tracked_teams`.
+    """
+    known = attach_both_directions(attach_match_context(frames, match_info, config), positions, match_info, config)
+    home, guest = (F.try_element_at("directions", f"{side}_team_id") for side in ("home", "guest"))
+    code = F.col(ball_column("ball_possession"))
+    ball = F.when(F.array_contains(tracked_teams, holding_team(code)), for_holder(code, home, guest))
+    directions = {"home_direction": home, "guest_direction": guest, "ball_direction": ball}
+    return known.withColumns(directions).drop("directions")
 
-def _split_by_club(players: Column, whole_team: bool, entry: Callable[[Column], Column]) -> Column:
-    team_ids = players["team_id"]
 
-    def club(team_id: Column) -> Column:
-        deepest = F.slice(players, F.array_position(team_ids, team_id).cast("int"), 2)
-        own = F.filter(players if whole_team else deepest, lambda player: player["team_id"] == team_id)
-        return F.struct(team_id.alias("team_id"), F.transform(own, entry).alias("players"))
+def previous_frame(frames: DataFrame, columns: Sequence[str], config: Config = DEFAULT) -> DataFrame:
+    """Add `prev_<column>` from one frame earlier, in whatever section, and drop frames that have none.
 
-    return F.transform(F.array_distinct(team_ids), club)
+    The result is partitioned into blocks. Each borrows the frame before it, which has no predecessor
+    there and is thus dropped again.
+    """
+    in_order = Window.partitionBy("match_id", BLOCK).orderBy("frame_id")
+    previous = {f"prev_{column}": F.lag(column).over(in_order) for column in ("frame_id", *columns)}
+    return split_into_blocks(frames, config, lookback=1).withColumns(previous).where("prev_frame_id = frame_id - 1")
+
+
+def unnest_with_previous(frames: DataFrame) -> DataFrame:
+    """One row for each of the `entities` that is also among the `prev_entities`, with both its measures."""
+    measures = frames.schema["entities"].dataType.elementType.names[2:]
+    return (
+        frames.withColumn("_known", F.col("prev_entities.person_id"))
+        .selectExpr("*", "inline(entities)")
+        .selectExpr("*", "get(prev_entities, int(array_position(_known, person_id)) - 1) AS _before")
+        .where("_before IS NOT NULL")
+        .selectExpr("*", *(f"_before.{measure} AS prev_{measure}" for measure in measures))
+    )

@@ -12,10 +12,10 @@ from pitchflow.functions.entities import is_active
 from pitchflow.functions.rounding import from_units, mean_of_units, to_units
 from pitchflow.operators import runs
 from pitchflow.operators.blocks import BLOCK, in_blocks, same_frame
-from pitchflow.operators.frames import frame_states, holder_states
 from pitchflow.operators.positions import SECTION, select_entities
 from pitchflow.operators.ranking import sum_before
 from pitchflow.operators.runs import Measure
+from pitchflow.operators.states import frame_states, holder_states
 
 STAGE_KEYS = ("team_id", "possession_zone")
 
@@ -46,7 +46,7 @@ def opponent_context(silver: DataFrame, config: Config = DEFAULT) -> DataFrame:
     own_view = F.struct(
         F.col("team_id").alias("opponent_id"), *(F.col(name).alias(f"opponent_{name}") for name in _SIDE_COLUMNS)
     )
-    opponent = F.first(F.when(~F.col("has_possession"), own_view), ignorenulls=True).over(same_frame(clubs))
+    opponent = F.first(F.when(~F.col("has_possession"), own_view), ignorenulls=True).over(same_frame())
     return possessing_frames(clubs.withColumn("_other", opponent)).select("*", "_other.*").drop("_other")
 
 
@@ -131,8 +131,7 @@ def possession_zones(silver: DataFrame, config: Config = DEFAULT) -> DataFrame:
 
 def stages_from_positions(positions: DataFrame, match_info: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """The flat stages straight from raw positions, when no layer is stored."""
-    frames = frame_states(positions, match_info, config, fields=("x", "speed", "distance"))
-    return stage_metrics(holder_states(frames, config), config)
+    return stage_metrics(holder_states(frame_states(positions, match_info, config), config), config)
 
 
 def true_ball_stage_metrics(
@@ -145,12 +144,12 @@ def true_ball_stage_metrics(
     """
     ball = F.col("ball")
     before = [
-        geometry.normalize(ball[f"prev_{axis}"], F.col(f"pitch_{axis}"), ball["attacking_direction"])
+        geometry.normalize(ball[f"prev_{axis}"], F.col(f"pitch_{axis}"), F.col("ball_direction"))
         for axis in "xy"
     ]
     weight_before = geometry.proximity_weight(geometry.ball_distance_target(*before, F.lit(True), config))
     steady = geometry.frame_score(F.col("weight_ball_distance_target"), weight_before)
-    held = holder_states(frame_states(positions, match_info, config, fields=()), config)
+    held = holder_states(frame_states(positions, match_info, config), config)
     measures = {
         "score": Measure(F.sum, to_units(F.col("frame_score"))),
         "steady": Measure(F.sum, to_units(steady)),

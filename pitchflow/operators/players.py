@@ -1,15 +1,15 @@
 """Reports on single players: their paths, workload and fast runs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchflow.config import DEFAULT, Config
-from pitchflow.operators import runs
-from pitchflow.operators.blocks import BLOCK, frame_block, split_into_blocks
-from pitchflow.operators.bronze import ball_distance, previous_frame
+from pitchflow.operators import presence, runs
+from pitchflow.operators.blocks import BLOCK, frame_block
+from pitchflow.operators.bronze import MOMENTS, ball_distance
+from pitchflow.operators.frames import nest_frames, previous_frame, unnest_with_previous
 from pitchflow.operators.positions import distinct_positions, select_entities
-from pitchflow.operators.presence import TRACK, continued_frames
-from pitchflow.operators.ranking import block_offsets, ordered_head
+from pitchflow.operators.ranking import ordered_head
 
 PERSON_IN_MATCH = ("match_id", "person_id")
 
@@ -28,17 +28,18 @@ def entity_trace(bronze: DataFrame, match_id: str, person_id: str, limit: int |
 
 
 def entity_traces(positions: DataFrame, config: Config = DEFAULT) -> DataFrame:
-    """Every entity's path through its match, numbered by `step`, with the previous values beside it."""
-    blocks = split_into_blocks(distinct_positions(positions), config, lookback=1)
-    traced = previous_frame(ball_distance(blocks), _TRACED)
-    track_block = [*PERSON_IN_MATCH, BLOCK]
-    steps = continued_frames(positions).withColumn(BLOCK, frame_block(config))
-    in_block = F.row_number().over(Window.partitionBy("match_id", BLOCK, "person_id").orderBy("frame_id"))
+    """Every entity's path through its match, numbered by `step`, with the previous values beside it.
+
+    A step is the number of bits up to its frame in the presence masks, so no path has to be sorted.
+    """
+    frames = nest_frames(positions, ["x", "y", "speed"], of_ball=["x", "y"])
+    traced = unnest_with_previous(previous_frame(frames, ["entities", "the_ball_x", "the_ball_y"], config))
+    distances = {f"{moment}ball_distance": ball_distance(moment) for moment in MOMENTS}
+    step = F.col("steps_before") + F.bit_count(presence.bits_before_frame("all_continued")) + 1
     return (
-        traced.withColumn("step", in_block)
-        .join(block_offsets(steps, PERSON_IN_MATCH), track_block)
-        .withColumn("step", (F.col("_offset") + F.col("step")).cast("int"))
-        .select(*PERSON_IN_MATCH, "step", "frame_id", *_TRACE_COLUMNS)
+        traced.withColumns({"word": presence.frame_word(), **distances})
+        .join(presence.track_history(positions), ["word", *PERSON_IN_MATCH, "game_section"])
+        .select(*PERSON_IN_MATCH, step.cast("int").alias("step"), "frame_id", *_TRACE_COLUMNS)
     )
 
 
@@ -82,7 +83,7 @@ def high_speed_runs(positions: DataFrame, min_seconds: float = 1.0, config: Conf
     }
     frames = distinct_positions(fast).withColumn(BLOCK, frame_block(config))
     return (
-        runs.collapse_runs(frames, TRACK, F.col("frame_id"), [], measures, max_step=1)
+        runs.collapse_runs(frames, presence.TRACK, F.col("frame_id"), [], measures, max_step=1)
         .where(F.col("num_frames") >= min_seconds * config.frames_per_second)
         .withColumnsRenamed({runs.RUN_START: "start_frame", runs.RUN_END: "end_frame"})
         .select(*PERSON_IN_MATCH, "start_frame", "end_frame", "game_section", "team_id", *measures)

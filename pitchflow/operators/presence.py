@@ -1,18 +1,24 @@
 """Who is tracked when, held as bit masks.
 
-Sixty-four frames of one person fold into one row before anything is shuffled, and repeated rows set
-the same bit. Questions about gaps and entrances are thus answered from a table 64 times smaller than
-the positions.
+Sixty-four frames of one person fold into one row, a *word*, before anything is shuffled, and repeated
+rows set the same bit. Questions about gaps and entrances are thus answered from a table 64 times
+smaller than the positions.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pitchflow.functions.clock import bucket
+from pitchflow.operators.blocks import overlapping_blocks
+
 TRACK = ("match_id", "game_section", "team_id", "person_id")
 
+_WORDS_PER_PAGE = 512
+_WORD = ("match_id", "_page", "game_section", "word")
+
 
 def frame_word() -> Column:
-    """The number of the 64-frame word that holds `frame_id`."""
+    """The number of the word that holds `frame_id`."""
     return F.shiftright("frame_id", 6)
 
 
@@ -21,9 +27,9 @@ def frame_bits() -> Column:
     return F.expr("bit_or(shiftleft(1L, int(frame_id & 63)))")
 
 
-def frames_after(mask: Column, previous_word: Column) -> Column:
-    """The frames of a word that directly follow one in `mask` or in the word before."""
-    return F.shiftleft(mask, 1).bitwiseOR(F.shiftrightunsigned(F.zeroifnull(previous_word), 63))
+def bits_before_frame(mask: str) -> Column:
+    """The part of a word's mask that lies before the row's `frame_id`."""
+    return F.expr(f"{mask} & ~shiftleft(-1L, int(frame_id & 63))")
 
 
 def marks_frame(mask: str, frame: int) -> Column:
@@ -42,63 +48,94 @@ def last_frame(mask: Column) -> Column:
 
 
 def presence_masks(positions: DataFrame) -> DataFrame:
-    """One row per person, section and `word`, with the number of `rows` behind it.
+    """One row per person, section and `word`, with the number of `rows` behind it and four masks.
 
-    `tracked` marks the frames with a row, and `continued` those of them at which the person was also
-    tracked one frame earlier, in whatever section.
+    `tracked` marks the frames with a row. They divide into `continued`, where the person was also
+    tracked one frame earlier, and `started`. `crossed` are the continued frames whose predecessor lies
+    in another section. Words are ordered in pages, each of which borrows the word before it.
     """
     words = positions.groupBy(*TRACK, frame_word().alias("word")).agg(
         frame_bits().alias("tracked"), F.count("*").alias("rows")
     )
-    person = Window.partitionBy("match_id", "person_id").orderBy("word")
-    seen = F.bit_or("tracked")
-    follows = frames_after(seen.over(person.rangeBetween(0, 0)), seen.over(person.rangeBetween(-1, -1)))
-    return words.withColumn("continued", F.col("tracked").bitwiseAND(follows))
+    paged = words.withColumn("_page", overlapping_blocks(F.col("word"), _WORDS_PER_PAGE, lookback=1))
+    person = ("match_id", "_page", "person_id")
+    masks = {
+        "continued": _with_predecessor(Window.partitionBy(*person)),
+        "_within_section": _with_predecessor(Window.partitionBy(*person, "game_section")),
+    }
+    return (
+        paged.repartition("match_id", "_page")
+        .withColumns(masks)
+        .where(F.col("_page") == bucket(F.col("word"), _WORDS_PER_PAGE))
+        .selectExpr("*", "tracked ^ continued AS started", "continued ^ _within_section AS crossed")
+    )
 
 
-def unpack_frames(words: DataFrame, mask: Column) -> DataFrame:
-    """One row, with its `frame_id`, for each bit of `mask`."""
+def unpack_frames(words: DataFrame, mask: str) -> DataFrame:
+    """One row, with its `frame_id`, for each bit of a mask."""
     return (
-        words.withColumn("_mask", mask)
-        .where("_mask != 0")
-        .selectExpr("*", "explode(sequence(0, 63)) AS _bit")
-        .where("getbit(_mask, _bit) = 1")
-        .selectExpr("* EXCEPT (_mask, _bit)", "word * 64 + _bit AS frame_id")
+        words.where(f"{mask} != 0")
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where(f"getbit({mask}, bit) = 1")
+        .selectExpr("*", "word * 64 + bit AS frame_id")
     )
 
 
-def opening_bits() -> Column:
-    """The frames of a presence row at which a stretch of tracking begins."""
-    return F.col("tracked").bitwiseXOR(F.col("continued"))
+def continued_frames(positions: DataFrame, entity: str = "person_id") -> DataFrame:
+    """The match, section and frame of each row that bronze keeps, per person or merged per team."""
+    words = presence_masks(positions).groupBy(*_WORD, entity).agg(F.bit_or("continued").alias("continued"))
+    return unpack_frames(words, "continued").select("match_id", "game_section", "frame_id", entity)
+
 
+def frame_attendance(positions: DataFrame) -> DataFrame:
+    """Per frame: its `tracked_teams`, the `teams` among them that continue, and the persons who do not.
+
+    A team continues if one of its members does. The other persons are the frame's `newcomers`.
+    """
+    teams = (
+        presence_masks(positions)
+        .groupBy(*_WORD, "team_id")
+        .agg(
+            F.expr("bit_or(tracked) AS tracked"),
+            F.expr("bit_or(continued) AS continued"),
+            F.expr("collect_list(if(started != 0, struct(person_id, started), NULL)) AS starts"),
+        )
+    )
+    words = teams.groupBy(*_WORD).agg(
+        F.expr("collect_list(struct(team_id, tracked, continued)) AS teams"),
+        F.expr("flatten(collect_list(starts)) AS starts"),
+        F.expr("bit_or(tracked) AS anyone"),
+    )
+    return unpack_frames(words, "anyone").selectExpr(
+        "match_id",
+        "game_section",
+        "frame_id",
+        "filter(teams, team -> getbit(team.tracked, bit) = 1).team_id AS tracked_teams",
+        "filter(teams, team -> getbit(team.continued, bit) = 1).team_id AS teams",
+        "filter(starts, start -> getbit(start.started, bit) = 1).person_id AS newcomers",
+    )
 
-def track_starts(positions: DataFrame) -> DataFrame:
-    """The distinct positions whose person was not tracked one frame earlier."""
-    return unpack_frames(presence_masks(positions), opening_bits()).select(*TRACK, "frame_id")
 
+def track_history(positions: DataFrame) -> DataFrame:
+    """`presence_masks` with what went before each word in the person's match, in whatever section.
 
-def track_entries(positions: DataFrame) -> DataFrame:
-    """`track_starts` with `last_seen_frame`, the person's latest earlier frame in the match."""
+    `steps_before` counts the continued frames of earlier words and `seen_before` is their last frame.
+    `all_tracked` and `all_continued` merge the sections that share the word.
+    """
     person = Window.partitionBy("match_id", "person_id").orderBy("word")
-    earlier_words = person.rangeBetween(Window.unboundedPreceding, -1)
-    words = presence_masks(positions).withColumns(
+    this_word, earlier_words = person.rangeBetween(0, 0), person.rangeBetween(Window.unboundedPreceding, -1)
+    return presence_masks(positions).withColumns(
         {
-            "_seen": F.bit_or("tracked").over(person.rangeBetween(0, 0)),
-            "_seen_before": F.max(last_frame(F.col("tracked"))).over(earlier_words),
+            "all_tracked": F.bit_or("tracked").over(this_word),
+            "all_continued": F.bit_or("continued").over(this_word),
+            "steps_before": F.zeroifnull(F.sum(F.bit_count("continued")).over(earlier_words)),
+            "seen_before": F.max(last_frame(F.col("tracked"))).over(earlier_words),
         }
     )
-    earlier_in_word = last_frame(F.expr("_seen & ~shiftleft(-1L, int(frame_id & 63))"))
-    return unpack_frames(words, opening_bits()).select(
-        *TRACK, "frame_id", F.coalesce(earlier_in_word, "_seen_before").alias("last_seen_frame")
-    )
 
 
-def continued_frames(positions: DataFrame, entity: str = "person_id") -> DataFrame:
-    """The match, section and frame of each row that bronze keeps, per person or merged per team."""
-    words = (
-        presence_masks(positions)
-        .repartition("match_id", "word")
-        .groupBy("match_id", "game_section", "word", entity)
-        .agg(F.bit_or("continued").alias("continued"))
-    )
-    return unpack_frames(words, F.col("continued")).select("match_id", "game_section", "frame_id", entity)
+def _with_predecessor(track: WindowSpec) -> Column:
+    """The `tracked` frames of a word that directly follow another tracked frame of the window."""
+    here, before = (F.bit_or("tracked").over(track.orderBy("word").rangeBetween(at, at)) for at in (0, -1))
+    followers = F.shiftleft(here, 1).bitwiseOR(F.shiftrightunsigned(F.zeroifnull(before), 63))
+    return F.col("tracked").bitwiseAND(followers)

@@ -9,6 +9,7 @@ from pitchflow.config import DEFAULT, Config
 from pitchflow.functions import entities, geometry
 from pitchflow.functions.rounding import round_half_up
 from pitchflow.operators.blocks import BLOCK, in_blocks, same_frame
+from pitchflow.operators.frames import FRAME
 from pitchflow.operators.lookups import attach_match_context
 from pitchflow.operators.positions import select_entities
 
@@ -36,8 +37,9 @@ def team_frames(
     entry = F.struct(geometry.depth(F.col("x_norm")), "person_id", F.struct(*fields).alias("player"))
     return (
         in_blocks(select_entities(bronze, "non_referee"), config)
-        .groupBy(BLOCK, *TEAM_FRAME)
-        .agg(F.sort_array(F.collect_list(entry))["player"].alias("players"))
+        .withColumn("entry", entry)
+        .groupBy(*FRAME, BLOCK, "timestamp", "team_id")
+        .agg(F.sort_array(F.collect_list("entry"))["player"].alias("players"))
     )
 
 
@@ -81,5 +83,5 @@ def team_frame_metrics(bronze: DataFrame, match_info: DataFrame, config: Config
     teams = attach_match_context(team_frames(bronze, config=config), match_info, config)
     only_member = F.get("players", 0)
     state = F.when(entities.is_ball(), F.struct(*(only_member[field].alias(field) for field in _BALL_STATE)))
-    with_ball = teams.withColumn("ball", F.first(state, ignorenulls=True).over(same_frame(teams)))
+    with_ball = teams.withColumn("ball", F.first(state, ignorenulls=True).over(same_frame()))
     return team_metrics(with_ball, config).select(*SILVER_COLUMNS)

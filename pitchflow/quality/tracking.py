@@ -46,11 +46,6 @@ def side_switch_check(directions: DataFrame, match_info: DataFrame, config: Conf
 
 def half_boundary_check(positions: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Per match: whether both halves have their kick-off, and how many rows follow on from another half."""
-    own_half = Window.partitionBy("match_id", "person_id", "game_section").orderBy("word").rangeBetween(-1, -1)
-    within_half = presence.frames_after(F.col("tracked"), F.bit_or("tracked").over(own_half))
-    words = presence.presence_masks(positions).withColumn(
-        "leaks", F.bit_count(F.col("continued").bitwiseAND(F.bitwise_not(within_half)))
-    )
 
     def in_half(half: str, value: Column) -> Column:
         return F.when(F.col("game_section") == half, value)
@@ -58,12 +53,12 @@ def half_boundary_check(positions: DataFrame, config: Config = DEFAULT) -> DataF
     def kicks_off(half: str) -> Column:
         return F.count_if(in_half(half, presence.marks_frame("tracked", config.half_starts[half]))) > 0
 
-    return words.groupBy("match_id").agg(
+    return presence.presence_masks(positions).groupBy("match_id").agg(
         kicks_off(FIRST_HALF).alias("has_first_start"),
         kicks_off(SECOND_HALF).alias("has_second_start"),
         F.max(in_half(FIRST_HALF, presence.last_frame(F.col("tracked")))).alias("first_half_last_frame"),
         F.min(in_half(SECOND_HALF, presence.first_frame(F.col("tracked")))).alias("second_half_first_frame"),
-        F.sum("leaks").alias("n_leaks"),
+        F.sum(F.bit_count("crossed")).alias("n_leaks"),
     )
 
 
@@ -105,7 +100,9 @@ def dropped_row_causes(positions: DataFrame, config: Config = DEFAULT) -> DataFr
         .when(F.isnull("last_seen_frame"), "late_entrant")
         .otherwise("re_entry")
     )
-    return presence.track_entries(positions).select(
+    starts = presence.unpack_frames(presence.track_history(positions), "started")
+    last_seen = F.coalesce(presence.last_frame(presence.bits_before_frame("all_tracked")), "seen_before")
+    return starts.withColumn("last_seen_frame", last_seen).select(
         *PERSON_IN_MATCH, "frame_id", "game_section", "team_id", cause.alias("cause"), "last_seen_frame"
     )
 

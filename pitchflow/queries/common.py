@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchflow.operators import bronze, frames, gold, silver
+from pitchflow.operators import bronze, gold, silver, states
 from pitchflow.sources.dataset import Dataset
 from pitchflow.sources.warehouse import Warehouse
 
@@ -16,22 +16,23 @@ def stored(name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Data
     return warehouse.read(name)
 
 
-def bronze_of(data: Dataset) -> DataFrame:
+def bronze_of(data: Dataset, measures: tuple[str, ...] = bronze.MEASURES) -> DataFrame:
     """The bronze layer of a dataset."""
-    return bronze.enrich_positions(data.positions, data.matches)
+    return bronze.enrich_positions(data.positions, data.matches, measures=measures)
 
 
 def silver_of(data: Dataset) -> DataFrame:
-    """The full silver layer of a dataset."""
+    """The silver layer of a dataset."""
     return silver.team_frame_metrics(bronze_of(data), data.matches)
 
 
-def ball_frames_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frame states of a dataset, for queries that do not ask where the players stand."""
+def states_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of play in every frame of a dataset."""
     data = Dataset(spark, data_dir)
-    return frames.frame_states(data.positions, data.matches, fields=())
+    return states.frame_states(data.positions, data.matches)
 
 
-def ball_stages_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat stages of a dataset, for queries that use none of the metrics taken from the players."""
-    return gold.stage_metrics(frames.holder_states(ball_frames_of(spark, data_dir)))
+def stages_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat stages of a dataset."""
+    data = Dataset(spark, data_dir)
+    return gold.stages_from_positions(data.positions, data.matches)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchflow.operators import alignment, events, passing, sequences
 from pitchflow.plans import loads, tables
-from pitchflow.queries.common import ball_stages_of, stored
+from pitchflow.queries.common import stages_of, stored
 from pitchflow.sources.dataset import Dataset
 from pitchflow.sources.warehouse import Warehouse
 
@@ -91,7 +91,7 @@ def events_at_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_per_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked stage with its logged plays and shots, and those credited to the other team."""
-    return alignment.plays_per_stage(ball_stages_of(spark, data_dir), Dataset(spark, data_dir).events)
+    return alignment.plays_per_stage(stages_of(spark, data_dir), Dataset(spark, data_dir).events)
 
 
 def pass_pressure(spark: SparkSession, data_dir: str) -> DataFrame:

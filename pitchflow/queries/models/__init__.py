@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchflow.models import formations, outcomes, roles, similarity, styles
-from pitchflow.queries.common import ball_stages_of, bronze_of
+from pitchflow.operators.bronze import ESSENTIAL_MEASURES
+from pitchflow.queries.common import bronze_of, stages_of
 from pitchflow.sources.dataset import Dataset
 
 
@@ -19,23 +20,23 @@ def pass_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_zone_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stage, the chance of each next zone and of losing the ball."""
-    return outcomes.next_zone_model(ball_stages_of(spark, data_dir))
+    return outcomes.next_zone_model(stages_of(spark, data_dir))
 
 
 def player_role_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked player's playing position, as learned from other matches."""
     data = Dataset(spark, data_dir)
-    return roles.player_role_model(bronze_of(data), data.players)
+    return roles.player_role_model(bronze_of(data, ESSENTIAL_MEASURES), data.players)
 
 
 def possession_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The possessions in five styles, by their length and by where the ball was held."""
-    return styles.possession_style_clusters(ball_stages_of(spark, data_dir))
+    return styles.possession_style_clusters(stages_of(spark, data_dir))
 
 
 def similar_possessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each longer possession, the three from other matches that use the zones most alike."""
-    return similarity.similar_possessions(similarity.zone_profiles(ball_stages_of(spark, data_dir)))
+    return similarity.similar_possessions(similarity.zone_profiles(stages_of(spark, data_dir)))
 
 
 def formation_phases(spark: SparkSession, data_dir: str) -> DataFrame:

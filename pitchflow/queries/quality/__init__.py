@@ -9,7 +9,7 @@ from pitchflow.operators.events import flatten_events
 from pitchflow.operators.positions import select_entities
 from pitchflow.operators.presence import continued_frames
 from pitchflow.quality import columns, layers, tracking
-from pitchflow.queries.common import ball_stages_of, bronze_of, silver_of
+from pitchflow.queries.common import bronze_of, silver_of, stages_of
 from pitchflow.session import materialize
 from pitchflow.sources.dataset import Dataset
 
@@ -79,7 +79,7 @@ def silver_frame_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_stage_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per half of the stage table: unbroken ids that follow the teams, balanced frames and filled keys."""
-    return layers.stage_checks(ball_stages_of(spark, data_dir))
+    return layers.stage_checks(stages_of(spark, data_dir))
 
 
 def event_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,38 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchflow.operators import gold, stages, transitions
-from pitchflow.queries.common import ball_stages_of
+from pitchflow.queries.common import stages_of
 from pitchflow.sources.dataset import Dataset
 
 
 def match_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's number of stages and possessions, and its mean stage duration."""
-    return stages.match_stage_summary(ball_stages_of(spark, data_dir))
+    return stages.match_stage_summary(stages_of(spark, data_dir))
 
 
 def stage_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and length of stages, and how many brought the ball nearer to either goal."""
-    return stages.stage_overview(ball_stages_of(spark, data_dir))
+    return stages.stage_overview(stages_of(spark, data_dir))
 
 
 def zone_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how long the ball is held in each zone."""
-    return stages.zone_dwell(ball_stages_of(spark, data_dir))
+    return stages.zone_dwell(stages_of(spark, data_dir))
 
 
 def team_zone_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 pairs of team and zone with the most frames in possession."""
-    return stages.team_zone_dwell(ball_stages_of(spark, data_dir))
+    return stages.team_zone_dwell(stages_of(spark, data_dir))
 
 
 def score_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each zone's stage scores split into approach, retreat and standstill."""
-    return stages.score_by_zone(ball_stages_of(spark, data_dir))
+    return stages.score_by_zone(stages_of(spark, data_dir))
 
 
 def extreme_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stages with the strongest approach to goal and the ten with the strongest retreat."""
-    return stages.extreme_stages(ball_stages_of(spark, data_dir))
+    return stages.extreme_stages(stages_of(spark, data_dir))
 
 
 def true_ball_stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,24 +45,24 @@ def true_ball_stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_move_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each team, where the ball goes next from each zone, or whether it is lost there."""
-    return transitions.zone_move_matrix(ball_stages_of(spark, data_dir))
+    return transitions.zone_move_matrix(stages_of(spark, data_dir))
 
 
 def possession_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each possession's route through the zones, its length and how near it came to goal."""
-    return transitions.possession_routes(ball_stages_of(spark, data_dir))
+    return transitions.possession_routes(stages_of(spark, data_dir))
 
 
 def frequent_zone_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's ten most common three-zone patterns of moving the ball."""
-    return transitions.frequent_zone_routes(ball_stages_of(spark, data_dir))
+    return transitions.frequent_zone_routes(stages_of(spark, data_dir))
 
 
 def turnovers_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each team loses the ball, and how often it wins it back within five seconds."""
-    return transitions.turnovers_by_zone(ball_stages_of(spark, data_dir))
+    return transitions.turnovers_by_zone(stages_of(spark, data_dir))
 
 
 def zone_reach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's chance of carrying a possession from any zone into the centre of the final third."""
-    return transitions.zone_reach_probability(ball_stages_of(spark, data_dir))
+    return transitions.zone_reach_probability(stages_of(spark, data_dir))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchflow.functions.clock import kickoff_ranges
-from pitchflow.operators import ball, directions, frames, lookups, players, profiles, teams
+from pitchflow.operators import ball, directions, lookups, players, profiles, states, teams
+from pitchflow.operators.bronze import ESSENTIAL_MEASURES
 from pitchflow.operators.positions import SECTION, frame_snapshot
-from pitchflow.queries.common import ball_frames_of, bronze_of
+from pitchflow.queries.common import bronze_of, states_of
 from pitchflow.sources.dataset import Dataset
 
 
@@ -76,12 +77,12 @@ def nearest_to_ball(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity-frames spent in each of the nine zones."""
-    return teams.zone_occupancy(bronze_of(Dataset(spark, data_dir)))
+    return teams.zone_occupancy(bronze_of(Dataset(spark, data_dir), ESSENTIAL_MEASURES))
 
 
 def player_zone_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player-frames per zone, once by raw and once by normalised coordinates."""
-    return teams.player_zone_occupancy(bronze_of(Dataset(spark, data_dir)))
+    return teams.player_zone_occupancy(bronze_of(Dataset(spark, data_dir), ESSENTIAL_MEASURES))
 
 
 def tracking_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,25 +113,26 @@ def frame_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's silver rows by team, play state, possession flag and possession zone."""
     columns = ["team_id", "play_state", "has_possession", "possession_zone"]
-    return profiles.value_counts(frames.team_states(ball_frames_of(spark, data_dir)), columns, per=["match_id"])
+    return profiles.value_counts(states.team_states(states_of(spark, data_dir)), columns, per=["match_id"])
 
 
 def rolling_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's live possession and progress toward goal over the last five seconds, frame by frame."""
-    return teams.rolling_momentum(frames.team_states(ball_frames_of(spark, data_dir)))
+    return teams.rolling_momentum(states.team_states(states_of(spark, data_dir)))
 
 
 def defensive_line_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """How high each team holds its offside line without the ball, by the zone that the ball is in."""
     data = Dataset(spark, data_dir)
-    return teams.defensive_line_by_zone(frames.holder_states(frames.frame_states(data.positions, data.matches)))
+    frames = states.frame_states(data.positions, data.matches, measures=())
+    return teams.defensive_line_by_zone(states.holder_states(frames))
 
 
 def team_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's height, length and width in live play, with and without the ball."""
     data = Dataset(spark, data_dir)
-    states = frames.frame_states(data.positions, data.matches, fields=("x", "y"), whole_team=True)
-    return teams.team_shape(frames.team_states(states))
+    frames = states.frame_states(data.positions, data.matches, measures=["y"], whole_team=True)
+    return teams.team_shape(states.team_states(frames))
 
 
 def player_workload(spark: SparkSession, data_dir: str) -> DataFrame:
