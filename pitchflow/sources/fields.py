@@ -1,5 +1,6 @@
 """The mapping from text fields of a feed to typed columns."""
 
+import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -47,6 +48,11 @@ def quoted(*path: str) -> str:
     return ".".join("`{}`".format(name.replace("`", "``")) for name in path)
 
 
+def text_literal(text: str | None) -> str:
+    """A text as SQL, whatever characters it holds."""
+    return "NULL" if text is None else "'{}'".format(re.sub(r"[\\'{]", r"\\\g<0>", text))
+
+
 def read_fields(fields: Iterable[Field], *parent: str) -> list[str]:
     """SQL for the typed columns of all `fields` below `parent`."""
     return [field.read_from(*parent) for field in fields]

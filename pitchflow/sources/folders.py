@@ -8,6 +8,8 @@ names, so `match_v10.xml` comes after `match_v2.xml`. The readers express that o
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchflow.sources.locations import Location
+
 _NUMBER_WIDTH = 20
 _ROW_IN_TASK = 2**33 - 1
 
@@ -17,7 +19,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     # A task reads fewer lines than a split has bytes, so this position rises through a split file.
     position = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
     return spark.read.text(folder).select(
-        F.struct(_file_order().alias("file"), position.alias("position")).alias("line_id"),
+        F.struct(_natural_order("_metadata.file_name").alias("file"), position.alias("position")).alias("line_id"),
         "_metadata.file_name",
         F.col("value").alias("json_text"),
     )
@@ -25,9 +27,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder of UTF-8 XML: `file_id`, `file_name` and `xml_text`."""
-    return spark.read.text(folder, wholetext=True).select(
-        _file_order().alias("file_id"), "_metadata.file_name", F.col("value").alias("xml_text")
-    )
+    files = spark.read.text(folder, wholetext=True).selectExpr("_metadata.file_name", "value AS xml_text")
+    if empty := Location(spark, folder).empty_files():
+        files = files.union(spark.range(1).select(F.explode(F.lit(empty)), F.lit("")))
+    return files.select(_natural_order("file_name").alias("file_id"), "*")
 
 
 def export_lines(archive: DataFrame, folder: str) -> str:
@@ -42,7 +45,7 @@ def export_documents(archive: DataFrame, folder: str) -> str:
     return folder
 
 
-def _file_order() -> Column:
-    """The file name with all its numbers padded to one width."""
-    padded = F.regexp_replace("_metadata.file_name", r"\d+", "0" * _NUMBER_WIDTH + "$0")
+def _natural_order(name: str) -> Column:
+    """A name with all its numbers padded to one width."""
+    padded = F.regexp_replace(name, r"\d+", "0" * _NUMBER_WIDTH + "$0")
     return F.regexp_replace(padded, rf"0+(\d{{{_NUMBER_WIDTH},}})", "$1")

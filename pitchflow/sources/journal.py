@@ -1,12 +1,16 @@
 """A note beside each table that says how far its last write got."""
 
+import dataclasses
 import json
-from dataclasses import asdict, dataclass
 from enum import StrEnum
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from pitchflow.sources.locations import Location
+
+_TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
+
 
 class State(StrEnum):
     """How far a write got."""
@@ -16,53 +20,25 @@ class State(StrEnum):
     READY = "ready"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Status:
-    """A table's state, what is needed to register it again, and the token of its last write."""
+    """What is known about a table.
+
+    Attributes:
+        state: How far its last write got.
+        schema: Its columns, as Spark's JSON form, so that a new catalog can register it.
+        partition_by: Its partition columns.
+        token: The caller's name for the last write.
+        may_empty: Whether the staged change may leave some matches without rows.
+        version: The number of this note.
+    """
 
     state: str
     schema: dict
     partition_by: list[str]
     token: str | None = None
-
-
-class Location:
-    """A path on any file system that Spark can reach."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def __str__(self) -> str:
-        return self._files.makeQualified(self._path).toString()
-
-    def exists(self) -> bool:
-        """Whether there is a file or folder here."""
-        return self._files.exists(self._path)
-
-    def read_text(self) -> str:
-        """The content of a small file."""
-        stream = self._files.open(self._path)
-        try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
-    def write_text(self, text: str) -> None:
-        """Write a small file."""
-        stream = self._files.create(self._path, True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
-    def make_temporary_folder(self) -> None:
-        """Create a folder that did not exist before, and that is removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(str(self))
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
+    may_empty: bool = False
+    version: int = 0
 
 
 class Journal:
@@ -77,26 +53,23 @@ class Journal:
 
     def read(self) -> Status | None:
         """The last status that was written in full, if any."""
-        newest = self._newest()
-        return Status(**newest["status"]) if newest else None
-
-    def write(self, status: Status) -> None:
-        """Record a new status."""
-        newest = self._newest()
-        number = newest["number"] + 1 if newest else 0
-        self._slots[number % 2].write_text(json.dumps({"number": number, "status": asdict(status)}))
+        written = filter(None, map(_read_slot, self._slots))
+        return max(written, key=lambda status: status.version, default=None)
 
-    def _newest(self) -> dict | None:
-        entries = filter(None, map(_read_entry, self._slots))
-        return max(entries, key=lambda entry: entry["number"], default=None)
+    def write(self, status: Status, **changes: object) -> Status:
+        """Record a status with some fields changed, and return it with its new version."""
+        last = self.read()
+        status = dataclasses.replace(status, **changes, version=last.version + 1 if last else 0)
+        self._slots[status.version % 2].write_bytes(json.dumps(dataclasses.asdict(status)).encode())
+        return status
 
 
-def _read_entry(slot: Location) -> dict | None:
+def _read_slot(slot: Location) -> Status | None:
     try:
-        return json.loads(slot.read_text()) if slot.exists() else None
+        return Status(**json.loads(slot.read_bytes())) if slot.exists() else None
     except json.JSONDecodeError:
         return None
     except Py4JJavaError as error:
-        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+        if error.java_exception.getClass().getSimpleName() in _TORN_FILE_ERRORS:
             return None
         raise

@@ -1,11 +1,10 @@
 """Catalog tables in one namespace, written so that a stopped job can simply be started again.
 
-Spark's file tables have no transactions, so two rules stand in for them. A table that is being replaced
-is marked as such and cannot be read. A table that is changed in place has its new rows staged first;
-if the job stops while they are put in, the next access puts them in again. One writer at a time.
+Spark's file tables have no transactions, so two rules stand in for them. A table is marked while it is
+being written, and cannot be read then. And a table that is changed in place has its new rows staged
+first, so that `recover` can put them in again after a stop. Each table takes one writer at a time.
 """
 
-import dataclasses
 import logging
 import uuid
 from collections.abc import Sequence
@@ -16,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchflow.session import shared_folder
-from pitchflow.sources.fields import quoted
-from pitchflow.sources.journal import Journal, Location, State, Status
+from pitchflow.sources.fields import quoted, text_literal
+from pitchflow.sources.journal import Journal, State, Status
+from pitchflow.sources.locations import Location
 
 log = logging.getLogger(__name__)
 
@@ -34,14 +34,16 @@ class TableError(RuntimeError):
 class Warehouse:
     """The tables `<namespace>.<name>`, stored in `<root>/<name>`. The namespace is created if absent."""
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = "football", file_format: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, root: str, namespace: str = "football", file_format: str = "parquet"
+    ):
         self.spark = spark
         self.root = str(Location(spark, str(root)))
         self.namespace = namespace
         self.file_format = file_format
-        self._registered: set[str] = set()
         self._journal = cache(lambda name: Journal(spark, self.folder("_status", name)))
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION {_literal(self.root)}")
+        self._version_in_catalog: dict[str, int] = {}
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION {text_literal(self.root)}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -56,22 +58,17 @@ class Warehouse:
         return "/".join([self.root, *names])
 
     def has(self, name: str, token: str | None = None) -> bool:
-        """Whether a table can be read and, if a token is given, was last written with it."""
+        """Whether a table has been written in full and, if a token is given, last with that token."""
         status = self._journal(name).read()
         return status is not None and status.state != State.WRITING and token in (None, status.token)
 
     def is_partitioned(self, name: str) -> bool:
         """Whether a table has partitions."""
-        return bool(self._ready(name).partition_by)
-
-    def set_token(self, name: str, token: str) -> None:
-        """Give a table a new token without changing its rows."""
-        self._mark(name, dataclasses.replace(self._ready(name), token=token), State.READY)
+        return bool(self._open(name).partition_by)
 
     def read(self, name: str) -> DataFrame:
         """A table, with its columns in the order in which they were written."""
-        status = self._ready(name)
-        self.spark.catalog.refreshTable(self._table(name))
+        status = self._open(name)
         rows = self.spark.table(self._table(name)).selectExpr(*_columns(status))
         if status.partition_by and Location(self.spark, self.folder(name, _UNNAMED_MATCH)).exists():
             # Spark stores an empty partition value as null.
@@ -87,31 +84,43 @@ class Warehouse:
             return rows.where(F.col("match_id").isin(listed))
         return rows.join(wanted, "match_id", "left_semi").select(*rows.columns)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), token: str | None = None) -> int:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), token: str | None = None
+    ) -> int:
         """Replace a table, data and schema, and return its row count after reading it back.
 
         `rows` must not be read from the table itself; `rewrite` is for that.
         """
-        status = self._define(name, rows, partition_by, token)
+        journal = self._journal(name)
+        if journal.read() is None and Location(self.spark, self.folder(name)).exists():
+            raise TableError(f"{self.folder(name)} was not written by a warehouse; refusing to replace it")
+        status = Status(State.WRITING, rows.schema.toNullable().jsonValue(), list(partition_by), token)
+        self._register(name, status)
+        journal.write(status)
+
         written = Observation()
         self._insert(name, rows.observe(written, F.count("*").alias("rows")), status, "static")
         stored = self.spark.table(self._table(name)).count()
         if stored != written.get.get("rows", 0):
             raise TableError(f"wrote {written.get} to {name}, but read back {stored} rows")
-        self._mark(name, status, State.READY)
+        self._commit(name, status)
         log.info("stored %d rows in %s", stored, name)
         return stored
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table. A stop can leave some of them added, so leave out what is already there."""
-        self._insert(name, rows, self._ready(name), overwrite=None)
+        status = self._open(name)
+        self._insert(name, rows, status, overwrite=None)
+        self._commit(name, status)
 
     def put_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Overwrite the partitions that `rows` fill, creating the table if needed. Safe to repeat."""
-        if self.has(name):
-            self._insert(name, rows, self._ready(name), "dynamic")
-        else:
+        if not self.has(name):
             self.replace(name, rows, partition_by)
+            return
+        status = self._open(name)
+        self._insert(name, rows, status, "dynamic")
+        self._commit(name, status)
 
     def rewrite(
         self, name: str, rows: DataFrame, matches: DataFrame | None = None, token: str | None = None
@@ -119,63 +128,64 @@ class Warehouse:
         """Change a table in place, to rows that may be computed from it. All of it happens, or none.
 
         In a table partitioned by match, only the matches in `rows` are replaced, and any others among
-        `matches` are emptied. A missing table is created that way. If the table was last written with
-        the same `token`, the change has been made already and is skipped.
+        `matches` are emptied. A missing table is created with those partitions.
         """
         if not self.has(name):
             self.replace(name, rows, BY_MATCH, token)
             return
-        status = self._ready(name)
-        if token is not None and token == status.token:
-            return
+        status = self._open(name)
         staged = rows.selectExpr(*_columns(status), "false AS _marker")
         if matches is not None:
             markers = matches.selectExpr("match_id", "true AS _marker").distinct()
             staged = staged.unionByName(markers, allowMissingColumns=True)
         staged.write.mode("overwrite").parquet(self.folder("_staging", name))
-        self._mark(name, dataclasses.replace(status, token=token), State.STAGED)
-        self._ready(name)
+        self._commit(name, status, state=State.STAGED, token=token, may_empty=matches is not None)
+        self.recover(name)
+
+    def recover(self, *names: str) -> None:
+        """Finish the staged change, if any, of each table. Jobs that `rewrite` tables call this first."""
+        for name in names:
+            status = self._journal(name).read()
+            if status is not None and status.state == State.STAGED:
+                self._publish(name, self._open(name, State.STAGED))
+                self._commit(name, status)
 
-    def _ready(self, name: str) -> Status:
-        """The status of a complete table, after registering it and finishing any staged change."""
+    def set_token(self, name: str, token: str) -> None:
+        """Give a table a new token without changing its rows."""
+        self._commit(name, self._open(name), token=token)
+
+    def _open(self, name: str, expected: State = State.READY) -> Status:
+        """A table's status, once the catalog has caught up with whoever wrote it last."""
         status = self._journal(name).read()
-        if status is None or status.state == State.WRITING:
-            raise TableError(f"{name} is missing or half-written in {self.root}; run the job that builds it")
-        if name not in self._registered:
+        if status is None or status.state != expected:
+            raise TableError(f"{name} is missing or half-written in {self.root}; run the job that writes it")
+        if self._version_in_catalog.get(name) != status.version:
             self._register(name, status)
             if status.partition_by:
                 self.spark.catalog.recoverPartitions(self._table(name))
-            self._registered.add(name)
-        if status.state == State.STAGED:
-            self._publish(name, status)
-            self._mark(name, status, State.READY)
+            self._version_in_catalog[name] = status.version
         return status
 
+    def _commit(self, name: str, status: Status, state: State = State.READY, **changes: object) -> None:
+        self._version_in_catalog[name] = self._journal(name).write(status, state=state, **changes).version
+
     def _publish(self, name: str, status: Status) -> None:
         schema = StructType.fromJson(status.schema).add("_marker", "boolean")
         staged = self.spark.read.schema(schema).parquet(self.folder("_staging", name))
         self._insert(name, staged.where("NOT _marker"), status, "dynamic")
-        if not status.partition_by:
+        if not status.may_empty:
             return
         emptied = staged.groupBy("match_id").agg(F.bool_and("_marker").alias("empty")).where("empty")
         for match in emptied.toLocalIterator():
-            self.spark.sql(
-                f"INSERT OVERWRITE {self._table(name)} PARTITION (match_id = :match) SELECT * FROM {{nothing}}",
-                args={"match": match.match_id},
-                nothing=staged.drop("match_id", "_marker").limit(0),
-            )
-
-    def _define(self, name: str, rows: DataFrame, partition_by: Sequence[str], token: str | None) -> Status:
-        if self._journal(name).read() is None and Location(self.spark, self.folder(name)).exists():
-            raise TableError(f"{self.folder(name)} was not written by a warehouse; refusing to replace it")
-        status = Status(State.WRITING, rows.schema.toNullable().jsonValue(), list(partition_by), token)
-        self._mark(name, status, State.WRITING)
-        self._register(name, status)
-        return status
+            partition = f"{self._table(name)} PARTITION (match_id = {text_literal(match.match_id or None)})"
+            if self.spark.sql(f"SHOW PARTITIONS {partition}").first():
+                nothing = staged.drop("match_id", "_marker").limit(0)
+                self.spark.sql(f"INSERT OVERWRITE {_unformatted(partition)} TABLE {{nothing}}", nothing=nothing)
 
     def _register(self, name: str, status: Status) -> None:
         """Make the catalog entry. The tables are external, so dropping an entry leaves its files alone."""
         table, label = self._table(name), f"pitchflow table in {self.folder(name)}"
+        self._version_in_catalog.pop(name, None)
         if self.spark.catalog.tableExists(table):
             if self.spark.catalog.getTable(table).description != label:
                 raise TableError(f"{table} exists and is not stored in {self.root}; choose another namespace")
@@ -183,25 +193,23 @@ class Warehouse:
         partitioning = f"PARTITIONED BY ({', '.join(status.partition_by)})" if status.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {table} ({StructType.fromJson(status.schema).toDDL()}) USING {self.file_format} "
-            f"{partitioning} LOCATION {_literal(self.folder(name))} COMMENT {_literal(label)}"
+            f"{partitioning} LOCATION {text_literal(self.folder(name))} COMMENT {text_literal(label)}"
         )
 
     def _insert(self, name: str, rows: DataFrame, status: Status, overwrite: str | None) -> None:
         """Append, or overwrite the whole table (`static`) or the partitions that get rows (`dynamic`)."""
+        table = self._table(name)
         partitions = [quoted(column) for column in status.partition_by]
         values = [column for column in _columns(status) if column not in partitions]
-        table = self._table(name)
         if overwrite:
             # As an option of the table, the mode affects no other write of the session.
-            self.spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ('partitionOverwriteMode' = '{overwrite}')")
+            self.spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES (partitionOverwriteMode '{overwrite}')")
         # After a failure, the catalog may not know all the partitions that were written.
-        self._registered.discard(name)
+        self._version_in_catalog.pop(name, None)
+        # A streaming batch has a session of its own, and each session caches what it knows of a table.
         rows.sparkSession.catalog.refreshTable(table)
         rows.selectExpr(*values, *partitions).write.insertInto(table, overwrite=overwrite is not None)
-        self._registered.add(name)
-
-    def _mark(self, name: str, status: Status, state: State) -> None:
-        self._journal(name).write(dataclasses.replace(status, state=state))
+        self.spark.catalog.refreshTable(table)
 
     def _table(self, name: str) -> str:
         return quoted(self.namespace, name)
@@ -211,5 +219,5 @@ def _columns(status: Status) -> list[str]:
     return [quoted(field["name"]) for field in status.schema["fields"]]
 
 
-def _literal(text: str) -> str:
-    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
+def _unformatted(sql: str) -> str:
+    return sql.replace("{", "{{").replace("}", "}}")

@@ -51,6 +51,7 @@ def start(
         finally:
             batch.unpersist()
 
+    warehouse.recover(table)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
@@ -76,9 +77,12 @@ def merge_batch(
     merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
     """Replace the matches of a batch by `merge(stored rows, batch rows)`, at most once per batch."""
+    token = f"batch {batch_id}"
+    if warehouse.has(table, token):
+        return
     if warehouse.has(table):
         rows = merge(warehouse.read_matches(table, rows), rows)
-    warehouse.rewrite(table, cluster_by_match(rows), token=f"batch {batch_id}")
+    warehouse.rewrite(table, cluster_by_match(rows), token=token)
 
 
 def recompute_matches(

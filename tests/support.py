@@ -1,14 +1,20 @@
-"""Compare Spark results with DuckDB and with each other."""
+"""Compare Spark results with DuckDB and with each other, and stop jobs halfway."""
 
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from pitchflow.queries.sql import sql_for
+from pitchflow.sources.warehouse import Warehouse
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -70,3 +76,45 @@ def _close(got: object, wanted: object) -> bool:
     if isinstance(got, list | tuple):
         return len(got) == len(wanted) and all(map(_close, got, wanted))
     return isinstance(got, float) and math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-10)
+
+
+def in_background(
+    request: pytest.FixtureRequest, compute: Callable[[str], pa.Table]
+) -> Iterator[dict[str, Future]]:
+    """Start `compute(name)` for each selected test of the module that has a parameter `name`.
+
+    On small data a query mostly waits for Spark's planner, so several run side by side.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in selected if "name" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compute, name) for name in dict.fromkeys(names)}
+    pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def stopping(method: str, table: str, *, after: bool = False) -> Iterator[None]:
+    """Expect the enclosed job to die just before, or `after`, a warehouse method runs for a table."""
+    original = getattr(Warehouse, method)
+
+    def stop(warehouse: Warehouse, name: str, *args: object, **kwargs: object) -> object:
+        if name != table:
+            return original(warehouse, name, *args, **kwargs)
+        if after:
+            original(warehouse, name, *args, **kwargs)
+        raise InterruptedError("stopped by the test")
+
+    with mock.patch.object(Warehouse, method, stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as a new process finds it, with nothing in its catalog."""
+    return Warehouse(warehouse.spark, warehouse.root, f"test_{uuid.uuid4().hex}")
+
+
+def stored_files(warehouse: Warehouse, table: str, match_id: str) -> set[Path]:
+    """The data files of one match. Each write gives its files new names."""
+    found = set(Path(warehouse.folder(table, f"match_id={match_id}").removeprefix("file:")).glob("*.parquet"))
+    assert found
+    return found
