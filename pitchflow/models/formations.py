@@ -83,7 +83,12 @@ def _window_shapes(positions: DataFrame, match_info: DataFrame, window_frames: i
     places = (
         select_entities(positions, "player")
         .groupBy(*TEAM_HALF, "person_id", bucket(F.col("frame_id"), window_frames).alias("window"))
-        .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.min("frame_id").alias("first"), F.max("frame_id").alias("last"))
+        .agg(
+            F.avg("x").alias("x"),
+            F.avg("y").alias("y"),
+            F.min("frame_id").alias("first"),
+            F.max("frame_id").alias("last"),
+        )
     )
     oriented = attach_direction(places, positions, match_info, config).withColumns(
         {axis: F.col(axis) * F.col("attacking_direction") for axis in "xy"}

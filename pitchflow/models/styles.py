@@ -32,7 +32,7 @@ def style_features(stages: DataFrame) -> DataFrame:
 def possession_style_clusters(stages: DataFrame, styles: int = 5, seed: int = 1) -> DataFrame:
     """Each possession's `style_features` and its `cluster`, from k-means on the standardised features."""
     possessions = materialize(style_features(stages))
-    if possessions.isEmpty():
+    if len(possessions.select(*STYLE_FEATURES).distinct().take(2)) < 2:
         return possessions.withColumn("cluster", F.lit(0))
     steps = [
         VectorAssembler(inputCols=list(STYLE_FEATURES), outputCol="raw"),

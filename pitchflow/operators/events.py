@@ -16,7 +16,18 @@ from pitchflow.operators.blocks import time_block
 from pitchflow.operators.lookups import match_teams
 from pitchflow.operators.ranking import number_rows
 from pitchflow.sources.event_schema import DETAIL, ENVELOPE, EVENT_TYPES, SHOT
-from pitchflow.sources.fields import BOOLEAN, DOUBLE, LONG, Field, FieldPath, field_or_null, leaves, quoted, type_at
+from pitchflow.sources.fields import (
+    BOOLEAN,
+    DOUBLE,
+    LONG,
+    Field,
+    FieldPath,
+    field_or_null,
+    leaves,
+    quoted,
+    text_literal,
+    type_at,
+)
 
 ENVELOPE_COLUMNS = tuple(field.column for field in ENVELOPE)
 PLACE_COLUMNS = ENVELOPE_COLUMNS[:7]
@@ -67,8 +78,7 @@ PLAY_ORDER = ("event_time", "event_id", "play_context")
 
 def has_child(events: DataFrame, *path: str) -> Column:
     """Whether an event has the element at `path` below `detail`."""
-    full_path = ("detail", *path)
-    return F.lit(False) if type_at(events.schema, full_path) is None else F.isnotnull(quoted(*full_path))
+    return F.expr(_is_present(events, path))
 
 
 def attribute(events: DataFrame, *path: str) -> Column:
@@ -78,9 +88,8 @@ def attribute(events: DataFrame, *path: str) -> Column:
 
 def event_type(events: DataFrame, types: Sequence[str] = EVENT_TYPES) -> Column:
     """The last of `types` that an event has as a child; null if it has none of them."""
-    present = [name for name in types if type_at(events.schema, ("detail", name)) is not None]
-    candidates = (f"nvl2({quoted('detail', name)}, '{name}', NULL)" for name in reversed(present))
-    return F.expr(f"coalesce({', '.join([*candidates, 'string(NULL)'])})")
+    candidates = (_name_if_present(events, (name,), name) for name in reversed(types))
+    return F.expr(f"coalesce({', '.join(candidates)})")
 
 
 def event_envelope(events: DataFrame, *more: str) -> DataFrame:
@@ -114,18 +123,22 @@ def all_plays(
     events: DataFrame, paths: Mapping[str, FieldPath] = PLAY_PATHS, envelope: Sequence[str] = PLACE_COLUMNS
 ) -> DataFrame:
     """One row for each pass or cross at any of `paths`, with its event's `envelope`, in a single scan."""
-
-    def by_context(child: FieldPath, field: Field) -> str:
-        cases = (
-            f"WHEN '{context}' THEN "
-            + field_or_null(events.schema, ("detail", *path, *child, field.source), field.type)
-            for context, path in paths.items()
-        )
-        return f"CASE play_context {' '.join(cases)} END AS {field.column}"
-
-    columns = [by_context(child, field) for child, fields in PLAY_FIELDS.items() for field in fields]
-    found = events.withColumn("play_context", F.explode(_play_contexts(events, paths)))
-    return found.where("play_context IS NOT NULL").selectExpr(*envelope, "play_context", *columns)
+    # The leaves are picked out ahead of the explode, through which Spark would not prune `detail`.
+    picked, columns = [], []
+    for child, fields in PLAY_FIELDS.items():
+        for field in fields:
+            cases = []
+            for context, path in paths.items():
+                value = field_or_null(events.schema, ("detail", *path, *child, field.source), field.type)
+                cases.append(f"WHEN {text_literal(context)} THEN _leaf{len(picked)}")
+                picked.append(f"{value} AS _leaf{len(picked)}")
+            columns.append(f"CASE play_context {' '.join(cases)} END AS {field.column}")
+    return (
+        events.selectExpr(*envelope, f"{_play_contexts(events, paths)} AS _contexts", *picked)
+        .withColumn("play_context", F.explode("_contexts"))
+        .where("play_context IS NOT NULL")
+        .selectExpr(*envelope, "play_context", *columns)
+    )
 
 
 def plays_at_path(events: DataFrame, path: FieldPath, context: str) -> DataFrame:
@@ -141,7 +154,8 @@ def distinct_plays(events: DataFrame, *columns: str) -> DataFrame:
 def event_type_counts(events: DataFrame) -> DataFrame:
     """The number of events of each type, and of plays in each context."""
     combinations = events.groupBy(
-        F.array(event_type(events)).alias("event_type"), _play_contexts(events, PLAY_PATHS).alias("play_context")
+        F.array(event_type(events)).alias("event_type"),
+        F.expr(_play_contexts(events, PLAY_PATHS)).alias("play_context"),
     ).count()
     return (
         combinations.unpivot("count", ["event_type", "play_context"], "dimension", "labels")
@@ -211,6 +225,15 @@ def team_shooting(events: DataFrame, match_info: DataFrame) -> DataFrame:
     return sides.join(totals, "match_id", "left").groupBy(*sides.columns).agg(*figures)
 
 
-def _play_contexts(events: DataFrame, paths: Mapping[str, FieldPath]) -> Column:
-    """An array with the name of each context that holds a play, and null for each that does not."""
-    return F.array(*(F.when(has_child(events, *path), context) for context, path in paths.items()))
+def _play_contexts(events: DataFrame, paths: Mapping[str, FieldPath]) -> str:
+    """SQL for an array with the name of each context that holds a play, and null for the others."""
+    return f"array({', '.join(_name_if_present(events, path, context) for context, path in paths.items())})"
+
+
+def _name_if_present(events: DataFrame, path: FieldPath, name: str) -> str:
+    return f"if({_is_present(events, path)}, {text_literal(name)}, NULL)"
+
+
+def _is_present(events: DataFrame, path: FieldPath) -> str:
+    full_path = ("detail", *path)
+    return "false" if type_at(events.schema, full_path) is None else f"{quoted(*full_path)} IS NOT NULL"

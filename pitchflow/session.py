@@ -17,6 +17,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Rows reach the writer grouped by match, so sorting them by partition again would be wasted.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A layer's plan has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -12,10 +12,12 @@ from pitchflow.sources.warehouse import Warehouse
 
 BATCH = "batch_id"
 
+_FILES_PER_BATCH = 3
+
 
 def replay(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """Turn a stored table into a stream of about `batches` batches, by way of files in a new folder."""
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (batches * _FILES_PER_BATCH))).parquet(folder)
     spark = rows.sparkSession
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / batches))

@@ -104,11 +104,13 @@ def messy_events(seed: int, match_ids: list[str]) -> list[dict]:
     def any_play() -> dict:
         team = rng.choice(["H", "H", "G", "G", "other", None])
         player, recipient = (rng.choice(["H1", "H2", "H3", "G1", "G2", None]) for _ in range(2))
-        details = {"_BallPossessionPhase": rng.choice([1, 2, 3, None]), "Pass": {"_Direction": rng.choice(["forward", None])}}
+        phase, direction = rng.choice([1, 2, 3, None]), rng.choice(["forward", None])
+        details = {"_BallPossessionPhase": phase, "Pass": {"_Direction": direction}}
         return play(team, player, recipient, rng.random() < 0.7, **details)
 
     def any_shot() -> dict:
-        return {"_Team": rng.choice(["H", "G", None]), "_xG": rng.choice([0.25, None]), "SuccessfulShot": rng.choice([{}, None])}
+        options = {"_Team": ["H", "G", None], "_xG": [0.25, None], "SuccessfulShot": [{}, None]}
+        return {name: rng.choice(choices) for name, choices in options.items()}
 
     makers = {
         "Play": any_play,
@@ -138,7 +140,7 @@ def tracking_line(rows: list[dict]) -> str:
 
     def texts(row: dict, fields: tuple) -> dict:
         found = {field.source: row.get(field.column) for field in fields}
-        return {key: value.isoformat() if key == "T" else str(value) for key, value in found.items() if value is not None}
+        return {key: _as_text(value) for key, value in found.items() if value is not None}
 
     entries = [{"FrameSet": texts(row, schemas.FRAME_SET), "Frame": texts(row, schemas.FRAME)} for row in rows]
     return json.dumps({"n": rows[0]["frame_id"], "frames": entries})
@@ -160,7 +162,8 @@ def sheet(match_id: str = "M", pitch_x: object = 105, home: str = "H", guest: st
 
 
 def event_element(event_id: object, children: str = "", attributes: str = "") -> str:
-    return f'<Event EventId="{event_id}" MatchId="M" EventTime="2024-01-01T16:30:00+01:00" {attributes}>{children}</Event>'
+    envelope = f'EventId="{event_id}" MatchId="M" EventTime="2024-01-01T16:30:00+01:00" {attributes}'
+    return f"<Event {envelope}>{children}</Event>"
 
 
 def event_file(*elements: str) -> str:
@@ -213,3 +216,7 @@ def write_folder(folder: Path, contents: dict[str, str]) -> str:
     for name, text in contents.items():
         (folder / name).write_text(text, encoding="utf-8")
     return str(folder)
+
+
+def _as_text(value: object) -> str:
+    return value.isoformat() if isinstance(value, datetime) else str(value)

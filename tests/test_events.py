@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from pitchflow.operators import events, ranking, sequences
+from pitchflow.operators.events import flat_name
 from pitchflow.quality.columns import field_coverage
 from pitchflow.queries.events import flatten_events
 from pitchflow.queries.quality import event_field_coverage
@@ -14,6 +15,8 @@ from tests import builders
 from tests.builders import event, play
 from tests.support import records, values
 
+WITHOUT_COLUMNS = ("DrinksBreak", "RefereeBall")
+
 
 def nested_values(node: dict | None, path: tuple = ()) -> dict[tuple, object]:
     """The non-null leaves of one event's children, found by walking the values and not the schema."""
@@ -40,9 +43,9 @@ def test_flat_events_hold_every_value_of_the_known_types(spark, data_root):
     by_id = {row["event_id"]: row for row in flat}
     for source in nested:
         leaves = nested_values(source["detail"])
-        known = {events.flat_name(path): value for path, value in leaves.items() if path[0] not in ("DrinksBreak", "RefereeBall")}
-        filled = {name: value for name, value in by_id[source["event_id"]].items() if "__" in name and value is not None}
-        decoded = {name: json.loads(value) if isinstance(known[name], dict | list) else value for name, value in filled.items()}
+        known = {flat_name(path): value for path, value in leaves.items() if path[0] not in WITHOUT_COLUMNS}
+        filled = {name: value for name, value in without_nulls(by_id[source["event_id"]]).items() if "__" in name}
+        decoded = filled | {name: json.loads(filled[name]) for name in known if isinstance(known[name], dict | list)}
         assert decoded == without_nulls(known)
 
 
@@ -67,8 +70,8 @@ def test_coverage_notices_values_that_went_missing(spark):
 
 
 def test_column_names_start_a_word_at_every_capital():
-    assert events.flat_name(("ShotAtGoal", "_xG")) == "shot_at_goal__x_g"
-    assert events.flat_name(("KickOff", "Play", "Pass", "_FreeKickLayup")) == "kick_off__play__pass__free_kick_layup"
+    assert flat_name(("ShotAtGoal", "_xG")) == "shot_at_goal__x_g"
+    assert flat_name(("KickOff", "Play", "Pass", "_FreeKickLayup")) == "kick_off__play__pass__free_kick_layup"
 
 
 def test_the_last_known_child_is_the_type(spark):
@@ -93,7 +96,8 @@ def test_absent_types_and_fields_give_typed_nulls(spark):
 def test_penalty_plays_are_read_only_on_request(spark):
     penalty = builders.events(spark, [event(1, Penalty={"Play": play("H")})])
     assert events.all_plays(penalty).isEmpty()
-    assert values(events.plays_at_path(penalty, ("Penalty", "Play"), "Penalty"), "play_context", "team") == [("Penalty", "H")]
+    requested = events.plays_at_path(penalty, ("Penalty", "Play"), "Penalty")
+    assert values(requested, "play_context", "team") == [("Penalty", "H")]
 
 
 def test_a_play_without_a_team_does_not_break_a_sequence(spark):

@@ -186,7 +186,8 @@ def test_keeper_is_found_in_the_opening_frames_with_ties_to_the_lowest_id(spark)
 def test_possession_share_needs_both_sides(spark):
     shared = [ball(10_000), ball(10_001), ball(10_001), ball(10_002, side=2), ball(10_003, side=3)]
     one_sided = [ball(10_000, match_id="N"), ball(10_001, side=2, status=0, match_id="N")]
-    share = possession_share(builders.positions(spark, shared + one_sided), builders.matches(spark, match(), match("N")))
+    info = builders.matches(spark, match(), match("N"))
+    share = possession_share(builders.positions(spark, shared + one_sided), info)
     assert values(share, "match_id", "home_pct", "guest_pct") == [("M", 75.0, 25.0), ("N", None, None)]
 
 

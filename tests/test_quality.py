@@ -59,7 +59,8 @@ def test_frames_without_three_rows(spark):
 
 
 def test_moving_dead_balls_and_bad_codes_are_flagged(spark):
-    rows = [ball(1, status=0, distance=0.2), ball(2, status=0, distance=0), ball(3, side=3), ball(4, side=None, status=0)]
+    rows = [ball(1, status=0, distance=0.2), ball(2, status=0, distance=0)]
+    rows += [ball(3, side=3), ball(4, side=None, status=0)]
     assert values(tracking.ball_state_check(builders.positions(spark, rows)).drop("n_rows")) == [
         (0, None, None, False, True),
         (0, 1, False, True, False),
@@ -69,7 +70,8 @@ def test_moving_dead_balls_and_bad_codes_are_flagged(spark):
 
 
 def test_a_keeper_who_stays_at_one_end(spark):
-    rows = [position(10_000, "H1", -45), position(100_000, "H1", 44), position(10_000, "G1", 48), position(100_000, "G1", 47)]
+    rows = [position(10_000, "H1", -45), position(100_000, "H1", 44)]
+    rows += [position(10_000, "G1", 48), position(100_000, "G1", 47)]
     info = builders.matches(spark, builders.match())
     check = tracking.side_switch_check(attack_directions(builders.positions(spark, rows), info), info)
     assert values(check, "team_id", "first_gk_x_norm", "switched") == [("G", 4.5, False), ("H", 7.5, True)]
@@ -87,9 +89,16 @@ def test_touching_halves_leak_also_across_a_word_boundary(spark):
 def test_roster_issues(spark):
     tracked = [position(1, "H1"), position(1, "H2"), position(1, "H2"), position(1, "H3"), ball(1, match_id="N")]
     tracked.append(position(1, "H1", match_id="no sheet"))
-    entries = [("M", "H1", "H", True), ("M", "H2", "G", True), ("M", "H9", "H", False), ("N", "H1", "H", True), ("untracked", "H1", "H", True)]
+    entries = [
+        ("M", "H1", "H", True),
+        ("M", "H2", "G", True),
+        ("M", "H9", "H", False),
+        ("N", "H1", "H", True),
+        ("untracked", "H1", "H", True),
+    ]
     listed = [dict(zip(("match_id", "person_id", "team_id", "starting"), entry, strict=True)) for entry in entries]
-    check = tracking.roster_tracking_check(builders.positions(spark, tracked), builders.table(spark, listed * 2, MATCH_PLAYERS))
+    players = builders.table(spark, listed * 2, MATCH_PLAYERS)
+    check = tracking.roster_tracking_check(builders.positions(spark, tracked), players)
     assert values(check) == [
         ("M", "H2", "wrong_team", "H", "G", 1),
         ("M", "H3", "not_on_sheet", "H", None, 1),

@@ -35,7 +35,8 @@ def test_unreadable_values_become_null_and_the_row_stays(spark):
     ]
     line = json.dumps({"n": 10_000, "camera": {}, "frames": [{"Frame": frame} for frame in frames]})
     loaded = tracking.flatten_frames(tracking.parse_lines(builders.lines(spark, [line])))
-    assert [tuple(row.values()) for row in records(loaded.select("frame_id", "timestamp", "x", "y", "speed", "m_flag"))] == [
+    rows = records(loaded.select("frame_id", "timestamp", "x", "y", "speed", "m_flag"))
+    assert [tuple(row.values()) for row in rows] == [
         (10_000, KICKOFF, None, None, None, None),
         (10_000, None, 1.5, None, None, 1),
     ]
@@ -72,9 +73,11 @@ def test_exported_documents_keep_their_order(spark, tmp_path):
 
 
 def test_sheets_unnest_single_repeated_and_empty_children(spark, tmp_path):
-    folder = builders.write_folder(tmp_path / "xml", {"a.xml": sheet(pitch_x="wide", inside=TEAMS), "b.xml": sheet("N")})
+    contents = {"a.xml": sheet(pitch_x="wide", inside=TEAMS), "b.xml": sheet("N")}
+    folder = builders.write_folder(tmp_path / "xml", contents)
     parsed = sheets.read_match_sheets(spark, folder)
-    assert values(sheets.match_info(parsed), "match_id", "result", "pitch_x") == [("M", "2:1", None), ("N", "2:1", 105.0)]
+    matches = values(sheets.match_info(parsed), "match_id", "result", "pitch_x")
+    assert matches == [("M", "2:1", None), ("N", "2:1", 105.0)]
     assert values(sheets.match_players(parsed), "team_name", "person_id", "shirt_number", "starting") == [
         ("Ålby & Sons", "H1", None, True),
         ("Ålby & Sons", "H1", 7, None),
