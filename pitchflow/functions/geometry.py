@@ -65,9 +65,14 @@ def pitch_zone(x_norm: Column, y_norm: Column, config: Config = DEFAULT) -> Colu
     return zone_label(zone_at(x_norm, y_norm, config))
 
 
+def mirror_zone(zone: Column) -> Column:
+    """The id of the same zone as seen from the other end: both third and lane are turned around."""
+    return len(ZONES) + 1 - zone
+
+
 def possession_zone(ball_zone: Column, attacking: Column) -> Column:
-    """The label of the ball's zone as a side sees it: mirrored on both axes unless it is attacking."""
-    return zone_label(F.when(attacking, ball_zone).otherwise(len(ZONES) + 1 - ball_zone))
+    """The label of the ball's zone as a side sees it: mirrored unless it is attacking."""
+    return zone_label(F.when(attacking, ball_zone).otherwise(mirror_zone(ball_zone)))
 
 
 def ball_distance_target(

@@ -42,7 +42,7 @@ def shot_goal_model(events: DataFrame) -> DataFrame:
 
 
 def pass_completion_model(events: DataFrame) -> DataFrame:
-    """Each judged play with its chance of arriving, against which its player can be rated."""
+    """Each evaluated play with its chance of arriving, against which its player can be rated."""
     plays = (
         distinct_plays(events, "match_id", "team", "player", "evaluation", *PLAY_POINTS, *_PLAY_FACTS)
         .where(F.col("evaluation").isin(COMPLETED, UNSUCCESSFUL))
@@ -56,6 +56,25 @@ def pass_completion_model(events: DataFrame) -> DataFrame:
     )
 
 
+def player_pass_ratings(predicted: DataFrame) -> DataFrame:
+    """From `pass_completion_model`: each player's completed plays against the expected number.
+
+    `z_score` is the surplus in standard deviations, which makes few plays and many comparable.
+    """
+    chance = F.col("completion_probability")
+    surplus = F.count_if("completed") - F.sum(chance)
+    return (
+        predicted.dropna(subset=["team", "player"])
+        .groupBy("team", "player")
+        .agg(
+            F.count("*").alias("n_plays"),
+            F.count_if("completed").alias("n_completed"),
+            F.sum(chance).alias("expected_completed"),
+            (surplus / F.sqrt(F.sum(chance * (1 - chance)))).alias("z_score"),
+        )
+    )
+
+
 def next_zone_model(stages: DataFrame) -> DataFrame:
     """For each stage that has a successor, the chance of each next zone and of losing the ball.
 

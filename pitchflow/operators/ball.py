@@ -75,7 +75,7 @@ def nearest_to_ball(positions: DataFrame) -> DataFrame:
     frame = ("frame_id", "match_id")
     frames = nest_frames(positions.dropna(subset=["x", "y"]), ["x", "y"], of_ball=["x", "y"], keys=frame)
     return (
-        frames.where("the_ball_x IS NOT NULL")
+        frames.where("frame_ball_x IS NOT NULL")
         .select("*", F.inline("entities"))
         .where(~is_ball())
         .select("match_id", "frame_id", "team_id", "person_id", ball_distance().alias("ball_distance"))

@@ -25,7 +25,7 @@ def nest_frames(
 ) -> DataFrame:
     """One row per frame, with its `timestamp` and its distinct `entities`: team, person and `measures`.
 
-    The ball's value of each column in `of_ball` is also put beside them, such as `the_ball_x`.
+    The ball's value of each column in `of_ball` is also put beside them, such as `frame_ball_x`.
     Spark does not collect the entities for a query that never looks at them.
     """
     # Built ahead of the aggregate, an entity reaches `collect_set` as a binary row that is cheap to hash.
@@ -39,7 +39,7 @@ def nest_frames(
 
 def ball_column(column: str) -> str:
     """The name under which `nest_frames` keeps the ball's value of a column."""
-    return f"the_ball_{column.removeprefix('ball_')}"
+    return f"frame_ball_{column.removeprefix('ball_')}"
 
 
 def orient_frames(

@@ -81,7 +81,8 @@ def stage_metrics(held: DataFrame, config: Config = DEFAULT) -> DataFrame:
     `held` has the holder's rows with their opponent context. Sums and means are exact. `avg_ball_speed`
     describes the holder's deepest player while moving; `true_ball_stage_metrics` has the ball's own.
     """
-    paced = held.withColumn("ball_speed", _speed_in_motion(F.get("players", 0)))
+    # Taking the field before the element lets Spark read just these two fields of the stored players.
+    paced = held.withColumn("ball_speed", _speed_in_motion(F.get("players.speed", 0), F.get("players.distance", 0)))
     measures = {
         "active_frames": runs.count_where(is_active()),
         "interruption_frames": runs.count_where(~is_active()),
@@ -155,7 +156,8 @@ def true_ball_stage_metrics(
         "steady": Measure(F.sum, to_units(steady)),
         **_mean_parts("ball_speed"),
     }
-    return _frame_runs(held.withColumn("ball_speed", _speed_in_motion(ball)), STAGE_KEYS, measures, config).select(
+    paced = held.withColumn("ball_speed", _speed_in_motion(ball["speed"], ball["distance"]))
+    return _frame_runs(paced, STAGE_KEYS, measures, config).select(
         *SECTION,
         F.col(runs.RUN).cast("int").alias("stage_id"),
         "team_id",
@@ -165,8 +167,8 @@ def true_ball_stage_metrics(
     )
 
 
-def _speed_in_motion(entity: Column) -> Column:
-    return F.when(entity["distance"] > 0, entity["speed"])
+def _speed_in_motion(speed: Column, distance: Column) -> Column:
+    return F.when(distance > 0, speed)
 
 
 def _mean_parts(column: str) -> dict[str, Measure]:

@@ -1,14 +1,18 @@
-"""Reports on single players: their paths, workload and fast runs."""
+"""Reports on single players: their paths, workload, fast runs and offside spells."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchflow.config import DEFAULT, Config
+from pitchflow.functions.entities import is_active
+from pitchflow.functions.rounding import round_half_up
 from pitchflow.operators import presence, runs
 from pitchflow.operators.blocks import BLOCK, frame_block
 from pitchflow.operators.bronze import MOMENTS, ball_distance
 from pitchflow.operators.frames import nest_frames, previous_frame, unnest_with_previous
-from pitchflow.operators.positions import distinct_positions, select_entities
+from pitchflow.operators.positions import SECTION, distinct_positions, select_entities
 from pitchflow.operators.ranking import ordered_head
 
 PERSON_IN_MATCH = ("match_id", "person_id")
@@ -33,7 +37,7 @@ def entity_traces(positions: DataFrame, config: Config = DEFAULT) -> DataFrame:
     A step is the number of bits up to its frame in the presence masks, so no path has to be sorted.
     """
     frames = nest_frames(positions, ["x", "y", "speed"], of_ball=["x", "y"])
-    traced = unnest_with_previous(previous_frame(frames, ["entities", "the_ball_x", "the_ball_y"], config))
+    traced = unnest_with_previous(previous_frame(frames, ["entities", "frame_ball_x", "frame_ball_y"], config))
     distances = {f"{moment}ball_distance": ball_distance(moment) for moment in MOMENTS}
     step = F.col("steps_before") + F.bit_count(presence.bits_before_frame("all_continued")) + 1
     return (
@@ -50,12 +54,11 @@ def sheet_entries(players: DataFrame, *columns: str) -> DataFrame:
 
 def player_workload(positions: DataFrame, players: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Each tracked player's time, distance and speed per match, with their entry on the match sheet."""
-    plausible_speed = F.when(F.col("speed") <= TOP_HUMAN_SPEED, F.col("speed"))
     figures = {
         "tracked_sec": F.count("*") / config.frames_per_second,
         "total_distance": F.sum("distance"),
-        "avg_speed": F.avg(plausible_speed),
-        "top_speed": F.max(plausible_speed),
+        "avg_speed": F.avg(_plausible_speed()),
+        "top_speed": F.max(_plausible_speed()),
     }
     workload = (
         distinct_positions(select_entities(positions, "player"))
@@ -82,9 +85,53 @@ def high_speed_runs(positions: DataFrame, min_seconds: float = 1.0, config: Conf
         "run_distance": runs.Measure(F.sum, "distance"),
     }
     frames = distinct_positions(fast).withColumn(BLOCK, frame_block(config))
+    return _unbroken_stretches(frames, measures).where(F.col("num_frames") >= min_seconds * config.frames_per_second)
+
+
+def player_zone_moves(bronze: DataFrame) -> DataFrame:
+    """How often each player crosses from one zone into another in a match, and at what mean speed.
+
+    Both positions must be placed and turned the same way, or the change of zone would be no movement.
+    """
+    return (
+        select_entities(bronze, "player")
+        .dropna(subset=["x_norm", "y_norm", "prev_x_norm", "prev_y_norm"])
+        .where("attacking_direction = prev_attacking_direction AND pitch_zone != prev_pitch_zone")
+        .withColumnsRenamed({"prev_pitch_zone": "from_zone", "pitch_zone": "to_zone"})
+        .groupBy(*PERSON_IN_MATCH, "team_id", "from_zone", "to_zone")
+        .agg(F.count("*").alias("n_moves"), F.avg(_plausible_speed()).alias("avg_speed"))
+    )
+
+
+def offside_spells(held: DataFrame) -> DataFrame:
+    """The unbroken stretches of live play in which a player of the team on the ball stands offside.
+
+    That is beyond the halfway line, the ball and the opponent's offside line; `max_margin` is by how
+    many metres at most. `held` comes from `holder_states` over whole teams. Halves count only if the
+    two teams are known to attack in opposite directions.
+    """
+    last_defender = F.col("pitch_x") - F.col("opponent_offside_line")
+    boundary = F.when(last_defender.isNotNull(), F.greatest(F.col("pitch_x") / 2, "ball.x_norm", last_defender))
+    offside = (
+        held.where(is_active())
+        .where("home_direction != guest_direction AND ball.x_norm IS NOT NULL")
+        .withColumn("boundary", boundary)
+        .select(*SECTION, BLOCK, "frame_id", "team_id", "boundary", F.inline("players"))
+        .withColumn("margin", round_half_up(F.col("x_norm") - F.col("boundary"), 2))
+        .where("margin > 0")
+    )
+    measures = {"num_frames": runs.count_rows(), "max_margin": runs.Measure(F.max, "margin")}
+    return _unbroken_stretches(offside, measures)
+
+
+def _plausible_speed() -> Column:
+    return F.when(F.col("speed") <= TOP_HUMAN_SPEED, F.col("speed"))
+
+
+def _unbroken_stretches(rows: DataFrame, measures: Mapping[str, runs.Measure]) -> DataFrame:
+    """Each person's runs of consecutive frames."""
     return (
-        runs.collapse_runs(frames, presence.TRACK, F.col("frame_id"), [], measures, max_step=1)
-        .where(F.col("num_frames") >= min_seconds * config.frames_per_second)
+        runs.collapse_runs(rows, presence.TRACK, F.col("frame_id"), [], measures, max_step=1)
         .withColumnsRenamed({runs.RUN_START: "start_frame", runs.RUN_END: "end_frame"})
         .select(*PERSON_IN_MATCH, "start_frame", "end_frame", "game_section", "team_id", *measures)
     )

@@ -1,10 +1,9 @@
 """Play sequences: streaks of consecutive logged plays by the same team."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchflow.config import DEFAULT, Config
-from pitchflow.operators import runs
 from pitchflow.operators.blocks import BLOCK, time_block
 from pitchflow.operators.events import COMPLETED, PLAY_ORDER, UNSUCCESSFUL
 from pitchflow.operators.ranking import COPIES, COPY, fold_copies, sum_before, top_k, unfold_copies
@@ -13,63 +12,33 @@ SEQUENCE_INPUT = ("match_id", *PLAY_ORDER, "team", "evaluation")
 
 
 def play_sequences(plays: DataFrame, config: Config = DEFAULT) -> DataFrame:
-    """Tag each play that has a team with its sequence, numbered from 0 per match.
-
-    Team changes are counted inside each block of time. A one-row summary of every block then tells the
-    next one which team played last and how many changes came before.
-    """
-    block = ["match_id", BLOCK]
-    in_block = Window.partitionBy(*block).orderBy(*PLAY_ORDER)
-    local = (
-        fold_copies(plays.where("team IS NOT NULL"))
-        .withColumn(BLOCK, time_block("event_time", config))
-        .withColumn("_before", F.lag("team").over(in_block))
-        .withColumn("_changes", F.count_if(F.col("team") != F.col("_before")).over(in_block))
-    )
-    team_in_order = F.struct(*PLAY_ORDER, "team")
-    summaries = local.groupBy(*block).agg(
-        F.min(team_in_order)["team"].alias("first_team"),
-        F.max(team_in_order)["team"].alias("last_team"),
-        F.max("_changes").alias("changes"),
-    )
-    changes_on_entry = F.zeroifnull((F.col("first_team") != F.col("_handed_by")).cast("int"))
-    carried = (
-        summaries.withColumn("_handed_by", F.lag("last_team").over(Window.partitionBy("match_id").orderBy(BLOCK)))
-        .withColumn("_earlier", sum_before(F.col("changes") + changes_on_entry, ["match_id"], [BLOCK]))
-        .select(*block, "_handed_by", (F.col("_earlier") + changes_on_entry).alias("_offset"))
-    )
-
-    prev_team = F.when(F.col(COPY) > 0, F.col("team")).otherwise(F.coalesce("_before", "_handed_by"))
-    sequence = F.col("_offset") + F.col("_changes")
-    return unfold_copies(local.join(carried, block)).select(
+    """Tag each play that has a team with its sequence, numbered from 0 per match. Repeated plays stay."""
+    prev_team = F.when(F.col(COPY) > 0, F.col("team")).otherwise(F.col("prev_team"))
+    return unfold_copies(_sequenced(plays, config)).select(
         *plays.columns,
         prev_team.alias("prev_team"),
         F.when(prev_team != F.col("team"), 1).otherwise(0).alias("is_change"),
-        sequence.alias("possession_seq"),
-        F.concat("match_id", F.lit("_P"), sequence).alias("possession_id"),
+        "possession_seq",
+        F.concat("match_id", F.lit("_P"), "possession_seq").alias("possession_id"),
     )
 
 
 def play_sequence_summary(plays: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """One row per sequence, with its length, outcomes and time span."""
-    folded = fold_copies(plays.where("team IS NOT NULL").select(*SEQUENCE_INPUT))
-
-    def judged(evaluation: str) -> runs.Measure:
-        return runs.Measure(F.sum, F.when(F.col("evaluation") == evaluation, F.col(COPIES)).otherwise(0))
-
-    counts = {
-        "n_plays": runs.Measure(F.sum, COPIES),
-        "successful": judged(COMPLETED),
-        "unsuccessful": judged(UNSUCCESSFUL),
-    }
-    blocks = folded.withColumn(BLOCK, time_block("event_time", config))
-    return runs.collapse_runs(blocks, ["match_id"], F.struct(*PLAY_ORDER), ["team"], counts).select(
-        "match_id",
-        (F.col(runs.RUN) - 1).alias("possession_seq"),
-        "team",
-        *counts,
-        F.col(runs.RUN_START)["event_time"].alias("seq_start"),
-        F.col(runs.RUN_END)["event_time"].alias("seq_end"),
+
+    def evaluated_as(evaluation: str) -> Column:
+        return F.sum(F.when(F.col("evaluation") == evaluation, F.col(COPIES)).otherwise(0))
+
+    return (
+        _sequenced(plays.select(*SEQUENCE_INPUT), config)
+        .groupBy("match_id", "possession_seq", "team")
+        .agg(
+            F.sum(COPIES).alias("n_plays"),
+            evaluated_as(COMPLETED).alias("successful"),
+            evaluated_as(UNSUCCESSFUL).alias("unsuccessful"),
+            F.min("event_time").alias("seq_start"),
+            F.max("event_time").alias("seq_end"),
+        )
     )
 
 
@@ -81,3 +50,33 @@ def sequence_length_histogram(sequences: DataFrame) -> DataFrame:
 def longest_sequences(sequences: DataFrame, k: int = 15) -> DataFrame:
     """From `play_sequence_summary`, the `k` sequences with the most plays."""
     return top_k(sequences, [F.desc("n_plays"), "match_id", "possession_seq"], k)
+
+
+def _sequenced(plays: DataFrame, config: Config) -> DataFrame:
+    """The plays that have a team, copies folded, with `prev_team` and `possession_seq`.
+
+    Team changes are counted inside each block of time. A one-row summary of every block then tells the
+    next one which team played last and how many changes came before. Sequences are so short that merging
+    them per match, as `collapse_runs` does, would hardly reduce the rows.
+    """
+    block = ["match_id", BLOCK]
+    in_block = Window.partitionBy(*block).orderBy(*PLAY_ORDER)
+    local = (
+        fold_copies(plays.where("team IS NOT NULL"))
+        .withColumn(BLOCK, time_block("event_time", config))
+        .withColumn("prev_team", F.lag("team").over(in_block))
+        .withColumn("_changes", F.count_if(F.col("team") != F.col("prev_team")).over(in_block))
+    )
+    summaries = local.groupBy(*block).agg(
+        F.min_by("team", F.struct(*PLAY_ORDER)).alias("first_team"),
+        F.max_by("team", F.struct(*PLAY_ORDER)).alias("last_team"),
+        F.max("_changes").alias("changes"),
+    )
+    change_on_entry = F.when(F.col("first_team") != F.col("_handed_by"), 1).otherwise(0)
+    earlier_changes = sum_before(F.col("changes") + change_on_entry, ["match_id"], [BLOCK])
+    carried = summaries.withColumn(
+        "_handed_by", F.lag("last_team").over(Window.partitionBy("match_id").orderBy(BLOCK))
+    ).select(*block, "_handed_by", (earlier_changes + change_on_entry).alias("_offset"))
+    return local.join(carried, block).withColumns(
+        {"prev_team": F.coalesce("prev_team", "_handed_by"), "possession_seq": F.expr("_offset + _changes")}
+    )

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from pitchflow.config import DEFAULT, Config
 from pitchflow.functions.entities import is_active, is_ball, is_player, is_referee
-from pitchflow.functions.geometry import pitch_zone
-from pitchflow.functions.rounding import from_units, to_units
+from pitchflow.functions.geometry import mirror_zone, pitch_zone, zone_at
+from pitchflow.functions.rounding import from_units, percentage, to_units
 from pitchflow.operators.blocks import BLOCK, frame_block, split_into_blocks
 from pitchflow.operators.positions import SECTION, select_entities
 
@@ -37,9 +37,7 @@ def player_zone_occupancy(bronze: DataFrame, config: Config = DEFAULT) -> DataFr
 
 def outfield(players: Column) -> Column:
     """A team's placed players other than the deepest, who is taken to be the keeper."""
-    return F.filter(
-        players, lambda player, index: (index > 0) & player["x_norm"].isNotNull() & player["y_norm"].isNotNull()
-    )
+    return F.filter(players, lambda player, index: (index > 0) & _is_placed(player))
 
 
 def team_shape(silver: DataFrame) -> DataFrame:
@@ -88,6 +86,34 @@ def defensive_line_by_zone(held: DataFrame) -> DataFrame:
     )
 
 
+def zone_overloads(held: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """For each team and zone: how many players it and its opponent bring to the ball's zone in live play.
+
+    `held` comes from `holder_states` over whole teams with `y_norm`. Frames count if the ball is placed
+    and the opponent is tracked.
+    """
+    ball_zone = F.col("ball.zone_id")
+
+    def gathered(players: str, zone: Column) -> Column:
+        def in_zone(player: Column) -> Column:
+            return _is_placed(player) & (zone_at(player["x_norm"], player["y_norm"], config) == zone)
+
+        return F.size(F.filter(players, in_zone))
+
+    counts = {"own": gathered("players", ball_zone), "other": gathered("opponent_players", mirror_zone(ball_zone))}
+    return (
+        held.where(is_active() & _is_placed(F.col("ball")) & F.isnotnull("opponent_id"))
+        .withColumns(counts)
+        .groupBy("team_id", "possession_zone")
+        .agg(
+            F.count("*").alias("n_frames"),
+            F.avg("own").alias("avg_attackers"),
+            F.avg("other").alias("avg_defenders"),
+            percentage(F.count_if(F.col("own") > F.col("other")), F.count("*")).alias("overload_pct"),
+        )
+    )
+
+
 def rolling_momentum(silver: DataFrame, seconds: int = 5, config: Config = DEFAULT) -> DataFrame:
     """For each team and frame: its live possession and progress toward goal over the last `seconds`.
 
@@ -120,3 +146,7 @@ def rolling_momentum(silver: DataFrame, seconds: int = 5, config: Config = DEFAU
         .where(F.col(BLOCK) == frame_block(config))
         .select(*SECTION, "frame_id", "team_id", *figures)
     )
+
+
+def _is_placed(entity: Column) -> Column:
+    return entity["x_norm"].isNotNull() & entity["y_norm"].isNotNull()

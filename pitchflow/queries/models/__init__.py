@@ -18,6 +18,11 @@ def pass_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.pass_completion_model(Dataset(spark, data_dir).events)
 
 
+def player_pass_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more plays each player completes than their difficulty leads one to expect."""
+    return outcomes.player_pass_ratings(pass_completion_model(spark, data_dir))
+
+
 def next_zone_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stage, the chance of each next zone and of losing the ball."""
     return outcomes.next_zone_model(stages_of(spark, data_dir))

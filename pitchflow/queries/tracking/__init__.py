@@ -130,9 +130,22 @@ def defensive_line_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's height, length and width in live play, with and without the ball."""
-    data = Dataset(spark, data_dir)
-    frames = states.frame_states(data.positions, data.matches, measures=["y"], whole_team=True)
-    return teams.team_shape(states.team_states(frames))
+    return teams.team_shape(states.team_states(_whole_teams(spark, data_dir)))
+
+
+def zone_overloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many players each team and its opponent bring to the zone of the ball, and who has more."""
+    return teams.zone_overloads(states.holder_states(_whole_teams(spark, data_dir)))
+
+
+def offside_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of live play in which a player of the team on the ball stands offside."""
+    return players.offside_spells(states.holder_states(_whole_teams(spark, data_dir)))
+
+
+def player_zone_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how fast each player crosses from one zone into another, per match."""
+    return players.player_zone_moves(bronze_of(Dataset(spark, data_dir), (*ESSENTIAL_MEASURES, "speed")))
 
 
 def player_workload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +157,8 @@ def player_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_speed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of at least one second in which a player runs at high speed."""
     return players.high_speed_runs(Dataset(spark, data_dir).positions)
+
+
+def _whole_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    return states.frame_states(data.positions, data.matches, measures=["y"], whole_team=True)

@@ -50,7 +50,7 @@ def quoted(*path: str) -> str:
 
 def text_literal(text: str | None) -> str:
     """A text as SQL, whatever characters it holds."""
-    return "NULL" if text is None else "'{}'".format(re.sub(r"[\\'{]", r"\\\g<0>", text))
+    return "NULL" if text is None else "'{}'".format(re.sub(r"[\\']", r"\\\g<0>", text))
 
 
 def read_fields(fields: Iterable[Field], *parent: str) -> list[str]:

@@ -5,6 +5,7 @@ being written, and cannot be read then. And a table that is changed in place has
 first, so that `recover` can put them in again after a stop. Each table takes one writer at a time.
 """
 
+import atexit
 import logging
 import uuid
 from collections.abc import Sequence
@@ -47,10 +48,12 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """A new warehouse in the cluster's shared folder, whose files last until the application ends."""
+        """A new warehouse in the cluster's shared folder, which lasts until the application ends."""
         name = f"pitchflow_{uuid.uuid4().hex}"
         root = Location(spark, f"{shared_folder(spark)}/{name}")
         root.make_temporary_folder()
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_drop_namespace, spark, name)
         return cls(spark, str(root), name)
 
     def folder(self, *names: str) -> str:
@@ -136,7 +139,7 @@ class Warehouse:
         status = self._open(name)
         staged = rows.selectExpr(*_columns(status), "false AS _marker")
         if matches is not None:
-            markers = matches.selectExpr("match_id", "true AS _marker").distinct()
+            markers = self.read_matches(name, matches).selectExpr("match_id", "true AS _marker").distinct()
             staged = staged.unionByName(markers, allowMissingColumns=True)
         staged.write.mode("overwrite").parquet(self.folder("_staging", name))
         self._commit(name, status, state=State.STAGED, token=token, may_empty=matches is not None)
@@ -176,11 +179,10 @@ class Warehouse:
         if not status.may_empty:
             return
         emptied = staged.groupBy("match_id").agg(F.bool_and("_marker").alias("empty")).where("empty")
+        no_values = ", ".join(["NULL"] * (len(_columns(status)) - len(BY_MATCH)))
         for match in emptied.toLocalIterator():
-            partition = f"{self._table(name)} PARTITION (match_id = {text_literal(match.match_id or None)})"
-            if self.spark.sql(f"SHOW PARTITIONS {partition}").first():
-                nothing = staged.drop("match_id", "_marker").limit(0)
-                self.spark.sql(f"INSERT OVERWRITE {_unformatted(partition)} TABLE {{nothing}}", nothing=nothing)
+            target = f"{self._table(name)} PARTITION (match_id = {text_literal(match.match_id or None)})"
+            self.spark.sql(f"INSERT OVERWRITE {target} SELECT {no_values} LIMIT 0")
 
     def _register(self, name: str, status: Status) -> None:
         """Make the catalog entry. The tables are external, so dropping an entry leaves its files alone."""
@@ -219,5 +221,7 @@ def _columns(status: Status) -> list[str]:
     return [quoted(field["name"]) for field in status.schema["fields"]]
 
 
-def _unformatted(sql: str) -> str:
-    return sql.replace("{", "{{").replace("}", "}}")
+def _drop_namespace(spark: SparkSession, name: str) -> None:
+    """Take a temporary warehouse out of a catalog that outlives the application, if Spark still runs."""
+    if SparkSession.getActiveSession():
+        spark.sql(f"DROP NAMESPACE IF EXISTS {quoted(name)} CASCADE")

@@ -45,6 +45,17 @@ def test_pass_model_accuracy(spark, season):
     assert_beats_the_base_rate(result.completed, result.completion_probability, 0.9)
 
 
+def test_pass_ratings_weigh_completions_by_their_difficulty(spark):
+    predicted = spark.sql(
+        """SELECT * FROM VALUES ('H', 'H1', true, 0.2D), ('H', 'H2', true, 0.5D), ('H', 'H2', false, 0.5D),
+            ('H', NULL, true, 0.5D) AS plays(team, player, completed, completion_probability)"""
+    )
+    assert values(outcomes.player_pass_ratings(predicted)) == [
+        ("H", "H1", 1, 1, 0.2, pytest.approx(2)),
+        ("H", "H2", 2, 1, 1.0, 0),
+    ]
+
+
 def test_next_zone_model_accuracy(season_stages):
     result = outcomes.next_zone_model(season_stages).toPandas()
     per_stage = result.groupby(list(STAGE))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from pitchflow import Config
 from pitchflow.operators import bronze, directions, gold
+from pitchflow.operators.silver import team_frame_metrics
 from pitchflow.queries.catalog import all_queries
 from pitchflow.sources.dataset import Dataset
 
@@ -70,3 +71,9 @@ def test_lookups_are_broadcast_only_within_the_limit(explain, data):
 def test_event_reports_read_only_the_nested_fields_they_use(explain):
     read = re.search("ReadSchema: (.*)", explain("pass_network")).group(1)
     assert "_Recipient" in read and "ShotAtGoal" not in read and "_PlayAngle" not in read
+
+
+def test_stages_read_only_two_fields_of_the_stored_players(explain, data, tmp_path):
+    schema = team_frame_metrics(bronze.enrich_positions(data.positions, data.matches), data.matches).schema
+    stored = data.spark.read.schema(schema).parquet(str(tmp_path))
+    assert "players:array<struct<speed:double,distance:double>>" in explain(gold.possession_zones(stored))
