@@ -46,6 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that `argv` names. The cluster is chosen as usual, for example by `spark-submit`."""
     options = vars(_parser().parse_args(argv))
     command = options.pop("command")
+    settings = dict(setting.partition("=")[::2] for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pitchflow").setLevel(logging.INFO)
 
@@ -53,18 +54,19 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:28}{_summary(query)}")
     elif command == "query":
-        result = all_queries()[options["name"]](build_session(), options["dataset"])
+        result = all_queries()[options["name"]](build_session(settings=settings), options["dataset"])
         if options["output"]:
             result.write.parquet(options["output"])
         else:
             result.show(options["rows"])
     else:
-        warehouse = Warehouse(build_session(), options.pop("warehouse"), options.pop("namespace"))
+        warehouse = Warehouse(build_session(settings=settings), options.pop("warehouse"), options.pop("namespace"))
         JOBS[command][0](warehouse=warehouse, **options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pitchflow", description="Football analytics on Apache Spark.")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the ready-made queries.")
 

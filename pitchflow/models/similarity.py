@@ -24,8 +24,8 @@ TOLERANCE = 0.05
 
 _AXES = range(len(ZONES))
 _LEVELS = math.ceil(math.log2(math.sqrt(len(ZONES)) / TOLERANCE))
-_HOME_LEVEL = 3
-_BYTES_PER_REPRESENTATIVE = 320
+_HOME_LEVELS = (3, 2, 1)
+_BYTES_PER_PROFILE = 160
 
 
 def zone_profiles(stages: DataFrame, min_stages: int = 3) -> DataFrame:
@@ -43,20 +43,11 @@ def similar_possessions(profiles: DataFrame, k: int = 3, config: Config = DEFAUL
     """For each row of `zone_profiles`, the `k` most similar from other matches, by cosine."""
     profiles = materialize(profiles)
     index = materialize(_grid_index(profiles, k))
-    cells_per_level = dict(index.groupBy("level").count().collect())
-
-    def look_up(searches: DataFrame, level: int, key: str) -> DataFrame:
-        size = cells_per_level.get(level, 0) * 2 * k * _BYTES_PER_REPRESENTATIVE
-        return lookup_by_key(searches, index.where(F.col("level") == level), [key], size, config)
-
-    # Where profiles are dense, their own cell already holds matches too good to be beaten by much.
-    at_home = look_up(profiles.withColumn("cell", _cell(str(_HOME_LEVEL))), _HOME_LEVEL, "cell")
-    started = at_home.select(*profiles.columns, _best(_candidates(), k).alias("best"))
+    started = _search_own_cells(profiles, index, k, config)
     unsettled = _worth_opening(F.lit(1.0), k)
     searches = started.where(unsettled).withColumn("frontier", F.array(_cell("0")))
     for level in range(1, _LEVELS + 1):
-        opened = look_up(searches.withColumn("parent", F.explode_outer("frontier")), level, "parent")
-        searches = _narrow(opened, k)
+        searches = _descend(searches, index.where(F.col("level") == level), k)
 
     return (
         started.where(~unsettled)
@@ -79,18 +70,40 @@ def _grid_index(profiles: DataFrame, k: int) -> DataFrame:
     cell = ["level", "cell"]
     shuffled = [F.xxhash64("level", *POSSESSION), *POSSESSION]
     few = top_k(top_k(placed, shuffled, k, per=[*cell, "match_id"]).drop("place"), shuffled, 2 * k, per=cell)
-    return few.groupBy(*cell, "parent").agg(F.collect_list(F.struct(*profiles.columns)).alias("representatives"))
+    corner = ", ".join(_coordinate(f"profile[{axis}]", "level") for axis in _AXES)
+    return few.groupBy(*cell, "parent").agg(
+        F.collect_list(F.struct(*profiles.columns)).alias("representatives"),
+        F.first(F.expr(f"array({corner})")).alias("corner"),
+        F.sum(F.octet_length("match_id") + F.octet_length("game_section") + _BYTES_PER_PROFILE).alias("bytes"),
+    )
 
 
-def _narrow(opened: DataFrame, k: int) -> DataFrame:
-    """Merge what the opened cells offer into each search, and keep the cells that are still promising."""
-    merged = opened.groupBy(*POSSESSION).agg(
-        F.first("profile").alias("profile"),
-        _best(F.concat(F.first("best"), F.flatten(F.collect_list(_candidates()))), k).alias("best"),
-        F.collect_list(F.when(F.isnotnull("cell"), F.struct("cell", _ceiling().alias("ceiling")))).alias("cells"),
+def _search_own_cells(profiles: DataFrame, index: DataFrame, k: int, config: Config) -> DataFrame:
+    """Start each search with the `best` of its own cells. Where profiles are dense, that settles it."""
+    level_bytes = dict(index.groupBy("level").agg(F.sum("bytes")).collect())
+    searches = profiles.withColumn("best", F.array())
+    for level in _HOME_LEVELS:
+        cells = index.where(F.col("level") == level).select("cell", "representatives")
+        placed = searches.withColumn("cell", _cell(str(level)))
+        at_home = lookup_by_key(placed, cells, ["cell"], level_bytes.get(level, 0), config)
+        searches = at_home.select(*profiles.columns, _best(F.concat("best", _candidates()), k).alias("best"))
+    return materialize(searches)
+
+
+def _descend(searches: DataFrame, cells: DataFrame, k: int) -> DataFrame:
+    """Open the promising children of each search's `frontier`, and keep those that still are promising."""
+    promising = _worth_opening(F.col("ceiling"), k) & F.isnotnull("cell")
+    opened = (
+        searches.withColumn("parent", F.explode_outer("frontier"))
+        .join(cells, "parent", "left")
+        .withColumn("ceiling", _ceiling())
+        .withColumn("offer", F.when(promising, F.struct("cell", "ceiling", _candidates().alias("candidates"))))
+        .groupBy(*POSSESSION)
+        .agg(*(F.first(name).alias(name) for name in ("profile", "best")), F.collect_list("offer").alias("offers"))
     )
-    frontier = F.filter("cells", lambda cell: _worth_opening(cell["ceiling"], k))["cell"]
-    return merged.withColumn("frontier", frontier).drop("cells")
+    improved = opened.withColumn("best", _best(F.concat("best", F.flatten("offers.candidates")), k))
+    frontier = F.filter("offers", lambda offer: _worth_opening(offer["ceiling"], k))["cell"]
+    return improved.withColumn("frontier", frontier).drop("offers")
 
 
 def _coordinate(value: str, level: str) -> str:
@@ -104,12 +117,8 @@ def _cell(level: str) -> Column:
 
 def _ceiling() -> Column:
     """The greatest similarity that any member of the row's cell can have, from the distance to its box."""
-
-    def gap(axis: int) -> str:
-        centre = f"({_coordinate(f'representatives[0].profile[{axis}]', 'level')} + 0.5D)"
-        return f"greatest(abs(profile[{axis}] * shiftleft(1, level) - {centre}) - 0.5D, 0D)"
-
-    squared = " + ".join(f"pow({gap(axis)}, 2)" for axis in _AXES)
+    gaps = (f"greatest(abs(profile[{i}] * shiftleft(1, level) - corner[{i}] - 0.5D) - 0.5D, 0D)" for i in _AXES)
+    squared = " + ".join(f"pow({gap}, 2)" for gap in gaps)
     return F.expr(f"1 - ({squared}) / shiftleft(2, 2 * level)")
 
 

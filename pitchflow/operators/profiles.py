@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchflow.functions.entities import is_ball
@@ -50,6 +50,26 @@ def frame_extent(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def table_profile(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One row for any table: its size, the distinct values of `keys`, and the fill and range of `measures`.
+
+    The rows are first reduced to one per combination of `keys`, and the distinct counts run on those.
+    """
+    figures = {
+        f"{prefix}_{measure}": (partial(measure), merge)
+        for measure in measures
+        for prefix, partial, merge in (("n", F.count, _total), ("min", F.min, F.min), ("max", F.max, F.max))
+    }
+    groups = rows.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"), *(partial.alias(name) for name, (partial, _) in figures.items())
+    )
+    return groups.agg(
+        _total("n_rows").alias("n_rows"),
+        *(F.count_distinct(key).alias(f"distinct_{key}") for key in keys),
+        *(merge(name).alias(name) for name, (_, merge) in figures.items()),
+    )
+
+
 def tracking_profile(positions: DataFrame) -> DataFrame:
     """One row with the size, exact distinct keys, frame and time range and filled optional fields.
 
@@ -71,14 +91,14 @@ def tracking_profile(positions: DataFrame) -> DataFrame:
     first_in_word = F.row_number().over(word.orderBy("person_id", "team_id")) == 1
     counted = words.withColumn("frames", F.when(first_in_word, F.bit_count(F.bit_or("frames").over(word))))
     return counted.agg(
-        F.zeroifnull(F.sum("rows")).alias("n_rows"),
-        F.zeroifnull(F.sum(F.when(is_ball(), F.col("rows")))).alias("n_ball_rows"),
+        _total("rows").alias("n_rows"),
+        _total(F.when(is_ball(), F.col("rows"))).alias("n_ball_rows"),
         F.count_distinct("match_id").alias("n_matches"),
         F.count_distinct("team_id").alias("n_teams"),
         F.count_distinct("person_id").alias("n_persons"),
-        F.zeroifnull(F.sum("frames")).alias("n_frames"),
+        _total("frames").alias("n_frames"),
         *(extreme(name).alias(name) for name, (extreme, _) in extremes.items()),
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in _OPTIONAL_FIELDS),
+        *(_total(name).alias(name) for name in _OPTIONAL_FIELDS),
     )
 
 
@@ -97,7 +117,7 @@ def approx_tracking_profile(positions: DataFrame) -> DataFrame:
         *(F.hll_sketch_agg(F.xxhash64(*key), _SKETCH_BITS).alias(name) for name, key in counted.items()),
     )
     overall = teams.agg(
-        F.zeroifnull(F.sum("n_rows")).alias("n_rows"), *(F.hll_union_agg(name).alias(name) for name in counted)
+        _total("n_rows").alias("n_rows"), *(F.hll_union_agg(name).alias(name) for name in counted)
     )
     scopes = teams.withColumn("scope", F.lit("team")).unionByName(
         overall.withColumn("scope", F.lit("all")), allowMissingColumns=True
@@ -114,3 +134,7 @@ def approx_speed_quantiles(positions: DataFrame, percents: Sequence[int] = (50,
         .agg(F.count("*").alias("n_values"), quantiles.alias("quantiles"))
         .select("team_id", "n_values", *(F.get("quantiles", i).alias(f"p{p}") for i, p in enumerate(percents)))
     )
+
+
+def _total(counts: Column | str) -> Column:
+    return F.zeroifnull(F.sum(counts))

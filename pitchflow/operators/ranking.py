@@ -36,10 +36,10 @@ def fold_copies(rows: DataFrame) -> DataFrame:
 
 
 def unfold_copies(rows: DataFrame) -> DataFrame:
-    """The inverse of `fold_copies`, numbering the copies from 0. No array grows with their number."""
+    """The inverse of `fold_copies`, numbering the copies from 0. Many copies are dealt out in chunks."""
     last = f"{COPIES} - 1"
     chunks = rows.selectExpr("*", f"explode(sequence(0, {last}, {_COPIES_PER_CHUNK})) AS _chunk")
-    return chunks.selectExpr(
+    return chunks.repartition(*chunks.columns).selectExpr(
         f"* EXCEPT ({COPIES}, _chunk)",
         f"explode(sequence(_chunk, least(_chunk + {_COPIES_PER_CHUNK - 1}, {last}))) AS {COPY}",
     )

@@ -37,6 +37,11 @@ class LoadReport:
     counts: dict[str, int] = field(default_factory=dict)
     lost_fields: list[str] = field(default_factory=list)
 
+    def logged(self) -> "LoadReport":
+        """Write the report to the log, and return it."""
+        log.info("%s", self)
+        return self
+
 
 def load_tracking(folder: str, warehouse: Warehouse) -> LoadReport:
     """Replace the positions with a folder of JSONL files, parsing every line once.
@@ -54,7 +59,7 @@ def load_tracking(folder: str, warehouse: Warehouse) -> LoadReport:
     if lost:
         raise TableError(f"the tracking fields {lost} reached no column of {tables.POSITIONS}")
     warehouse.replace(tables.POSITION_COUNTS, value_counts(stored, ["match_id", "team_id"]))
-    return _logged(LoadReport({tables.POSITIONS: rows}, lines.get))
+    return LoadReport({tables.POSITIONS: rows}, lines.get).logged()
 
 
 def load_match_sheets(folder: str, warehouse: Warehouse, only: Sequence[str] = tuple(SHEET_TABLES)) -> LoadReport:
@@ -65,7 +70,7 @@ def load_match_sheets(folder: str, warehouse: Warehouse, only: Sequence[str] = t
     parsed = materialize(sheets.read_match_sheets(warehouse.spark, folder))
     contents = {name: SHEET_TABLES[name](parsed) for name in only}
     contents[tables.REJECTED_SHEETS] = sheets.checked_matches(parsed.where("NOT readable"))
-    return _logged(LoadReport(replace_tables(warehouse, contents)))
+    return LoadReport(replace_tables(warehouse, contents)).logged()
 
 
 def load_events(folder: str, warehouse: Warehouse, config: Config = DEFAULT) -> LoadReport:
@@ -87,22 +92,17 @@ def load_events(folder: str, warehouse: Warehouse, config: Config = DEFAULT) ->
         for path, _ in leaves(found, FLATTEN_DEPTH)
         if path not in envelope and tuple(flat_name(path).split("__")) not in covered
     ]
-    return _logged(LoadReport(stored_rows, lost_fields=lost))
+    return LoadReport(stored_rows, lost_fields=lost).logged()
 
 
 def store_play_sequences(plays: DataFrame, warehouse: Warehouse, config: Config = DEFAULT) -> LoadReport:
     """Replace the play sequences, and count the distinct sequences that were stored."""
     rows = warehouse.replace(tables.SEQUENCES, play_sequences(plays, config))
     sequences = distinct_keys(warehouse.read(tables.SEQUENCES), ["match_id", "possession_seq"]).count()
-    return _logged(LoadReport({tables.SEQUENCES: rows}, {"sequences": sequences}))
+    return LoadReport({tables.SEQUENCES: rows}, {"sequences": sequences}).logged()
 
 
 def replace_tables(warehouse: Warehouse, contents: Mapping[str, DataFrame]) -> dict[str, int]:
     """Replace several independent tables side by side, and return their row counts."""
     counts = run_concurrently(warehouse.spark, lambda name: warehouse.replace(name, contents[name]), contents)
     return dict(zip(contents, counts, strict=True))
-
-
-def _logged(report: LoadReport) -> LoadReport:
-    log.info("%s", report)
-    return report

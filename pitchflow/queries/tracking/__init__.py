@@ -110,6 +110,12 @@ def frame_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.frame_extent(Dataset(spark, data_dir).positions, SECTION)
 
 
+def silver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of silver, and how well its offside lines, goal distances and scores are filled."""
+    measures = ["offside_line", "ball_distance_target", "frame_score"]
+    return profiles.table_profile(states.team_states(states_of(spark, data_dir)), ["match_id", "team_id"], measures)
+
+
 def silver_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's silver rows by team, play state, possession flag and possession zone."""
     columns = ["team_id", "play_state", "has_possession", "possession_zone"]

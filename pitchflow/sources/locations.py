@@ -39,9 +39,13 @@ class Location:
         finally:
             stream.close()
 
+    def make_folder(self) -> None:
+        """Create a folder unless it exists."""
+        self._files.mkdirs(self._path)
+
     def make_temporary_folder(self) -> None:
         """Create a folder that did not exist before, and that is removed when the application ends."""
         if self.exists():
             raise FileExistsError(str(self))
-        self._files.mkdirs(self._path)
+        self.make_folder()
         self._files.deleteOnExit(self._path)

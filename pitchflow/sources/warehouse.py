@@ -94,12 +94,13 @@ class Warehouse:
 
         `rows` must not be read from the table itself; `rewrite` is for that.
         """
-        journal = self._journal(name)
-        if journal.read() is None and Location(self.spark, self.folder(name)).exists():
-            raise TableError(f"{self.folder(name)} was not written by a warehouse; refusing to replace it")
+        journal, folder = self._journal(name), Location(self.spark, self.folder(name))
+        if journal.read() is None and folder.exists():
+            raise TableError(f"{folder} was not written by a warehouse; refusing to replace it")
         status = Status(State.WRITING, rows.schema.toNullable().jsonValue(), list(partition_by), token)
         self._register(name, status)
         journal.write(status)
+        folder.make_folder()
 
         written = Observation()
         self._insert(name, rows.observe(written, F.count("*").alias("rows")), status, "static")
@@ -152,6 +153,7 @@ class Warehouse:
             if status is not None and status.state == State.STAGED:
                 self._publish(name, self._open(name, State.STAGED))
                 self._commit(name, status)
+                log.info("applied the staged change to %s", name)
 
     def set_token(self, name: str, token: str) -> None:
         """Give a table a new token without changing its rows."""
