@@ -5,12 +5,13 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pitchflow.plans import layers, loads, merges
+from pitchflow.plans import audit, layers, loads, merges
 from pitchflow.queries.catalog import all_queries
 from pitchflow.session import build_session
 from pitchflow.sources.dataset import Dataset
 from pitchflow.sources.folders import read_documents, read_lines
 from pitchflow.sources.warehouse import Warehouse
+from pitchflow.streaming.catalog import STREAMS, start_stream
 
 
 def refresh(dataset: str, warehouse: Warehouse, run_id: str | None = None) -> None:
@@ -30,7 +31,12 @@ def append_events(folder: str, warehouse: Warehouse) -> None:
     merges.append_new_events(read_documents(warehouse.spark, folder), warehouse)
 
 
-# Each job, with the folders that it takes ahead of the warehouse.
+def stream(table: str, dataset: str, warehouse: Warehouse, interval: str | None, max_files: int | None) -> None:
+    """Keep a live table up to date with the files that arrive in a dataset folder."""
+    start_stream(table, Dataset(warehouse.spark, dataset), warehouse, interval, max_files).awaitTermination()
+
+
+# Each job, with the arguments that it takes ahead of the warehouse.
 JOBS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "load-tracking": (loads.load_tracking, ("folder",)),
     "load-sheets": (loads.load_match_sheets, ("folder",)),
@@ -39,6 +45,8 @@ JOBS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "files-to-gold": (layers.files_to_gold, ("tracking_folder", "sheet_folder")),
     "update": (update, ("tracking_folder", "sheet_folder")),
     "refresh": (refresh, ("dataset",)),
+    "audit": (audit.audit_layers, ()),
+    "stream": (stream, ("table", "dataset")),
 }
 
 
@@ -76,12 +84,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="write the whole result to this new Parquet folder")
     query.add_argument("--rows", type=int, default=20, help="otherwise show this many rows")
 
-    for name, (job, folders) in JOBS.items():
+    for name, (job, arguments) in JOBS.items():
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
-        for folder in (*folders, "warehouse"):
-            command.add_argument(folder)
+        for argument in (*arguments, "warehouse"):
+            command.add_argument(argument, choices=STREAMS if argument == "table" else None)
         command.add_argument("--namespace", default="football", help="the catalog namespace of the tables")
     commands.choices["refresh"].add_argument("--run-id", help="keep the layers that this run has completed")
+    commands.choices["stream"].add_argument("--interval", help="such as '10 seconds'; else stop when up to date")
+    commands.choices["stream"].add_argument("--max-files", type=int, help="the most files to take in one batch")
     return parser
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from pitchflow.functions.geometry import ZONES
 from pitchflow.models.crossfit import class_probabilities
 from pitchflow.operators.events import COMPLETED, UNSUCCESSFUL, attribute, distinct_plays, has_child
-from pitchflow.operators.passing import PLAY_POINTS, play_length
-from pitchflow.operators.stages import POSSESSION, STAGE
-from pitchflow.operators.transitions import END, LOST, stage_outcome
+from pitchflow.operators.gold import POSSESSION, STAGE
+from pitchflow.reports.passing import PLAY_POINTS, play_length
+from pitchflow.reports.transitions import END, LOST, stage_outcome
 
 OUTCOMES = (*ZONES, LOST)
 

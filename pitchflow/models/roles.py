@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from pitchflow.models.crossfit import cross_fit
 from pitchflow.operators.directions import TEAM_HALF
-from pitchflow.operators.players import PERSON_IN_MATCH, sheet_entries
-from pitchflow.operators.positions import select_entities
+from pitchflow.operators.lookups import sheet_entries
+from pitchflow.operators.positions import PERSON_IN_MATCH, select_entities
 
 _RESULT = (*PERSON_IN_MATCH, "avg_x_norm", "avg_y_norm", "playing_position")
 

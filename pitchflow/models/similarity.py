@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from pitchflow.config import DEFAULT, Config
 from pitchflow.functions.geometry import ZONES
+from pitchflow.operators.gold import POSSESSION
 from pitchflow.operators.lookups import lookup_by_key
 from pitchflow.operators.ranking import top_k
-from pitchflow.operators.stages import POSSESSION
 from pitchflow.session import materialize
 
 TOLERANCE = 0.05

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchflow.functions.geometry import LANES, THIRDS
-from pitchflow.operators.stages import POSSESSION
+from pitchflow.operators.gold import POSSESSION
 from pitchflow.session import materialize
 
 STYLE_FEATURES = ("log_frames", "n_stages", "first_third_share", "final_third_share", "centre_share")

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None of them names a table or a path."""
+"""The layers, and the building blocks that keep them distributed. None of them names a table or a path."""

@@ -1,4 +1,4 @@
-"""Logged events: their types, the flat event table, and the plays and shots inside them.
+"""Logged events: their types, the flat event table, and the plays inside them.
 
 Events come with their 13 shared attributes as columns and their children in the struct `detail`. All
 projections are generated from the schema at hand, so absent event types and fields do no harm.
@@ -11,11 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from pitchflow.config import DEFAULT, Config
-from pitchflow.operators.blocks import time_block
-from pitchflow.operators.lookups import match_teams
-from pitchflow.operators.ranking import number_rows
-from pitchflow.sources.event_schema import DETAIL, ENVELOPE, EVENT_TYPES, SHOT
+from pitchflow.sources.event_schema import DETAIL, ENVELOPE, EVENT_TYPES
 from pitchflow.sources.fields import (
     BOOLEAN,
     DOUBLE,
@@ -134,7 +130,7 @@ def all_plays(
                 picked.append(f"{value} AS _leaf{len(picked)}")
             columns.append(f"CASE play_context {' '.join(cases)} END AS {field.column}")
     return (
-        events.selectExpr(*envelope, f"{_play_contexts(events, paths)} AS _contexts", *picked)
+        events.selectExpr(*envelope, f"{play_contexts_sql(events, paths)} AS _contexts", *picked)
         .withColumn("play_context", F.explode("_contexts"))
         .where("play_context IS NOT NULL")
         .selectExpr(*envelope, "play_context", *columns)
@@ -151,81 +147,7 @@ def distinct_plays(events: DataFrame, *columns: str) -> DataFrame:
     return all_plays(events, envelope=ENVELOPE_COLUMNS).select("event_id", "play_context", *columns).distinct()
 
 
-def event_type_counts(events: DataFrame) -> DataFrame:
-    """The number of events of each type, and of plays in each context."""
-    combinations = events.groupBy(
-        F.array(event_type(events)).alias("event_type"),
-        F.expr(_play_contexts(events, PLAY_PATHS)).alias("play_context"),
-    ).count()
-    return (
-        combinations.unpivot("count", ["event_type", "play_context"], "dimension", "labels")
-        .select("dimension", F.explode("labels").alias("label"), "count")
-        .where("label IS NOT NULL OR dimension = 'event_type'")
-        .groupBy("dimension", "label")
-        .agg(F.sum("count").alias("n_rows"))
-    )
-
-
-def list_phase_plays(plays: DataFrame) -> DataFrame:
-    """Each match's plays that have a possession phase, numbered in the order of that phase."""
-    listed = plays.where("ball_possession_phase IS NOT NULL").select(
-        "match_id", "event_id", "event_time", "play_context", "player", "team", "ball_possession_phase",
-        "evaluation", "play_origin", "height", "distance",
-    )
-    order = ["ball_possession_phase", "event_id", "play_context"]
-    return number_rows(listed, ["match_id"], order, F.col("ball_possession_phase"), "list_no")
-
-
-def list_passes(plays: DataFrame, config: Config = DEFAULT) -> DataFrame:
-    """Each match's passes that have a direction, numbered in time order."""
-    listed = plays.where("pass_direction IS NOT NULL").select(
-        "match_id", "event_id", "event_time", "play_context", "player", "recipient", "team", "evaluation",
-        "x_source_position", "y_source_position", "x_position", "y_position", "play_origin", "height",
-        "distance", "pass_direction", "pass_one_two", "pass_free_kick_layup",
-    )
-    return number_rows(listed, ["match_id"], PLAY_ORDER, time_block("event_time", config), "list_no")
-
-
-def list_shots(events: DataFrame, config: Config = DEFAULT) -> DataFrame:
-    """Each match's shots in time order, with goal chance, assist and outcome. Penalties are not listed."""
-    columns = (
-        f"{field_or_null(events.schema, ('detail', 'ShotAtGoal', *path), data_type)} "
-        f"AS {flat_name(('ShotAtGoal', *path))}"
-        for path, data_type in leaves(SHOT, FLATTEN_DEPTH - 1)
-    )
-    shots = events.where(event_type(events) == "ShotAtGoal").selectExpr(*PLACE_COLUMNS, *columns)
-    return number_rows(shots, ["match_id"], ["event_time", "event_id"], time_block("event_time", config), "list_no")
-
-
-def team_shooting(events: DataFrame, match_info: DataFrame) -> DataFrame:
-    """Each team's shots, goals and expected goals in each match, for and against, penalties included."""
-
-    def shot_at(*path: str) -> Column:
-        shot = F.struct(
-            attribute(events, *path, "_Team").alias("shooter"),
-            has_child(events, *path, "SuccessfulShot").alias("scored"),
-            attribute(events, *path, "_xG").alias("chance"),
-        )
-        return F.when(has_child(events, *path), shot)
-
-    totals = (
-        events.withColumn("shot", F.coalesce(shot_at("ShotAtGoal"), shot_at("Penalty", "ShotAtGoal")))
-        .select("event_id", "match_id", "shot.*")
-        .where("shooter IS NOT NULL")
-        .distinct()
-        .groupBy("match_id", "shooter")
-        .agg(F.count("*").alias("shots"), F.count_if("scored").alias("goals"), F.sum("chance").alias("xg"))
-    )
-    figures = (
-        F.zeroifnull(F.sum(F.when(F.col("shooter") == F.col(side), F.col(figure)))).alias(figure + suffix)
-        for side, suffix in (("team_id", ""), ("opponent_id", "_against"))
-        for figure in ("shots", "goals", "xg")
-    )
-    sides = match_teams(match_info)
-    return sides.join(totals, "match_id", "left").groupBy(*sides.columns).agg(*figures)
-
-
-def _play_contexts(events: DataFrame, paths: Mapping[str, FieldPath]) -> str:
+def play_contexts_sql(events: DataFrame, paths: Mapping[str, FieldPath]) -> str:
     """SQL for an array with the name of each context that holds a play, and null for the others."""
     return f"array({', '.join(_name_if_present(events, path, context) for context, path in paths.items())})"
 

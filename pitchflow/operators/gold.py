@@ -17,7 +17,9 @@ from pitchflow.operators.ranking import sum_before
 from pitchflow.operators.runs import Measure
 from pitchflow.operators.states import frame_states, holder_states
 
-STAGE_KEYS = ("team_id", "possession_zone")
+# The keys of a stage and of a possession.
+STAGE = (*SECTION, "stage_id")
+POSSESSION = (*SECTION, "possession_id")
 
 # The columns of a stage: its own, then the metrics of the holder and those of the opponent.
 STAGE_COLUMNS = (
@@ -30,6 +32,7 @@ TEAM_METRICS = (
 )
 OPPONENT_METRICS = tuple(metric for metric in TEAM_METRICS if metric != "avg_ball_speed")
 
+_SAME_STAGE = ("team_id", "possession_zone")
 _EXTENT = ("start_frame", "end_frame", "num_frames", "duration_sec", "duration_min")
 _SIDE_COLUMNS = ("possession_zone", "frame_score", "ball_distance_target", "offside_line", "offside_line_perc")
 
@@ -101,7 +104,7 @@ def stage_metrics(held: DataFrame, config: Config = DEFAULT) -> DataFrame:
     results["opponent_cumulative_score"] = from_units(F.zeroifnull("opponent_score"))
     results["stage_id"] = F.col(runs.RUN).cast("int")
 
-    stages = _frame_runs(paced, STAGE_KEYS, measures, config)
+    stages = _frame_runs(paced, _SAME_STAGE, measures, config)
     return (
         number_possessions(stages)
         .withColumns(results)
@@ -157,7 +160,7 @@ def true_ball_stage_metrics(
         **_mean_parts("ball_speed"),
     }
     paced = held.withColumn("ball_speed", _speed_in_motion(ball["speed"], ball["distance"]))
-    return _frame_runs(paced, STAGE_KEYS, measures, config).select(
+    return _frame_runs(paced, _SAME_STAGE, measures, config).select(
         *SECTION,
         F.col(runs.RUN).cast("int").alias("stage_id"),
         "team_id",

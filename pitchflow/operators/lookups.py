@@ -75,6 +75,11 @@ def restrict_to_teams(rows: DataFrame, match_info: DataFrame, config: Config = D
     return attach_match_context(rows, match_info, config).where(playing).select(*rows.columns)
 
 
+def sheet_entries(players: DataFrame, *columns: str) -> DataFrame:
+    """Each listed player of a match once, with the given columns of the match sheet."""
+    return players.select("match_id", "person_id", *columns).distinct()
+
+
 def join_match_summaries(summary: DataFrame, other: DataFrame) -> DataFrame:
     """Put two results with one row per match side by side, for the matches that both cover."""
     return summary.join(other, "match_id")

@@ -18,6 +18,7 @@ POSSESSIONS = "gold_possessions_all"
 STAGES = "gold_possession_zones"
 PLAY_STATES = "gold_play_state"
 LIVE_POSSESSIONS = "gold_possessions"
+FINDINGS = "quality_findings"
 
 # What the last delivery brought, and what of it was set aside.
 POSITION_COUNTS = "position_counts"

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pitchflow.config import DEAD, DEFAULT, FIRST_HALF, GUEST, HOME, SECOND_HALF, Config
 from pitchflow.operators import presence, runs
 from pitchflow.operators.blocks import BLOCK, frame_block
-from pitchflow.operators.lookups import attach_match_context
-from pitchflow.operators.players import PERSON_IN_MATCH, sheet_entries
-from pitchflow.operators.positions import POSITION_KEY, SECTION, select_entities
+from pitchflow.operators.lookups import attach_match_context, sheet_entries
+from pitchflow.operators.positions import PERSON_IN_MATCH, POSITION_KEY, SECTION, select_entities
 from pitchflow.operators.profiles import cross_counts, distinct_keys, frame_extent
 
 

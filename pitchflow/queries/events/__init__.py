@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchflow.operators import alignment, events, passing, sequences
+from pitchflow.operators import events, sequences
 from pitchflow.plans import loads, tables
 from pitchflow.queries.common import stages_of, stored
+from pitchflow.reports import alignment, match_log, passing
 from pitchflow.sources.dataset import Dataset
 from pitchflow.sources.warehouse import Warehouse
 
@@ -28,22 +29,22 @@ def play_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of events of each type, and of plays in each context."""
-    return events.event_type_counts(Dataset(spark, data_dir).events)
+    return match_log.event_type_counts(Dataset(spark, data_dir).events)
 
 
 def list_phase_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's plays in the order of the provider's possession phase."""
-    return events.list_phase_plays(_plays(spark, data_dir))
+    return match_log.list_phase_plays(_plays(spark, data_dir))
 
 
 def list_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's passes in time order, with players, places and details."""
-    return events.list_passes(_plays(spark, data_dir))
+    return match_log.list_passes(_plays(spark, data_dir))
 
 
 def list_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's shots in time order, with goal chance, assist and outcome."""
-    return events.list_shots(Dataset(spark, data_dir).events)
+    return match_log.list_shots(Dataset(spark, data_dir).events)
 
 
 def play_sequence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def pass_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's shots, goals and expected goals per match, for and against."""
     data = Dataset(spark, data_dir)
-    return events.team_shooting(data.events, data.matches)
+    return match_log.team_shooting(data.events, data.matches)
 
 
 def zone_threat(spark: SparkSession, data_dir: str) -> DataFrame:

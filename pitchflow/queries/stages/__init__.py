@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchflow.operators import gold, stages, transitions
+from pitchflow.operators import gold
 from pitchflow.queries.common import stages_of
+from pitchflow.reports import stages, transitions
 from pitchflow.sources.dataset import Dataset
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchflow.functions.clock import kickoff_ranges
-from pitchflow.operators import ball, directions, lookups, players, profiles, states, teams
+from pitchflow.operators import directions, lookups, profiles, states
 from pitchflow.operators.bronze import ESSENTIAL_MEASURES
 from pitchflow.operators.positions import SECTION, frame_snapshot
 from pitchflow.queries.common import bronze_of, states_of
+from pitchflow.reports import ball, players, teams
 from pitchflow.sources.dataset import Dataset
 
 

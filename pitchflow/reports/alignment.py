@@ -9,9 +9,9 @@ from pitchflow.functions.geometry import distance
 from pitchflow.operators.blocks import BLOCK, overlapping_blocks, time_block
 from pitchflow.operators.events import COMPLETED, attribute, distinct_plays
 from pitchflow.operators.frames import nest_frames
+from pitchflow.operators.gold import STAGE
 from pitchflow.operators.lookups import narrow_to_keys
 from pitchflow.operators.positions import ball_track
-from pitchflow.operators.stages import STAGE
 from pitchflow.session import materialize
 
 PRESSURE_RADIUS = 5.0

@@ -12,11 +12,10 @@ from pitchflow.operators import presence, runs
 from pitchflow.operators.blocks import BLOCK, frame_block
 from pitchflow.operators.bronze import MOMENTS, ball_distance
 from pitchflow.operators.frames import nest_frames, previous_frame, unnest_with_previous
-from pitchflow.operators.positions import SECTION, distinct_positions, select_entities
+from pitchflow.operators.lookups import sheet_entries
+from pitchflow.operators.positions import PERSON_IN_MATCH, SECTION, distinct_positions, select_entities
 from pitchflow.operators.ranking import ordered_head
 
-PERSON_IN_MATCH = ("match_id", "person_id")
-
 # Speeds in m/s: where high-speed running begins, and above which a reading is a tracking fault.
 HIGH_SPEED = 5.5
 TOP_HUMAN_SPEED = 12.0
@@ -47,11 +46,6 @@ def entity_traces(positions: DataFrame, config: Config = DEFAULT) -> DataFrame:
     )
 
 
-def sheet_entries(players: DataFrame, *columns: str) -> DataFrame:
-    """Each listed player of a match once, with the given columns of the match sheet."""
-    return players.select(*PERSON_IN_MATCH, *columns).distinct()
-
-
 def player_workload(positions: DataFrame, players: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Each tracked player's time, distance and speed per match, with their entry on the match sheet."""
     figures = {

@@ -10,9 +10,9 @@ from pitchflow.config import DEFAULT, Config
 from pitchflow.functions.geometry import THIRDS, zone_id
 from pitchflow.functions.rounding import from_units, to_units
 from pitchflow.operators.equations import solve_small_systems
+from pitchflow.operators.gold import POSSESSION
 from pitchflow.operators.positions import SECTION
 from pitchflow.operators.ranking import sum_before, top_k
-from pitchflow.operators.stages import POSSESSION
 from pitchflow.session import materialize
 
 # The outcomes of a stage other than a move to another zone.

@@ -4,9 +4,19 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from pitchflow.sources import schemas
+from pitchflow.sources.event_schema import EVENTS
+
+_SCHEMAS = {
+    "raw_positions": schemas.POSITIONS,
+    "match_info": schemas.MATCH_INFO,
+    "match_players": schemas.MATCH_PLAYERS,
+    "match_events": EVENTS,
+    "tracking_lines": schemas.LINE_ARCHIVE,
+    "sheet_files": schemas.FILE_ARCHIVE,
+    "event_files": schemas.FILE_ARCHIVE,
+}
 
 
 @dataclass
@@ -23,17 +33,17 @@ class Dataset:
     @cached_property
     def positions(self) -> DataFrame:
         """One row per match, frame and tracked entity."""
-        return self._read("raw_positions", schemas.POSITIONS)
+        return self._read("raw_positions")
 
     @cached_property
     def matches(self) -> DataFrame:
         """One row per match."""
-        return self._read("match_info", schemas.MATCH_INFO)
+        return self._read("match_info")
 
     @cached_property
     def players(self) -> DataFrame:
         """One row per match and listed player."""
-        return self._read("match_players", schemas.MATCH_PLAYERS)
+        return self._read("match_players")
 
     @cached_property
     def events(self) -> DataFrame:
@@ -43,17 +53,22 @@ class Dataset:
     @cached_property
     def tracking_lines(self) -> DataFrame:
         """The archive of delivered tracking lines."""
-        return self._read("tracking_lines", schemas.LINE_ARCHIVE)
+        return self._read("tracking_lines")
 
     @cached_property
     def sheet_files(self) -> DataFrame:
         """The archive of delivered match sheets."""
-        return self._read("sheet_files", schemas.FILE_ARCHIVE)
+        return self._read("sheet_files")
 
     @cached_property
     def event_files(self) -> DataFrame:
         """The archive of delivered event files."""
-        return self._read("event_files", schemas.FILE_ARCHIVE)
+        return self._read("event_files")
+
+    def stream(self, table: str, max_files: int | None = None) -> DataFrame:
+        """A table that is a folder, as a stream of the files that are in it or are added later."""
+        reader = self.spark.readStream.schema(_SCHEMAS[table])
+        return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(self.path(table))
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(_SCHEMAS[table]).parquet(self.path(table))

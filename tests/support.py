@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from pitchflow import cli
 from pitchflow.queries.sql import sql_for
 from pitchflow.sources.warehouse import Warehouse
 
@@ -108,6 +109,12 @@ def stopping(method: str, table: str, *, after: bool = False) -> Iterator[None]:
         yield
 
 
+def run_job(warehouse: Warehouse, *arguments: str) -> None:
+    """Run a job from the command line, in the session of the tests."""
+    with mock.patch.object(cli, "build_session", return_value=warehouse.spark):
+        cli.main([*arguments, warehouse.root, "--namespace", warehouse.namespace])
+
+
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The warehouse as a new process finds it, with nothing in its catalog."""
     return Warehouse(warehouse.spark, warehouse.root, f"test_{uuid.uuid4().hex}")

@@ -4,10 +4,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from pitchflow.operators import passing, transitions
 from pitchflow.operators.equations import solve_systems
 from pitchflow.queries.events import pass_network_rank, zone_threat
 from pitchflow.queries.sql import sql_for
+from pitchflow.reports import passing, transitions
 from tests import builders
 from tests.support import connect, expected_rows, records, values
 

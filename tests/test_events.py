@@ -10,6 +10,7 @@ from pitchflow.operators.events import flat_name
 from pitchflow.quality.columns import field_coverage
 from pitchflow.queries.events import flatten_events
 from pitchflow.queries.quality import event_field_coverage
+from pitchflow.reports import match_log
 from pitchflow.sources.dataset import Dataset
 from tests import builders
 from tests.builders import event, play
@@ -89,7 +90,7 @@ def test_absent_types_and_fields_give_typed_nulls(spark):
     plays = events.all_plays(sparse)
     assert plays.dtypes == events.all_plays(full).dtypes
     assert values(plays, "play_context", "team", "player", "pass_direction") == [("direct", "H", None, None)]
-    assert events.list_shots(sparse).dtypes == events.list_shots(full).dtypes
+    assert match_log.list_shots(sparse).dtypes == match_log.list_shots(full).dtypes
     assert events.flatten_events(sparse).columns[-3:] == ["event_type", "play__team", "play__pass"]
 
 

@@ -13,7 +13,7 @@ from pitchflow.plans import layers, loads, merges, tables
 from pitchflow.sources.warehouse import TableError
 from tests import builders
 from tests.builders import event, event_element, event_file, match, position, sheet, short_match, tracking_line
-from tests.support import assert_same_rows, reopened, stopping, stored_files, values
+from tests.support import assert_same_rows, reopened, run_job, stopping, stored_files, values
 
 
 def test_tracking_load_reports_its_lines_and_can_be_repeated(warehouse, tmp_path):
@@ -127,13 +127,28 @@ def test_a_stopped_refresh_resumes_after_its_last_complete_layer(spark, warehous
     ]
 
 
+def test_audit_lists_faults_of_the_feed_and_fails_on_stale_layers(spark, warehouse):
+    known = builders.positions(spark, short_match())
+    warehouse.replace(tables.MATCHES, builders.matches(spark, match()))
+    layers.refresh_layers(known, warehouse.read(tables.MATCHES), warehouse)
+    warehouse.replace(tables.POSITIONS, builders.positions(spark, short_match() * 2 + short_match("newer")))
+    with pytest.raises(TableError, match="rows unaccounted for in match newer"):
+        run_job(warehouse, "audit")
+    assert values(warehouse.read(tables.FINDINGS)) == [
+        ("no match sheet", False, "newer", 1),
+        ("odd half boundary", False, "M", 1),
+        ("odd half boundary", False, "newer", 1),
+        ("repeated position", False, "M", 42),
+        ("rows unaccounted for", True, "newer", 1),
+    ]
+
+
 def test_files_to_gold_then_a_stopped_delivery_that_the_next_one_completes(spark, warehouse, tmp_path):
     tracked = ["M", "late sheet", "other clubs", "quiet"]
     jsonl = {f"{name}.jsonl": "\n".join(builders.tracking_lines(short_match(name))) for name in tracked}
     xml = {f"{name}.xml": sheet(name) for name in tracked} | {"late sheet.xml": ""}
     folders = builders.write_folder(tmp_path / "jsonl", jsonl), builders.write_folder(tmp_path / "xml", xml)
-    with mock.patch.object(cli, "build_session", return_value=spark):
-        cli.main(["files-to-gold", *folders, warehouse.root, "--namespace", warehouse.namespace])
+    run_job(warehouse, "files-to-gold", *folders)
     all_layers = (tables.BRONZE, tables.SILVER, *layers.GOLD_TABLES)
     quiet = {name: stored_files(warehouse, name, "quiet") for name in all_layers}
 

@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from pitchflow.operators import gold, players, stages
-from pitchflow.operators.ball import possession_share
+from pitchflow.operators import gold
 from pitchflow.operators.bronze import BRONZE_COLUMNS, ESSENTIAL_MEASURES, enrich_positions
 from pitchflow.operators.directions import attack_directions
 from pitchflow.operators.positions import frame_snapshot, select_entities
 from pitchflow.operators.silver import team_frame_metrics
+from pitchflow.reports import players, stages
+from pitchflow.reports.ball import possession_share
 from pitchflow.session import materialize
 from tests import builders
 from tests.builders import ball, match, position, short_match

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitchflow import Config
 from pitchflow.functions.geometry import ZONES
 from pitchflow.models import formations, outcomes, roles, similarity, styles
-from pitchflow.operators.stages import POSSESSION, STAGE
+from pitchflow.operators.gold import POSSESSION, STAGE
 from pitchflow.queries import models, tracking
 from pitchflow.sources.schemas import MATCH_PLAYERS
 from tests import builders

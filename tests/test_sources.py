@@ -45,14 +45,16 @@ def test_unreadable_values_become_null_and_the_row_stays(spark):
 def test_damaged_lines_and_incomplete_rows_are_told_apart(spark):
     good = tracking_line([position(10_000, "H1")])
     texts = [good, None, "  ", good[:-1], good.replace('"n": 10000,', ""), '{"n": 1}', '{"n": 1, "frames": []}']
-    parsed = tracking.parse_lines(builders.lines(spark, texts))
-    assert tracking.flatten_frames(parsed).count() == 2
+    parsed = tracking.parse_lines(builders.lines(spark, [*texts, good + good[:20], good + " \r"]))
+    assert tracking.flatten_frames(parsed).count() == 3
     assert values(tracking.checked_entries(parsed), "line_id", "problem") == [
         (1, None),
         (2, "unreadable line"),
         (3, "unreadable line"),
         (4, "unreadable line"),
         (5, "incomplete row"),
+        (8, "unreadable line"),
+        (9, None),
     ]
 
 
@@ -105,7 +107,7 @@ def test_every_unusable_sheet_is_named(spark, tmp_path):
 
 
 def test_complete_events_are_read_from_a_damaged_file(spark):
-    comment = "long " * 50_000
+    comment = "long " * 400_000
     text = event_file(
         event_element(1, '<Play PlayAngle="n/a" BallPossessionPhase="4"><Pass/></Play>', 'X-Position=""'),
         f"<!-- {event_element(99)} -->",

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from pitchflow.operators.gold import unpack_metrics
 from pitchflow.sources import schemas
@@ -16,21 +16,22 @@ from pitchflow.sources.dataset import Dataset
 from pitchflow.sources.event_schema import EVENTS
 from pitchflow.sources.warehouse import Warehouse
 from pitchflow.streaming import events, runner, tracking
+from pitchflow.streaming.catalog import start_stream
 from tests import builders
 from tests.builders import ball
-from tests.support import assert_same_rows, expected_rows, in_background, reopened, values
+from tests.support import assert_same_rows, expected_rows, in_background, reopened, run_job, values
 
 SCHEMAS = {"raw_positions": schemas.POSITIONS, "match_events": EVENTS, "tracking_lines": schemas.LINE_ARCHIVE}
 
-# Each stream, with its inputs and the table that it maintains.
-STREAMS = {
-    "stream_possession_zones": (tracking.possession_zones, ["raw_positions", "match_info"], tracking.LIVE_STAGES),
-    "stream_event_ball_join": (events.event_ball_join, ["match_events", "raw_positions"], events.LIVE_EVENT_BALL),
-    "stream_load_tracking": (tracking.load_tracking, ["tracking_lines"], tracking.LIVE_POSITIONS),
-    "stream_play_sequences": (events.play_sequences, ["match_events"], events.LIVE_SEQUENCES),
-    "stream_live_spells": (tracking.live_spells, ["raw_positions"], tracking.LIVE_SPELLS),
-    "stream_possession_windows": (tracking.possession_windows, ["raw_positions"], tracking.LIVE_WINDOWS),
-    "stream_load_plays": (events.load_plays, ["match_events"], events.LIVE_PLAYS),
+# Each SQL statement, with the live table that must end up equal to it.
+TABLES = {
+    "stream_possession_zones": tracking.LIVE_STAGES,
+    "stream_event_ball_join": events.LIVE_EVENT_BALL,
+    "stream_load_tracking": tracking.LIVE_POSITIONS,
+    "stream_play_sequences": events.LIVE_SEQUENCES,
+    "stream_live_spells": tracking.LIVE_SPELLS,
+    "stream_possession_windows": tracking.LIVE_WINDOWS,
+    "stream_load_plays": events.LIVE_PLAYS,
 }
 
 
@@ -45,14 +46,10 @@ class DyingWarehouse(Warehouse):
             raise InterruptedError("stopped by the test")
 
 
-def feed(spark: SparkSession, folder: Path, table: str = "raw_positions") -> DataFrame:
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(str(folder / table))
-
-
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory: pytest.TempPathFactory) -> Path:
-    """Each table as a whole, and dealt out into three files."""
-    folder = tmp_path_factory.mktemp("feeds")
+    """Each table as a whole, and dealt out into three files below `feeds`."""
+    folder = tmp_path_factory.mktemp("streams")
     match_ids = ["M", "N", "no sheet"]
     versions = [builders.tracking_lines(builders.messy_positions(seed, ["M", "N"])) for seed in (7, 8)]
     lines = builders.line_rows([*versions[0], *versions[1], None, "{"])
@@ -62,44 +59,44 @@ def folder(tmp_path_factory: pytest.TempPathFactory) -> Path:
         "match_events": builders.messy_events(6, match_ids),
         "tracking_lines": lines,
     }
-    builders.write_table(folder / "match_info.parquet", [builders.match(), builders.match("N")], schemas.MATCH_INFO)
+    listed = [builders.match(), builders.match("N")]
+    for dataset in (folder, folder / "feeds"):
+        builders.write_table(dataset / "match_info.parquet", listed, schemas.MATCH_INFO)
     for table, rows in contents.items():
         builders.write_table(folder / f"{table}.parquet", rows, SCHEMAS[table])
         for part in range(3):
-            builders.write_table(folder / table / f"{part}.parquet", rows[part::3], SCHEMAS[table])
+            builders.write_table(folder / "feeds" / f"{table}.parquet" / str(part), rows[part::3], SCHEMAS[table])
     return folder
 
 
 @pytest.fixture(scope="module")
 def results(request: pytest.FixtureRequest, spark: SparkSession, folder: Path) -> Iterator[dict[str, Future]]:
     def stop_and_resume(name: str):
-        start, sources, table = STREAMS[name]
-        fixed = Dataset(spark, str(folder)).matches
-        inputs = [feed(spark, folder, source) if source in SCHEMAS else fixed for source in sources]
+        table, feeds = TABLES[name], Dataset(spark, str(folder / "feeds"))
         dying = DyingWarehouse(spark, str(folder / name), f"test_{uuid.uuid4().hex}")
         dying.doomed_table = table
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            start(*inputs, dying).awaitTermination()
+            start_stream(table, feeds, dying, max_files=1).awaitTermination()
 
         warehouse = reopened(dying)
-        start(*inputs, warehouse).awaitTermination()
+        start_stream(table, feeds, warehouse, max_files=1).awaitTermination()
         rows = warehouse.read(table).drop(runner.BATCH)
         return (unpack_metrics(rows) if table == tracking.LIVE_STAGES else rows).toArrow()
 
     yield from in_background(request, stop_and_resume)
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", TABLES)
 def test_resumed_stream_agrees_with_sql(name, results, folder):
     expected = expected_rows(folder, name)
     assert expected.num_rows > 0
     assert_same_rows(results[name].result(), expected)
 
 
-def test_a_late_frame_joins_two_spells(spark, warehouse, tmp_path):
+def test_a_late_frame_joins_two_spells(warehouse, tmp_path):
     def deliver(name: str, *rows: dict) -> list[tuple]:
-        builders.write_table(tmp_path / "raw_positions" / f"{name}.parquet", list(rows), schemas.POSITIONS)
-        tracking.live_spells(feed(spark, tmp_path), warehouse).awaitTermination()
+        builders.write_table(tmp_path / "raw_positions.parquet" / name, list(rows), schemas.POSITIONS)
+        run_job(warehouse, "stream", tracking.LIVE_SPELLS, str(tmp_path))
         return values(warehouse.read(tracking.LIVE_SPELLS), "n_frames", "guest_frames")
 
     exactly_300_ms_later = ball(10_008, timestamp=builders.time_of(10_007.5))
@@ -110,9 +107,9 @@ def test_a_late_frame_joins_two_spells(spark, warehouse, tmp_path):
 def test_a_maximum_delay_bounds_the_state(spark, warehouse, tmp_path):
     days = [10_000 + day * 25 * 86_400 for day in range(5)]
     frames = [ball(day + step) for day in days for step in range(10)]
-    builders.write_table(tmp_path / "raw_positions" / "all.parquet", frames, schemas.POSITIONS)
-    builders.write_table(tmp_path / "match_events" / "all.parquet", [builders.event(day, day) for day in days], EVENTS)
-    feeds = feed(spark, tmp_path, "match_events"), feed(spark, tmp_path)
+    builders.write_table(tmp_path / "raw_positions.parquet" / "all", frames, schemas.POSITIONS)
+    builders.write_table(tmp_path / "match_events.parquet" / "all", [builders.event(day, day) for day in days], EVENTS)
+    feeds = map(Dataset(spark, str(tmp_path)).stream, ("match_events", "raw_positions"))
     stream = events.event_ball_join(*feeds, warehouse, max_delay="1 hour")
     stream.awaitTermination()
 
