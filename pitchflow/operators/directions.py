@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchflow.config import DEFAULT, Config
@@ -12,9 +12,10 @@ from pitchflow.functions.clock import in_frame_ranges, kickoff_ranges
 from pitchflow.functions.entities import holding_team, is_ball
 from pitchflow.functions.geometry import x_attacking
 from pitchflow.functions.rounding import round_half_up
-from pitchflow.operators.lookups import attach_match_context, context_bytes, lookup_by_key, restrict_to_teams
+from pitchflow.operators.lookups import MATCH_CONTEXT, context_bytes, lookup_by_key, restrict_to_teams
 from pitchflow.operators.positions import SECTION
 
+SIDES = ("home", "guest")
 TEAM_HALF = (*SECTION, "team_id")
 
 _DIRECTIONS_PER_MATCH = 4
@@ -74,29 +75,50 @@ def attach_direction(
     return lookup_by_key(rows, directions, ["match_id", "game_section", team], size, config)
 
 
-def attach_both_directions(
+def attach_orientation(
     rows: DataFrame, positions: DataFrame, match_info: DataFrame, config: Config = DEFAULT
 ) -> DataFrame:
-    """Add `directions`, a map from team id to attacking direction for each row's half."""
-    by_team = F.map_from_entries(F.collect_list(F.struct("team_id", "attacking_direction")))
-    halves = attack_directions(positions, match_info, config).groupBy(*SECTION).agg(by_team.alias("directions"))
-    return lookup_by_key(rows, halves, SECTION, _DIRECTIONS_PER_MATCH * context_bytes(match_info), config)
+    """Add the match context, and the `home_direction` and `guest_direction` of each row's half.
+
+    All of it comes from one lookup, so even beyond the broadcast limit the rows are joined only once.
+    """
+    context = match_info.select("match_id", *MATCH_CONTEXT)
+    of_half = F.struct("game_section", "attacking_direction")
+    by_half = {
+        side: F.map_from_entries(F.collect_list(F.when(F.col("team_id") == F.col(f"{side}_team_id"), of_half)))
+        for side in SIDES
+    }
+    lookup = (
+        context.join(attack_directions(positions, match_info, config), "match_id", "left")
+        .groupBy(*context.columns)
+        .agg(*(directions.alias(f"{side}_direction") for side, directions in by_half.items()))
+    )
+    known = lookup_by_key(rows, lookup, ["match_id"], _DIRECTIONS_PER_MATCH * context_bytes(match_info), config)
+    return known.withColumns(
+        {f"{side}_direction": F.try_element_at(f"{side}_direction", "game_section") for side in SIDES}
+    )
+
+
+def direction_of(team: Column, prefix: str = "") -> Column:
+    """A team's direction on a row with `attach_orientation`'s columns; null unless it plays in the match."""
+    home, guest = (F.col(f"{prefix}{side}_direction") for side in SIDES)
+    return F.when(team == F.col("home_team_id"), home).when(team == F.col("guest_team_id"), guest)
 
 
 def attacking_x(positions: DataFrame, match_info: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Sign every position toward the goal attacked by its own team or, for the ball, by its holder."""
     effective_team = F.when(is_ball(), holding_team(F.col("ball_possession"))).otherwise(F.col("team_id"))
-    sided = attach_match_context(positions, match_info, config).withColumn("effective_team_id", effective_team)
-    return attach_direction(sided, positions, match_info, config, team="effective_team_id").select(
+    direction = direction_of(effective_team)
+    return attach_orientation(positions, positions, match_info, config).select(
         "match_id",
         "game_section",
         "frame_id",
         "team_id",
         "person_id",
         "x",
-        "effective_team_id",
-        "attacking_direction",
-        x_attacking(F.col("x"), F.col("attacking_direction")).alias("x_attacking"),
+        effective_team.alias("effective_team_id"),
+        direction.alias("attacking_direction"),
+        x_attacking(F.col("x"), direction).alias("x_attacking"),
     )
 
 

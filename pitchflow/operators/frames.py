@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pitchflow.config import BALL, DEFAULT, Config
 from pitchflow.functions.entities import for_holder, holding_team
 from pitchflow.operators.blocks import BLOCK, split_into_blocks
-from pitchflow.operators.directions import attach_both_directions
-from pitchflow.operators.lookups import attach_match_context
+from pitchflow.operators.directions import attach_orientation
 
 # The frame number leads because Spark's sorter compares a prefix of the first key before anything else.
 FRAME = ("frame_id", "match_id", "game_section")
@@ -49,12 +48,10 @@ def orient_frames(
 
     The ball takes the direction of the team in possession, provided that is among the `tracked_teams`.
     """
-    known = attach_both_directions(attach_match_context(frames, match_info, config), positions, match_info, config)
-    home, guest = (F.try_element_at("directions", f"{side}_team_id") for side in ("home", "guest"))
     code = F.col(ball_column("ball_possession"))
-    ball = F.when(F.array_contains(tracked_teams, holding_team(code)), for_holder(code, home, guest))
-    directions = {"home_direction": home, "guest_direction": guest, "ball_direction": ball}
-    return known.withColumns(directions).drop("directions")
+    held = for_holder(code, F.col("home_direction"), F.col("guest_direction"))
+    direction = F.when(F.array_contains(tracked_teams, holding_team(code)), held)
+    return attach_orientation(frames, positions, match_info, config).withColumn("ball_direction", direction)
 
 
 def previous_frame(frames: DataFrame, columns: Sequence[str], config: Config = DEFAULT) -> DataFrame:

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from pitchflow.config import BALL, DEFAULT, Config
 from pitchflow.functions import entities, geometry
+from pitchflow.operators.directions import SIDES
 from pitchflow.operators.frames import FRAME, ball_column, nest_frames, orient_frames, previous_frame
 from pitchflow.operators.positions import select_entities
 from pitchflow.operators.presence import frame_attendance
 from pitchflow.operators.silver import side_metrics, team_metrics
 
-_SIDES = ("home", "guest")
 _BALL_READINGS = ("x", "y", "speed", "distance", "ball_possession", "ball_status")
 
 
@@ -42,9 +42,9 @@ def frame_states(
     tracked = select_entities(positions, "non_referee")
     frames = nest_frames(tracked, ("x", *measures), _BALL_READINGS).join(frame_attendance(tracked), list(FRAME))
     oriented = orient_frames(frames, F.col("tracked_teams"), positions, match_info, config).selectExpr(
-        "*", *(f"nvl2(pitch_x, if({side}_direction = 1, 1D, -1D), NULL) AS {side}_sign" for side in _SIDES)
+        "*", *(f"nvl2(pitch_x, if({side}_direction = 1, 1D, -1D), NULL) AS {side}_sign" for side in SIDES)
     )
-    derived = {f"{side}_players": _players(side, measures, whole_team) for side in _SIDES}
+    derived = {f"{side}_players": _players(side, measures, whole_team) for side in SIDES}
     for axis in "xy":
         offset, extent = F.col(ball_column(axis)), F.col(f"pitch_{axis}")
         derived[ball_column(f"{axis}_norm")] = geometry.normalize(offset, extent, F.col("ball_direction"))
