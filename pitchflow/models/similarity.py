@@ -9,6 +9,7 @@ equal profiles costs no more than a few.
 """
 
 import math
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pitchflow.config import DEFAULT, Config
 from pitchflow.functions.geometry import ZONES
 from pitchflow.operators.gold import POSSESSION
-from pitchflow.operators.lookups import lookup_by_key
+from pitchflow.operators.lookups import broadcast_if_small, lookup_by_key
 from pitchflow.operators.ranking import top_k
 from pitchflow.session import materialize
 
@@ -43,11 +44,13 @@ def similar_possessions(profiles: DataFrame, k: int = 3, config: Config = DEFAUL
     """For each row of `zone_profiles`, the `k` most similar from other matches, by cosine."""
     profiles = materialize(profiles)
     index = materialize(_grid_index(profiles, k))
-    started = _search_own_cells(profiles, index, k, config)
+    level_bytes = defaultdict(int, index.groupBy("level").agg(F.sum("bytes")).collect())
+    started = _search_own_cells(profiles, index, level_bytes, k, config)
     unsettled = _worth_opening(F.lit(1.0), k)
     searches = started.where(unsettled).withColumn("frontier", F.array(_cell("0")))
     for level in range(1, _LEVELS + 1):
-        searches = _descend(searches, index.where(F.col("level") == level), k)
+        cells = broadcast_if_small(index.where(F.col("level") == level), level_bytes[level], config)
+        searches = _descend(searches, cells, k)
 
     return (
         started.where(~unsettled)
@@ -78,14 +81,15 @@ def _grid_index(profiles: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _search_own_cells(profiles: DataFrame, index: DataFrame, k: int, config: Config) -> DataFrame:
+def _search_own_cells(
+    profiles: DataFrame, index: DataFrame, level_bytes: dict[int, int], k: int, config: Config
+) -> DataFrame:
     """Start each search with the `best` of its own cells. Where profiles are dense, that settles it."""
-    level_bytes = dict(index.groupBy("level").agg(F.sum("bytes")).collect())
     searches = profiles.withColumn("best", F.array())
     for level in _HOME_LEVELS:
         cells = index.where(F.col("level") == level).select("cell", "representatives")
         placed = searches.withColumn("cell", _cell(str(level)))
-        at_home = lookup_by_key(placed, cells, ["cell"], level_bytes.get(level, 0), config)
+        at_home = lookup_by_key(placed, cells, ["cell"], level_bytes[level], config)
         searches = at_home.select(*profiles.columns, _best(F.concat("best", _candidates()), k).alias("best"))
     return materialize(searches)
 

@@ -119,21 +119,18 @@ def all_plays(
     events: DataFrame, paths: Mapping[str, FieldPath] = PLAY_PATHS, envelope: Sequence[str] = PLACE_COLUMNS
 ) -> DataFrame:
     """One row for each pass or cross at any of `paths`, with its event's `envelope`, in a single scan."""
-    # The leaves are picked out ahead of the explode, through which Spark would not prune `detail`.
-    picked, columns = [], []
+    # Each column is first gathered from all paths, because Spark would not prune `detail` through an explode.
+    candidates = {"play_context": play_contexts_sql(events, paths)}
     for child, fields in PLAY_FIELDS.items():
         for field in fields:
-            cases = []
-            for context, path in paths.items():
-                value = field_or_null(events.schema, ("detail", *path, *child, field.source), field.type)
-                cases.append(f"WHEN {text_literal(context)} THEN _leaf{len(picked)}")
-                picked.append(f"{value} AS _leaf{len(picked)}")
-            columns.append(f"CASE play_context {' '.join(cases)} END AS {field.column}")
+            places = (("detail", *path, *child, field.source) for path in paths.values())
+            values = (field_or_null(events.schema, place, field.type) for place in places)
+            candidates[field.column] = f"array({', '.join(values)})"
+    filled = ", ".join(f"nvl2(play_context[{index}], {index}, -1)" for index in range(len(paths)))
     return (
-        events.selectExpr(*envelope, f"{play_contexts_sql(events, paths)} AS _contexts", *picked)
-        .withColumn("play_context", F.explode("_contexts"))
-        .where("play_context IS NOT NULL")
-        .selectExpr(*envelope, "play_context", *columns)
+        events.selectExpr(*envelope, *(f"{values} AS {column}" for column, values in candidates.items()))
+        .selectExpr("*", f"explode(array_remove(array({filled}), -1)) AS _path")
+        .selectExpr(*envelope, *(f"get({column}, _path) AS {column}" for column in candidates))
     )
 
 

@@ -2,6 +2,8 @@
 
 Lookup tables grow with the number of matches, so they are broadcast only after their size has been
 measured. Beyond the limit the join is salted, because a single match may dominate the large side.
+Spark's own estimate starts from compressed file sizes and can be far too low. For that reason, joins
+elsewhere whose two sides both grow with the rows carry a `merge` hint.
 """
 
 from collections.abc import Sequence
@@ -36,6 +38,12 @@ def context_bytes(match_info: DataFrame) -> int:
     return _measured_contexts[match_info]
 
 
+def broadcast_if_small(rows: DataFrame, size: int | None = None, config: Config = DEFAULT) -> DataFrame:
+    """Mark a side of a join for broadcast if its size, measured unless given, allows; else for a merge join."""
+    size = measure_bytes(rows) if size is None else size
+    return F.broadcast(rows) if size <= config.broadcast_bytes else rows.hint("merge")
+
+
 def lookup_by_key(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_bytes: int, config: Config = DEFAULT
 ) -> DataFrame:

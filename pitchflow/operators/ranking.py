@@ -69,7 +69,7 @@ def number_rows(
     offsets = block_offsets(rows.withColumn(BLOCK, block), partition)
     placed = folded.withColumn("_before", sum_before(COPIES, [*partition, BLOCK], order))
     number = F.col("_offset") + F.col("_before") + F.col(COPY) + 1
-    return unfold_copies(placed.join(offsets, [*partition, BLOCK])).select(
+    return unfold_copies(placed.join(offsets.hint("merge"), [*partition, BLOCK])).select(
         number.cast("int").alias(name), *rows.columns
     )
 

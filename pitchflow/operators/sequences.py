@@ -60,14 +60,8 @@ def _sequenced(plays: DataFrame, config: Config) -> DataFrame:
     them per match, as `collapse_runs` does, would hardly reduce the rows.
     """
     block = ["match_id", BLOCK]
-    in_block = Window.partitionBy(*block).orderBy(*PLAY_ORDER)
-    local = (
-        fold_copies(plays.where("team IS NOT NULL"))
-        .withColumn(BLOCK, time_block("event_time", config))
-        .withColumn("prev_team", F.lag("team").over(in_block))
-        .withColumn("_changes", F.count_if(F.col("team") != F.col("prev_team")).over(in_block))
-    )
-    summaries = local.groupBy(*block).agg(
+    teams_only = _within_blocks(plays.select("match_id", *PLAY_ORDER, "team"), config)
+    summaries = teams_only.groupBy(*block).agg(
         F.min_by("team", F.struct(*PLAY_ORDER)).alias("first_team"),
         F.max_by("team", F.struct(*PLAY_ORDER)).alias("last_team"),
         F.max("_changes").alias("changes"),
@@ -77,6 +71,16 @@ def _sequenced(plays: DataFrame, config: Config) -> DataFrame:
     carried = summaries.withColumn(
         "_handed_by", F.lag("last_team").over(Window.partitionBy("match_id").orderBy(BLOCK))
     ).select(*block, "_handed_by", (earlier_changes + change_on_entry).alias("_offset"))
-    return local.join(carried, block).withColumns(
+    return _within_blocks(plays, config).join(carried.hint("merge"), block).withColumns(
         {"prev_team": F.coalesce("prev_team", "_handed_by"), "possession_seq": F.expr("_offset + _changes")}
     )
+
+
+def _within_blocks(plays: DataFrame, config: Config) -> DataFrame:
+    in_block = Window.partitionBy("match_id", BLOCK).orderBy(*PLAY_ORDER)
+    return (
+        fold_copies(plays.where("team IS NOT NULL"))
+        .withColumn(BLOCK, time_block("event_time", config))
+        .withColumn("prev_team", F.lag("team").over(in_block))
+        .withColumn("_changes", F.count_if(F.col("team") != F.col("prev_team")).over(in_block))
+    )

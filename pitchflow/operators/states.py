@@ -40,7 +40,8 @@ def frame_states(
         whole_team: Whether to keep all players, not just the two deepest that the metrics need.
     """
     tracked = select_entities(positions, "non_referee")
-    frames = nest_frames(tracked, ("x", *measures), _BALL_READINGS).join(frame_attendance(tracked), list(FRAME))
+    attendance = frame_attendance(tracked).hint("merge")
+    frames = nest_frames(tracked, ("x", *measures), _BALL_READINGS).join(attendance, list(FRAME))
     oriented = orient_frames(frames, F.col("tracked_teams"), positions, match_info, config).selectExpr(
         "*", *(f"nvl2(pitch_x, if({side}_direction = 1, 1D, -1D), NULL) AS {side}_sign" for side in SIDES)
     )

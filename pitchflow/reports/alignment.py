@@ -89,7 +89,7 @@ def plays_per_stage(stages: DataFrame, events: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col(figure)).otherwise(0))
 
     return (
-        covering.join(actions, during, "left")
+        covering.join(actions.hint("merge"), during, "left")
         .groupBy(*STAGE, "team_id", "possession_zone")
         .agg(
             total("plays", own).alias("n_plays"),
@@ -120,7 +120,7 @@ def pass_pressure(events: DataFrame, positions: DataFrame, config: Config = DEFA
         return F.struct(gap.alias("gap"), entity["person_id"].alias("person_id"))
 
     return (
-        plays.join(scenes, frame)
+        plays.join(scenes.hint("merge"), frame)
         .where("array_contains(entities.person_id, player)")
         .withColumn("passer", F.filter("entities", lambda entity: entity["person_id"] == F.col("player"))[0])
         .withColumn("opponents", F.transform(F.filter("entities", is_opponent), measured))

@@ -18,7 +18,7 @@ from pitchflow.operators.events import (
 )
 from pitchflow.operators.lookups import match_teams
 from pitchflow.operators.ranking import number_rows
-from pitchflow.sources.event_schema import SHOT
+from pitchflow.sources.event_schema import EVENT_TYPES, SHOT
 from pitchflow.sources.fields import field_or_null, leaves
 
 
@@ -64,7 +64,8 @@ def list_shots(events: DataFrame, config: Config = DEFAULT) -> DataFrame:
         f"AS {flat_name(('ShotAtGoal', *path))}"
         for path, data_type in leaves(SHOT, FLATTEN_DEPTH - 1)
     )
-    shots = events.where(event_type(events) == "ShotAtGoal").selectExpr(*PLACE_COLUMNS, *columns)
+    deciding_types = EVENT_TYPES[EVENT_TYPES.index("ShotAtGoal") :]
+    shots = events.where(event_type(events, deciding_types) == "ShotAtGoal").selectExpr(*PLACE_COLUMNS, *columns)
     return number_rows(shots, ["match_id"], ["event_time", "event_id"], time_block("event_time", config), "list_no")
 
 

@@ -41,7 +41,7 @@ def entity_traces(positions: DataFrame, config: Config = DEFAULT) -> DataFrame:
     step = F.col("steps_before") + F.bit_count(presence.bits_before_frame("all_continued")) + 1
     return (
         traced.withColumns({"word": presence.frame_word(), **distances})
-        .join(presence.track_history(positions), ["word", *PERSON_IN_MATCH, "game_section"])
+        .join(presence.track_history(positions), ["word", *PERSON_IN_MATCH, "game_section"], "left")
         .select(*PERSON_IN_MATCH, step.cast("int").alias("step"), "frame_id", *_TRACE_COLUMNS)
     )
 

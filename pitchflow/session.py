@@ -16,6 +16,9 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark is to broadcast by the sizes that it has seen at run time, not by estimates.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # A shuffled frame or presence word stands for many positions, so even small partitions are real work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.streaming.stateStore.providerClass": (

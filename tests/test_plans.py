@@ -77,3 +77,10 @@ def test_stages_read_only_two_fields_of_the_stored_players(explain, data, tmp_pa
     schema = team_frame_metrics(bronze.enrich_positions(data.positions, data.matches), data.matches).schema
     stored = data.spark.read.schema(schema).parquet(str(tmp_path))
     assert "players:array<struct<speed:double,distance:double>>" in explain(gold.possession_zones(stored))
+
+
+@pytest.mark.parametrize("query", ["list_passes", "play_sequence_summary"])
+def test_plays_are_not_broadcast_however_small_spark_thinks_they_are(spark, explain, data, query):
+    eager = spark.newSession()
+    eager.conf.set("spark.sql.autoBroadcastJoinThreshold", "1g")
+    assert "Broadcast" not in explain(all_queries()[query](eager, data.folder))
