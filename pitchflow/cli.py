@@ -20,6 +20,13 @@ def refresh(dataset: str, warehouse: Warehouse, run_id: str | None = None) -> No
     layers.refresh_layers(data.positions, data.matches, warehouse, run_id=run_id)
 
 
+def initialize(dataset: str, warehouse: Warehouse) -> None:
+    """Copy a dataset's positions, matches and events into a warehouse, and build the layers."""
+    data = Dataset(warehouse.spark, dataset)
+    layers.initialize(data.positions, data.matches, warehouse)
+    merges.store_events(data.events, warehouse)
+
+
 def update(tracking_folder: str, sheet_folder: str, warehouse: Warehouse) -> None:
     """Merge new tracking and sheets into a warehouse, and rebuild the matches that they touch."""
     lines, sheets = read_lines(warehouse.spark, tracking_folder), read_documents(warehouse.spark, sheet_folder)
@@ -43,6 +50,7 @@ JOBS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "load-events": (loads.load_events, ("folder",)),
     "append-events": (append_events, ("folder",)),
     "files-to-gold": (layers.files_to_gold, ("tracking_folder", "sheet_folder")),
+    "init": (initialize, ("dataset",)),
     "update": (update, ("tracking_folder", "sheet_folder")),
     "refresh": (refresh, ("dataset",)),
     "audit": (audit.audit_layers, ()),

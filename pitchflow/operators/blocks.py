@@ -52,8 +52,8 @@ def cluster_by_match(rows: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Arrange rows for a table partitioned by match: one file per match, or per block for frame rows.
 
     The partition count is explicit because a file costs time to open however few rows it gets, which
-    adaptive coalescing does not weigh.
+    adaptive coalescing does not weigh. The hash keeps Spark from reusing a coalesced shuffle by match.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = [frame_block(config)] if "frame_id" in rows.columns else []
-    return rows.repartition(partitions, "match_id", *blocks)
+    return rows.repartition(partitions, F.xxhash64("match_id", *blocks))

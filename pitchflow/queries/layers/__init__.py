@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchflow.operators import gold, states
 from pitchflow.operators.blocks import cluster_by_match
-from pitchflow.plans import layers, merges, tables
+from pitchflow.plans import layers, tables
 from pitchflow.queries.common import bronze_of, silver_of, stages_of, states_of, stored
 from pitchflow.sources.dataset import Dataset
 from pitchflow.sources.folders import export_documents, export_lines
@@ -63,8 +63,6 @@ def files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_changed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the layers, apply the deliveries by rebuilding only the matches they touch, and return the stages."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    merges.store_positions(data.positions, warehouse)
-    warehouse.replace(tables.MATCHES, data.matches)
-    layers.refresh_layers(warehouse.read(tables.POSITIONS), warehouse.read(tables.MATCHES), warehouse)
+    layers.initialize(data.positions, data.matches, warehouse)
     layers.refresh_changed_matches(data.tracking_lines, data.sheet_files, warehouse)
     return layers.stages_with_rebuilt(warehouse)

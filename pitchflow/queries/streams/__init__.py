@@ -14,7 +14,7 @@ def stream_load_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     lines = replay(Dataset(spark, data_dir).tracking_lines, warehouse.folder("inbox", "lines"))
     tracking.load_tracking(lines, warehouse).awaitTermination()
-    return warehouse.read(tracking.LIVE_POSITIONS)
+    return warehouse.read(tracking.LIVE_POSITIONS).drop("frame_block")
 
 
 def stream_load_plays(spark: SparkSession, data_dir: str) -> DataFrame:

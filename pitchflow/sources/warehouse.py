@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 BY_MATCH = ("match_id",)
 
-_MAX_LISTED_MATCHES = 1_000
+_MAX_LISTED_PARTITIONS = 1_000
 _UNNAMED_MATCH = "match_id=__HIVE_DEFAULT_PARTITION__"
 
 
@@ -78,14 +78,21 @@ class Warehouse:
             return rows.fillna({"match_id": ""})
         return rows
 
-    def read_matches(self, name: str, matches: DataFrame) -> DataFrame:
-        """The rows of the matches that occur in `matches`. A short list of them prunes partitions."""
-        wanted = matches.select("match_id").distinct()
-        listed = [row.match_id for row in wanted.take(_MAX_LISTED_MATCHES + 1)]
+    def read_matches(self, name: str, matches: DataFrame, by: Sequence[str] = BY_MATCH) -> DataFrame:
+        """The rows of the matches, or of the finer partitions `by`, that occur in `matches`.
+
+        A short list of them becomes a filter, so that Spark does not even list the other partitions.
+        """
+        wanted = matches.select(*by).distinct()
+        listed = wanted.take(_MAX_LISTED_PARTITIONS + 1)
         rows = self.read(name)
-        if len(listed) <= _MAX_LISTED_MATCHES:
-            return rows.where(F.col("match_id").isin(listed))
-        return rows.join(wanted, "match_id", "left_semi").select(*rows.columns)
+        if len(listed) > _MAX_LISTED_PARTITIONS:
+            return rows.join(wanted, list(by), "left_semi").select(*rows.columns)
+        for column in by:
+            rows = rows.where(F.col(column).isin({partition[column] for partition in listed}))
+        if len(by) > 1:
+            return rows.join(F.broadcast(wanted), list(by), "left_semi").select(*rows.columns)
+        return rows
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), token: str | None = None
@@ -131,12 +138,9 @@ class Warehouse:
     ) -> None:
         """Change a table in place, to rows that may be computed from it. All of it happens, or none.
 
-        In a table partitioned by match, only the matches in `rows` are replaced, and any others among
-        `matches` are emptied. A missing table is created with those partitions.
+        In a partitioned table only the partitions that `rows` fill are replaced. If it is partitioned by
+        match alone, any others among `matches` are emptied.
         """
-        if not self.has(name):
-            self.replace(name, rows, BY_MATCH, token)
-            return
         status = self._open(name)
         staged = rows.selectExpr(*_columns(status), "false AS _marker")
         if matches is not None:

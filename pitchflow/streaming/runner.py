@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchflow.operators.blocks import cluster_by_match
-from pitchflow.sources.warehouse import Warehouse
+from pitchflow.sources.warehouse import BY_MATCH, Warehouse
 
 BATCH = "batch_id"
 
@@ -77,14 +77,15 @@ def merge_batch(
     rows: DataFrame,
     batch_id: int,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
+    partition_by: Sequence[str] = BY_MATCH,
 ) -> None:
-    """Replace the matches of a batch by `merge(stored rows, batch rows)`, at most once per batch."""
+    """Replace the partitions that a batch touches by `merge(stored rows, batch rows)`, once per batch."""
     token = f"batch {batch_id}"
-    if warehouse.has(table, token):
-        return
-    if warehouse.has(table):
-        rows = merge(warehouse.read_matches(table, rows), rows)
-    warehouse.rewrite(table, cluster_by_match(rows), token=token)
+    if not warehouse.has(table):
+        warehouse.replace(table, cluster_by_match(rows), partition_by, token)
+    elif not warehouse.has(table, token):
+        merged = merge(warehouse.read_matches(table, rows, partition_by), rows)
+        warehouse.rewrite(table, cluster_by_match(merged), token=token)
 
 
 def recompute_matches(
@@ -95,6 +96,9 @@ def recompute_matches(
     This is for results in which one late row can renumber the rest of a match.
     """
     log = f"{table}_input"
-    append_batch(warehouse, log, cluster_by_match(rows), batch_id, ["match_id"])
-    history = warehouse.read_matches(log, rows).drop(BATCH)
-    warehouse.rewrite(table, cluster_by_match(build(history)), matches=rows)
+    append_batch(warehouse, log, cluster_by_match(rows), batch_id, BY_MATCH)
+    rebuilt = cluster_by_match(build(warehouse.read_matches(log, rows).drop(BATCH)))
+    if warehouse.has(table):
+        warehouse.rewrite(table, rebuilt, matches=rows)
+    else:
+        warehouse.replace(table, rebuilt, BY_MATCH)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchflow.config import ALIVE, DEFAULT, GUEST, HOME, Config
 from pitchflow.functions.rounding import percentage
 from pitchflow.operators import gold, runs
-from pitchflow.operators.blocks import BLOCK, time_block
+from pitchflow.operators.blocks import BLOCK, frame_block, time_block
 from pitchflow.operators.positions import POSITION_KEY, select_entities
 from pitchflow.operators.ranking import latest
 from pitchflow.plans import deliveries
@@ -30,7 +30,11 @@ def ball_frames(positions: DataFrame, max_delay: str | None = None) -> DataFrame
 
 
 def load_tracking(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep the latest version of each position. It keeps its `line_id`, so an old line cannot undo it."""
+    """Keep the latest version of each position. It keeps its `line_id`, so an old line cannot undo it.
+
+    The table is partitioned by match and `frame_block`, so a batch of a running match rewrites only its
+    last few minutes.
+    """
 
     def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return latest(stored.unionByName(arrived), POSITION_KEY, ["line_id"])
@@ -38,8 +42,8 @@ def load_tracking(lines: DataFrame, warehouse: Warehouse, interval: str | None =
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         delivery = deliveries.sort_tracking(batch)
         runner.append_batch(warehouse, LIVE_REJECTS, delivery.rejected, batch_id)
-        positions = delivery.accepted.select(*POSITIONS.names, "line_id")
-        runner.merge_batch(warehouse, LIVE_POSITIONS, positions, batch_id, newest)
+        positions = delivery.accepted.select(*POSITIONS.names, "line_id", frame_block().alias("frame_block"))
+        runner.merge_batch(warehouse, LIVE_POSITIONS, positions, batch_id, newest, ("match_id", "frame_block"))
 
     return runner.start(lines, warehouse, LIVE_POSITIONS, apply_batch, interval)
 

@@ -19,7 +19,7 @@ from pitchflow.streaming import events, runner, tracking
 from pitchflow.streaming.catalog import start_stream
 from tests import builders
 from tests.builders import ball
-from tests.support import assert_same_rows, expected_rows, in_background, reopened, run_job, values
+from tests.support import assert_same_rows, expected_rows, in_background, reopened, run_job, stored_files, values
 
 SCHEMAS = {"raw_positions": schemas.POSITIONS, "match_events": EVENTS, "tracking_lines": schemas.LINE_ARCHIVE}
 
@@ -80,7 +80,7 @@ def results(request: pytest.FixtureRequest, spark: SparkSession, folder: Path) -
 
         warehouse = reopened(dying)
         start_stream(table, feeds, warehouse, max_files=1).awaitTermination()
-        rows = warehouse.read(table).drop(runner.BATCH)
+        rows = warehouse.read(table).drop(runner.BATCH, "frame_block")
         return (unpack_metrics(rows) if table == tracking.LIVE_STAGES else rows).toArrow()
 
     yield from in_background(request, stop_and_resume)
@@ -104,6 +104,26 @@ def test_a_late_frame_joins_two_spells(warehouse, tmp_path):
     assert deliver("late", ball(10_004, side=2), ball(10_000)) == [(3, 1)]
 
 
+def test_a_batch_of_lines_rewrites_only_its_own_blocks(warehouse, tmp_path):
+    def deliver(first_id: int, *rows: dict) -> None:
+        lines = builders.line_rows([*builders.tracking_lines(list(rows)), "{"], first_id)
+        builders.write_table(tmp_path / "tracking_lines.parquet" / str(first_id), lines, schemas.LINE_ARCHIVE)
+        run_job(warehouse, "stream", tracking.LIVE_POSITIONS, str(tmp_path))
+
+    deliver(10, ball(10_000, 1), ball(100_000, 1))
+    first_half = stored_files(warehouse, tracking.LIVE_POSITIONS, "M/frame_block=1")
+    deliver(1, ball(100_000, 2), ball(100_001, 2), ball(10_000, 2, match_id="N"))
+
+    assert values(warehouse.read(tracking.LIVE_POSITIONS), "match_id", "frame_id", "x") == [
+        ("M", 10_000, 1),
+        ("M", 100_000, 1),
+        ("M", 100_001, 2),
+        ("N", 10_000, 2),
+    ]
+    assert stored_files(warehouse, tracking.LIVE_POSITIONS, "M/frame_block=1") == first_half
+    assert values(warehouse.read(tracking.LIVE_REJECTS), "line_id", "unreadable_text") == [(4, "{"), (12, "{")]
+
+
 def test_a_maximum_delay_bounds_the_state(spark, warehouse, tmp_path):
     days = [10_000 + day * 25 * 86_400 for day in range(5)]
     frames = [ball(day + step) for day in days for step in range(10)]
