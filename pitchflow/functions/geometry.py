@@ -75,9 +75,7 @@ def possession_zone(ball_zone: Column, attacking: Column) -> Column:
     return zone_label(F.when(attacking, ball_zone).otherwise(mirror_zone(ball_zone)))
 
 
-def ball_distance_target(
-    x_norm: Column, y_norm: Column, attacking: Column, config: Config = DEFAULT
-) -> Column:
+def ball_distance_target(x_norm: Column, y_norm: Column, attacking: Column, config: Config = DEFAULT) -> Column:
     """The distance from the ball, oriented for its holder, to the goal that a side plays toward."""
     goal_x = F.when(attacking, config.grid_length).otherwise(0.0)
     return distance(x_norm, y_norm, goal_x, config.grid_width / 2)

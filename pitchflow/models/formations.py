@@ -66,7 +66,7 @@ def formation_phases(
         "best.misfit",
         "1 AS n_windows",
     )
-    measures = {name: runs.Measure(F.sum, name) for name in ("misfit", "n_windows")}
+    measures = {name: runs.Measure("sum", name) for name in ("misfit", "n_windows")}
     return runs.merge_runs(windows, TEAM_HALF, ["formation"], measures).selectExpr(
         *TEAM_HALF,
         f"int({runs.RUN}) AS phase_id",

@@ -31,9 +31,7 @@ def opening_positions(positions: DataFrame, match_info: DataFrame, config: Confi
     return restrict_to_teams(means, match_info, config)
 
 
-def team_centroids(
-    positions: DataFrame, match_info: DataFrame, span: int = 500, config: Config = DEFAULT
-) -> DataFrame:
+def team_centroids(positions: DataFrame, match_info: DataFrame, span: int = 500, config: Config = DEFAULT) -> DataFrame:
     """Each team's mean position from each kick-off until `span` frames later."""
     means = _mean_position(positions.where(in_frame_ranges(kickoff_ranges(span, config))), TEAM_HALF)
     return restrict_to_teams(means, match_info, config)

@@ -61,7 +61,7 @@ def possessions_all(silver: DataFrame, config: Config = DEFAULT) -> DataFrame:
 
 def active_possessions(silver: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """One row per possession over live frames only; a stoppage splits it only if the ball changes sides."""
-    times = {"start_time": Measure(F.min, "timestamp"), "end_time": Measure(F.max, "timestamp")}
+    times = {"start_time": Measure("min", "timestamp"), "end_time": Measure("max", "timestamp")}
     possessions = _alternating_runs(possessing_frames(silver, active_only=True), "team_id", times, config)
     return possessions.select("row_num", *SECTION, "team_id", "group_id", *_EXTENT, *times)
 
@@ -89,14 +89,14 @@ def stage_metrics(held: DataFrame, config: Config = DEFAULT) -> DataFrame:
     measures = {
         "active_frames": runs.count_where(is_active()),
         "interruption_frames": runs.count_where(~is_active()),
-        "opponent_id": Measure(F.max, "opponent_id"),
-        "opponent_possession_zone": Measure(F.max, "opponent_possession_zone"),
+        "opponent_id": Measure("max", "opponent_id"),
+        "opponent_possession_zone": Measure("max", "opponent_possession_zone"),
         **_mean_parts("ball_speed"),
     }
     results = {"avg_ball_speed": _rounded_mean("ball_speed")}
     for side in ("", "opponent_"):
-        measures[f"{side}score"] = Measure(F.sum, to_units(F.col(f"{side}frame_score")))
-        measures[f"{side}min_ball_distance_target"] = Measure(F.min, f"{side}ball_distance_target")
+        measures[f"{side}score"] = Measure("sum", to_units(F.col(f"{side}frame_score")))
+        measures[f"{side}min_ball_distance_target"] = Measure("min", f"{side}ball_distance_target")
         for line in ("offside_line", "offside_line_perc"):
             measures |= _mean_parts(side + line)
             results[f"{side}avg_{line}"] = _rounded_mean(side + line)
@@ -138,9 +138,7 @@ def stages_from_positions(positions: DataFrame, match_info: DataFrame, config: C
     return stage_metrics(holder_states(frame_states(positions, match_info, config), config), config)
 
 
-def true_ball_stage_metrics(
-    positions: DataFrame, match_info: DataFrame, config: Config = DEFAULT
-) -> DataFrame:
+def true_ball_stage_metrics(positions: DataFrame, match_info: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Each stage with the ball's own mean speed and a score that a turnover does not distort.
 
     When the ball changes sides its coordinates turn around while the previous ones do not, which
@@ -155,8 +153,8 @@ def true_ball_stage_metrics(
     steady = geometry.frame_score(F.col("weight_ball_distance_target"), weight_before)
     held = holder_states(frame_states(positions, match_info, config), config)
     measures = {
-        "score": Measure(F.sum, to_units(F.col("frame_score"))),
-        "steady": Measure(F.sum, to_units(steady)),
+        "score": Measure("sum", to_units(F.col("frame_score"))),
+        "steady": Measure("sum", to_units(steady)),
         **_mean_parts("ball_speed"),
     }
     paced = held.withColumn("ball_speed", _speed_in_motion(ball["speed"], ball["distance"]))
@@ -177,7 +175,7 @@ def _speed_in_motion(speed: Column, distance: Column) -> Column:
 def _mean_parts(column: str) -> dict[str, Measure]:
     value = F.col(column)
     return {
-        f"{column}_total": Measure(F.sum, to_units(value)),
+        f"{column}_total": Measure("sum", to_units(value)),
         f"{column}_count": runs.count_where(value.isNotNull()),
     }
 
@@ -186,9 +184,7 @@ def _rounded_mean(column: str) -> Column:
     return mean_of_units(F.col(f"{column}_total"), F.col(f"{column}_count"), 2)
 
 
-def _frame_runs(
-    frames: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], config: Config
-) -> DataFrame:
+def _frame_runs(frames: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], config: Config) -> DataFrame:
     """The runs of each half over rows that are one per frame. Missing frames do not split a run."""
     counted = {"num_frames": runs.count_rows(), **measures}
     return (

@@ -43,9 +43,7 @@ def ball_track(positions: DataFrame) -> DataFrame:
     return distinct_positions(select_entities(positions, "ball"))
 
 
-def frame_snapshot(
-    positions: DataFrame, ranges: Iterable[tuple[int, int]], match_id: str | None = None
-) -> DataFrame:
+def frame_snapshot(positions: DataFrame, ranges: Iterable[tuple[int, int]], match_id: str | None = None) -> DataFrame:
     """All rows within inclusive frame ranges, of one match or of all, each labelled with its `kind`."""
     if match_id is not None:
         positions = positions.where(F.col("match_id") == match_id)

@@ -57,9 +57,7 @@ def block_offsets(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
     return sizes.select(*partition, BLOCK, sum_before("_size", partition, [BLOCK]).alias("_offset"))
 
 
-def number_rows(
-    rows: DataFrame, partition: Sequence[str], order: Sequence[str], block: Column, name: str
-) -> DataFrame:
+def number_rows(rows: DataFrame, partition: Sequence[str], order: Sequence[str], block: Column, name: str) -> DataFrame:
     """Put a row number within each partition in front; identical rows get consecutive numbers.
 
     `block` must be non-null and never fall along `order`. Each block is numbered on its own and

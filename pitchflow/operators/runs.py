@@ -4,8 +4,8 @@ Runs are first found and aggregated inside each block. Only those pieces are shu
 continue across a block boundary are then merged, so a long match costs no task more than a block.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,20 +20,20 @@ RUN_END = "run_end"
 
 
 class Measure(NamedTuple):
-    """A figure of a run. `combine` must also merge its own results, as `sum`, `min` and `max` do."""
+    """A figure of a run: a value of each row, and an aggregate that can also merge its own results."""
 
-    combine: Callable[[Column | str], Column]
+    combine: Literal["sum", "min", "max"]
     value: Column | str
 
 
 def count_where(condition: Column) -> Measure:
     """The number of a run's rows that meet a condition."""
-    return Measure(F.sum, F.when(condition, 1).otherwise(0))
+    return Measure("sum", F.when(condition, 1).otherwise(0))
 
 
 def count_rows() -> Measure:
     """The number of a run's rows."""
-    return Measure(F.sum, F.lit(1))
+    return Measure("sum", F.lit(1))
 
 
 def tag_runs(
@@ -72,14 +72,11 @@ def merge_runs(
     max_step: int | None = None,
 ) -> DataFrame:
     """Merge neighbouring pieces, each with `run_start`, `run_end` and its measures, into runs."""
+    aggregates = {RUN_START: "min", RUN_END: "max"} | {name: measure.combine for name, measure in measures.items()}
     return (
         tag_runs(pieces, partition, RUN_START, keys, max_step=max_step, until=RUN_END)
         .groupBy(*partition, RUN, *keys)
-        .agg(
-            F.min(RUN_START).alias(RUN_START),
-            F.max(RUN_END).alias(RUN_END),
-            *(measure.combine(name).alias(name) for name, measure in measures.items()),
-        )
+        .agg(*(F.expr(f"{combine}({name}) AS {name}") for name, combine in aggregates.items()))
     )
 
 

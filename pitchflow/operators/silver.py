@@ -30,9 +30,7 @@ SILVER_COLUMNS = (
 _BALL_STATE = ("ball_possession", "ball_status", "x_norm", "y_norm", "prev_x_norm", "prev_y_norm", "zone_id")
 
 
-def team_frames(
-    bronze: DataFrame, fields: Sequence[str] = PLAYER_FIELDS, config: Config = DEFAULT
-) -> DataFrame:
+def team_frames(bronze: DataFrame, fields: Sequence[str] = PLAYER_FIELDS, config: Config = DEFAULT) -> DataFrame:
     """Nest each team's rows of a frame into `players`, by depth and then id. The ball is a team of one."""
     entry = F.struct(geometry.depth(F.col("x_norm")), "person_id", F.struct(*fields).alias("player"))
     return (

@@ -61,7 +61,7 @@ def ball_status_summary(positions: DataFrame) -> DataFrame:
 
 def ball_transitions(positions: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """The ball rows whose side or status differs from the match's ball row before; nulls are no change."""
-    opening = Measure(F.min, F.struct("frame_id", "timestamp", *BALL_CODES, "x", "y", "speed"))
+    opening = Measure("min", F.struct("frame_id", "timestamp", *BALL_CODES, "x", "y", "speed"))
     steady = collapse_runs(
         in_blocks(ball_track(positions), config), ["match_id"], F.col("frame_id"), BALL_CODES, {"first": opening}
     )

@@ -68,9 +68,7 @@ def pass_network_rank(
     )
 
 
-def zone_threat(
-    events: DataFrame, positions: DataFrame, match_info: DataFrame, config: Config = DEFAULT
-) -> DataFrame:
+def zone_threat(events: DataFrame, positions: DataFrame, match_info: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Expected threat: the chance that a chain of completed plays from each zone ends in a goal.
 
     The tracking tells which way each team attacks. Actions that cannot be oriented are left out.

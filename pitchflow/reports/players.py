@@ -75,8 +75,8 @@ def high_speed_runs(positions: DataFrame, min_seconds: float = 1.0, config: Conf
     fast = select_entities(positions, "player").where(F.col("speed").between(HIGH_SPEED, TOP_HUMAN_SPEED))
     measures = {
         "num_frames": runs.count_rows(),
-        "top_speed": runs.Measure(F.max, "speed"),
-        "run_distance": runs.Measure(F.sum, "distance"),
+        "top_speed": runs.Measure("max", "speed"),
+        "run_distance": runs.Measure("sum", "distance"),
     }
     frames = distinct_positions(fast).withColumn(BLOCK, frame_block(config))
     return _unbroken_stretches(frames, measures).where(F.col("num_frames") >= min_seconds * config.frames_per_second)
@@ -114,7 +114,7 @@ def offside_spells(held: DataFrame) -> DataFrame:
         .withColumn("margin", round_half_up(F.col("x_norm") - F.col("boundary"), 2))
         .where("margin > 0")
     )
-    measures = {"num_frames": runs.count_rows(), "max_margin": runs.Measure(F.max, "margin")}
+    measures = {"num_frames": runs.count_rows(), "max_margin": runs.Measure("max", "margin")}
     return _unbroken_stretches(offside, measures)
 
 

@@ -26,8 +26,6 @@ _SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Rows reach the writer grouped by match, so sorting them by partition again would be wasted.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A layer's plan has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -67,9 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def run_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the independent Spark jobs `job(item)` side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

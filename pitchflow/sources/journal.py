@@ -29,6 +29,7 @@ class Status:
         schema: Its columns, as Spark's JSON form, so that a new catalog can register it.
         partition_by: Its partition columns.
         token: The caller's name for the last write.
+        staging: The folder of the staged change, below the warehouse's root.
         may_empty: Whether the staged change may leave some matches without rows.
         version: The number of this note.
     """
@@ -37,6 +38,7 @@ class Status:
     schema: dict
     partition_by: list[str]
     token: str | None = None
+    staging: str | None = None
     may_empty: bool = False
     version: int = 0
 

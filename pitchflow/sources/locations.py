@@ -43,6 +43,10 @@ class Location:
         """Create a folder unless it exists."""
         self._files.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Remove a folder that the caller has just written itself."""
+        self._files.delete(self._path, True)
+
     def make_temporary_folder(self) -> None:
         """Create a folder that did not exist before, and that is removed when the application ends."""
         if self.exists():

@@ -35,9 +35,7 @@ class TableError(RuntimeError):
 class Warehouse:
     """The tables `<namespace>.<name>`, stored in `<root>/<name>`. The namespace is created if absent."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, namespace: str = "football", file_format: str = "parquet"
-    ):
+    def __init__(self, spark: SparkSession, root: str, namespace: str = "football", file_format: str = "parquet"):
         self.spark = spark
         self.root = str(Location(spark, str(root)))
         self.namespace = namespace
@@ -94,9 +92,7 @@ class Warehouse:
             return rows.join(F.broadcast(wanted), list(by), "left_semi").select(*rows.columns)
         return rows
 
-    def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), token: str | None = None
-    ) -> int:
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), token: str | None = None) -> int:
         """Replace a table, data and schema, and return its row count after reading it back.
 
         `rows` must not be read from the table itself; `rewrite` is for that.
@@ -105,9 +101,10 @@ class Warehouse:
         if journal.read() is None and folder.exists():
             raise TableError(f"{folder} was not written by a warehouse; refusing to replace it")
         status = Status(State.WRITING, rows.schema.toNullable().jsonValue(), list(partition_by), token)
-        self._register(name, status)
+        self._unregister(name)
         journal.write(status)
         folder.make_folder()
+        self._register(name, status)
 
         written = Observation()
         self._insert(name, rows.observe(written, F.count("*").alias("rows")), status, "static")
@@ -133,9 +130,7 @@ class Warehouse:
         self._insert(name, rows, status, "dynamic")
         self._commit(name, status)
 
-    def rewrite(
-        self, name: str, rows: DataFrame, matches: DataFrame | None = None, token: str | None = None
-    ) -> None:
+    def rewrite(self, name: str, rows: DataFrame, matches: DataFrame | None = None, token: str | None = None) -> None:
         """Change a table in place, to rows that may be computed from it. All of it happens, or none.
 
         In a partitioned table only the partitions that `rows` fill are replaced. If it is partitioned by
@@ -146,9 +141,11 @@ class Warehouse:
         if matches is not None:
             markers = self.read_matches(name, matches).selectExpr("match_id", "true AS _marker").distinct()
             staged = staged.unionByName(markers, allowMissingColumns=True)
-        staged.write.mode("overwrite").parquet(self.folder("_staging", name))
-        self._commit(name, status, state=State.STAGED, token=token, may_empty=matches is not None)
+        staging = f"_staging/{name}-{uuid.uuid4().hex}"
+        staged.write.parquet(self.folder(staging))
+        self._commit(name, status, State.STAGED, token=token, staging=staging, may_empty=matches is not None)
         self.recover(name)
+        Location(self.spark, self.folder(staging)).remove()
 
     def recover(self, *names: str) -> None:
         """Finish the staged change, if any, of each table. Jobs that `rewrite` tables call this first."""
@@ -169,6 +166,7 @@ class Warehouse:
         if status is None or status.state != expected:
             raise TableError(f"{name} is missing or half-written in {self.root}; run the job that writes it")
         if self._version_in_catalog.get(name) != status.version:
+            self._unregister(name)
             self._register(name, status)
             if status.partition_by:
                 self.spark.catalog.recoverPartitions(self._table(name))
@@ -180,7 +178,7 @@ class Warehouse:
 
     def _publish(self, name: str, status: Status) -> None:
         schema = StructType.fromJson(status.schema).add("_marker", "boolean")
-        staged = self.spark.read.schema(schema).parquet(self.folder("_staging", name))
+        staged = self.spark.read.schema(schema).parquet(self.folder(status.staging))
         self._insert(name, staged.where("NOT _marker"), status, "dynamic")
         if not status.may_empty:
             return
@@ -191,18 +189,21 @@ class Warehouse:
             self.spark.sql(f"INSERT OVERWRITE {target} SELECT {no_values} LIMIT 0")
 
     def _register(self, name: str, status: Status) -> None:
-        """Make the catalog entry. The tables are external, so dropping an entry leaves its files alone."""
-        table, label = self._table(name), f"pitchflow table in {self.folder(name)}"
+        columns = StructType.fromJson(status.schema).toDDL()
+        partitioning = f"PARTITIONED BY ({', '.join(status.partition_by)})" if status.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {self._table(name)} ({columns}) USING {self.file_format} {partitioning} "
+            f"LOCATION {text_literal(self.folder(name))} COMMENT {text_literal(self._label(name))}"
+        )
+
+    def _unregister(self, name: str) -> None:
+        """Drop this warehouse's catalog entry. The tables are external, so that leaves the files alone."""
+        table = self._table(name)
         self._version_in_catalog.pop(name, None)
         if self.spark.catalog.tableExists(table):
-            if self.spark.catalog.getTable(table).description != label:
+            if self.spark.catalog.getTable(table).description != self._label(name):
                 raise TableError(f"{table} exists and is not stored in {self.root}; choose another namespace")
             self.spark.sql(f"DROP TABLE {table}")
-        partitioning = f"PARTITIONED BY ({', '.join(status.partition_by)})" if status.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {table} ({StructType.fromJson(status.schema).toDDL()}) USING {self.file_format} "
-            f"{partitioning} LOCATION {text_literal(self.folder(name))} COMMENT {text_literal(label)}"
-        )
 
     def _insert(self, name: str, rows: DataFrame, status: Status, overwrite: str | None) -> None:
         """Append, or overwrite the whole table (`static`) or the partitions that get rows (`dynamic`)."""
@@ -219,6 +220,9 @@ class Warehouse:
         rows.selectExpr(*values, *partitions).write.insertInto(table, overwrite=overwrite is not None)
         self.spark.catalog.refreshTable(table)
 
+    def _label(self, name: str) -> str:
+        return f"pitchflow table in {self.folder(name)}"
+
     def _table(self, name: str) -> str:
         return quoted(self.namespace, name)
 

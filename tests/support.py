@@ -79,9 +79,7 @@ def _close(got: object, wanted: object) -> bool:
     return isinstance(got, float) and math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-10)
 
 
-def in_background(
-    request: pytest.FixtureRequest, compute: Callable[[str], pa.Table]
-) -> Iterator[dict[str, Future]]:
+def in_background(request: pytest.FixtureRequest, compute: Callable[[str], pa.Table]) -> Iterator[dict[str, Future]]:
     """Start `compute(name)` for each selected test of the module that has a parameter `name`.
 
     On small data a query mostly waits for Spark's planner, so several run side by side.

@@ -43,13 +43,14 @@ def test_other_file_formats(spark, warehouse):
     assert values(spark.read.orc(orc.folder("t"))) == [("A", 1)]
 
 
-def test_rewrite_replaces_and_empties_only_the_named_matches(spark, warehouse):
+def test_rewrite_replaces_and_empties_only_the_named_matches(spark, warehouse, tmp_path):
     warehouse.replace("t", goals(spark, {"A": 1, "B": 2, "C": 3}), BY_MATCH)
     untouched = stored_files(warehouse, "t", "C")
     doubled = warehouse.read("t").where("match_id = 'A'").selectExpr("match_id", "goals * 2 AS goals")
     warehouse.rewrite("t", doubled, matches=goals(spark, {"A": 0, "B": 0, "never stored": 0}))
     assert values(warehouse.read("t")) == values(reopened(warehouse).read("t")) == [("A", 2), ("C", 3)]
     assert stored_files(warehouse, "t", "C") == untouched
+    assert not list((tmp_path / "warehouse" / "_staging").iterdir())
 
 
 def test_many_matches_are_read_by_a_join(spark, warehouse):
