@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pitchflow.config import DEFAULT, Config
 from pitchflow.functions.clock import MICROS_PER_SECOND, bucket
+from pitchflow.session import fixed_partitions
 
 BLOCK = "_block"
 
@@ -54,6 +55,5 @@ def cluster_by_match(rows: DataFrame, config: Config = DEFAULT) -> DataFrame:
     The partition count is explicit because a file costs time to open however few rows it gets, which
     adaptive coalescing does not weigh. The hash keeps Spark from reusing a coalesced shuffle by match.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = [frame_block(config)] if "frame_id" in rows.columns else []
-    return rows.repartition(partitions, F.xxhash64("match_id", *blocks))
+    return rows.repartition(fixed_partitions(rows.sparkSession), F.xxhash64("match_id", *blocks))

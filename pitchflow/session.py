@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -38,11 +39,32 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session suited to the library. Any other session works too."""
     builder = SparkSession.builder.appName("pitchflow").config(map={**_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    if _is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where Spark cannot adapt their number: for state stores and file writes.
+
+    That is the session's setting, except that a single machine gains nothing from more than its cores.
+    """
+    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return min(configured, spark.sparkContext.defaultParallelism) if _is_local(spark) else configured
+
+
+def streaming_session(spark: SparkSession) -> SparkSession:
+    """`spark`, or a copy with the same settings whose streams keep `fixed_partitions` state stores."""
+    partitions = str(fixed_partitions(spark))
+    if partitions == spark.conf.get(_SHUFFLE_PARTITIONS):
+        return spark
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, _SHUFFLE_PARTITIONS: partitions}.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchflow.operators.blocks import cluster_by_match
+from pitchflow.session import streaming_session
 from pitchflow.sources.warehouse import BY_MATCH, Warehouse
 
 BATCH = "batch_id"
@@ -18,7 +19,7 @@ _FILES_PER_BATCH = 3
 def replay(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """Turn a stored table into a stream of about `batches` batches, by way of files in a new folder."""
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (batches * _FILES_PER_BATCH))).parquet(folder)
-    spark = rows.sparkSession
+    spark = streaming_session(rows.sparkSession)
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / batches))
     return reader.parquet(folder)

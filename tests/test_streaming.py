@@ -145,3 +145,13 @@ def test_replay_delivers_every_row_in_several_batches(spark, tmp_path):
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert (len(sizes), sum(sizes)) == (3, 100)
+
+
+def test_replay_on_one_machine_keeps_few_state_stores_and_leaves_the_session_alone(spark, tmp_path):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "5000")
+    wide.conf.set("spark.sql.session.timeZone", "Europe/Lisbon")
+    settings = runner.replay(wide.range(10), str(tmp_path / "feed")).sparkSession.conf
+    assert int(settings.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
+    assert settings.get("spark.sql.session.timeZone") == "Europe/Lisbon"
+    assert wide.conf.get("spark.sql.shuffle.partitions") == "5000"
