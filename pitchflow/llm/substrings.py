@@ -27,6 +27,7 @@ from pitchflow.llm.rows import document_key, skewed_lookup, unused_name
 from pitchflow.llm.tasks import map_batches, text_slices, with_computed
 from pitchflow.llm.words import Words
 from pitchflow.session import materialize
+from pitchflow.sources.fields import quoted
 
 WINDOW_WORDS = 35
 
@@ -84,9 +85,10 @@ def _single_windows(keyed: DataFrame, key: str, shared: DataFrame, window: int)
         .agg(F.collect_list(F.struct("example.start", "example.n_windows", "copies")).alias(stretches))
     )
     # With all their columns, the documents take the same shuffle here as when they are cut, and Spark reuses it.
-    candidates = keyed.join(examples.hint("merge"), key)
+    row = F.struct(key, *map(quoted, keyed.drop(key, "text").columns))
+    candidates = keyed.join(examples.hint("merge"), key).select("text", stretches, row).toDF("text", "stretches", "row")
     schema = f"{_KEY}, start int, copies long, high long, low long"
-    windows = map_batches(candidates, partial(_list_windows, window, key, stretches), schema)
+    windows = map_batches(candidates, partial(_list_windows, window, key), schema)
     places = [F.min("number").alias("number"), F.min("checksum").alias("checksum"), F.min("start").alias("single")]
     counted = windows.groupBy("high", "low").agg(F.sum("copies").alias("copies"), *places)
     return counted.where("copies = 1").select("number", "checksum", "single")
@@ -119,13 +121,13 @@ def _list_stretches(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch(_places(rows, words, firsts) | found)
 
 
-def _list_windows(window: int, key: str, column: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_windows(window: int, key: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
         words = Words(rows["text"])
-        firsts, stretches = _windows_of(words, rows[column]), rows[column].flatten()
+        firsts, stretches = _windows_of(words, rows["stretches"]), rows["stretches"].flatten()
         hashes = np.fromiter(map(xxh3_128_digest, words.phrases(firsts, window)), "S16").view(np.int64)
         copies = np.repeat(stretches.field("copies").to_numpy(), stretches.field("n_windows").to_numpy())
-        places = _places(pa.RecordBatch.from_struct_array(rows[key]), words, firsts)
+        places = _places(pa.RecordBatch.from_struct_array(rows["row"].field(key)), words, firsts)
         yield pa.record_batch(places | {"copies": copies, "high": hashes[::2], "low": hashes[1::2]})
 
 
