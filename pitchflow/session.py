@@ -36,10 +36,10 @@ _SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session suited to the library. Any other session works too."""
+    """Start a session suited to the library. Any other works too, except one through Spark Connect."""
     builder = SparkSession.builder.appName("pitchflow").config(map={**_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if _is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
 
@@ -50,7 +50,7 @@ def fixed_partitions(spark: SparkSession) -> int:
     That is the session's setting, except that a single machine gains nothing from more than its cores.
     """
     configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-    return min(configured, spark.sparkContext.defaultParallelism) if _is_local(spark) else configured
+    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
 
 
 def streaming_session(spark: SparkSession) -> SparkSession:
@@ -73,7 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not _is_local(spark):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="pitchflow-")
     if context.getCheckpointDir() is None:
@@ -94,5 +94,6 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
         return [future.result() for future in running]
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
