@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchflow.llm import language, quality, queries, simhash, substrings
-from pitchflow.llm.tasks import scratch_folder
+from pitchflow.shipping import scratch_folder
 from pitchflow.sources.fields import quoted
 
 
