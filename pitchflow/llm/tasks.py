@@ -1,51 +1,18 @@
 """Run array code on the executors, over slices of bounded size."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchflow.llm.rows import unused_name
-from pitchflow.session import shared_folder
-from pitchflow.sources.locations import Location
+from pitchflow.shipping import ship_package
 
 SLICE_SIZE = 4 * 1024 * 1024
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, also on those that join later."""
-    if spark.sparkContext in _supplied:
-        return
-    package = Path(__file__).parents[1]
-    # A package that is no folder was submitted as an archive, which Spark hands out by itself.
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        target = Location(spark, f"{scratch_folder(spark)}/{package.name}-modules.zip")
-        target.write_bytes(content.getvalue())
-        spark.sparkContext.addPyFile(str(target))
-    _supplied.add(spark.sparkContext)
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that all executors share, and that is removed when the application ends."""
-    folder = Location(spark, f"{shared_folder(spark)}/pitchflow_{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
-    return str(folder)
-
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Cut texts, or lists, into runs of at most `size` bytes, or elements. A longer one stands alone."""

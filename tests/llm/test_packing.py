@@ -72,7 +72,7 @@ def test_pieces_of_the_sample_tile_documents_and_sequences(spark, sample_dir, sa
 
 
 def test_odd_rows_are_packed_whole(spark, definition):
-    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (20, prose(60_000, 1)), (21, "a " * 63), (22, "twice"), (22, "twice")]
+    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (20, prose(60_000, 1)), (21, "a " * 63), *[(22, "twice")] * 2]
     docs = with_clashing_columns(documents(spark, rows))
     sequences = records(pack_documents(docs, TokenEncoder(definition), Packing(capacity=64, pad_id=7)))
     found = defaultdict(list)

@@ -28,7 +28,8 @@ def repetitive_words(chance, length, alphabet):
     while len(words) < length:
         start = chance.randrange(len(words) + 1)
         fresh = chance.choices(range(alphabet), k=chance.randint(1, 40))
-        words += chance.choice([fresh, fresh, fresh[: chance.randint(1, 4)] * chance.randint(2, 40), words[start:][:60]])
+        periodic = fresh[: chance.randint(1, 4)] * chance.randint(2, 40)
+        words += chance.choice([fresh, fresh, periodic, words[start : start + 60]])
     return words
 
 
