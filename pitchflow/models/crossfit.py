@@ -1,12 +1,11 @@
 """Cross-fitting: split the matches into folds, and predict each fold with a model trained on the others."""
 
+import json
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark import SparkContext
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from pitchflow.session import materialize, run_concurrently
 FOLDS = 5
 
 _HASHED_FEATURES = 2_048
+_MAX_MARGIN = 500.0
 _MAX_ITERATIONS = 40
 
 Predictor = Callable[[DataFrame, int, DataFrame], DataFrame]
@@ -75,8 +75,8 @@ def class_probabilities(
             learner = LogisticRegression(
                 regParam=penalty / size, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
             )
-            held_out = _without_summary(learner.fit(training)).transform(held_out)
-            fitted = vector_to_array(F.col("probability"))
+            held_out = held_out.withColumn("_odds", _odds(learner.fit(training)))
+            fitted = F.expr("transform(_odds, odds -> odds / aggregate(_odds, 0D, (total, each) -> total + each))")
         smoothed = F.transform(
             F.sequence(F.lit(0), F.lit(classes - 1)),
             lambda index: (F.zeroifnull(F.get("_fitted", index)) * size + 1) / (size + classes),
@@ -87,7 +87,22 @@ def class_probabilities(
     return cross_fit(declared, "label", predict)
 
 
-def _without_summary(model: LogisticRegressionModel) -> LogisticRegressionModel:
-    """Detach the training summary. It holds the session, which cannot be sent to tasks once it has observed."""
-    model._java_obj.setSummary(SparkContext._jvm.scala.Option.empty())
-    return model
+def _odds(model: LogisticRegressionModel) -> Column:
+    """A number for each class that is proportional to its probability, from the model's coefficients.
+
+    The model itself holds the session, which cannot be sent to tasks once it has observed a query.
+    """
+    weights, intercepts = model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist()
+    vector = F.unwrap_udt("features")
+    indices = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.lit(model.numFeatures - 1)))
+
+    def margin_of(coefficients: list[float], intercept: float) -> Column:
+        table = F.from_json(F.lit(json.dumps(coefficients)), "array<double>")
+        terms = F.zip_with(indices, vector["values"], lambda index, value: F.get(table, index) * value)
+        return F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)
+
+    # A model of two classes has coefficients only for the second.
+    margins = [F.lit(0.0)] * (model.numClasses - len(weights))
+    margins += map(margin_of, weights, intercepts)
+    # A class that is all there was to learn from has an infinite margin.
+    return F.array(*(F.exp(F.least(margin, F.lit(_MAX_MARGIN))) for margin in margins))

@@ -1,15 +1,12 @@
 """Formations read from the players' positions, and the phases in which a team keeps one.
 
-Over each short window, the outfield players' mean positions form a shape. It is standardised and
-projected onto four axes; sorted, these projections describe it without telling who is who. The mean
-squared difference to the same description of a textbook formation is the sliced Wasserstein distance
-between the two (Rabin et al., 2011).
+In each short window the outfield players are ordered by their mean depth, each weighted by how long they
+were tracked. They are then clustered into lines: every way to cut that order into three or four lines is
+fitted as evenly spaced lines, by least squares. No list limits which formations can be found.
 """
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,113 +14,136 @@ from pitchflow.config import DEFAULT, Config
 from pitchflow.functions.clock import bucket
 from pitchflow.operators import runs
 from pitchflow.operators.directions import TEAM_HALF, attach_direction
-from pitchflow.operators.positions import select_entities
+from pitchflow.operators.positions import distinct_positions, select_entities
 
-FORMATIONS = ("3-4-3", "3-5-2", "4-2-3-1", "4-3-3", "4-4-2", "4-5-1", "5-3-2", "5-4-1")
-OUTFIELD = 10
+# Names that are also used for staggered shapes: a 4-3-3 with a holding midfielder stands as 4-1-2-3.
+CUSTOMARY = ("3-4-3", "3-5-2", "4-2-3-1", "4-3-3", "4-4-2", "4-5-1", "5-3-2", "5-4-1")
 
-_MIN_OUTFIELD = 9
-_KEEPER_MARGIN = 1.0
-_AXES = tuple((math.cos(step * math.pi / 4), math.sin(step * math.pi / 4)) for step in range(4))
-
-
-def formation_signature(formation: str) -> list[float]:
-    """The sorted projections of a formation such as `4-4-2`, drawn as even lines of evenly spaced players."""
-    lines = [int(players) for players in formation.split("-")]
-    if sum(lines) != OUTFIELD or len(lines) < 2:
-        raise ValueError(f"{formation!r} does not arrange {OUTFIELD} players in several lines")
-    points = np.array([(depth, slot - (size - 1) / 2) for depth, size in enumerate(lines) for slot in range(size)])
-    standard = (points - points.mean(axis=0)) / points.std(axis=0)
-    return [float(value) for axis in _AXES for value in np.sort(standard @ axis)]
+_WINDOW = (*TEAM_HALF, "window")
+_MIN_OUTFIELD = 6
 
 
 def formation_phases(
     positions: DataFrame,
     match_info: DataFrame,
-    formations: Sequence[str] = FORMATIONS,
-    window_seconds: int = 2,
-    smoothing_windows: int = 2,
+    *,
+    window_seconds: int = 10,
+    vote_seconds: int = 120,
+    customary: Sequence[str] = CUSTOMARY,
+    allowance: float = 0.17,
+    keeper_metres: float = 1.0,
     config: Config = DEFAULT,
 ) -> DataFrame:
-    """Split each team's half into phases of one formation.
-
-    A window takes the formation that fits best on average over itself and `smoothing_windows` on each
-    side; for whole matches, windows of a minute or so suit better than the default. `misfit` is that
-    average, 0 for a perfect fit. The formation is null where too few players are placed or the team's
-    direction is unknown.
+    """Split each team's half into phases of one formation. Repeated rows count once.
+
+    `lines` is the shape that fits best in most of a phase's windows, whatever it is called. `misfit` is the
+    mean share of the spread in depth that the windows' formations leave unexplained, 0 for flat and even
+    lines. The formation is null where too few players are placed or the team's direction is unknown.
+
+    Args:
+        window_seconds: Positions are averaged over windows of this length.
+        vote_seconds: A window takes the formation that prevails this far around it, nearer windows weighing
+            more. Shorter spells of another shape thus start no phase.
+        customary: Formations that are preferred as long as their misfit is at most `allowance` above the best.
+        keeper_metres: Whoever is this close to the deepest player is the goalkeeper too, under a second id.
     """
-    shapes = _window_shapes(positions, match_info, window_seconds * config.frames_per_second, config)
-    nearby = Window.partitionBy(*TEAM_HALF).orderBy("window").rangeBetween(-smoothing_windows, smoothing_windows)
-    fits = (
-        F.struct(F.avg(_misfit(formation)).over(nearby).alias("misfit"), F.lit(formation).alias("name"))
-        for formation in formations
+    places = _window_places(positions, window_seconds * config.frames_per_second)
+    shapes = _outfield_depths(attach_direction(places, positions, match_info, config), keeper_metres)
+    handicap = F.when(F.col("name").isin(*customary), 0).otherwise(allowance)
+
+    def best(value: str, cost: Column) -> Column:
+        return F.min_by(value, F.when(cost.isNotNull(), F.struct(cost, "name")))
+
+    windows = _fits(shapes).groupBy(*_WINDOW, runs.RUN_START, runs.RUN_END).agg(
+        best("name", F.col("misfit")).alias("lines"),
+        *(best(value, F.col("misfit") + handicap).alias(value) for value in ("name", "misfit")),
     )
-    windows = shapes.withColumn("best", F.array_min(F.array(*fits))).selectExpr(
-        *TEAM_HALF,
-        runs.RUN_START,
-        runs.RUN_END,
-        "nvl2(best.misfit, best.name, NULL) AS formation",
-        "best.misfit",
-        "1 AS n_windows",
+    voted = _with_prevailing_formation(windows, vote_seconds // window_seconds)
+    return (
+        runs.tag_runs(voted, TEAM_HALF, "window", ["formation"])
+        .groupBy(*TEAM_HALF, F.col(runs.RUN).cast("int").alias("phase_id"), "formation")
+        .agg(
+            F.min(runs.RUN_START).alias("start_frame"),
+            F.max(runs.RUN_END).alias("end_frame"),
+            ((F.max(runs.RUN_END) - F.min(runs.RUN_START) + 1) / config.frames_per_second).alias("duration_sec"),
+            F.mode("lines", deterministic=True).alias("lines"),
+            F.avg("misfit").alias("misfit"),
+        )
     )
-    measures = {name: runs.Measure("sum", name) for name in ("misfit", "n_windows")}
-    return runs.merge_runs(windows, TEAM_HALF, ["formation"], measures).selectExpr(
-        *TEAM_HALF,
-        f"int({runs.RUN}) AS phase_id",
-        "formation",
-        f"{runs.RUN_START} AS start_frame",
-        f"{runs.RUN_END} AS end_frame",
-        f"({runs.RUN_END} - {runs.RUN_START} + 1) / {config.frames_per_second} AS duration_sec",
-        "misfit / n_windows AS misfit",
+
+
+def _window_places(positions: DataFrame, window_frames: int) -> DataFrame:
+    """Per player and window: the mean `x`, the `n_frames` that have one, and the first and last frame."""
+    tracked = distinct_positions(select_entities(positions, "player").select(*TEAM_HALF, "person_id", "frame_id", "x"))
+    return tracked.groupBy(*TEAM_HALF, "person_id", bucket(F.col("frame_id"), window_frames).alias("window")).agg(
+        F.avg("x").alias("x"),
+        F.count("x").alias("n_frames"),
+        F.min("frame_id").alias("first"),
+        F.max("frame_id").alias("last"),
     )
 
 
-def _window_shapes(positions: DataFrame, match_info: DataFrame, window_frames: int, config: Config) -> DataFrame:
-    """Per team and window: its frame range and the `signature` of its outfield, if enough of it is placed."""
-    places = (
-        select_entities(positions, "player")
-        .groupBy(*TEAM_HALF, "person_id", bucket(F.col("frame_id"), window_frames).alias("window"))
+def _outfield_depths(places: DataFrame, keeper_metres: float) -> DataFrame:
+    """Per team and window: its frame range, and the rising `depths` of as many places as its outfield fills.
+
+    These are quantiles of the players' depths, weighted by presence. So a substitute and the player who makes
+    way fill one place between them, and a stray reading fills none. A player's depth is taken from the team's
+    centre, and as the median of three windows, which removes a single run but not a lasting change.
+    """
+    team = Window.partitionBy(*_WINDOW)
+    is_outfield = F.col("depth") >= F.min("depth").over(team) + keeper_metres
+    presence = F.when(is_outfield, F.try_divide("n_frames", F.max("n_frames").over(team)))
+    centre = F.try_divide(F.sum(F.col("depth") * F.col("presence")).over(team), F.sum("presence").over(team))
+    adjacent = Window.partitionBy(*TEAM_HALF, "person_id").orderBy("window").rangeBetween(-1, 1)
+    weighted = (
+        places.withColumn("depth", F.col("x") * F.col("attacking_direction"))
+        .withColumn("presence", presence)
+        .withColumn("depth", F.col("depth") - centre)
+        .withColumn("depth", F.percentile("depth", 0.5).over(adjacent))
+        .withColumn("filled", F.sum("presence").over(team.orderBy("depth", "person_id")))
+        .groupBy(*_WINDOW)
         .agg(
-            F.avg("x").alias("x"),
-            F.avg("y").alias("y"),
-            F.min("frame_id").alias("first"),
-            F.max("frame_id").alias("last"),
+            F.min("first").alias(runs.RUN_START),
+            F.max("last").alias(runs.RUN_END),
+            F.round(F.sum("presence")).cast("int").alias("n"),
+            F.sort_array(F.collect_list(F.struct("filled", "depth"))).alias("players"),
         )
     )
-    oriented = attach_direction(places, positions, match_info, config).withColumns(
-        {axis: F.col(axis) * F.col("attacking_direction") for axis in "xy"}
-    )
+    quantiles = "transform(sequence(1, n), place -> get(filter(players, p -> p.filled >= place - 0.5), 0).depth)"
+    return weighted.withColumn("depths", F.expr(f"if(n >= {_MIN_OUTFIELD}, {quantiles}, NULL)")).drop("players")
 
-    # The deepest player keeps goal, and is at times tracked under two ids. Around a substitution more
-    # than ten others are tracked, of whom those present longest count.
-    team = Window.partitionBy(*TEAM_HALF, "window")
-    placed = F.expr("x IS NOT NULL AND y IS NOT NULL")
-    in_goal = F.col("x") < F.min("x").over(team) + _KEEPER_MARGIN
-    candidates = oriented.withColumn("candidate", placed & ~in_goal)
-    by_presence = team.orderBy(F.desc("candidate"), F.expr("first - last"), "person_id")
-    in_outfield = F.col("candidate") & (F.row_number().over(by_presence) <= OUTFIELD)
-    outfield = candidates.withColumns({axis: F.when(in_outfield, F.col(axis)) for axis in "xy"})
-    standard = outfield.withColumns(
-        {axis: F.try_divide(F.col(axis) - F.avg(axis).over(team), F.stddev_pop(axis).over(team)) for axis in "xy"}
-    )
 
-    projections = (
-        _resampled(F.sort_array(F.collect_list(F.col("x") * along + F.col("y") * across))) for along, across in _AXES
+def _fits(shapes: DataFrame) -> DataFrame:
+    """One row per window and division into lines, with its `name` and `misfit`; both null without `depths`.
+
+    The lines end after the places `a`, `b`, `c` and `n`, where `c = n` gives three lines. The misfit follows
+    from the correlation between a player's depth and the number of their line.
+    """
+    total = "aggregate({}, 0D, (total, value) -> total + {})".format
+    sums = shapes.withColumn("mean", F.expr(f"{total('depths', 'value')} / array_size(depths)")).selectExpr(
+        "*",
+        f"{total('depths', 'pow(value - mean, 2)')} AS spread",
+        f"transform(depths, (_, at) -> {total('slice(depths, at + 2, n)', 'value - mean')}) AS beyond",
     )
-    return standard.groupBy(*TEAM_HALF, "window").agg(
-        F.min("first").alias(runs.RUN_START),
-        F.max("last").alias(runs.RUN_END),
-        F.when(F.count_if(placed) >= _MIN_OUTFIELD, F.concat(*projections)).alias("signature"),
+    covariance = "(element_at(beyond, a) + element_at(beyond, b) + element_at(beyond, c))"
+    line_spread = "(n - a + 3 * (n - b) + 5 * (n - c) - pow(3 * n - a - b - c, 2) / n)"
+    return (
+        sums.withColumn("a", F.expr("explode_outer(sequence(1, array_size(depths) - 2))"))
+        .withColumn("b", F.expr("explode_outer(sequence(a + 1, n - 1))"))
+        .withColumn("c", F.expr("explode_outer(sequence(b + 1, n))"))
+        .selectExpr(
+            "*",
+            "concat_ws('-', a, b - a, c - b, nullif(n - c, 0)) AS name",
+            f"sqrt(abs(1 - try_divide(pow({covariance}, 2), spread * {line_spread}))) AS misfit",
+        )
     )
 
 
-def _resampled(values: Column) -> Column:
-    """A sorted array stretched to one quantile for each player of a full outfield."""
-    slots = F.sequence(F.lit(0), F.lit(OUTFIELD - 1))
-    return F.transform(slots, lambda slot: F.get(values, ((slot + 0.5) * F.size(values) / OUTFIELD).cast("int")))
-
-
-def _misfit(formation: str) -> Column:
-    template = ", ".join(f"{value:.6f}D" for value in formation_signature(formation))
-    squares = f"zip_with(signature, array({template}), (seen, drawn) -> pow(seen - drawn, 2))"
-    return F.expr(f"aggregate({squares}, 0D, (total, square) -> total + square) / {OUTFIELD * len(_AXES)}")
+def _with_prevailing_formation(windows: DataFrame, reach: int) -> DataFrame:
+    """Add the `formation` whose `name` has the most weight among the windows within `reach`."""
+    nearby = Window.partitionBy(*TEAM_HALF).orderBy("window").rangeBetween(-reach, reach)
+    votes = F.collect_list(F.when(F.col("name").isNotNull(), F.struct("window", "name"))).over(nearby)
+    weight = f"if(vote.name = candidate, {reach + 1} - abs(vote.window - window), 0)"
+    tally = f"struct(aggregate(votes, 0L, (total, vote) -> total + {weight}) AS weight, candidate AS name)"
+    winner = F.expr(f"array_max(transform(array_distinct(votes.name), candidate -> {tally})).name")
+    return windows.withColumn("votes", votes).withColumn("formation", winner)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pitchflow.config import DEFAULT, Config
 from pitchflow.functions.geometry import ZONES
 from pitchflow.operators.gold import POSSESSION
-from pitchflow.operators.lookups import broadcast_if_small, lookup_by_key
+from pitchflow.operators.lookups import lookup_by_key
 from pitchflow.operators.ranking import top_k
 from pitchflow.session import materialize
 
@@ -49,8 +49,7 @@ def similar_possessions(profiles: DataFrame, k: int = 3, config: Config = DEFAUL
     unsettled = _worth_opening(F.lit(1.0), k)
     searches = started.where(unsettled).withColumn("frontier", F.array(_cell("0")))
     for level in range(1, _LEVELS + 1):
-        cells = broadcast_if_small(index.where(F.col("level") == level), level_bytes[level], config)
-        searches = _descend(searches, cells, k)
+        searches = _descend(searches, index.where(F.col("level") == level), level_bytes[level], k, config)
 
     return (
         started.where(~unsettled)
@@ -94,12 +93,11 @@ def _search_own_cells(
     return materialize(searches)
 
 
-def _descend(searches: DataFrame, cells: DataFrame, k: int) -> DataFrame:
+def _descend(searches: DataFrame, cells: DataFrame, cell_bytes: int, k: int, config: Config) -> DataFrame:
     """Open the promising children of each search's `frontier`, and keep those that still are promising."""
     promising = _worth_opening(F.col("ceiling"), k) & F.isnotnull("cell")
     opened = (
-        searches.withColumn("parent", F.explode_outer("frontier"))
-        .join(cells, "parent", "left")
+        lookup_by_key(searches.withColumn("parent", F.explode_outer("frontier")), cells, ["parent"], cell_bytes, config)
         .withColumn("ceiling", _ceiling())
         .withColumn("offer", F.when(promising, F.struct("cell", "ceiling", _candidates().alias("candidates"))))
         .groupBy(*POSSESSION)

@@ -17,6 +17,7 @@ MAX_UNKNOWNS_PER_TASK = 1_000
 
 _TOLERANCE = 1e-12
 _STEPS_PER_CHECKPOINT = 8
+_MAX_CHECKPOINTS = 500
 
 
 def solve_systems(terms: DataFrame, key: str, max_unknowns: int = MAX_UNKNOWNS_PER_TASK) -> DataFrame:
@@ -61,7 +62,7 @@ def _iterate(terms: DataFrame, key: str) -> DataFrame:
         return known.groupBy(key, "unknown").agg(F.sum(F.col("weight") * factor).alias("value"))
 
     values = terms.where("depends_on IS NULL").groupBy(key, "unknown").agg(F.sum("weight").alias("value"))
-    while True:
+    for _ in range(_MAX_CHECKPOINTS):
         before = values.withColumnRenamed("value", "before")
         for _ in range(_STEPS_PER_CHECKPOINT):
             values = substitute(values)
@@ -69,3 +70,4 @@ def _iterate(terms: DataFrame, key: str) -> DataFrame:
         growing = F.col("value") - F.zeroifnull("before") > _TOLERANCE * F.col("value")
         if values.join(before, [key, "unknown"], "left").where(growing).isEmpty():
             return values
+    raise ArithmeticError(f"the solution still grows after {_MAX_CHECKPOINTS * _STEPS_PER_CHECKPOINT} steps")

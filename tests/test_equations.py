@@ -9,7 +9,7 @@ from pitchflow.queries.events import pass_network_rank, zone_threat
 from pitchflow.queries.sql import sql_for
 from pitchflow.reports import passing, transitions
 from tests import builders
-from tests.support import connect, expected_rows, records, values
+from tests.support import assert_same_rows, connect, expected_rows, records, values
 
 
 @pytest.mark.parametrize("max_unknowns", [1_000, 1])
@@ -68,6 +68,12 @@ def test_centrality_is_weighted_page_rank(spark, data_root):
     assert sum(row.plays_made for row in solved) == sum(row.plays_received for row in solved) == plays
 
 
+def test_centrality_is_the_same_when_it_is_solved_by_iteration(spark, data_root):
+    network = spark.createDataFrame(expected_rows(data_root / "sf0.001", "pass_network"))
+    direct, iterated = (passing.pass_network_rank(network, 0.3, max_unknowns) for max_unknowns in (1_000, 1))
+    assert_same_rows(iterated, direct)
+
+
 def test_no_passes_give_no_ranks(spark):
     assert passing.pass_network_rank(passing.pass_network(builders.events(spark, []))).isEmpty()
 

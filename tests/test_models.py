@@ -156,13 +156,42 @@ def test_formations_agree_with_the_match_sheets(spark, season):
     assert seconds[True] >= 0.9 * (seconds[True] + seconds[False])
 
 
-def test_a_change_of_formation_starts_a_new_phase(spark):
-    def lined_up(frame: int, lines: list[int]) -> list[dict]:
-        places = [
-            (20 - 15 * depth, 13 * (slot - (size - 1) / 2)) for depth, size in enumerate(lines) for slot in range(size)
-        ]
-        return [position(frame, f"H{n}", x, y) for n, (x, y) in enumerate([(48, 0), *places])]
+def lined_up(frame: int, lines: list[int]) -> list[dict]:
+    places = [
+        (20 - 15 * depth, 13 * (slot - (size - 1) / 2)) for depth, size in enumerate(lines) for slot in range(size)
+    ]
+    return [position(frame, f"H{n}", x, y) for n, (x, y) in enumerate([(48, 0), *places])]
+
+
+def test_unlisted_formations_are_discovered_despite_repeats_and_substitutes(spark):
+    names = ["3-4-2-1", "4-1-4-1", "4-3-1-2", "4-4-1"]
+    rows = []
+    for name in names:
+        scene = [row for frame in range(10_000, 10_010) for row in lined_up(frame, [*map(int, name.split("-"))])]
+        for row in scene:
+            if row["person_id"] == "H5" and row["frame_id"] > 10_003:
+                row["person_id"] = "H55"
+        strays = [*[position(10_000, "H99", -40)] * 30, *(position(10_000 + step, "H00", 47.9) for step in range(10))]
+        rows += [{**row, "match_id": name} for row in [*scene, *strays]]
+    assert not set(names) & set(formations.CUSTOMARY)
+    phases = formations.formation_phases(
+        builders.positions(spark, rows), builders.matches(spark, *map(builders.match, names))
+    )
+    assert values(phases, "match_id", "formation", "lines") == [(name, name, name) for name in names]
 
+
+def test_a_noisy_half_with_one_change_has_two_phases(spark):
+    noise = np.random.default_rng(0)
+    shapes = [lined_up(frame, [4, 4, 2] if frame < 40_000 else [3, 4, 2, 1]) for frame in range(10_000, 77_500, 50)]
+    rows = [{**row, "x": row["x"] + noise.normal(scale=5)} for shape in shapes for row in shape]
+    phases = formations.formation_phases(builders.positions(spark, rows), builders.matches(spark, builders.match()))
+    assert values(phases, "phase_id", "formation", "start_frame") == [
+        (1, "4-4-2", 10_000),
+        (2, "3-4-2-1", pytest.approx(40_000, abs=750)),
+    ]
+
+
+def test_a_change_of_formation_starts_a_new_phase(spark):
     frames = range(10_000, 11_000, 10)
     rows = [row for frame in frames for row in lined_up(frame, [4, 4, 2] if frame < 10_500 else [3, 5, 2])]
     rows += [position(frame, "G1", None) for frame in frames]
