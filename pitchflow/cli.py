@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pitchflow.plans import audit, layers, loads, merges
+from pitchflow.plans import audit, layers, loads, merges, reports
 from pitchflow.queries.catalog import all_queries
 from pitchflow.session import build_session
 from pitchflow.sources.dataset import Dataset
@@ -38,9 +38,14 @@ def append_events(folder: str, warehouse: Warehouse) -> None:
     merges.append_new_events(read_documents(warehouse.spark, folder), warehouse)
 
 
-def stream(table: str, dataset: str, warehouse: Warehouse, interval: str | None, max_files: int | None) -> None:
+def repair(dataset: str, warehouse: Warehouse) -> None:
+    """Close the short dropouts in a dataset's tracking, and store the repaired positions."""
+    layers.repair_tracking(Dataset(warehouse.spark, dataset).positions, warehouse)
+
+
+def stream(table: str, dataset: str, warehouse: Warehouse, **options: str | int | None) -> None:
     """Keep a live table up to date with the files that arrive in a dataset folder."""
-    start_stream(table, Dataset(warehouse.spark, dataset), warehouse, interval, max_files).awaitTermination()
+    start_stream(table, Dataset(warehouse.spark, dataset), warehouse, **options).awaitTermination()
 
 
 # Each job, with the arguments that it takes ahead of the warehouse.
@@ -51,8 +56,11 @@ JOBS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "append-events": (append_events, ("folder",)),
     "files-to-gold": (layers.files_to_gold, ("tracking_folder", "sheet_folder")),
     "init": (initialize, ("dataset",)),
+    "build": (layers.build_layers, ()),
     "update": (update, ("tracking_folder", "sheet_folder")),
     "refresh": (refresh, ("dataset",)),
+    "repair": (repair, ("dataset",)),
+    "report": (reports.publish_reports, ()),
     "audit": (audit.audit_layers, ()),
     "stream": (stream, ("table", "dataset")),
 }
@@ -100,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.choices["refresh"].add_argument("--run-id", help="keep the layers that this run has completed")
     commands.choices["stream"].add_argument("--interval", help="such as '10 seconds'; else stop when up to date")
     commands.choices["stream"].add_argument("--max-files", type=int, help="the most files to take in one batch")
+    commands.choices["stream"].add_argument("--max-delay", help="such as '7 days': ignore later rows, bound the state")
     return parser
 
 

@@ -21,13 +21,18 @@ TEAM_HALF = (*SECTION, "team_id")
 _DIRECTIONS_PER_MATCH = 4
 
 
-def opening_positions(positions: DataFrame, match_info: DataFrame, config: Config = DEFAULT) -> DataFrame:
-    """Each player's mean position over the opening frames of each half."""
+def is_opening(config: Config = DEFAULT) -> Column:
+    """Whether a position belongs to the opening frames of a half, which decide the directions."""
     openings = (
         (F.col("game_section") == half) & F.col("frame_id").between(start, start + config.opening_span)
         for half, start in config.half_starts.items()
     )
-    means = _mean_position(positions.where(reduce(operator.or_, openings)), [*TEAM_HALF, "person_id"])
+    return reduce(operator.or_, openings)
+
+
+def opening_positions(positions: DataFrame, match_info: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """Each player's mean position over the opening frames of each half."""
+    means = _mean_position(positions.where(is_opening(config)), [*TEAM_HALF, "person_id"])
     return restrict_to_teams(means, match_info, config)
 
 

@@ -82,6 +82,21 @@ def attribute(events: DataFrame, *path: str) -> Column:
     return F.expr(field_or_null(events.schema, ("detail", *path), type_at(DETAIL, path)))
 
 
+def any_shot(events: DataFrame) -> Column:
+    """An event's shot or else its penalty, as `team`, `player`, `scored` and `chance`; null without either."""
+
+    def shot_at(*path: str) -> Column:
+        shot = F.struct(
+            attribute(events, *path, "_Team").alias("team"),
+            attribute(events, *path, "_Player").alias("player"),
+            has_child(events, *path, "SuccessfulShot").alias("scored"),
+            attribute(events, *path, "_xG").alias("chance"),
+        )
+        return F.when(has_child(events, *path), shot)
+
+    return F.coalesce(shot_at("ShotAtGoal"), shot_at("Penalty", "ShotAtGoal"))
+
+
 def event_type(events: DataFrame, types: Sequence[str] = EVENT_TYPES) -> Column:
     """The last of `types` that an event has as a child; null if it has none of them."""
     candidates = (_name_if_present(events, (name,), name) for name in reversed(types))

@@ -1,6 +1,7 @@
 """The gold layer: possessions, spells of play, and the stages of a possession through the zones."""
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ OPPONENT_METRICS = tuple(metric for metric in TEAM_METRICS if metric != "avg_bal
 
 _SAME_STAGE = ("team_id", "possession_zone")
 _EXTENT = ("start_frame", "end_frame", "num_frames", "duration_sec", "duration_min")
+_SIDES = ("", "opponent_")
+_LINES = ("offside_line", "offside_line_perc")
 _SIDE_COLUMNS = ("possession_zone", "frame_score", "ball_distance_target", "offside_line", "offside_line_perc")
 
 
@@ -84,27 +87,26 @@ def stage_metrics(held: DataFrame, config: Config = DEFAULT) -> DataFrame:
     `held` has the holder's rows with their opponent context. Sums and means are exact. `avg_ball_speed`
     describes the holder's deepest player while moving; `true_ball_stage_metrics` has the ball's own.
     """
+    return stages_from_pieces(stage_pieces(held, config), config)
+
+
+def stage_pieces(held: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """The parts of stages that lie within one block, with sums and counts that can be merged."""
     # Taking the field before the element lets Spark read just these two fields of the stored players.
     paced = held.withColumn("ball_speed", _speed_in_motion(F.get("players.speed", 0), F.get("players.distance", 0)))
-    measures = {
-        "active_frames": runs.count_where(is_active()),
-        "interruption_frames": runs.count_where(~is_active()),
-        "opponent_id": Measure("max", "opponent_id"),
-        "opponent_possession_zone": Measure("max", "opponent_possession_zone"),
-        **_mean_parts("ball_speed"),
-    }
-    results = {"avg_ball_speed": _rounded_mean("ball_speed")}
-    for side in ("", "opponent_"):
-        measures[f"{side}score"] = Measure("sum", to_units(F.col(f"{side}frame_score")))
-        measures[f"{side}min_ball_distance_target"] = Measure("min", f"{side}ball_distance_target")
-        for line in ("offside_line", "offside_line_perc"):
-            measures |= _mean_parts(side + line)
-            results[f"{side}avg_{line}"] = _rounded_mean(side + line)
-    results["cumulative_score"] = from_units(F.col("score"))
-    results["opponent_cumulative_score"] = from_units(F.zeroifnull("opponent_score"))
-    results["stage_id"] = F.col(runs.RUN).cast("int")
+    return runs.run_pieces(in_blocks(paced, config), SECTION, F.col("frame_id"), _SAME_STAGE, _stage_measures())
 
-    stages = _frame_runs(paced, _SAME_STAGE, measures, config)
+
+def stages_from_pieces(pieces: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """Join the `stage_pieces` of whole halves into flat, numbered stages."""
+    results = {
+        "avg_ball_speed": _rounded_mean("ball_speed"),
+        "cumulative_score": from_units(F.col("score")),
+        "opponent_cumulative_score": from_units(F.zeroifnull("opponent_score")),
+        "stage_id": F.col(runs.RUN).cast("int"),
+    }
+    results |= {f"{side}avg_{line}": _rounded_mean(side + line) for side in _SIDES for line in _LINES}
+    stages = _with_durations(runs.merge_runs(pieces, SECTION, _SAME_STAGE, _stage_measures()), config)
     return (
         number_possessions(stages)
         .withColumns(results)
@@ -168,6 +170,24 @@ def true_ball_stage_metrics(positions: DataFrame, match_info: DataFrame, config:
     )
 
 
+@cache
+def _stage_measures() -> dict[str, Measure]:
+    measures = {
+        "num_frames": runs.count_rows(),
+        "active_frames": runs.count_where(is_active()),
+        "interruption_frames": runs.count_where(~is_active()),
+        "opponent_id": Measure("max", "opponent_id"),
+        "opponent_possession_zone": Measure("max", "opponent_possession_zone"),
+        **_mean_parts("ball_speed"),
+    }
+    for side in _SIDES:
+        measures[f"{side}score"] = Measure("sum", to_units(F.col(f"{side}frame_score")))
+        measures[f"{side}min_ball_distance_target"] = Measure("min", f"{side}ball_distance_target")
+        for line in _LINES:
+            measures |= _mean_parts(side + line)
+    return measures
+
+
 def _speed_in_motion(speed: Column, distance: Column) -> Column:
     return F.when(distance > 0, speed)
 
@@ -187,13 +207,13 @@ def _rounded_mean(column: str) -> Column:
 def _frame_runs(frames: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], config: Config) -> DataFrame:
     """The runs of each half over rows that are one per frame. Missing frames do not split a run."""
     counted = {"num_frames": runs.count_rows(), **measures}
-    return (
-        runs.collapse_runs(in_blocks(frames, config), SECTION, F.col("frame_id"), keys, counted)
-        .withColumnsRenamed({runs.RUN_START: "start_frame", runs.RUN_END: "end_frame"})
-        .withColumns(
-            {**run_duration(F.col("num_frames"), config), "cumulative_time": runs.running_clock(SECTION, config)}
-        )
-    )
+    found = runs.collapse_runs(in_blocks(frames, config), SECTION, F.col("frame_id"), keys, counted)
+    return _with_durations(found, config)
+
+
+def _with_durations(found: DataFrame, config: Config) -> DataFrame:
+    times = {**run_duration(F.col("num_frames"), config), "cumulative_time": runs.running_clock(SECTION, config)}
+    return found.withColumnsRenamed({runs.RUN_START: "start_frame", runs.RUN_END: "end_frame"}).withColumns(times)
 
 
 def _alternating_runs(frames: DataFrame, key: str, measures: Mapping[str, Measure], config: Config) -> DataFrame:

@@ -92,6 +92,18 @@ def collapse_runs(
 
     `rows` must carry a block column that never falls as `order` rises.
     """
+    return merge_runs(run_pieces(rows, partition, order, keys, measures, max_step), partition, keys, measures, max_step)
+
+
+def run_pieces(
+    rows: DataFrame,
+    partition: Sequence[str],
+    order: Column,
+    keys: Sequence[str],
+    measures: Mapping[str, Measure],
+    max_step: int | None = None,
+) -> DataFrame:
+    """The runs within each block, which `merge_runs` joins up. A block's pieces depend on its own rows alone."""
     single_rows = rows.select(
         *partition,
         BLOCK,
@@ -100,8 +112,7 @@ def collapse_runs(
         order.alias(RUN_END),
         *(_as_column(measure.value).alias(name) for name, measure in measures.items()),
     )
-    pieces = merge_runs(single_rows, [*partition, BLOCK], keys, measures, max_step)
-    return merge_runs(pieces, partition, keys, measures, max_step)
+    return merge_runs(single_rows, [*partition, BLOCK], keys, measures, max_step)
 
 
 def number_runs(partition: Sequence[str]) -> Column:

@@ -29,6 +29,7 @@ def frame_states(
     *,
     measures: Sequence[str] = ("speed", "distance"),
     whole_team: bool = False,
+    openings: DataFrame | None = None,
 ) -> DataFrame:
     """One row per frame that follows another, with its `teams`, `ball`, `home_players` and `guest_players`.
 
@@ -38,11 +39,13 @@ def frame_states(
     Args:
         measures: Further raw columns to keep for each player; `y` becomes `y_norm`.
         whole_team: Whether to keep all players, not just the two deepest that the metrics need.
+        openings: The positions that show the directions, if `positions` are only a part of their halves.
     """
     tracked = select_entities(positions, "non_referee")
     attendance = frame_attendance(tracked).hint("merge")
     frames = nest_frames(tracked, ("x", *measures), _BALL_READINGS).join(attendance, list(FRAME))
-    oriented = orient_frames(frames, F.col("tracked_teams"), positions, match_info, config).selectExpr(
+    openings = positions if openings is None else openings
+    oriented = orient_frames(frames, F.col("tracked_teams"), openings, match_info, config).selectExpr(
         "*", *(f"nvl2(pitch_x, if({side}_direction = 1, 1D, -1D), NULL) AS {side}_sign" for side in SIDES)
     )
     derived = {f"{side}_players": _players(side, measures, whole_team) for side in SIDES}

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,13 +17,13 @@ from pitchflow.session import materialize, run_concurrently
 from pitchflow.sources import events, sheets, tracking
 from pitchflow.sources.event_schema import ENVELOPE
 from pitchflow.sources.fields import leaves
-from pitchflow.sources.schemas import FRAME, FRAME_NUMBER, FRAME_SET
-from pitchflow.sources.warehouse import TableError, Warehouse
+from pitchflow.sources.folders import read_documents
+from pitchflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 SHEET_TABLES: Mapping[str, Callable[[DataFrame], DataFrame]] = {
-    tables.MATCHES: sheets.match_info,
+    tables.MATCHES: partial(sheets.match_info, keep=sheets.ORIGIN),
     tables.PLAYERS: sheets.match_players,
     tables.REFEREES: sheets.match_referees,
     tables.STAFF: sheets.match_staff,
@@ -31,7 +32,7 @@ SHEET_TABLES: Mapping[str, Callable[[DataFrame], DataFrame]] = {
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The rows stored in each table, other counts of the load, and source fields that got no column."""
+    """The rows stored in each table, other counts of the load, and source fields that reached no column."""
 
     stored_rows: dict[str, int]
     counts: dict[str, int] = field(default_factory=dict)
@@ -39,27 +40,29 @@ class LoadReport:
 
     def logged(self) -> "LoadReport":
         """Write the report to the log, and return it."""
-        log.info("%s", self)
+        log.log(logging.WARNING if self.lost_fields else logging.INFO, "%s", self)
         return self
 
 
 def load_tracking(folder: str, warehouse: Warehouse) -> LoadReport:
     """Replace the positions with a folder of JSONL files, parsing every line once.
 
-    The rows per match and per team are stored beside them, in `position_counts`.
+    Each row keeps its place in the delivery, so that `merges.settle_positions` can later pick the latest
+    version. The rows per match and per team are stored in `position_counts`. A field whose column stays
+    empty, because the feed has dropped, renamed or garbled it, is reported as lost.
     """
-    lines = Observation()
+    lines, filled = Observation(), Observation()
     parsed = tracking.read_tracking(warehouse.spark, folder).observe(
         lines, F.count("*").alias("lines_read"), F.count_if(~F.col("readable")).alias("lines_unreadable")
     )
-    rows = warehouse.replace(tables.POSITIONS, tracking.flatten_frames(parsed))
+    value_counters = (F.expr(f"count({column}) AS {column}") for column in tracking.COLUMN_OF_FIELD.values())
+    positions = tracking.flatten_frames(parsed, keep=tracking.ORIGIN).observe(filled, *value_counters)
+    rows = warehouse.replace(tables.POSITIONS, positions)
+    warehouse.replace(tables.POSITION_COUNTS, value_counts(warehouse.read(tables.POSITIONS), ["match_id", "team_id"]))
 
-    stored = warehouse.read(tables.POSITIONS)
-    lost = [source.source for source in (FRAME_NUMBER, *FRAME_SET, *FRAME) if source.column not in stored.columns]
-    if lost:
-        raise TableError(f"the tracking fields {lost} reached no column of {tables.POSITIONS}")
-    warehouse.replace(tables.POSITION_COUNTS, value_counts(stored, ["match_id", "team_id"]))
-    return LoadReport({tables.POSITIONS: rows}, lines.get).logged()
+    n_values = filled.get
+    lost = [path for path, column in tracking.COLUMN_OF_FIELD.items() if rows and not n_values[column]]
+    return LoadReport({tables.POSITIONS: rows}, lines.get, lost).logged()
 
 
 def load_match_sheets(folder: str, warehouse: Warehouse, only: Sequence[str] = tuple(SHEET_TABLES)) -> LoadReport:
@@ -74,10 +77,24 @@ def load_match_sheets(folder: str, warehouse: Warehouse, only: Sequence[str] = t
 
 
 def load_events(folder: str, warehouse: Warehouse, config: Config = DEFAULT) -> LoadReport:
-    """Replace the nested and the flat events, the plays and the play sequences with a folder of XML files."""
-    found = events.discover_fields(warehouse.spark, folder)
-    parsed = events.read_events(warehouse.spark, folder, events.extended_detail(found))
-    stored_rows = {tables.EVENTS: warehouse.replace(tables.EVENTS, parsed)}
+    """Replace the nested and the flat events, the plays and the play sequences with a folder of XML files.
+
+    Elements that could not be read are listed in `rejected_events`, and files that end early in
+    `cut_off_event_files`. The report counts both.
+    """
+    files = read_documents(warehouse.spark, folder)
+    found = events.discover_fields(files)
+    parsed = materialize(events.parse_events(files, events.extended_detail(found)))
+    contents = {
+        tables.EVENTS: events.readable_events(parsed),
+        tables.REJECTED_EVENTS: events.checked_events(parsed.where("NOT readable")).drop("detail"),
+        tables.CUT_OFF_EVENT_FILES: events.cut_off_files(files),
+    }
+    stored_rows = replace_tables(warehouse, contents)
+    counts = {
+        "events_unreadable": stored_rows.pop(tables.REJECTED_EVENTS),
+        "files_cut_off": stored_rows.pop(tables.CUT_OFF_EVENT_FILES),
+    }
 
     nested = warehouse.read(tables.EVENTS)
     flat, plays = flatten_events(nested), all_plays(nested)
@@ -92,7 +109,7 @@ def load_events(folder: str, warehouse: Warehouse, config: Config = DEFAULT) ->
         for path, _ in leaves(found, FLATTEN_DEPTH)
         if path not in envelope and tuple(flat_name(path).split("__")) not in covered
     ]
-    return LoadReport(stored_rows, lost_fields=lost).logged()
+    return LoadReport(stored_rows, counts, lost).logged()
 
 
 def store_play_sequences(plays: DataFrame, warehouse: Warehouse, config: Config = DEFAULT) -> LoadReport:

@@ -19,6 +19,9 @@ STAGES = "gold_possession_zones"
 PLAY_STATES = "gold_play_state"
 LIVE_POSSESSIONS = "gold_possessions"
 FINDINGS = "quality_findings"
+REPAIRED_POSITIONS = "repaired_positions"
+REPAIR_COUNTS = "repair_counts"
+TEAM_REPORT = "team_half_report"
 
 # What the last delivery brought, and what of it was set aside.
 POSITION_COUNTS = "position_counts"
@@ -30,3 +33,5 @@ REJECTED_POSITIONS = "rejected_positions"
 REJECTED_SHEETS = "rejected_sheets"
 REJECTED_EVENTS = "rejected_events"
 CUT_OFF_EVENT_FILES = "cut_off_event_files"
+INCOMPLETE_POSITIONS = "incomplete_positions"
+INCOMPLETE_MATCHES = "incomplete_matches"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchflow.functions.rounding import percentage
 from pitchflow.operators.events import detail_leaves, flat_name
 from pitchflow.sources.fields import quoted
+from pitchflow.sources.tracking import COLUMN_OF_FIELD, count_fields
 
 
 def null_audit(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -41,6 +42,29 @@ def field_coverage(events: DataFrame, flat: DataFrame) -> DataFrame:
     )
 
 
+def tracking_field_coverage(lines: DataFrame, positions: DataFrame) -> DataFrame:
+    """For each field of the tracking `lines`, and each that is expected: how many values reached `positions`.
+
+    `status` is `captured` if all did and `lossy` if not, `absent` if the lines have none, and `unmapped` for a
+    field without a column. So a renamed field shows twice, as absent and as unmapped.
+    """
+    stored = {path: quoted(name) if name in positions.columns else "NULL" for path, name in COLUMN_OF_FIELD.items()}
+    in_table = _count_values(positions, stored).select(
+        F.col("name").alias("field_path"),
+        F.get(_texts(COLUMN_OF_FIELD.values()), "index").alias("flat_column"),
+        F.col("filled").alias("n_flat"),
+    )
+    counts = in_table.join(count_fields(lines), "field_path", "full").fillna(0)
+    return counts.selectExpr(
+        "field_path",
+        "flat_column",
+        "n_source",
+        "n_flat",
+        """CASE WHEN flat_column IS NULL THEN 'unmapped' WHEN n_source = 0 THEN 'absent'
+            WHEN n_source = n_flat THEN 'captured' ELSE 'lossy' END AS status""",
+    )
+
+
 def _count_values(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
     """One row per SQL expression, with its `name`, the total of `rows` and those where it is `filled`."""
     counts = ", ".join(f"count({value})" for value in values.values())

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchflow.operators import bronze, gold, silver, states
+from pitchflow.plans import tables
 from pitchflow.sources.dataset import Dataset
 from pitchflow.sources.warehouse import Warehouse
 
@@ -17,13 +18,15 @@ def stored(name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Data
 
 
 def bronze_of(data: Dataset, measures: tuple[str, ...] = bronze.MEASURES) -> DataFrame:
-    """The bronze layer of a dataset."""
-    return bronze.enrich_positions(data.positions, data.matches, measures=measures)
+    """The bronze layer of a dataset: as it is stored, or else built with at least these `measures`."""
+    return data.stored_or(
+        tables.BRONZE, lambda: bronze.enrich_positions(data.positions, data.matches, measures=measures)
+    )
 
 
 def silver_of(data: Dataset) -> DataFrame:
-    """The silver layer of a dataset."""
-    return silver.team_frame_metrics(bronze_of(data), data.matches)
+    """The silver layer of a dataset, stored or built."""
+    return data.stored_or(tables.SILVER, lambda: silver.team_frame_metrics(bronze_of(data), data.matches))
 
 
 def states_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +36,7 @@ def states_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stages_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat stages of a dataset."""
+    """The flat stages of a dataset, stored or built."""
     data = Dataset(spark, data_dir)
-    return gold.stages_from_positions(data.positions, data.matches)
+    stages = data.stored_or(tables.STAGES, lambda: gold.stages_from_positions(data.positions, data.matches))
+    return gold.unpack_metrics(stages) if "team_metrics" in stages.columns else stages

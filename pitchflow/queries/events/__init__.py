@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchflow.operators import events, sequences
 from pitchflow.plans import loads, tables
 from pitchflow.queries.common import stages_of, stored
-from pitchflow.reports import alignment, match_log, passing
+from pitchflow.reports import alignment, match_log, passing, season
 from pitchflow.sources.dataset import Dataset
 from pitchflow.sources.warehouse import Warehouse
 
@@ -78,6 +78,12 @@ def team_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_log.team_shooting(data.events, data.matches)
 
 
+def player_season_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's season: appearances, plays, shots, duels, and expected goals while on the pitch."""
+    data = Dataset(spark, data_dir)
+    return season.player_season_report(data.players, data.events)
+
+
 def zone_threat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's chance that a chain of completed plays from there ends in a goal."""
     data = Dataset(spark, data_dir)

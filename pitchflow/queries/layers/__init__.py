@@ -1,15 +1,21 @@
 """Build and store the bronze, silver and gold layers of the tracking."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchflow.operators import gold, states
 from pitchflow.operators.blocks import cluster_by_match
-from pitchflow.plans import layers, tables
+from pitchflow.plans import layers, loads, reports, tables
 from pitchflow.queries.common import bronze_of, silver_of, stages_of, states_of, stored
+from pitchflow.session import materialize
 from pitchflow.sources.dataset import Dataset
 from pitchflow.sources.folders import export_documents, export_lines
 from pitchflow.sources.warehouse import BY_MATCH, Warehouse
 
+UPDATE_FROM = datetime(2025, 4, 15, tzinfo=UTC)
+
 
 def bronze_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position with its direction, normalised place, ball distance, zone and previous frame."""
@@ -66,3 +72,35 @@ def refresh_changed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     layers.initialize(data.positions, data.matches, warehouse)
     layers.refresh_changed_matches(data.tracking_lines, data.sheet_files, warehouse)
     return layers.stages_with_rebuilt(warehouse)
+
+
+def load_build_update(spark: SparkSession, data_dir: str, cut: datetime = UPDATE_FROM) -> DataFrame:
+    """Load what was delivered before a date, build the layers, merge the rest, and count each match's rows."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    is_early = F.col("received_at") < cut
+    tracking = export_lines(data.tracking_lines.where(is_early), warehouse.folder("inbox", "tracking"))
+    sheets = export_documents(data.sheet_files.where(is_early), warehouse.folder("inbox", "sheets"))
+    loads.load_tracking(tracking, warehouse)
+    loads.load_match_sheets(sheets, warehouse)
+    layers.build_layers(warehouse)
+    before = materialize(warehouse.read(tables.STAGES).groupBy("match_id").agg(F.count("*").alias("stages_before")))
+
+    layers.refresh_changed_matches(data.tracking_lines.where(~is_early), data.sheet_files.where(~is_early), warehouse)
+    updated = warehouse.read(tables.STALE_MATCHES).withColumn("updated", F.lit(True))
+    inventory = reports.match_inventory(warehouse).join(before, "match_id", "left").join(updated, "match_id", "left")
+    return inventory.fillna({"stages_before": 0, "updated": False})
+
+
+def report_from_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the layers of all tracking, whole halves included, and publish the reports from them alone."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    layers.refresh_layers(data.positions.unionByName(data.continued_positions), data.matches, warehouse)
+    reports.publish_reports(warehouse)
+    return warehouse.read(tables.TEAM_REPORT)
+
+
+def repair_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close tracking dropouts of up to a second, and store the repaired positions."""
+    warehouse = Warehouse.temporary(spark)
+    layers.repair_tracking(Dataset(spark, data_dir).positions, warehouse)
+    return warehouse.read(tables.REPAIRED_POSITIONS)

@@ -8,6 +8,7 @@ from pitchflow.operators.events import ENVELOPE_COLUMNS
 from pitchflow.plans import loads, merges, tables
 from pitchflow.sources.dataset import Dataset
 from pitchflow.sources.folders import export_documents, export_lines
+from pitchflow.sources.schemas import MATCH_INFO, POSITIONS
 from pitchflow.sources.warehouse import Warehouse
 
 
@@ -16,12 +17,12 @@ def load_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     folder = export_lines(Dataset(spark, data_dir).tracking_lines, warehouse.folder("inbox"))
     loads.load_tracking(folder, warehouse)
-    return warehouse.read(tables.POSITIONS)
+    return warehouse.read(tables.POSITIONS).select(*POSITIONS.names)
 
 
 def load_match_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load match-sheet XML into the match, player, referee and staff tables, and return the matches."""
-    return _load_sheets(spark, data_dir, tuple(loads.SHEET_TABLES)).read(tables.MATCHES)
+    return _load_sheets(spark, data_dir, tuple(loads.SHEET_TABLES)).read(tables.MATCHES).select(*MATCH_INFO.names)
 
 
 def load_sheet_players(spark: SparkSession, data_dir: str) -> DataFrame:

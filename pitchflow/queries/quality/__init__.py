@@ -8,10 +8,14 @@ from pitchflow.operators.directions import attack_directions
 from pitchflow.operators.events import flatten_events
 from pitchflow.operators.positions import select_entities
 from pitchflow.operators.presence import continued_frames
+from pitchflow.operators.silver import team_frame_metrics
+from pitchflow.plans import loads, tables
 from pitchflow.quality import columns, layers, tracking
-from pitchflow.queries.common import bronze_of, silver_of, stages_of
+from pitchflow.queries.common import bronze_of, stages_of
 from pitchflow.session import materialize
 from pitchflow.sources.dataset import Dataset
+from pitchflow.sources.folders import export_lines, read_lines
+from pitchflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +65,9 @@ def roster_tracking_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every row of each match on its way from raw through bronze to silver."""
     data = Dataset(spark, data_dir)
-    return layers.row_reconciliation(data.positions, bronze_of(data), silver_of(data))
+    bronze = data.stored_or(tables.BRONZE, lambda: materialize(bronze_of(data)))
+    silver = data.stored_or(tables.SILVER, lambda: team_frame_metrics(bronze, data.matches))
+    return layers.row_reconciliation(data.positions, bronze, silver)
 
 
 def bronze_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +92,11 @@ def event_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every field of the nested events reached the flat event table with all its values."""
     events = Dataset(spark, data_dir).events
     return columns.field_coverage(events, flatten_events(events))
+
+
+def tracking_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the tracking lines, and check that every field of the feed reached the stored table."""
+    warehouse = Warehouse.temporary(spark)
+    folder = export_lines(Dataset(spark, data_dir).tracking_lines, warehouse.folder("inbox"))
+    loads.load_tracking(folder, warehouse)
+    return columns.tracking_field_coverage(read_lines(spark, folder), warehouse.read(tables.POSITIONS))

@@ -6,7 +6,7 @@ from pitchflow.operators.gold import unpack_metrics
 from pitchflow.sources.dataset import Dataset
 from pitchflow.sources.warehouse import Warehouse
 from pitchflow.streaming import events, tracking
-from pitchflow.streaming.runner import BATCH, replay
+from pitchflow.streaming.runner import SEGMENT, replay
 
 
 def stream_load_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def stream_load_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append plays to the play table as events arrive, each event exactly once."""
     warehouse = Warehouse.temporary(spark)
     events.load_plays(_event_feed(warehouse, data_dir), warehouse).awaitTermination()
-    return warehouse.read(events.LIVE_PLAYS).drop(BATCH)
+    return warehouse.read(events.LIVE_PLAYS).drop(SEGMENT)
 
 
 def stream_possession_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +62,9 @@ def stream_event_ball_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _position_feed(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    return replay(Dataset(warehouse.spark, data_dir).positions, warehouse.folder("inbox", "positions"))
+    positions = Dataset(warehouse.spark, data_dir).positions
+    return replay(positions, warehouse.folder("inbox", "positions"), order="timestamp")
 
 
 def _event_feed(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    return replay(Dataset(warehouse.spark, data_dir).events, warehouse.folder("inbox", "events"))
+    return replay(Dataset(warehouse.spark, data_dir).events, warehouse.folder("inbox", "events"), order="event_time")

@@ -7,7 +7,7 @@ from pitchflow.operators import directions, lookups, profiles, states
 from pitchflow.operators.bronze import ESSENTIAL_MEASURES
 from pitchflow.operators.positions import SECTION, frame_snapshot
 from pitchflow.queries.common import bronze_of, states_of
-from pitchflow.reports import ball, players, teams
+from pitchflow.reports import ball, players, space, teams
 from pitchflow.sources.dataset import Dataset
 
 
@@ -140,6 +140,17 @@ def team_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.team_shape(states.team_states(_whole_teams(spark, data_dir)))
 
 
+def space_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the pitch, and of each third, that each team controls in every live frame."""
+    data = Dataset(spark, data_dir)
+    return space.space_control(data.positions, data.matches)
+
+
+def ball_carries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who has the ball when, from tracking alone, and whether a pass, a loss or a stoppage ends each carry."""
+    return ball.ball_carries(Dataset(spark, data_dir).positions)
+
+
 def zone_overloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many players each team and its opponent bring to the zone of the ball, and who has more."""
     return teams.zone_overloads(states.holder_states(_whole_teams(spark, data_dir)))

@@ -1,17 +1,18 @@
 """Reports on the ball: who has it, when it is in play, and who is near it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchflow.config import ALIVE, DEFAULT, GUEST, HOME, Config
+from pitchflow.config import ALIVE, BALL, DEAD, DEFAULT, GUEST, HOME, Config
 from pitchflow.functions.entities import is_ball
+from pitchflow.functions.geometry import distance
 from pitchflow.functions.rounding import percentage
-from pitchflow.operators.blocks import in_blocks
+from pitchflow.operators.blocks import BLOCK, frame_block, in_blocks
 from pitchflow.operators.bronze import ball_distance
-from pitchflow.operators.frames import nest_frames
+from pitchflow.operators.frames import ball_column, nest_frames
 from pitchflow.operators.lookups import join_match_summaries
-from pitchflow.operators.positions import ball_track, select_entities
-from pitchflow.operators.runs import RUN, Measure, collapse_runs
+from pitchflow.operators.positions import SECTION, ball_track, select_entities
+from pitchflow.operators.runs import RUN, RUN_END, RUN_START, Measure, collapse_runs, count_rows
 
 BALL_CODES = ("ball_possession", "ball_status")
 
@@ -70,6 +71,49 @@ def ball_transitions(positions: DataFrame, config: Config = DEFAULT) -> DataFram
     return steady.withColumn("changed", new_side | new_status).where("changed").select("match_id", "first.*")
 
 
+def ball_carries(
+    positions: DataFrame, reach: float = 1.5, max_height: float = 2.0, config: Config = DEFAULT
+) -> DataFrame:
+    """The spells in which one player has the ball, each with its `outcome` and the player who has it next.
+
+    The nearest player has a live ball that is within `reach` and not above `max_height`. A carry lasts until
+    a team-mate has it (`pass`), an opponent has it (`lost`), it is dead (`stoppage`) or the half is over (`end`).
+    """
+
+    def claim(entity: Column) -> Column:
+        gap = distance(entity["x"], entity["y"], F.col(ball_column("x")), F.col(ball_column("y")))
+        fields = F.struct(gap.alias("gap"), *(entity[name].alias(name) for name in ("person_id", "team_id")))
+        return F.when((entity["team_id"] != BALL) & (gap <= reach), fields)
+
+    status, height = F.col(ball_column("ball_status")), F.col(ball_column("z"))
+    is_playable = (status == ALIVE) & (height.isNull() | (height <= max_height))
+    frames = (
+        nest_frames(select_entities(positions, "non_referee"), ("x", "y"), ("x", "y", "z", "ball_status"))
+        .withColumn("carrier", F.explode(F.array(F.when(is_playable, F.array_min(F.transform("entities", claim))))))
+        .where(F.col("carrier").isNotNull() | (status == DEAD))
+        .select(*SECTION, "frame_id", frame_block(config).alias(BLOCK), "carrier.team_id", "carrier.person_id")
+    )
+    # Dead frames form runs without a person.
+    counted = {"num_frames": count_rows()}
+    spells = collapse_runs(frames, SECTION, F.col("frame_id"), ["team_id", "person_id"], counted)
+    following = F.lead(F.struct("team_id", "person_id")).over(Window.partitionBy(*SECTION).orderBy(RUN))
+    return (
+        spells.withColumn("next", following)
+        .where("person_id IS NOT NULL")
+        .selectExpr(
+            *SECTION,
+            f"{RUN_START} AS start_frame",
+            f"{RUN_END} AS end_frame",
+            "num_frames",
+            "team_id",
+            "person_id",
+            """CASE WHEN next IS NULL THEN 'end' WHEN next.person_id IS NULL THEN 'stoppage'
+                WHEN next.team_id = team_id THEN 'pass' ELSE 'lost' END AS outcome""",
+            "next.person_id AS next_person_id",
+        )
+    )
+
+
 def nearest_to_ball(positions: DataFrame) -> DataFrame:
     """Rank the players and referees of each frame by their distance to the ball, then by id."""
     frame = ("frame_id", "match_id")

@@ -1,19 +1,19 @@
 """Counts and lists of the logged events, plays and shots."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchflow.config import DEFAULT, Config
+from pitchflow.functions.clock import bucket
 from pitchflow.operators.blocks import time_block
 from pitchflow.operators.events import (
     FLATTEN_DEPTH,
     PLACE_COLUMNS,
     PLAY_ORDER,
     PLAY_PATHS,
-    attribute,
+    any_shot,
     event_type,
     flat_name,
-    has_child,
     play_contexts_sql,
 )
 from pitchflow.operators.lookups import match_teams
@@ -21,6 +21,8 @@ from pitchflow.operators.ranking import number_rows
 from pitchflow.sources.event_schema import EVENT_TYPES, SHOT
 from pitchflow.sources.fields import field_or_null, leaves
 
+_EVENTS_PER_BLOCK = 100_000
+
 
 def event_type_counts(events: DataFrame) -> DataFrame:
     """The number of events of each type, and of plays in each context."""
@@ -44,7 +46,8 @@ def list_phase_plays(plays: DataFrame) -> DataFrame:
         "evaluation", "play_origin", "height", "distance",
     )
     order = ["ball_possession_phase", "event_id", "play_context"]
-    return number_rows(listed, ["match_id"], order, F.col("ball_possession_phase"), "list_no")
+    block = F.struct("ball_possession_phase", bucket(F.col("event_id"), _EVENTS_PER_BLOCK))
+    return number_rows(listed, ["match_id"], order, block, "list_no")
 
 
 def list_passes(plays: DataFrame, config: Config = DEFAULT) -> DataFrame:
@@ -71,18 +74,9 @@ def list_shots(events: DataFrame, config: Config = DEFAULT) -> DataFrame:
 
 def team_shooting(events: DataFrame, match_info: DataFrame) -> DataFrame:
     """Each team's shots, goals and expected goals in each match, for and against, penalties included."""
-
-    def shot_at(*path: str) -> Column:
-        shot = F.struct(
-            attribute(events, *path, "_Team").alias("shooter"),
-            has_child(events, *path, "SuccessfulShot").alias("scored"),
-            attribute(events, *path, "_xG").alias("chance"),
-        )
-        return F.when(has_child(events, *path), shot)
-
     totals = (
-        events.withColumn("shot", F.coalesce(shot_at("ShotAtGoal"), shot_at("Penalty", "ShotAtGoal")))
-        .select("event_id", "match_id", "shot.*")
+        events.withColumn("shot", any_shot(events))
+        .selectExpr("event_id", "match_id", "shot.team AS shooter", "shot.scored", "shot.chance")
         .where("shooter IS NOT NULL")
         .distinct()
         .groupBy("match_id", "shooter")

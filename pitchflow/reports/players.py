@@ -86,11 +86,12 @@ def player_zone_moves(bronze: DataFrame) -> DataFrame:
     """How often each player crosses from one zone into another in a match, and at what mean speed.
 
     Both positions must be placed and turned the same way, or the change of zone would be no movement.
+    Without a known direction, as in extra time, a position is turned as for direction -1.
     """
     return (
         select_entities(bronze, "player")
         .dropna(subset=["x_norm", "y_norm", "prev_x_norm", "prev_y_norm"])
-        .where("attacking_direction = prev_attacking_direction AND pitch_zone != prev_pitch_zone")
+        .where("(attacking_direction <=> 1) = (prev_attacking_direction <=> 1) AND pitch_zone != prev_pitch_zone")
         .withColumnsRenamed({"prev_pitch_zone": "from_zone", "pitch_zone": "to_zone"})
         .groupBy(*PERSON_IN_MATCH, "team_id", "from_zone", "to_zone")
         .agg(F.count("*").alias("n_moves"), F.avg(_plausible_speed()).alias("avg_speed"))

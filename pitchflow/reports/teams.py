@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchflow.config import DEFAULT, Config
 from pitchflow.functions.entities import is_active, is_ball, is_player, is_referee
-from pitchflow.functions.geometry import mirror_zone, pitch_zone, zone_at
+from pitchflow.functions.geometry import normalize, pitch_zone, zone_at
 from pitchflow.functions.rounding import from_units, percentage, to_units
 from pitchflow.operators.blocks import BLOCK, frame_block, split_into_blocks
 from pitchflow.operators.positions import SECTION, select_entities
@@ -89,18 +89,20 @@ def defensive_line_by_zone(held: DataFrame) -> DataFrame:
 def zone_overloads(held: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """For each team and zone: how many players it and its opponent bring to the ball's zone in live play.
 
-    `held` comes from `holder_states` over whole teams with `y_norm`. Frames count if the ball is placed
-    and the opponent is tracked.
+    `held` comes from `holder_states` over whole teams with `y`. Frames count if the ball is placed and the
+    opponent is tracked. Both teams are turned as the ball is, so the zone is the same ground for all of them,
+    whichever way they attack and whatever the size of the pitch.
     """
-    ball_zone = F.col("ball.zone_id")
 
-    def gathered(players: str, zone: Column) -> Column:
-        def in_zone(player: Column) -> Column:
-            return _is_placed(player) & (zone_at(player["x_norm"], player["y_norm"], config) == zone)
+    def gathered(players: str) -> Column:
+        def in_zone(entity: Column) -> Column:
+            x, y = (normalize(entity[axis], F.col(f"pitch_{axis}"), F.col("ball_direction")) for axis in "xy")
+            counts = F.array_contains(f"{players}.person_id", entity["person_id"]) & F.isnotnull(x + y)
+            return counts & (zone_at(x, y, config) == F.col("ball.zone_id"))
 
-        return F.size(F.filter(players, in_zone))
+        return F.size(F.filter("entities", in_zone))
 
-    counts = {"own": gathered("players", ball_zone), "other": gathered("opponent_players", mirror_zone(ball_zone))}
+    counts = {"own": gathered("players"), "other": gathered("opponent_players")}
     return (
         held.where(is_active() & _is_placed(F.col("ball")) & F.isnotnull("opponent_id"))
         .withColumns(counts)

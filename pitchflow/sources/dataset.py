@@ -1,5 +1,6 @@
 """A folder with one Parquet table for each kind of input."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -7,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchflow.sources import schemas
 from pitchflow.sources.event_schema import EVENTS
+from pitchflow.sources.warehouse import Warehouse
 
 _SCHEMAS = {
     "raw_positions": schemas.POSITIONS,
+    "continued_positions": schemas.POSITIONS,
     "match_info": schemas.MATCH_INFO,
     "match_players": schemas.MATCH_PLAYERS,
     "match_events": EVENTS,
@@ -21,7 +24,10 @@ _SCHEMAS = {
 
 @dataclass
 class Dataset:
-    """The tables `<folder>/<name>.parquet`, each of which is a single file or a folder of files."""
+    """The tables `<folder>/<name>.parquet`, each of which is a single file or a folder of files.
+
+    The folder may also be a warehouse. Then its tables are read instead, stored layers included.
+    """
 
     spark: SparkSession
     folder: str
@@ -35,6 +41,11 @@ class Dataset:
         """One row per match, frame and tracked entity."""
         return self._read("raw_positions")
 
+    @cached_property
+    def continued_positions(self) -> DataFrame:
+        """The rest of the halves that `positions` hold only the opening of."""
+        return self._read("continued_positions")
+
     @cached_property
     def matches(self) -> DataFrame:
         """One row per match."""
@@ -70,5 +81,13 @@ class Dataset:
         reader = self.spark.readStream.schema(_SCHEMAS[table])
         return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(self.path(table))
 
+    def stored_or(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table of the warehouse, if the folder is one that has it; else what `build` returns."""
+        return self._warehouse.read(table) if self._warehouse and self._warehouse.has(table) else build()
+
+    @cached_property
+    def _warehouse(self) -> Warehouse | None:
+        return Warehouse.find(self.spark, self.folder)
+
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(self.path(table))
+        return self.stored_or(table, lambda: self.spark.read.schema(_SCHEMAS[table]).parquet(self.path(table)))

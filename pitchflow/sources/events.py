@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from pitchflow.sources import xml
 from pitchflow.sources.event_schema import DETAIL, ENVELOPE
-from pitchflow.sources.fields import as_text, quoted, read_fields, struct_of, text_schema
+from pitchflow.sources.fields import all_filled, as_text, quoted, read_fields, struct_of, text_schema
 from pitchflow.sources.folders import read_documents
 
 # An event cannot be stored without these.
@@ -20,7 +20,7 @@ _DOCUMENT_END = r"</PutDataRequest\s*>|<PutDataRequest[^>]*/>"
 
 
 def parse_events(files: DataFrame, detail: StructType = DETAIL) -> DataFrame:
-    """One row per complete event element, with its origin and its children typed as `detail`.
+    """One row per event element, with its origin, whether it was `readable`, and its children typed as `detail`.
 
     The elements are spread over the cluster before they are parsed, however large a single file is.
     """
@@ -38,8 +38,7 @@ def parse_events(files: DataFrame, detail: StructType = DETAIL) -> DataFrame:
 
 def checked_events(parsed: DataFrame) -> DataFrame:
     """Parsed events with a `problem`, which is null for those that can be stored."""
-    complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in REQUIRED))
-    problem = F.when(~F.col("readable"), "unreadable event").when(~complete, "incomplete event")
+    problem = F.when(~F.col("readable"), "unreadable event").when(~all_filled(REQUIRED), "incomplete event")
     return parsed.withColumn("problem", problem).drop("readable")
 
 
@@ -49,33 +48,39 @@ def cut_off_files(files: DataFrame) -> DataFrame:
     return files.where(~whole).select("file_id", "file_name")
 
 
-def discover_fields(spark: SparkSession, folder: str) -> StructType:
-    """Scan a folder for every attribute and child that its events have. All leaves come back as text."""
-    options = {"rowTag": _ROW_TAG, "inferSchema": "false", "columnNameOfCorruptRecord": "_corrupt"}
-    found = spark.read.format("xml").options(**options).load(folder).schema
-    return StructType([field for field in found if field.name != "_corrupt"])
+def discover_fields(files: DataFrame) -> StructType:
+    """Every attribute and child that the events of some files have. All leaves come back as text."""
+    return xml.discover_fields(files, _ROW_TAG)
 
 
-def extended_detail(found: StructType) -> StructType:
-    """The known children with their declared types, plus whatever else `discover_fields` found."""
-    return _extend(DETAIL, StructType([field for field in found if not field.name.startswith("_")]))
+def extended_detail(found: StructType, stored: StructType | None = None) -> StructType:
+    """The known children with their declared types, plus whatever else `discover_fields` found.
+
+    Given the children that are `stored` already, it only adds fields, so that the stored files stay readable.
+    """
+    children = StructType([field for field in found if not field.name.startswith("_")])
+    return _extend(stored or DETAIL, children, keep_leaves=stored is not None)
+
+
+def readable_events(parsed: DataFrame) -> DataFrame:
+    """The parsed events that were well-formed, without their origin."""
+    return parsed.where("readable").select(*(field.column for field in ENVELOPE), "detail")
 
 
 def read_events(spark: SparkSession, folder: str, detail: StructType | None = None) -> DataFrame:
     """The events of a folder of XML files. Passing `detail` saves the scan that looks for new fields."""
-    detail = detail or extended_detail(discover_fields(spark, folder))
-    parsed = parse_events(read_documents(spark, folder), detail)
-    return parsed.where("readable").select(*(field.column for field in ENVELOPE), "detail")
+    files = read_documents(spark, folder)
+    return readable_events(parse_events(files, detail or extended_detail(discover_fields(files))))
 
 
-def _extend(known: DataType, found: DataType) -> DataType:
+def _extend(known: DataType, found: DataType, keep_leaves: bool) -> DataType:
     if isinstance(known, ArrayType):
-        return ArrayType(_extend(known.elementType, getattr(found, "elementType", found)))
+        return ArrayType(_extend(known.elementType, getattr(found, "elementType", found), keep_leaves))
     if not isinstance(found, StructType):
         return known
     if not isinstance(known, StructType):
-        return found
+        return known if keep_leaves else found
     fields = {field.name: field.dataType for field in known}
     for field in found:
-        fields[field.name] = _extend(fields.get(field.name, field.dataType), field.dataType)
+        fields[field.name] = _extend(fields.get(field.name, field.dataType), field.dataType, keep_leaves)
     return struct_of(**fields)

@@ -4,6 +4,8 @@ import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -58,6 +60,11 @@ def read_fields(fields: Iterable[Field], *parent: str) -> list[str]:
     return [field.read_from(*parent) for field in fields]
 
 
+def all_filled(columns: Iterable[str]) -> Column:
+    """Whether none of the columns is null."""
+    return F.expr(" AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns))
+
+
 def table_schema(fields: Iterable[Field]) -> StructType:
     """The schema of a table that holds `fields`."""
     return StructType([StructField(field.column, field.type) for field in fields])

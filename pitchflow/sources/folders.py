@@ -8,8 +8,7 @@ names, so `match_v10.xml` comes after `match_v2.xml`. The readers express that o
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchflow.sources.locations import Location
-
+_NAMES_PER_TASK = 5_000
 _NUMBER_WIDTH = 20
 _ROW_IN_TASK = 2**33 - 1
 
@@ -26,11 +25,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder of UTF-8 XML: `file_id`, `file_name` and `xml_text`."""
-    files = spark.read.text(folder, wholetext=True).selectExpr("_metadata.file_name", "value AS xml_text")
-    if empty := Location(spark, folder).empty_files():
-        files = files.union(spark.range(1).select(F.explode(F.lit(empty)), F.lit("")))
-    return files.select(_natural_order("file_name").alias("file_id"), "*")
+    """The files of a folder of UTF-8 XML, empty ones included: `file_id`, `file_name` and `xml_text`."""
+    source = spark.read.text(folder, wholetext=True)
+    texts = source.selectExpr("_metadata.file_name", "value AS xml_text")
+    # Spark lists empty files but gives no row for them. Without `content`, the binary source reads no file.
+    filled = spark.read.format("binaryFile").load(folder).select("_metadata.file_name")
+    empty = _listed_files(source).exceptAll(filled).withColumn("xml_text", F.lit(""))
+    return texts.union(empty).select(_natural_order("file_name").alias("file_id"), "*")
 
 
 def export_lines(archive: DataFrame, folder: str) -> str:
@@ -45,6 +46,16 @@ def export_documents(archive: DataFrame, folder: str) -> str:
     return folder
 
 
+def _listed_files(source: DataFrame) -> DataFrame:
+    """The `file_name` of every file that Spark has listed for a source. The list never leaves the JVM."""
+    spark = source.sparkSession
+    paths = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(source._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    spread = spark._jsc.sc().parallelize(paths, paths.length() // _NAMES_PER_TASK + 1, as_text.clsTag())
+    listed = spark._jsparkSession.createDataset(spread, as_text)
+    return DataFrame(listed.toDF(), spark).select(F.substring_index("value", "/", -1).alias("file_name"))
+
+
 def _natural_order(name: str) -> Column:
     """A name with all its numbers padded to one width."""
     padded = F.regexp_replace(name, r"\d+", "0" * _NUMBER_WIDTH + "$0")

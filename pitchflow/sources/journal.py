@@ -16,6 +16,7 @@ class State(StrEnum):
     """How far a write got."""
 
     WRITING = "writing"
+    PATCHING = "patching"
     STAGED = "staged"
     READY = "ready"
 
@@ -30,7 +31,7 @@ class Status:
         partition_by: Its partition columns.
         token: The caller's name for the last write.
         staging: The folder of the staged change, below the warehouse's root.
-        may_empty: Whether the staged change may leave some matches without rows.
+        replaces_all: Whether the staged change takes the place of the whole table, not just of some partitions.
         version: The number of this note.
     """
 
@@ -39,7 +40,7 @@ class Status:
     partition_by: list[str]
     token: str | None = None
     staging: str | None = None
-    may_empty: bool = False
+    replaces_all: bool = False
     version: int = 0
 
 
@@ -66,9 +67,15 @@ class Journal:
         return status
 
 
+def _parse(note: bytes) -> Status:
+    """A status, without the fields that only other versions of the library know."""
+    known = {field.name for field in dataclasses.fields(Status)}
+    return Status(**{name: value for name, value in json.loads(note).items() if name in known})
+
+
 def _read_slot(slot: Location) -> Status | None:
     try:
-        return Status(**json.loads(slot.read_bytes())) if slot.exists() else None
+        return _parse(slot.read_bytes()) if slot.exists() else None
     except json.JSONDecodeError:
         return None
     except Py4JJavaError as error:

@@ -17,12 +17,6 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
-    def empty_files(self) -> list[str]:
-        """The names of this folder's data files of length 0, which Spark's readers pass over in silence."""
-        listing = self._files.listStatus(self._path) if self.exists() else []
-        names = (entry.getPath().getName() for entry in listing if not entry.getLen() and entry.isFile())
-        return [name for name in names if not name.startswith(("_", "."))]
-
     def read_bytes(self) -> bytes:
         """The content of a small file."""
         stream = self._files.open(self._path)

@@ -6,16 +6,18 @@ first, so that `recover` can put them in again after a stop. Each table takes on
 """
 
 import atexit
+import hashlib
+import json
 import logging
-import uuid
 from collections.abc import Sequence
 from functools import cache
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from pitchflow.session import shared_folder
+from pitchflow.shipping import scratch_folder
 from pitchflow.sources.fields import quoted, text_literal
 from pitchflow.sources.journal import Journal, State, Status
 from pitchflow.sources.locations import Location
@@ -24,7 +26,6 @@ log = logging.getLogger(__name__)
 
 BY_MATCH = ("match_id",)
 
-_MAX_LISTED_PARTITIONS = 1_000
 _UNNAMED_MATCH = "match_id=__HIVE_DEFAULT_PARTITION__"
 
 
@@ -47,12 +48,18 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """A new warehouse in the cluster's shared folder, which lasts until the application ends."""
-        name = f"pitchflow_{uuid.uuid4().hex}"
-        root = Location(spark, f"{shared_folder(spark)}/{name}")
-        root.make_temporary_folder()
+        root = scratch_folder(spark)
+        name = root.rpartition("/")[2]
         if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
             atexit.register(_drop_namespace, spark, name)
-        return cls(spark, str(root), name)
+        return cls(spark, root, name)
+
+    @classmethod
+    def find(cls, spark: SparkSession, root: str) -> "Warehouse | None":
+        """The warehouse in a folder, if that is one, in a namespace of its own."""
+        if not Location(spark, f"{root}/_status").exists():
+            return None
+        return cls(spark, root, f"pitchflow_{hashlib.sha256(str(root).encode()).hexdigest()[:16]}")
 
     def folder(self, *names: str) -> str:
         """A path below the root."""
@@ -63,6 +70,10 @@ class Warehouse:
         status = self._journal(name).read()
         return status is not None and status.state != State.WRITING and token in (None, status.token)
 
+    def token(self, name: str) -> str | None:
+        """The caller's name for the last write to a table, if it has been written in full."""
+        return self._journal(name).read().token if self.has(name) else None
+
     def is_partitioned(self, name: str) -> bool:
         """Whether a table has partitions."""
         return bool(self._open(name).partition_by)
@@ -79,17 +90,16 @@ class Warehouse:
     def read_matches(self, name: str, matches: DataFrame, by: Sequence[str] = BY_MATCH) -> DataFrame:
         """The rows of the matches, or of the finer partitions `by`, that occur in `matches`.
 
-        A short list of them becomes a filter, so that Spark does not even list the other partitions.
+        Their names become a filter, so that Spark neither lists the other partitions nor shuffles a row.
+        That is one name per partition, which is less than Spark itself keeps to plan the scan.
         """
-        wanted = matches.select(*by).distinct()
-        listed = wanted.take(_MAX_LISTED_PARTITIONS + 1)
+        key = by[0] if len(by) == 1 else f"concat_ws('/', {', '.join(by)})"
+        # A metastore can only prune by single columns; the key then makes the choice exact.
+        tested = list(dict.fromkeys([*by, key]))
+        wanted = matches.selectExpr(*tested).distinct().toArrow()
         rows = self.read(name)
-        if len(listed) > _MAX_LISTED_PARTITIONS:
-            return rows.join(wanted, list(by), "left_semi").select(*rows.columns)
-        for column in by:
-            rows = rows.where(F.col(column).isin({partition[column] for partition in listed}))
-        if len(by) > 1:
-            return rows.join(F.broadcast(wanted), list(by), "left_semi").select(*rows.columns)
+        for expression, values in zip(tested, wanted.columns, strict=True):
+            rows = rows.where(f"{expression} IN ({', '.join(map(_literal, values.unique().to_pylist() or [None]))})")
         return rows
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), token: str | None = None) -> int:
@@ -116,34 +126,58 @@ class Warehouse:
         return stored
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table. A stop can leave some of them added, so leave out what is already there."""
-        status = self._open(name)
+        """Add rows to a table. A stop can leave some of them added, so leave out what is already there.
+
+        The rows may have further columns or nested fields, which the table gains; they are null in older rows.
+        """
+        status, schema = self._open(name), rows.schema.toNullable()
+        if not _contains(schema, StructType.fromJson(status.schema)):
+            raise TableError(f"the rows lack fields of {name}, or have them with other types")
+        if schema.jsonValue() != status.schema:
+            self._journal(name).write(status, schema=schema.jsonValue())
+            status = self._open(name)
         self._insert(name, rows, status, overwrite=None)
         self._commit(name, status)
 
-    def put_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Overwrite the partitions that `rows` fill, creating the table if needed. Safe to repeat."""
+    def put_partitions(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = BY_MATCH, matches: DataFrame | None = None
+    ) -> None:
+        """Overwrite the partitions that `rows` fill, creating the table if needed, and empty the other `matches`.
+
+        `rows` must not be read from the table itself, and so are written only once. After a stop, the table
+        cannot be read until the call has been repeated.
+        """
         if not self.has(name):
             self.replace(name, rows, partition_by)
             return
-        status = self._open(name)
-        self._insert(name, rows, status, "dynamic")
+        status = self._open(name, State.READY, State.PATCHING)
+        self._commit(name, status, State.PATCHING)
+        if matches is None:
+            self._insert(name, rows, status, "dynamic")
+        else:
+            written = Observation()
+            self._insert(name, rows.observe(written, F.to_json(F.collect_set("match_id"))), status, "dynamic")
+            self._empty_matches(name, status, matches, keep=json.loads(next(iter(written.get.values()), "[]")))
         self._commit(name, status)
 
-    def rewrite(self, name: str, rows: DataFrame, matches: DataFrame | None = None, token: str | None = None) -> None:
+    def rewrite(
+        self, name: str, rows: DataFrame, token: str | None = None, layout: Sequence[str] | None = None
+    ) -> None:
         """Change a table in place, to rows that may be computed from it. All of it happens, or none.
 
-        In a partitioned table only the partitions that `rows` fill are replaced. If it is partitioned by
-        match alone, any others among `matches` are emptied.
+        In a partitioned table only the partitions that `rows` fill are replaced. Given the partition columns
+        of a new `layout`, which may be none, the rows replace the whole table and its schema instead.
         """
         status = self._open(name)
-        staged = rows.selectExpr(*_columns(status), "false AS _marker")
-        if matches is not None:
-            markers = self.read_matches(name, matches).selectExpr("match_id", "true AS _marker").distinct()
-            staged = staged.unionByName(markers, allowMissingColumns=True)
-        staging = f"_staging/{name}-{uuid.uuid4().hex}"
-        staged.write.parquet(self.folder(staging))
-        self._commit(name, status, State.STAGED, token=token, staging=staging, may_empty=matches is not None)
+        staging = f"_staging/{name}-{uuid4().hex}"
+        changes = {"token": token, "staging": staging, "replaces_all": layout is not None}
+        if layout is None:
+            rows.selectExpr(*_columns(status)).write.parquet(self.folder(staging))
+            self._commit(name, status, State.STAGED, **changes)
+        else:
+            rows.write.parquet(self.folder(staging))
+            changes |= {"schema": rows.schema.toNullable().jsonValue(), "partition_by": list(layout)}
+            self._journal(name).write(status, state=State.STAGED, **changes)
         self.recover(name)
         Location(self.spark, self.folder(staging)).remove()
 
@@ -160,10 +194,10 @@ class Warehouse:
         """Give a table a new token without changing its rows."""
         self._commit(name, self._open(name), token=token)
 
-    def _open(self, name: str, expected: State = State.READY) -> Status:
+    def _open(self, name: str, *expected: State) -> Status:
         """A table's status, once the catalog has caught up with whoever wrote it last."""
         status = self._journal(name).read()
-        if status is None or status.state != expected:
+        if status is None or status.state not in (expected or [State.READY]):
             raise TableError(f"{name} is missing or half-written in {self.root}; run the job that writes it")
         if self._version_in_catalog.get(name) != status.version:
             self._unregister(name)
@@ -177,15 +211,19 @@ class Warehouse:
         self._version_in_catalog[name] = self._journal(name).write(status, state=state, **changes).version
 
     def _publish(self, name: str, status: Status) -> None:
-        schema = StructType.fromJson(status.schema).add("_marker", "boolean")
-        staged = self.spark.read.schema(schema).parquet(self.folder(status.staging))
-        self._insert(name, staged.where("NOT _marker"), status, "dynamic")
-        if not status.may_empty:
+        staged = self.spark.read.schema(StructType.fromJson(status.schema)).parquet(self.folder(status.staging))
+        self._insert(name, staged, status, "static" if status.replaces_all else "dynamic")
+
+    def _empty_matches(self, name: str, status: Status, matches: DataFrame, keep: list[str]) -> None:
+        """Overwrite with nothing the partitions of those `matches` that have rows and are not to be kept."""
+        dropped = set(matches.select("match_id").distinct().toArrow()["match_id"].to_pylist()) - set(keep)
+        if not dropped:
             return
-        emptied = staged.groupBy("match_id").agg(F.bool_and("_marker").alias("empty")).where("empty")
+        stored = self.spark.table(self._table(name)).select("match_id")
+        stored = stored.where(f"coalesce(match_id, '') IN ({', '.join(map(_literal, dropped))})")
         no_values = ", ".join(["NULL"] * (len(_columns(status)) - len(BY_MATCH)))
-        for match in emptied.toLocalIterator():
-            target = f"{self._table(name)} PARTITION (match_id = {text_literal(match.match_id or None)})"
+        for match_id in stored.distinct().toArrow()["match_id"].to_pylist():
+            target = f"{self._table(name)} PARTITION (match_id = {text_literal(match_id)})"
             self.spark.sql(f"INSERT OVERWRITE {target} SELECT {no_values} LIMIT 0")
 
     def _register(self, name: str, status: Status) -> None:
@@ -231,6 +269,19 @@ def _columns(status: Status) -> list[str]:
     return [quoted(field["name"]) for field in status.schema["fields"]]
 
 
+def _literal(value: str | int | None) -> str:
+    return str(value) if isinstance(value, int) else text_literal(value)
+
+
+def _contains(wide: DataType, narrow: DataType) -> bool:
+    """Whether files that were written as `narrow` can be read as `wide`."""
+    if isinstance(wide, ArrayType) and isinstance(narrow, ArrayType):
+        return _contains(wide.elementType, narrow.elementType)
+    if isinstance(wide, StructType) and isinstance(narrow, StructType):
+        return all(old.name in wide.names and _contains(wide[old.name].dataType, old.dataType) for old in narrow)
+    return wide == narrow
+
+
 def _drop_namespace(spark: SparkSession, name: str) -> None:
     """Take a temporary warehouse out of a catalog that outlives the application, if Spark still runs."""
     if SparkSession.getActiveSession():

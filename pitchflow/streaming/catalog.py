@@ -17,11 +17,23 @@ STREAMS = {
     events.LIVE_PLAYS: (events.load_plays, ("match_events",)),
 }
 
+_STATELESS = (tracking.LIVE_STAGES, tracking.LIVE_POSITIONS, events.LIVE_SEQUENCES)
+
 
 def start_stream(
-    table: str, data: Dataset, warehouse: Warehouse, interval: str | None = None, max_files: int | None = None
+    table: str,
+    data: Dataset,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    max_files: int | None = None,
+    max_delay: str | None = None,
 ) -> StreamingQuery:
-    """Maintain a live table from the files that arrive in a dataset, at most `max_files` per batch."""
+    """Maintain a live table from the files that arrive in a dataset, at most `max_files` per batch.
+
+    By default no row is too late. A `max_delay` such as `"7 days"` bounds the state of the streams that keep any.
+    """
     job, sources = STREAMS[table]
+    if max_delay and table in _STATELESS:
+        raise ValueError(f"{table} keeps no state that a maximum delay could bound")
     inputs = (data.matches if source == "match_info" else data.stream(source, max_files) for source in sources)
-    return job(*inputs, warehouse, interval)
+    return job(*inputs, warehouse, interval, **({"max_delay": max_delay} if max_delay else {}))

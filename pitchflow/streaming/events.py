@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchflow.config import ALIVE
-from pitchflow.operators.events import all_plays
-from pitchflow.operators.sequences import SEQUENCE_INPUT, play_sequence_summary
+from pitchflow.functions.clock import bucket
+from pitchflow.operators import runs
+from pitchflow.operators.blocks import BLOCK
+from pitchflow.operators.events import COMPLETED, PLAY_ORDER, UNSUCCESSFUL, all_plays
+from pitchflow.operators.sequences import SEQUENCE_INPUT
 from pitchflow.sources.warehouse import Warehouse
 from pitchflow.streaming import runner
 from pitchflow.streaming.tracking import ball_frames
@@ -17,6 +20,7 @@ LIVE_SEQUENCES = "live_play_sequences"
 LIVE_EVENT_BALL = "live_event_ball"
 
 _EVENT = ("event_id", "match_id", "event_time")
+_LOG_BLOCK_SECONDS = 1_800
 
 
 def load_plays(
@@ -32,14 +36,35 @@ def load_plays(
 
 
 def play_sequences(events: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep each match's play sequences. A late play can split one and renumber the rest of its match."""
-    plays = all_plays(events).where("team IS NOT NULL").select(*SEQUENCE_INPUT)
+    """Keep each match's play sequences. A late play can split one and renumber the rest of its match.
 
-    def sequences(history: DataFrame) -> DataFrame:
-        return play_sequence_summary(history.distinct())
+    A batch reads only the plays of the half hours that it touches; the others are known by their pieces.
+    """
+    block = bucket(F.unix_seconds("event_time"), _LOG_BLOCK_SECONDS).alias(runner.LOG_BLOCK)
+    plays = all_plays(events).where("team IS NOT NULL").select(*SEQUENCE_INPUT, block)
+    counts = {
+        "n_plays": runs.count_rows(),
+        "successful": runs.count_where(F.col("evaluation") == COMPLETED),
+        "unsuccessful": runs.count_where(F.col("evaluation") == UNSUCCESSFUL),
+    }
+
+    def sequences(pieces: DataFrame) -> DataFrame:
+        return runs.merge_runs(pieces, ["match_id"], ["team"], counts).selectExpr(
+            "match_id",
+            f"{runs.RUN} - 1 AS possession_seq",
+            "team",
+            *counts,
+            f"{runs.RUN_START}.event_time AS seq_start",
+            f"{runs.RUN_END}.event_time AS seq_end",
+        )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        runner.recompute_matches(warehouse, LIVE_SEQUENCES, batch.distinct(), batch_id, sequences)
+        log = runner.log_batch(warehouse, LIVE_SEQUENCES, batch.distinct(), batch_id)
+        stale = batch.select(*runner.BY_BLOCK).distinct()
+        history = warehouse.read_matches(log, stale, runner.BY_BLOCK).drop(runner.BATCH).distinct()
+        in_blocks = history.withColumnRenamed(runner.LOG_BLOCK, BLOCK)
+        pieces = runs.run_pieces(in_blocks, ["match_id"], F.struct(*PLAY_ORDER), ["team"], counts)
+        runner.renew_runs(warehouse, LIVE_SEQUENCES, stale, pieces, sequences)
 
     return runner.start(plays, warehouse, LIVE_SEQUENCES, apply_batch, interval)
 

@@ -1,5 +1,6 @@
 """Feed streams, start them, and apply their batches to the warehouse."""
 
+import json
 import math
 from collections.abc import Callable, Sequence
 
@@ -7,22 +8,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchflow.operators.blocks import cluster_by_match
+from pitchflow.operators.blocks import BLOCK, cluster_by_match
+from pitchflow.operators.lookups import broadcast_if_small
 from pitchflow.session import streaming_session
 from pitchflow.sources.warehouse import BY_MATCH, Warehouse
 
 BATCH = "batch_id"
+SEGMENT = "segment"
+LOG_BLOCK = "log_block"
+BY_BLOCK = ("match_id", LOG_BLOCK)
+
+MAX_BATCH_ROWS = 30_000_000
+SEGMENT_ROWS = 500_000
 
 _FILES_PER_BATCH = 3
 
 
-def replay(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Turn a stored table into a stream of about `batches` batches, by way of files in a new folder."""
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (batches * _FILES_PER_BATCH))).parquet(folder)
-    spark = streaming_session(rows.sparkSession)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / batches))
-    return reader.parquet(folder)
+def replay(
+    rows: DataFrame, folder: str, batches: int = 3, max_rows: int = MAX_BATCH_ROWS, order: str | None = None
+) -> DataFrame:
+    """Turn a stored table into a stream, by way of files in a new folder.
+
+    It has `batches` batches, or as many more as keep each within `max_rows`. They roughly follow `order`,
+    by default the first column.
+    """
+    max_file_rows = max(max_rows // _FILES_PER_BATCH, 1)
+    n_files = max(batches * _FILES_PER_BATCH, math.ceil(rows.count() / max_file_rows))
+    in_order = rows.repartitionByRange(n_files, order or rows.columns[0])
+    in_order.write.option("maxRecordsPerFile", max_file_rows).parquet(folder)
+    reader = streaming_session(rows.sparkSession).readStream.schema(rows.schema)
+    return reader.option("maxFilesPerTrigger", min(_FILES_PER_BATCH, max_rows)).parquet(folder)
 
 
 def once_each(stream: DataFrame, key: Sequence[str], time: str, max_delay: str | None) -> DataFrame:
@@ -66,10 +81,28 @@ def start(
 
 
 def append_batch(
-    warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()
+    warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int, segment_rows: int = SEGMENT_ROWS
 ) -> None:
-    """Add a batch to a table as partitions of its own, which a repeat of the batch merely overwrites."""
-    warehouse.put_partitions(table, rows.withColumn(BATCH, F.lit(batch_id).cast("long")), [*partition_by, BATCH])
+    """Add a batch to a table, once.
+
+    Small batches are compacted into the latest partition until that has `segment_rows`, so the number of
+    files follows the rows and not the batches. `rows` are read twice.
+    """
+    last = json.loads(warehouse.token(table) or "{}")
+    if last.get("batch") == batch_id:
+        return
+    segment, n_rows = last.get("segment", 0), last.get("rows", 0)
+    if n_rows >= segment_rows:
+        segment, n_rows = segment + 1, 0
+    n_added = rows.count()
+    token = json.dumps({"batch": batch_id, "segment": segment, "rows": n_rows + n_added})
+    n_files = max((n_rows + n_added) // segment_rows, 1)
+    added = rows.withColumn(SEGMENT, F.lit(segment))
+    if not warehouse.has(table):
+        warehouse.replace(table, added.repartition(n_files), [SEGMENT], token)
+    elif n_added:
+        compacted = warehouse.read(table).where(F.col(SEGMENT) == segment).unionByName(added)
+        warehouse.rewrite(table, compacted.repartition(n_files), token)
 
 
 def merge_batch(
@@ -89,17 +122,34 @@ def merge_batch(
         warehouse.rewrite(table, cluster_by_match(merged), token=token)
 
 
-def recompute_matches(
-    warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int, build: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Log a batch in `<table>_input`, and replace its matches by `build(all their logged rows)`.
+def log_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> str:
+    """Add rows, which carry their `log_block`, to the input log of a table, once, and return the log's name.
 
-    This is for results in which one late row can renumber the rest of a match.
+    The log has one partition per match and block. Those that the batch touches are written anew, and so
+    stay compact however many batches they took.
     """
     log = f"{table}_input"
-    append_batch(warehouse, log, cluster_by_match(rows), batch_id, BY_MATCH)
-    rebuilt = cluster_by_match(build(warehouse.read_matches(log, rows).drop(BATCH)))
-    if warehouse.has(table):
-        warehouse.rewrite(table, rebuilt, matches=rows)
+    warehouse.recover(log)
+    logged = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    merge_batch(warehouse, log, logged, batch_id, DataFrame.unionByName, BY_BLOCK)
+    return log
+
+
+def renew_runs(
+    warehouse: Warehouse, table: str, stale: DataFrame, pieces: DataFrame, join_up: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Keep a table of runs, in which one late row can renumber the rest of a match. Safe to repeat.
+
+    The runs within each block are kept in `<table>_pieces`. The new `pieces` replace those of the `stale`
+    blocks, and then `join_up` makes the runs of these matches from their pieces, without any input row.
+    """
+    store = f"{table}_pieces"
+    warehouse.recover(store)
+    blocks = broadcast_if_small(stale.withColumnRenamed(LOG_BLOCK, BLOCK))
+    pieces = pieces.join(blocks, blocks.columns, "left_semi")
+    if warehouse.has(store):
+        kept = warehouse.read_matches(store, stale).join(blocks, blocks.columns, "left_anti")
+        warehouse.rewrite(store, cluster_by_match(pieces.unionByName(kept)))
     else:
-        warehouse.replace(table, rebuilt, BY_MATCH)
+        warehouse.replace(store, cluster_by_match(pieces), BY_MATCH)
+    warehouse.put_partitions(table, cluster_by_match(join_up(warehouse.read_matches(store, stale))))

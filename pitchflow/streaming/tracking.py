@@ -1,17 +1,20 @@
 """Streams over the tracking feed. `interval` and `max_delay` are explained in `runner`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchflow.config import ALIVE, DEFAULT, GUEST, HOME, Config
 from pitchflow.functions.rounding import percentage
 from pitchflow.operators import gold, runs
-from pitchflow.operators.blocks import BLOCK, frame_block, time_block
-from pitchflow.operators.positions import POSITION_KEY, select_entities
+from pitchflow.operators.blocks import BLOCK, frame_block, overlapping_blocks, time_block
+from pitchflow.operators.directions import TEAM_HALF, attack_directions, is_opening
+from pitchflow.operators.positions import POSITION_KEY, SECTION, select_entities
 from pitchflow.operators.ranking import latest
+from pitchflow.operators.states import frame_states, holder_states
 from pitchflow.plans import deliveries
 from pitchflow.plans.merges import overlay
+from pitchflow.session import materialize
 from pitchflow.sources.schemas import POSITIONS
 from pitchflow.sources.warehouse import Warehouse
 from pitchflow.streaming import runner
@@ -45,6 +48,7 @@ def load_tracking(lines: DataFrame, warehouse: Warehouse, interval: str | None =
         positions = delivery.accepted.select(*POSITIONS.names, "line_id", frame_block().alias("frame_block"))
         runner.merge_batch(warehouse, LIVE_POSITIONS, positions, batch_id, newest, ("match_id", "frame_block"))
 
+    warehouse.recover(LIVE_REJECTS)
     return runner.start(lines, warehouse, LIVE_POSITIONS, apply_batch, interval)
 
 
@@ -127,13 +131,42 @@ def possession_zones(
     interval: str | None = None,
     config: Config = DEFAULT,
 ) -> StreamingQuery:
-    """Keep the stage table. A late row can turn a whole half around, so touched matches are rebuilt."""
+    """Keep the stage table. No row is ever too late.
 
-    def stages(history: DataFrame) -> DataFrame:
-        return gold.pack_metrics(gold.stages_from_positions(history, match_info, config))
+    A batch rebuilds the stage pieces of the blocks that it touches, so its work does not grow as a match
+    goes on. Only if its opening frames turn a team around is that whole half rebuilt.
+    """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        runner.recompute_matches(warehouse, LIVE_STAGES, batch, batch_id, stages)
+        # A block's last frame is also logged with the next block, whose first frame looks back at it.
+        rows = batch.withColumn(runner.LOG_BLOCK, overlapping_blocks(F.col("frame_id"), config.block_frames, 1))
+        log = runner.log_batch(warehouse, LIVE_STAGES, rows, batch_id)
+        openings = warehouse.read_matches(log, batch).where(_is_logged_opening(config))
+        stale = rows.select(*runner.BY_BLOCK)
+        if batch_id and not batch.where(is_opening(config)).isEmpty():
+            before = attack_directions(openings.where(F.col(runner.BATCH) != batch_id), match_info, config)
+            now = attack_directions(openings, match_info, config)
+            turned = now.join(before, [*TEAM_HALF, "attacking_direction"], "left_anti")
+            stale = stale.union(warehouse.read_matches(log, turned, SECTION).select(*runner.BY_BLOCK))
+        stale = materialize(stale.distinct())
+
+        history = warehouse.read_matches(log, stale, runner.BY_BLOCK)
+        held = holder_states(frame_states(history, match_info, config, openings=openings), config)
+        runner.renew_runs(warehouse, LIVE_STAGES, stale, gold.stage_pieces(held, config), stages)
+
+    def stages(pieces: DataFrame) -> DataFrame:
+        return gold.pack_metrics(gold.stages_from_pieces(pieces, config))
 
     needed = select_entities(positions, "non_referee").drop("z", "acceleration", "m_flag")
     return runner.start(needed, warehouse, LIVE_STAGES, apply_batch, interval)
+
+
+def _is_logged_opening(config: Config) -> Column:
+    """Whether a logged row is an opening frame in its own block. Only those blocks are then read."""
+    blocks = {
+        frame // config.block_frames
+        for start in config.half_starts.values()
+        for frame in range(start, start + config.opening_span + 1)
+    }
+    logged_in = F.col(runner.LOG_BLOCK)
+    return logged_in.isin(blocks) & (logged_in == frame_block(config)) & is_opening(config)

@@ -4,12 +4,13 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
+import numpy as np
 import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pitchflow import Config
-from pitchflow.functions import clock, geometry, rounding
+from pitchflow.functions import clock, geometry, rounding, voronoi
 
 
 def evaluate(spark, *columns: Column) -> list:
@@ -72,3 +73,19 @@ def test_clock_counts_whole_seconds_and_never_cuts_minutes(spark):
 def test_config_rejects_empty_blocks():
     with pytest.raises(ValueError, match="block_frames"):
         Config(block_frames=0)
+
+
+@pytest.mark.parametrize("grid", [0.01, 17])
+def test_controlled_areas_agree_with_dense_sampling(grid):
+    """On the coarse grid, players share spots, lines and circles, and borders run along the touchlines."""
+    chance = np.random.default_rng(0)
+    x, y = (np.round(chance.uniform(-extent, extent, (40, 8)) / grid) * grid for extent in (60, 55))
+    is_home = np.tile(np.arange(8) < 4, (40, 1))
+    shares = voronoi.home_shares(x, y, is_home, np.tile([105.0, 68.0], (40, 1)))
+
+    steps = np.arange(30_000) + 0.5
+    along, across = steps / len(steps) * 105 - 52.5, steps * (5**0.5 - 1) / 2 % 1 * 68 - 34
+    for frame in range(40):
+        gaps = np.hypot(along - x[frame, :, None], across - y[frame, :, None])
+        held = (1 + np.sign(gaps[4:].min(axis=0) - gaps[:4].min(axis=0))) / 2
+        assert shares[frame] == pytest.approx(held.reshape(3, -1).mean(axis=1), abs=0.002)

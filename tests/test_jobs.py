@@ -3,6 +3,7 @@
 The damaged lines and files here are made up for the tests.
 """
 
+from datetime import UTC, datetime
 from unittest import mock
 
 import pytest
@@ -10,14 +11,29 @@ import pytest
 from pitchflow import cli
 from pitchflow.operators.gold import stages_from_positions
 from pitchflow.plans import layers, loads, merges, tables
+from pitchflow.quality.columns import tracking_field_coverage
+from pitchflow.queries import layers as layer_queries
+from pitchflow.queries import stages as stage_queries
+from pitchflow.sources import schemas
+from pitchflow.sources.folders import read_lines
 from pitchflow.sources.warehouse import TableError
 from tests import builders
-from tests.builders import event, event_element, event_file, match, position, sheet, short_match, tracking_line
+from tests.builders import (
+    event,
+    event_element,
+    event_file,
+    match,
+    position,
+    sheet,
+    short_match,
+    tracking_line,
+    tracking_lines,
+)
 from tests.support import assert_same_rows, reopened, run_job, stopping, stored_files, values
 
 
 def test_tracking_load_reports_its_lines_and_can_be_repeated(warehouse, tmp_path):
-    texts = builders.tracking_lines(short_match())
+    texts = tracking_lines(short_match())
     folder = builders.write_folder(tmp_path / "in", {"m.jsonl": "\n".join([*texts, texts[0][:30], "", '{"n": 1}'])})
     for run in (warehouse, reopened(warehouse)):
         report = loads.load_tracking(folder, run)
@@ -80,10 +96,11 @@ def test_tracking_merge_survives_a_stop_and_leaves_other_matches_alone(spark, wa
     assert rejected == [(3, "incomplete row"), (4, "unreadable line")]
 
 
-def test_tracking_merge_refuses_an_unpartitioned_table(spark, warehouse):
-    warehouse.replace(tables.POSITIONS, builders.positions(spark, [position(1, "H1")]))
-    with pytest.raises(TableError, match="not partitioned"):
-        merges.upsert_tracking(builders.lines(spark, []), warehouse)
+def test_tracking_merge_first_partitions_a_table_that_is_not(spark, warehouse):
+    warehouse.replace(tables.POSITIONS, builders.positions(spark, [position(1, "H1")] * 2))
+    merges.upsert_tracking(builders.lines(spark, [tracking_line([position(2, "H1")])]), warehouse)
+    assert warehouse.is_partitioned(tables.POSITIONS)
+    assert values(warehouse.read(tables.POSITIONS), "frame_id") == [(1,), (2,)]
 
 
 def test_an_unreadable_later_sheet_hides_nothing(spark, warehouse):
@@ -145,7 +162,7 @@ def test_audit_lists_faults_of_the_feed_and_fails_on_stale_layers(spark, warehou
 
 def test_files_to_gold_then_a_stopped_delivery_that_the_next_one_completes(spark, warehouse, tmp_path):
     tracked = ["M", "late sheet", "other clubs", "quiet"]
-    jsonl = {f"{name}.jsonl": "\n".join(builders.tracking_lines(short_match(name))) for name in tracked}
+    jsonl = {f"{name}.jsonl": "\n".join(tracking_lines(short_match(name))) for name in tracked}
     xml = {f"{name}.xml": sheet(name) for name in tracked} | {"late sheet.xml": ""}
     folders = builders.write_folder(tmp_path / "jsonl", jsonl), builders.write_folder(tmp_path / "xml", xml)
     run_job(warehouse, "files-to-gold", *folders)
@@ -153,8 +170,10 @@ def test_files_to_gold_then_a_stopped_delivery_that_the_next_one_completes(spark
     quiet = {name: stored_files(warehouse, name, "quiet") for name in all_layers}
 
     sheets = builders.files(spark, [sheet("late sheet"), sheet("other clubs", home="X", guest="Y")])
-    with stopping("_publish", tables.BRONZE):
+    with stopping("_insert", tables.BRONZE):
         layers.refresh_changed_matches(builders.lines(spark, []), sheets, warehouse)
+    with pytest.raises(TableError, match="half-written"):
+        warehouse.read(tables.BRONZE)
     correction = builders.lines(spark, [tracking_line([builders.ball(10_002, -30)])])
     layers.refresh_changed_matches(correction, builders.files(spark, []), reopened(warehouse))
 
@@ -165,6 +184,86 @@ def test_files_to_gold_then_a_stopped_delivery_that_the_next_one_completes(spark
     assert {name: stored_files(warehouse, name, "quiet") for name in quiet} == quiet
 
 
+def test_a_renamed_or_garbled_tracking_field_shows(spark, warehouse, tmp_path):
+    texts = [text.replace('"X"', '"PosX"').replace('"4.0"', '"n/a"') for text in tracking_lines(short_match())]
+    texts[0] = texts[0].replace('"frames"', '"note": {"n": 1}, "void": null, "frames"')
+    folder = builders.write_folder(tmp_path / "in", {"m.jsonl": "\n".join([*texts, texts[1] * 2])})
+    assert loads.load_tracking(folder, warehouse).lost_fields == ["Frame.X", "Frame.Z", "Frame.A", "Frame.M"]
+    coverage = tracking_field_coverage(read_lines(spark, folder), warehouse.read(tables.POSITIONS))
+    assert values(coverage.where("field_path RLIKE '^[nv]|[XYS]$'")) == [
+        ("Frame.PosX", None, 42, 0, "unmapped"),
+        ("Frame.S", "speed", 35, 28, "lossy"),
+        ("Frame.X", "x", 0, 0, "absent"),
+        ("Frame.Y", "y", 42, 42, "captured"),
+        ("n", "frame_id", 42, 42, "captured"),
+        ("note", None, 6, 0, "unmapped"),
+        ("void", None, 0, 0, "unmapped"),
+    ]
+
+
+def test_event_load_reports_unreadable_elements_and_keeps_those_after_them(warehouse, tmp_path):
+    unclosed, unquoted = event_element(2).removesuffix("</Event>"), event_element(4).replace('"M"', '"M')
+    text = event_file(event_element(1), unclosed, event_element(3, '<Play Spin="top"/>'), unquoted, event_element(5))
+    report = loads.load_events(builders.write_folder(tmp_path / "in", {"m.xml": text, "no text.xml": ""}), warehouse)
+    assert report.counts == {"events_unreadable": 2, "files_cut_off": 1}
+    assert values(warehouse.read(tables.EVENTS), "event_id", "detail.Play._Spin") == [(1, None), (3, "top"), (5, None)]
+    assert values(warehouse.read(tables.REJECTED_EVENTS), "file_name", "element_no") == [("m.xml", 1), ("m.xml", 3)]
+
+
+def test_appended_events_keep_their_new_fields(spark, warehouse):
+    merges.store_events(builders.events(spark, [event(1, Play={"_Team": "H"})]), warehouse)
+    text = event_file(event_element(2, '<Play Team="G" Spin="top"/><Hail Size="2"/><RefereeBall Why="?"/>'))
+    assert merges.append_new_events(builders.files(spark, [text]), warehouse).lost_fields == ["RefereeBall._Why"]
+    stored = reopened(warehouse).read(tables.EVENTS).select("event_id", "detail.*")
+    assert values(stored, "event_id", "Play._Team", "Play._Spin", "Hail._Size") == [
+        (1, "H", None, None),
+        (2, "G", "top", "2"),
+    ]
+
+
+def test_load_build_update_and_report_share_one_warehouse(spark, warehouse, tmp_path):
+    def delivery(name: str, jsonl: dict[str, list[dict]], *sheets: str) -> tuple[str, str]:
+        texts = {file: "\n".join(tracking_lines(rows)) for file, rows in jsonl.items()}
+        xml = {f"{number}.xml": text for number, text in enumerate(sheets)}
+        return builders.write_folder(tmp_path / name / "a", texts), builders.write_folder(tmp_path / name / "b", xml)
+
+    corrections = [builders.ball(10_002, -30), position(10_002, "H9", timestamp=None)]
+    first = delivery("first", {"v9.jsonl": short_match(), "v10.jsonl": corrections}, sheet(pitch_x=90), sheet())
+    run_job(warehouse, "load-tracking", first[0])
+    run_job(warehouse, "load-sheets", first[1])
+    run_job(warehouse, "build")
+    run_job(warehouse, "update", *delivery("second", {"n.jsonl": short_match("N")}, sheet("N")))
+    run_job(warehouse, "report")
+
+    kept = [row for row in short_match() if (row["frame_id"], row["person_id"]) != (10_002, "BALL")]
+    final = builders.positions(spark, [*kept, corrections[0], *short_match("N")])
+    from_scratch = stages_from_positions(final, builders.matches(spark, match(), match("N")))
+    assert_same_rows(layers.stored_stages(warehouse), from_scratch)
+    assert values(warehouse.read(tables.INCOMPLETE_POSITIONS), "person_id") == [("H9",)]
+    lines = values(warehouse.read(tables.TEAM_REPORT).where("match_id = 'N'"), "team_id", "avg_defensive_line")
+    assert lines == [("G", 31.5), ("H", 42.0)]
+    ready_made = stage_queries.zone_dwell(spark, warehouse.root)
+    assert all(f"/{tables.STAGES}/" in file for file in ready_made.inputFiles())
+    assert_same_rows(ready_made, warehouse.read("zone_dwell"))
+
+
+def test_an_update_replaces_loaded_rows_whatever_their_ids(spark, tmp_path):
+    def received(rows: list[dict], month: int) -> list[dict]:
+        return [{**row, "received_at": datetime(2025, month, 1, tzinfo=UTC)} for row in rows]
+
+    turnover = [builders.ball(10_004, 20), builders.ball(10_005, 20)]
+    lines = received(builders.line_rows(tracking_lines(short_match()), 100), 4)
+    lines += received(builders.line_rows(tracking_lines([*turnover, position(1, "H1", match_id="N")])), 5)
+    sheets = received(builders.file_rows([sheet(), sheet("untracked")]), 4)
+    builders.write_table(tmp_path / "tracking_lines.parquet", lines, schemas.LINE_ARCHIVE)
+    builders.write_table(tmp_path / "sheet_files.parquet", sheets, schemas.FILE_ARCHIVE)
+    assert values(layer_queries.load_build_update(spark, str(tmp_path))) == [
+        ("M", 42, True, 36, 18, 1, 3, 0.0012, 5, True),
+        ("N", 1, False, 0, 0, 0, 0, None, 0, True),
+        ("untracked", 0, True, 0, 0, 0, 0, None, 0, False),
+    ]
+
+
 def test_command_line_lists_and_runs_queries(spark, data_root, tmp_path, capsys):
     cli.main(["list"])
     assert "gold_possession_zones" in capsys.readouterr().out

@@ -123,9 +123,39 @@ def test_complete_events_are_read_from_a_damaged_file(spark):
         (1, 2, 1.5, "incomplete event"),
         (2, None, None, "unreadable event"),
         (3, 4, None, None),
+        (4, None, None, "unreadable event"),
     ]
     play, review = (row.detail for row in checked.where("problem IS NULL").orderBy("event_id").collect())
     assert (play.Play._PlayAngle, play.Play._BallPossessionPhase, play.Play.Cross) == (None, 4, None)
     assert play.Play.Pass is not None
     assert review.VideoAssistantAction._Comment == comment
     assert values(events.cut_off_files(files), "file_id") == [(1,), (2,)]
+
+
+def test_a_line_must_be_exactly_one_json_value(spark):
+    line = tracking_line([position(1, "H1")])
+    damaged = [line * 2, f"{line} junk }}", f"{line}}}", f"{line},{line}", f'{line},"more": {{}}', f"{line}]}}", "null"]
+    parsed = tracking.parse_lines(builders.lines(spark, [f" {line}\r", *damaged]))
+    assert values(parsed.where("readable"), "line_id") == [(1,)]
+    assert tracking.flatten_frames(parsed).count() == 1
+
+
+def test_every_sheet_of_a_file_is_read(spark):
+    unclosed = sheet("lost").replace("</MatchInformation>", "")
+    parsed = sheets.parse_sheets(builders.files(spark, [sheet("A") + unclosed + sheet("B")]))
+    assert values(sheets.checked_matches(parsed), "element_no", "problem") == [
+        (0, None),
+        (1, "unreadable file"),
+        (2, None),
+    ]
+    assert values(sheets.match_info(parsed), "match_id") == [("A",), ("B",)]
+
+
+def test_attributes_read_alike_at_every_length(spark):
+    written, meant = "a]]>b\r\nc\td\n&amp;&#10;$1\\ > /", "a]]>b c d &\n$1\\ > /"
+    cases = [(quote, "é" * length) for quote in "'\"" for length in (1_000, 2_000_000)]
+    children = '<VideoAssistantAction Comment = {0}{1}{2}{0} Decision="kept"/><Delete Reason={0}{2}{1}{0}></Delete>'
+    elements = (event_element(number, children.format(*case, written)) for number, case in enumerate(cases))
+    parsed = events.parse_events(builders.files(spark, [event_file(*elements)])).select("event_id", "detail.*")
+    found = values(parsed, "event_id", "VideoAssistantAction._Comment", "VideoAssistantAction._Decision", "Delete.*")
+    assert found == [(number, filler + meant, "kept", meant + filler) for number, (_, filler) in enumerate(cases)]

@@ -1,6 +1,8 @@
 """The streams against SQL, on shuffled and repeated rows, each stopped in the middle of a batch."""
 
+import os
 import random
+import time
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import Future
@@ -10,7 +12,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
-from pitchflow.operators.gold import unpack_metrics
+from pitchflow import Config
+from pitchflow.operators.gold import stages_from_positions, unpack_metrics
+from pitchflow.operators.states import frame_states
 from pitchflow.sources import schemas
 from pitchflow.sources.dataset import Dataset
 from pitchflow.sources.event_schema import EVENTS
@@ -80,7 +84,7 @@ def results(request: pytest.FixtureRequest, spark: SparkSession, folder: Path) -
 
         warehouse = reopened(dying)
         start_stream(table, feeds, warehouse, max_files=1).awaitTermination()
-        rows = warehouse.read(table).drop(runner.BATCH, "frame_block")
+        rows = warehouse.read(table).drop(runner.SEGMENT, "frame_block")
         return (unpack_metrics(rows) if table == tracking.LIVE_STAGES else rows).toArrow()
 
     yield from in_background(request, stop_and_resume)
@@ -129,8 +133,7 @@ def test_a_maximum_delay_bounds_the_state(spark, warehouse, tmp_path):
     frames = [ball(day + step) for day in days for step in range(10)]
     builders.write_table(tmp_path / "raw_positions.parquet" / "all", frames, schemas.POSITIONS)
     builders.write_table(tmp_path / "match_events.parquet" / "all", [builders.event(day, day) for day in days], EVENTS)
-    feeds = map(Dataset(spark, str(tmp_path)).stream, ("match_events", "raw_positions"))
-    stream = events.event_ball_join(*feeds, warehouse, max_delay="1 hour")
+    stream = start_stream(events.LIVE_EVENT_BALL, Dataset(spark, str(tmp_path)), warehouse, max_delay="1 hour")
     stream.awaitTermination()
 
     assert values(warehouse.read(events.LIVE_EVENT_BALL), "n_frames") == [(10,)] * 5
@@ -138,13 +141,56 @@ def test_a_maximum_delay_bounds_the_state(spark, warehouse, tmp_path):
     assert sorted(operator.numRowsTotal for operator in stream.lastProgress.stateOperators) == last_day_only
 
 
-def test_replay_delivers_every_row_in_several_batches(spark, tmp_path):
-    stream = runner.replay(spark.range(100), str(tmp_path / "feed"), batches=3)
+@pytest.mark.parametrize(("max_rows", "batches"), [(1_000, 3), (15, 7)])
+def test_replay_delivers_every_row_in_batches_of_bounded_size(spark, tmp_path, max_rows, batches):
+    stream = runner.replay(spark.range(100), str(tmp_path / "feed"), batches=3, max_rows=max_rows)
     writer = stream.writeStream.format("noop").trigger(availableNow=True)
     query = writer.start(checkpointLocation=str(tmp_path / "progress"))
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
-    assert (len(sizes), sum(sizes)) == (3, 100)
+    assert (len(sizes), sum(sizes)) == (batches, 100) and max(sizes) <= max_rows
+
+
+def test_small_batches_are_compacted_and_applied_once(spark, warehouse):
+    for batch_id in (0, 1, 1, 2, 3):
+        runner.append_batch(warehouse, "t", spark.range(4 * batch_id, 4 * batch_id + 4), batch_id, segment_rows=10)
+    assert values(warehouse.read("t")) == [(number, number // 12) for number in range(16)]
+    assert len(warehouse.read("t").inputFiles()) == 2
+
+
+def test_the_rows_that_a_batch_of_positions_rebuilds_stay_flat(spark, warehouse, tmp_path, monkeypatch):
+    config, frames_read = Config(block_frames=10, opening_span=2), []
+    frames = range(10_000, 10_100)
+    rows = [ball(frame, frame % 13 * 7 - 45, side=1 + frame // 17 % 2) for frame in frames]
+    rows += [builders.position(frame, *keeper) for frame in frames for keeper in (("H1", -45), ("G1", 45))]
+    for batch in range(20):
+        file = tmp_path / "raw_positions.parquet" / str(batch)
+        builders.write_table(file, [row for row in rows if row["frame_id"] // 5 == 2_000 + batch], schemas.POSITIONS)
+        os.utime(file, (time.time() - 100 + batch,) * 2)
+
+    def counting(history, *args, **kwargs):
+        frames_read.append(history.count() // 3)
+        return frame_states(history, *args, **kwargs)
+
+    monkeypatch.setattr(tracking, "frame_states", counting)
+    feed, matches = Dataset(spark, str(tmp_path)).stream("raw_positions", 1), builders.matches(spark, builders.match())
+    tracking.possession_zones(feed, matches, warehouse, config=config).awaitTermination()
+    assert frames_read == [5, 11, *[6, 12] * 9]
+    expected = stages_from_positions(builders.positions(spark, rows), matches, config)
+    assert_same_rows(unpack_metrics(warehouse.read(tracking.LIVE_STAGES)), expected)
+    assert len(stored_files(warehouse, f"{tracking.LIVE_STAGES}_input", "M/log_block=1005")) == 1
+
+
+def test_late_opening_frames_turn_a_whole_half_around(spark, warehouse, tmp_path):
+    def deliver(name: str, *rows: dict) -> list[tuple]:
+        builders.write_table(tmp_path / "raw_positions.parquet" / name, list(rows), schemas.POSITIONS)
+        run_job(warehouse, "stream", tracking.LIVE_STAGES, str(tmp_path))
+        return values(warehouse.read(tracking.LIVE_STAGES), "start_frame", "team_metrics.possession_zone")
+
+    builders.write_table(tmp_path / "match_info.parquet", [builders.match()], schemas.MATCH_INFO)
+    later = [row for frame in (29_999, 30_000) for row in (ball(frame, 30), builders.position(frame, "H1", -45))]
+    assert deliver("later", *later) == [(30_000, "first-third_centre")]
+    assert deliver("opening", builders.position(10_000, "H1", -45)) == [(30_000, "final-third_centre")]
 
 
 def test_replay_on_one_machine_keeps_few_state_stores_and_leaves_the_session_alone(spark, tmp_path):

@@ -33,7 +33,7 @@ def test_odd_match_ids_and_empty_tables_come_back_unchanged(spark, warehouse):
     again = reopened(warehouse)
     assert values(again.read("t")) == sorted(scores.items())
     assert (again.read("none").columns, again.read("none").count()) == (["match_id", "goals"], 0)
-    again.rewrite("t", goals(spark, {}), matches=goals(spark, scores))
+    again.put_partitions("t", goals(spark, {}), matches=goals(spark, scores))
     assert warehouse.read("t").isEmpty()
 
 
@@ -43,19 +43,33 @@ def test_other_file_formats(spark, warehouse):
     assert values(spark.read.orc(orc.folder("t"))) == [("A", 1)]
 
 
-def test_rewrite_replaces_and_empties_only_the_named_matches(spark, warehouse, tmp_path):
+def test_changes_replace_and_empty_only_the_named_matches(spark, warehouse, tmp_path):
     warehouse.replace("t", goals(spark, {"A": 1, "B": 2, "C": 3}), BY_MATCH)
     untouched = stored_files(warehouse, "t", "C")
-    doubled = warehouse.read("t").where("match_id = 'A'").selectExpr("match_id", "goals * 2 AS goals")
-    warehouse.rewrite("t", doubled, matches=goals(spark, {"A": 0, "B": 0, "never stored": 0}))
-    assert values(warehouse.read("t")) == values(reopened(warehouse).read("t")) == [("A", 2), ("C", 3)]
+    warehouse.put_partitions("t", goals(spark, {"A": 4}), matches=goals(spark, {"A": 0, "B": 0, "never stored": 0}))
+    warehouse.rewrite("t", warehouse.read("t").where("match_id = 'A'").selectExpr("match_id", "goals * 2 AS goals"))
+    assert values(warehouse.read("t")) == values(reopened(warehouse).read("t")) == [("A", 8), ("C", 3)]
     assert stored_files(warehouse, "t", "C") == untouched
     assert not list((tmp_path / "warehouse" / "_staging").iterdir())
 
 
-def test_many_matches_are_read_by_a_join(spark, warehouse):
+def test_any_number_of_matches_is_read_by_pruning_partitions(spark, warehouse, capsys):
     warehouse.replace("t", goals(spark, {"7": 1, "other": 2}), BY_MATCH)
-    assert values(warehouse.read_matches("t", spark.range(5_000).selectExpr("string(id) AS match_id"))) == [("7", 1)]
+    rows = warehouse.read_matches("t", spark.range(5_000).selectExpr("string(id) AS match_id"))
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert "INSET" in plan.partition("PartitionFilters")[2] and "Exchange" not in plan
+    assert values(rows) == [("7", 1)]
+    assert warehouse.read_matches("t", goals(spark, {})).isEmpty()
+
+
+def test_a_stopped_change_of_layout_is_finished(spark, warehouse):
+    warehouse.replace("t", goals(spark, {"A": 1, "B": 2}))
+    with stopping("_insert", "t", after=True):
+        warehouse.rewrite("t", warehouse.read("t").selectExpr("match_id", "-goals AS conceded"), layout=BY_MATCH)
+    again = reopened(warehouse)
+    again.recover("t")
+    assert again.is_partitioned("t") and values(again.read("t"), "match_id", "conceded") == [("A", -1), ("B", -2)]
 
 
 def test_a_half_written_table_cannot_be_read(spark, warehouse):
