@@ -16,7 +16,7 @@ from pitchflow.operators.blocks import BLOCK, in_blocks, same_frame
 from pitchflow.operators.positions import SECTION, select_entities
 from pitchflow.operators.ranking import sum_before
 from pitchflow.operators.runs import Measure
-from pitchflow.operators.states import frame_states, holder_states
+from pitchflow.operators.states import ball_states, frame_states, holder_states
 
 # The keys of a stage and of a possession.
 STAGE = (*SECTION, "stage_id")
@@ -140,6 +140,12 @@ def stages_from_positions(positions: DataFrame, match_info: DataFrame, config: C
     return stage_metrics(holder_states(frame_states(positions, match_info, config), config), config)
 
 
+def ball_stages(positions: DataFrame, match_info: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """`stages_from_positions` without the means that describe players, at a fraction of the cost."""
+    stages = stage_metrics(holder_states(ball_states(positions, match_info, config), config), config)
+    return stages.drop("avg_ball_speed", *(f"{side}avg_{line}" for side in _SIDES for line in _LINES))
+
+
 def true_ball_stage_metrics(positions: DataFrame, match_info: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Each stage with the ball's own mean speed and a score that a turnover does not distort.
 

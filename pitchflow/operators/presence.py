@@ -88,23 +88,14 @@ def continued_frames(positions: DataFrame, entity: str = "person_id") -> DataFra
 
 
 def frame_attendance(positions: DataFrame) -> DataFrame:
-    """Per frame: its `tracked_teams`, the `teams` among them that continue, and the persons who do not.
-
-    A team continues if one of its members does. The other persons are the frame's `newcomers`.
-    """
+    """Per frame: its `tracked_teams`, and the `teams` among them with a member who was tracked a frame earlier."""
     teams = (
         presence_masks(positions)
         .groupBy(*_WORD, "team_id")
-        .agg(
-            F.expr("bit_or(tracked) AS tracked"),
-            F.expr("bit_or(continued) AS continued"),
-            F.expr("collect_list(if(started != 0, struct(person_id, started), NULL)) AS starts"),
-        )
+        .agg(F.expr("bit_or(tracked) AS tracked"), F.expr("bit_or(continued) AS continued"))
     )
     words = teams.groupBy(*_WORD).agg(
-        F.expr("collect_list(struct(team_id, tracked, continued)) AS teams"),
-        F.expr("flatten(collect_list(starts)) AS starts"),
-        F.expr("bit_or(tracked) AS anyone"),
+        F.expr("collect_list(struct(team_id, tracked, continued)) AS teams"), F.expr("bit_or(tracked) AS anyone")
     )
     return unpack_frames(words, "anyone").selectExpr(
         "match_id",
@@ -112,7 +103,6 @@ def frame_attendance(positions: DataFrame) -> DataFrame:
         "frame_id",
         "filter(teams, team -> getbit(team.tracked, bit) = 1).team_id AS tracked_teams",
         "filter(teams, team -> getbit(team.continued, bit) = 1).team_id AS teams",
-        "filter(starts, start -> getbit(start.started, bit) = 1).person_id AS newcomers",
     )
 
 

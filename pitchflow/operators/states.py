@@ -1,9 +1,8 @@
 """The state of play in every frame: silver's metrics straight from the raw positions.
 
-This is the short way for jobs that store no layers. Of a player's previous frame the metrics only ask
-whether it exists, which the presence masks tell, so no position is ever set beside its predecessor. And
-if a query uses no metric of the players, Spark prunes them from the plan: all that is shuffled then is
-the ball and the masks.
+This is the short way for jobs that store no layers. `frame_states` scans the positions once and nests them by
+frame. Jobs that use no metric of the players take `ball_states`, which shuffles only the ball and the
+presence masks.
 """
 
 from collections.abc import Sequence
@@ -20,6 +19,8 @@ from pitchflow.operators.presence import frame_attendance
 from pitchflow.operators.silver import side_metrics, team_metrics
 
 _BALL_READINGS = ("x", "y", "speed", "distance", "ball_possession", "ball_status")
+_PLAYERS = "array<struct<x_norm: double, speed: double, distance: double>>"
+_CONTINUING = "if(size(newcomers) = 0, entities, filter(entities, e -> NOT array_contains(newcomers, e.person_id)))"
 
 
 def frame_states(
@@ -41,27 +42,34 @@ def frame_states(
         whole_team: Whether to keep all players, not just the two deepest that the metrics need.
         openings: The positions that show the directions, if `positions` are only a part of their halves.
     """
-    tracked = select_entities(positions, "non_referee")
-    attendance = frame_attendance(tracked).hint("merge")
-    frames = nest_frames(tracked, ("x", *measures), _BALL_READINGS).join(attendance, list(FRAME))
+    frames = nest_frames(select_entities(positions, "non_referee"), ("x", *measures), _BALL_READINGS)
     openings = positions if openings is None else openings
-    oriented = orient_frames(frames, F.col("tracked_teams"), openings, match_info, config).selectExpr(
-        "*", *(f"nvl2(pitch_x, if({side}_direction = 1, 1D, -1D), NULL) AS {side}_sign" for side in SIDES)
+    oriented = orient_frames(frames, F.col("entities.team_id"), openings, match_info, config)
+    followed = (
+        _follow_ball(oriented, ["entities"], config)
+        .selectExpr("*", "array_except(entities.person_id, prev_entities.person_id) AS newcomers")
+        # Coming out of a generator, the entities are not sifted again for each expression that uses them.
+        .selectExpr("* EXCEPT (entities)", f"explode(array({_CONTINUING})) AS entities")
+        .selectExpr(
+            "*",
+            "array_distinct(entities.team_id) AS teams",
+            f"if(array_contains(entities.team_id, '{BALL}'), tracked_ball, NULL) AS ball",
+            *(f"nvl2(pitch_x, if({side}_direction = 1, 1D, -1D), NULL) AS {side}_sign" for side in SIDES),
+        )
     )
-    derived = {f"{side}_players": _players(side, measures, whole_team) for side in SIDES}
-    for axis in "xy":
-        offset, extent = F.col(ball_column(axis)), F.col(f"pitch_{axis}")
-        derived[ball_column(f"{axis}_norm")] = geometry.normalize(offset, extent, F.col("ball_direction"))
-
-    remembered = ("x", "y", "x_norm", "y_norm")
-    zone = geometry.zone_at(F.col(ball_column("x_norm")), F.col(ball_column("y_norm")), config)
-    ball = F.struct(
-        *(F.expr(f"{ball_column(name)} AS {name}") for name in (*_BALL_READINGS, "x_norm", "y_norm")),
-        *(F.expr(f"prev_{ball_column(name)} AS prev_{name}") for name in remembered),
-        zone.alias("zone_id"),
+    return followed.withColumns({f"{side}_players": _players(side, measures, whole_team) for side in SIDES})
+
+
+def ball_states(positions: DataFrame, match_info: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """`frame_states` with null for the players. The presence masks tell which teams are tracked and continue."""
+    balls = nest_frames(select_entities(positions, "ball"), (), _BALL_READINGS).drop("entities")
+    frames = frame_attendance(select_entities(positions, "non_referee")).join(balls.hint("merge"), list(FRAME), "left")
+    oriented = orient_frames(frames, F.col("tracked_teams"), positions, match_info, config)
+    return _follow_ball(oriented, [], config).selectExpr(
+        "*",
+        f"if(array_contains(teams, '{BALL}'), tracked_ball, NULL) AS ball",
+        *(f"CAST(NULL AS {_PLAYERS}) AS {side}_players" for side in SIDES),
     )
-    followed = previous_frame(oriented.withColumns(derived), [ball_column(name) for name in remembered], config)
-    return followed.withColumn("ball", F.when(F.array_contains("teams", BALL), ball))
 
 
 def team_states(frames: DataFrame, config: Config = DEFAULT) -> DataFrame:
@@ -92,8 +100,26 @@ def holder_states(frames: DataFrame, config: Config = DEFAULT) -> DataFrame:
     return side_metrics(held, {"": F.lit(True), "opponent_": F.lit(False)}, config)
 
 
+def _follow_ball(oriented: DataFrame, also_previous: Sequence[str], config: Config) -> DataFrame:
+    """The frames that follow another, with the ball's readings, zone and previous place as `tracked_ball`."""
+    turned = {
+        ball_column(f"{axis}_norm"): geometry.normalize(
+            F.col(ball_column(axis)), F.col(f"pitch_{axis}"), F.col("ball_direction")
+        )
+        for axis in "xy"
+    }
+    remembered = ("x", "y", "x_norm", "y_norm")
+    ball = F.struct(
+        *(F.expr(f"{ball_column(name)} AS {name}") for name in (*_BALL_READINGS, "x_norm", "y_norm")),
+        *(F.expr(f"prev_{ball_column(name)} AS prev_{name}") for name in remembered),
+        geometry.zone_at(*map(F.col, turned), config).alias("zone_id"),
+    )
+    followed = previous_frame(oriented.withColumns(turned), [*map(ball_column, remembered), *also_previous], config)
+    return followed.withColumn("tracked_ball", ball)
+
+
 def _players(side: str, measures: Sequence[str], whole_team: bool) -> Column:
-    """The players of the home or guest side who were also tracked a frame earlier, by depth and id.
+    """The players of the home or guest side, by depth and id.
 
     They are sorted by their signed x, which orders like `x_norm`, and only those kept are normalised.
     """
@@ -110,6 +136,5 @@ def _players(side: str, measures: Sequence[str], whole_team: bool) -> Column:
     def sortable(entity: Column) -> Column:
         return F.struct(geometry.depth(entity["x"] * F.col(f"{side}_sign")), entity.alias("entity"))
 
-    continuing = "if(size(newcomers) = 0, entities, filter(entities, e -> NOT array_contains(newcomers, e.person_id)))"
-    by_depth = F.sort_array(F.transform(F.expr(f"filter({continuing}, e -> e.team_id = {side}_team_id)"), sortable))
+    by_depth = F.sort_array(F.transform(F.expr(f"filter(entities, e -> e.team_id = {side}_team_id)"), sortable))
     return F.transform(by_depth if whole_team else F.slice(by_depth, 1, 2), player)

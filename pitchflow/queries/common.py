@@ -35,8 +35,14 @@ def states_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.frame_states(data.positions, data.matches)
 
 
-def stages_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat stages of a dataset, stored or built."""
+def ball_states_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`states_of` without the players."""
     data = Dataset(spark, data_dir)
-    stages = data.stored_or(tables.STAGES, lambda: gold.stages_from_positions(data.positions, data.matches))
+    return states.ball_states(data.positions, data.matches)
+
+
+def stages_of(spark: SparkSession, data_dir: str, player_metrics: bool = False) -> DataFrame:
+    """The flat stages of a dataset: as they are stored, or else built, with the `player_metrics` if asked for."""
+    data, build = Dataset(spark, data_dir), gold.stages_from_positions if player_metrics else gold.ball_stages
+    stages = data.stored_or(tables.STAGES, lambda: build(data.positions, data.matches))
     return gold.unpack_metrics(stages) if "team_metrics" in stages.columns else stages

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchflow.operators import gold, states
 from pitchflow.operators.blocks import cluster_by_match
 from pitchflow.plans import layers, loads, reports, tables
-from pitchflow.queries.common import bronze_of, silver_of, stages_of, states_of, stored
+from pitchflow.queries.common import ball_states_of, bronze_of, silver_of, stages_of, stored
 from pitchflow.session import materialize
 from pitchflow.sources.dataset import Dataset
 from pitchflow.sources.folders import export_documents, export_lines
@@ -29,24 +29,24 @@ def silver_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_possessions_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The possessions, stoppages included, with their durations and a running clock."""
-    possessions = gold.possessions_all(states.holder_states(states_of(spark, data_dir)))
+    possessions = gold.possessions_all(states.holder_states(ball_states_of(spark, data_dir)))
     return stored(tables.POSSESSIONS, cluster_by_match(possessions), BY_MATCH)
 
 
 def gold_possession_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each possession's stages through the nine zones, with metrics for the holder and the opponent."""
-    stages = gold.pack_metrics(stages_of(spark, data_dir))
+    stages = gold.pack_metrics(stages_of(spark, data_dir, player_metrics=True))
     return gold.unpack_metrics(stored(tables.STAGES, cluster_by_match(stages), BY_MATCH))
 
 
 def gold_play_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alternating stretches of live and interrupted play."""
-    return stored(tables.PLAY_STATES, gold.play_state_runs(states.team_states(states_of(spark, data_dir))))
+    return stored(tables.PLAY_STATES, gold.play_state_runs(states.team_states(ball_states_of(spark, data_dir))))
 
 
 def gold_active_possessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The possessions counted over live play only, with their wall-clock start and end."""
-    held = states.holder_states(states_of(spark, data_dir))
+    held = states.holder_states(ball_states_of(spark, data_dir))
     return stored(tables.LIVE_POSSESSIONS, gold.active_possessions(held))
 
 

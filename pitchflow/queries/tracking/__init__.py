@@ -6,7 +6,7 @@ from pitchflow.functions.clock import kickoff_ranges
 from pitchflow.operators import directions, lookups, profiles, states
 from pitchflow.operators.bronze import ESSENTIAL_MEASURES
 from pitchflow.operators.positions import SECTION, frame_snapshot
-from pitchflow.queries.common import bronze_of, states_of
+from pitchflow.queries.common import ball_states_of, bronze_of, states_of
 from pitchflow.reports import ball, players, space, teams
 from pitchflow.sources.dataset import Dataset
 
@@ -120,12 +120,12 @@ def silver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's silver rows by team, play state, possession flag and possession zone."""
     columns = ["team_id", "play_state", "has_possession", "possession_zone"]
-    return profiles.value_counts(states.team_states(states_of(spark, data_dir)), columns, per=["match_id"])
+    return profiles.value_counts(states.team_states(ball_states_of(spark, data_dir)), columns, per=["match_id"])
 
 
 def rolling_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's live possession and progress toward goal over the last five seconds, frame by frame."""
-    return teams.rolling_momentum(states.team_states(states_of(spark, data_dir)))
+    return teams.rolling_momentum(states.team_states(ball_states_of(spark, data_dir)))
 
 
 def defensive_line_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,20 +89,20 @@ def defensive_line_by_zone(held: DataFrame) -> DataFrame:
 def zone_overloads(held: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """For each team and zone: how many players it and its opponent bring to the ball's zone in live play.
 
-    `held` comes from `holder_states` over whole teams with `y`. Frames count if the ball is placed and the
+    `held` comes from `holder_states` over frames that keep `y`. Frames count if the ball is placed and the
     opponent is tracked. Both teams are turned as the ball is, so the zone is the same ground for all of them,
     whichever way they attack and whatever the size of the pitch.
     """
 
-    def gathered(players: str) -> Column:
+    def gathered(team: str) -> Column:
         def in_zone(entity: Column) -> Column:
             x, y = (normalize(entity[axis], F.col(f"pitch_{axis}"), F.col("ball_direction")) for axis in "xy")
-            counts = F.array_contains(f"{players}.person_id", entity["person_id"]) & F.isnotnull(x + y)
+            counts = (entity["team_id"] == F.col(team)) & F.isnotnull(x + y)
             return counts & (zone_at(x, y, config) == F.col("ball.zone_id"))
 
         return F.size(F.filter("entities", in_zone))
 
-    counts = {"own": gathered("players"), "other": gathered("opponent_players")}
+    counts = {"own": gathered("team_id"), "other": gathered("opponent_id")}
     return (
         held.where(is_active() & _is_placed(F.col("ball")) & F.isnotnull("opponent_id"))
         .withColumns(counts)

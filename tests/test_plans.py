@@ -49,6 +49,12 @@ def test_reports_on_the_ball_never_collect_the_players(explain, data):
     assert "collect_set" not in explain("zone_dwell")
 
 
+def test_stages_take_one_full_scan_of_the_positions(explain, data):
+    for build in (gold.stages_from_positions, gold.ball_stages):
+        scans = re.findall("FileScan.*raw_positions.*", explain(build(data.positions, data.matches)))
+        assert sum(not re.search(r"\(frame_id,10200\)|[ \[]EqualTo\(team_id,BALL\)", scan) for scan in scans) == 1
+
+
 def test_bronze_sorts_frames_in_blocks_and_has_a_single_window(explain, data):
     plan = explain(bronze.enrich_positions(data.positions, data.matches))
     windows = re.findall(r"Window \[.*\], \[(.*)\], \[.*\]", plan)
