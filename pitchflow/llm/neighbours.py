@@ -10,7 +10,6 @@ zero, has a null or non-finite component, or has another length than most of the
 import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from math import ceil, inf, log2
 
 import numpy as np
@@ -19,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pitchflow.llm.arrays import nested
+from pitchflow.llm.arrays import nested, ranges
 from pitchflow.llm.cross_polytope import CrossPolytopeHash
 from pitchflow.llm.tasks import map_batches, with_computed
 from pitchflow.operators.lookups import lookup_by_key, measure_bytes
+from pitchflow.operators.ranking import top_k
 from pitchflow.session import materialize
 
 log = logging.getLogger(__name__)
@@ -79,17 +79,14 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    corpus, queries, n_vectors = _usable(corpus, queries)
+    corpus, queries = _contenders(corpus, queries, k)
     sample = queries.orderBy(F.xxhash64("vec_id")).limit(settings.tuning_queries).toArrow()
-    if not n_vectors or not len(sample):
+    if not len(sample):
         return _best(corpus.sparkSession.createDataFrame([], _PAIRS), k)
-    tuning = _tune(corpus, n_vectors, sample, k, settings)
+    tuning = _tune(corpus, sample, k, settings)
     log.info("%d probes per table reach a recall of %.3f on the tuning sample", tuning.probes, tuning.recall)
 
-    # Ties go to the smaller id, so only the first k + 1 copies of a vector can be anyone's neighbours.
-    copy = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    contenders = corpus.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy").distinct()
-    index = _in_buckets(contenders, tuning.hashing, probes=1)
+    index = _in_buckets(corpus, tuning.hashing, probes=1)
     # At first, only candidates about as near as the sample's neighbours are shuffled. Queries that are left
     # with too few search again without that limit, and ever more widely.
     probes, radius, found = tuning.probes, tuning.radius * _RADIUS_MARGIN, None
@@ -105,7 +102,7 @@ def nearest_neighbours(
 
 def measure_recall(found: DataFrame, corpus: DataFrame, queries: DataFrame, k: int, sample_size: int = 1_000) -> float:
     """The share of true neighbours that were `found`, by brute force for at most `sample_size` queries."""
-    corpus, queries, _ = _usable(corpus, queries)
+    corpus, queries = _contenders(corpus, queries, k)
     sample = queries.orderBy(F.desc(F.xxhash64("vec_id"))).limit(sample_size).toArrow()
     if not len(sample):
         return 1.0
@@ -114,21 +111,25 @@ def measure_recall(found: DataFrame, corpus: DataFrame, queries: DataFrame, k: i
     return compared.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
 
-def _usable(corpus: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """The rows of both that take part, and how many the corpus has."""
+def _contenders(corpus: DataFrame, queries: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """The vectors that could be among anyone's `k` nearest, and the queries that take part.
+
+    Ties go to the smaller id, so of the copies of one vector only the first `k + 1` can ever be returned.
+    """
     finite = F.forall("embedding", lambda value: F.abs(value) < inf)
     sound = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
     corpus, queries = (rows.where(sound).selectExpr("CAST(vec_id AS long)", "embedding") for rows in (corpus, queries))
     lengths = corpus.groupBy(F.size("embedding").alias("length")).count()
-    length, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    return corpus.where(F.size("embedding") == length), queries.where(F.size("embedding") == length), count
+    length, _ = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+    corpus, queries = (rows.where(F.size("embedding") == length).distinct() for rows in (corpus, queries))
+    return materialize(top_k(corpus, ["vec_id"], k + 1, per=["embedding"]).drop("place")), queries
 
 
-def _tune(corpus: DataFrame, n_vectors: int, sample: pa.Table, k: int, settings: SearchSettings) -> Tuning:
+def _tune(corpus: DataFrame, sample: pa.Table, k: int, settings: SearchSettings) -> Tuning:
     truth = corpus.join(F.broadcast(_exact_neighbours(corpus, sample, k)), "vec_id")
     truth = truth.groupBy("query_id", "rank", "score").agg(F.min("embedding").alias("embedding")).toArrow()
     truth = truth.sort_by([("query_id", "ascending"), ("rank", "ascending")])
-    bits = max(_MIN_BITS, ceil(log2(n_vectors / settings.bucket_rows)))
+    bits = max(_MIN_BITS, ceil(log2(corpus.count() / settings.bucket_rows)))
     if not len(truth):
         return Tuning(CrossPolytopeHash.draw(_matrix(sample), settings.tables, bits, settings.seed), 1, 1.0, inf)
 
@@ -169,8 +170,7 @@ def _in_buckets(vectors: DataFrame, hashing: CrossPolytopeHash, probes: int) ->
 
 
 def _bucket_lists(hashing: CrossPolytopeHash, probes: int, vectors: np.ndarray) -> np.ndarray:
-    step = max(1, _NUMBERS_AT_ONCE // (4 * vectors.shape[1] * probes))
-    blocks = [hashing.buckets(vectors[first : first + step], probes) for first in range(0, len(vectors), step)]
+    blocks = [hashing.buckets(vectors[block], probes) for block in _blocks(len(vectors), 4 * vectors.shape[1] * probes)]
     return np.concatenate(blocks).reshape(len(vectors), -1)
 
 
@@ -196,32 +196,41 @@ def _search(index: DataFrame, visits: DataFrame, k: int, radius: float, cell_row
 
     cell = ["bucket", "row", "column"]
     asking, answering = in_cells(visits, "column", "row").groupBy(cell), in_cells(index, "row", "column").groupBy(cell)
-    rerank = partial(_rerank, k, radius)
-    return asking.cogroup(answering).applyInArrow(lambda queries, vectors: rerank(queries, vectors), _PAIRS)
+    return asking.cogroup(answering).applyInArrow(lambda queries, vectors: _rerank(k, radius, queries, vectors), _PAIRS)
 
 
 def _rerank(k: int, radius: float, queries: pa.Table, vectors: pa.Table) -> pa.Table:
-    """Each query's `k` nearest vectors within `radius`, and those that tie with them."""
+    """Each query's `k` nearest ids among the vectors within `radius`."""
     query_ids, ids = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
     found = [(query_ids[:0], ids[:0], np.empty(0))]
     if len(query_ids) and len(ids):
         asking, answering = _matrix(queries), _matrix(vectors)
-        squares = np.square(answering).sum(axis=1)
         wanted = min(k + len(ids) - len(np.unique(ids)), len(ids))
-        step = max(1, _NUMBERS_AT_ONCE // len(ids))
-        for first in range(0, len(asking), step):
-            block, block_ids = asking[first : first + step], query_ids[first : first + step]
-            own_squares = np.square(block).sum(axis=1, keepdims=True)
-            # The matrix product is fast but inexact, so it only narrows the field, with room for its error.
-            rough = own_squares + squares - 2 * block @ answering.T
-            is_other = block_ids[:, None] != ids
-            rough[~is_other] = inf
-            limit = np.minimum(np.partition(rough, wanted - 1, axis=1)[:, wanted - 1 : wanted], radius**2)
-            rows, columns = np.nonzero(is_other & (rough <= limit + 1e-12 * (own_squares + squares.max())))
-            found.append((block_ids[rows], ids[columns], np.linalg.norm(block[rows] - answering[columns], axis=1)))
+        for block in _blocks(len(asking), len(ids)):
+            rows, columns = _shortlist(asking[block], answering, query_ids[block, None] != ids, wanted, radius)
+            rows, scores = rows + block.start, np.empty(len(rows))
+            for part in _blocks(len(rows), asking.shape[1]):
+                scores[part] = np.linalg.norm(asking[rows[part]] - answering[columns[part]], axis=1)
+            best = np.lexsort((ids[columns], scores, rows))[ranges(0, np.bincount(rows)) < wanted]
+            found.append((query_ids[rows[best]], ids[columns[best]], scores[best]))
     return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["query_id", "vec_id", "score"])
 
 
+def _shortlist(
+    asking: np.ndarray, answering: np.ndarray, allowed: np.ndarray, count: int, radius: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The `allowed` pairs that may be among each query's nearest, from a matrix product with room for its error."""
+    own_squares, squares = np.square(asking).sum(axis=1, keepdims=True), np.square(answering).sum(axis=1)
+    rough = np.where(allowed, own_squares + squares - 2 * asking @ answering.T, inf)
+    limit = np.minimum(np.partition(rough, count - 1, axis=1)[:, count - 1 : count], radius**2)
+    return np.nonzero(allowed & (rough <= limit + 1e-12 * (own_squares + squares.max())))
+
+
+def _blocks(n_rows: int, numbers_per_row: int) -> Iterator[slice]:
+    step = max(1, _NUMBERS_AT_ONCE // numbers_per_row)
+    return (slice(first, first + step) for first in range(0, n_rows, step))
+
+
 def _best(pairs: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     distinct = pairs.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
