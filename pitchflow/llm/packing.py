@@ -34,7 +34,7 @@ class Packing:
     Attributes:
         capacity: Ids in a sequence.
         end_id: Follows each document.
-        pad_id: Fills the rest of a sequence.
+        pad_id: Fills the rest of a sequence, unless its length is a power of two, which trains well as it is.
         max_padding: Share of padding that a pool may have beyond its last sequence. If its lengths do not
             combine that well, its pieces are cut to half the greatest length, and again if need be.
         pool_tokens: A pool is closed once it has this many ids. Larger pools combine better.
@@ -114,11 +114,12 @@ def _pack_pool(pool: pa.RecordBatch, packing: Packing, first_id: int) -> pa.Reco
         doc_tokens=doc_tokens[docs],
         offset=before[:-1] - np.repeat(before[piece_offsets[:-1]], n_pieces),
     )
+    widths = np.where(np.bitwise_count(n_tokens) == 1, n_tokens, packing.capacity)
     return pa.record_batch(
         {
             "sequence_id": first_id + np.arange(len(windows)),
             "n_tokens": n_tokens,
-            "ids": pa.array([window.tobytes() for window in windows]),
+            "ids": pa.array([window[:width].tobytes() for window, width in zip(windows, widths, strict=True)]),
             "pieces": nested(pieces, piece_offsets),
         }
     )

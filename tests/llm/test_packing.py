@@ -78,7 +78,8 @@ def test_odd_rows_are_packed_whole(spark, definition):
     found = defaultdict(list)
     for sequence in sequences:
         ids = np.frombuffer(sequence["ids"], "<u4").tolist()
-        assert ids[sequence["n_tokens"] :] == [7] * (64 - sequence["n_tokens"])
+        n_tokens = sequence["n_tokens"]
+        assert ids[n_tokens:] == ([] if n_tokens.bit_count() == 1 else [7] * (64 - n_tokens))
         for piece in sequence["pieces"]:
             found[piece["doc_id"]] += enumerate(ids[piece["offset"] :][: piece["length"]], piece["start"])
     expected = defaultdict(list)
@@ -92,3 +93,9 @@ def test_odd_rows_are_packed_whole(spark, definition):
 def test_equal_lengths_that_do_not_combine_are_cut(spark, definition):
     docs = documents(spark, [(number, "a " * 34) for number in range(300)]).coalesce(1)
     assert pack_documents(docs, TokenEncoder(definition), Packing(capacity=64)).count() <= 166
+
+
+@pytest.mark.parametrize(("n_words", "width"), [(7, 8), (8, 2_048)])
+def test_only_a_power_of_two_stays_unpadded(spark, definition, n_words, width):
+    (sequence,) = pack_documents(documents(spark, [(1, "a " * n_words)]), TokenEncoder(definition)).collect()
+    assert len(sequence.ids) == 4 * width
