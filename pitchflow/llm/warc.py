@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pitchflow.llm.rows import skewed_lookup
 from pitchflow.llm.tasks import SLICE_SIZE, map_batches, slices
 from pitchflow.llm.warc_format import FIELDS, RESPONSE, REVISIT, WarcError, read_records, write_records
-from pitchflow.session import fixed_partitions, materialize
+from pitchflow.session import materialize
 from pitchflow.sources.locations import Location
 
 CHUNK_BYTES = 64 * 1024
@@ -119,12 +119,12 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
 
     `digest` is the SHA-1 of the payload up to and including the chunk. On a record's last chunk, `intact`
     tells whether it equals the digest in the header; it is null for revisits and without such a header.
-    HTTP headers are not part of the payload. A damaged archive fails the job, with its name.
+    HTTP headers are not part of the payload. Each task streams one archive; a damaged one fails the job.
     """
     # Without its `content` column, this source only lists the files.
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder).select("path")
     chunks = map_batches(
-        files.repartitionByRange(fixed_partitions(spark), "path"),
+        files.repartitionByRange(max(files.count(), 1), "path"),
         partial(_read_archives, chunk_bytes),
         from_arrow_schema(_READ_CHUNKS).toDDL(),
     )
