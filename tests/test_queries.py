@@ -1,9 +1,12 @@
 """The ready-made queries against their SQL statements, on the sample data."""
 
+import json
+from collections import Counter
 from collections.abc import Iterator
 from concurrent.futures import Future
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -47,6 +50,53 @@ def test_job_ends_with_the_stages_of_its_inputs(name, results, sample):
     assert_same_rows(results[name].result(), expected)
 
 
+@pytest.mark.parametrize("name", ["report_from_layers"])
+def test_report_covers_the_whole_halves(name, results, sample):
+    with connect(sample) as database:
+        whole = database.sql("FROM raw_positions UNION ALL BY NAME FROM continued_positions").to_arrow_table()
+        expected = database.register("raw_positions", whole).sql(sql_for("team_half_report")).to_arrow_table()
+    assert_same_rows(results[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", ["load_build_update"])
+def test_load_and_update_end_like_a_full_rebuild(name, results, sample):
+    def delivered(comparison: str, statement: str):
+        with connect(sample) as database:
+            for table in ("tracking_lines", "sheet_files"):
+                part = database.sql(f"FROM {table} WHERE received_at {comparison} '2025-04-15'").to_arrow_table()
+                database.register(table, part)
+            return database.sql(sql_for(statement)).to_arrow_table()
+
+    with connect(sample) as database:
+        keys = {"raw_positions": "match_id, frame_id, person_id", "match_info": "match_id"}
+        for (table, key), statement in zip(keys.items(), STAGE_JOBS["files_to_gold"], strict=True):
+            database.register("early", delivered("<", statement)).register("late", delivered(">=", statement))
+            merged = database.sql(f"FROM late UNION ALL BY NAME FROM early ANTI JOIN late USING ({key})")
+            database.register(table, merged.to_arrow_table())
+        expected = database.sql(
+            f"""SELECT match_id, coalesce(n_positions, 0) AS n_positions, home_team_id IS NOT NULL AS has_sheet,
+                count(stage_id) AS n_stages, round(sum(cumulative_score), 4) AS total_score
+            FROM (SELECT match_id, count(*) AS n_positions FROM raw_positions GROUP BY ALL)
+            FULL JOIN match_info USING (match_id) LEFT JOIN ({sql_for("gold_possession_zones")}) USING (match_id)
+            GROUP BY ALL"""
+        ).to_arrow_table()
+    assert_same_rows(results[name].result().select(expected.column_names), expected)
+
+
+@pytest.mark.parametrize("name", ["tracking_field_coverage"])
+def test_field_coverage_counts_what_the_lines_hold(name, results, sample):
+    counts = Counter()
+    for text in pq.read_table(sample / "tracking_lines.parquet")["json_text"].drop_null().to_pylist():
+        try:
+            line = json.loads(text)
+        except ValueError:
+            continue
+        for entry in line.pop("frames", None) or []:
+            fields = {f"{part}.{key}": value for part in ("FrameSet", "Frame") for key, value in entry[part].items()}
+            counts.update({path: value is not None for path, value in (line | fields).items()})
+    assert {row["field_path"]: row["n_source"] for row in results[name].result().to_pylist()} == counts
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in statements()])
 def test_query_agrees_with_its_sql(name, results, sample):
     expected = expected_rows(sample, name)
