@@ -18,7 +18,7 @@ from pitchflow.llm.vocabulary import Vocabulary, code_points
 
 UNKNOWN = -1
 
-_BYTES_AT_ONCE = 512 * 1024
+_BYTES_AT_ONCE = 256 * 1024
 
 
 class Lattice:

@@ -34,11 +34,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, the text that they decode to, and whether that is the original."""
-    vocabulary = Vocabulary.load(spark, PIECE_MODEL)
-    encoded = subwords.encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    return subwords.decode_ids(encoded, vocabulary, output="decoded").selectExpr(
-        "doc_id", "piece_ids", "bigint(array_size(piece_ids)) AS n_pieces", "decoded", "decoded <=> text AS lossless"
-    )
+    encoded = subwords.round_trip(read_table(spark, data_dir, "documents"), Vocabulary.load(spark, PIECE_MODEL))
+    return encoded.selectExpr("doc_id", "piece_ids", "bigint(array_size(piece_ids)) AS n_pieces", "decoded", "lossless")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,21 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "piece_ids",
     return with_computed(rows, lambda lists: {output: codec.value.decode(lists)}, f"`{output}` string", ids)
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the `piece_ids` of each text, what they are `decoded` to, and whether that was `lossless`.
+
+    The results are those of `encode_texts` and `decode_ids`, but each task needs one Python process, not two.
+    """
+    codec = docs.sparkSession.sparkContext.broadcast(Codec(vocabulary))
+
+    def there_and_back(texts: pa.Array) -> dict[str, pa.Array]:
+        ids = codec.value.encode(texts)
+        decoded = codec.value.decode(ids)
+        return {"piece_ids": ids, "decoded": decoded, "lossless": pc.equal(decoded, texts).fill_null(True)}
+
+    return with_computed(docs, there_and_back, "piece_ids array<int>, decoded string, lossless boolean", "text")
+
+
 class Codec:
     """Encodes and decodes slices within a task. Its tables and memos are built where they are first used."""
 

@@ -40,6 +40,7 @@ def with_computed(
             columns = batch.flatten()
             for part in slices(columns[0]):
                 yield pa.record_batch(compute(*(column[part] for column in columns))).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     # Unless it is marked so, Spark runs the function a second time for a filter on its result.
     function = F.arrow_udf(evaluate, schema).asNondeterministic()

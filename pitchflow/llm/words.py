@@ -79,19 +79,22 @@ class WordMemo:
 
     def __init__(self, compute: Callable[[pa.StringArray], pa.Array], max_bytes: int = 48 * 1024 * 1024):
         self._compute = compute
-        self._max_bytes = max_bytes
-        self._words = pa.array([], pa.string())
-        self._values = compute(self._words)
+        self._free_bytes = max_bytes
+        self._entries: list[pa.RecordBatch] = []
 
     def __call__(self, words: pa.StringArray) -> pa.Array:
         """The function's values for distinct `words`."""
-        positions = positions_in(self._words, words)
-        new_words = words.filter(positions < 0)
-        positions[positions < 0] = len(self._words) + np.arange(len(new_words))
-        values = pa.concat_arrays([self._values, self._compute(new_words)])
-        if values.nbytes + self._words.nbytes + new_words.nbytes <= self._max_bytes:
-            self._words, self._values = pa.concat_arrays([self._words, new_words]), values
-        return values.take(positions)
+        known = pa.chunked_array([entries["word"] for entries in self._entries], pa.string())
+        places = pc.index_in(known, value_set=words).fill_null(-1).to_numpy()
+        is_new = np.ones(len(words), bool)
+        is_new[places[places >= 0]] = False
+        added = pa.record_batch({"word": words.filter(is_new), "value": self._compute(words.filter(is_new))})
+        remembered = pa.chunked_array([entries["value"] for entries in self._entries], added["value"].type)
+        values = pa.concat_arrays([*remembered.filter(places >= 0).chunks, added["value"]])
+        if len(added) and added.nbytes <= self._free_bytes:
+            self._entries.append(added)
+            self._free_bytes -= added.nbytes
+        return values.take(np.argsort(np.concatenate([places[places >= 0], np.flatnonzero(is_new)])))
 
 
 def encode(values: pa.Array | np.ndarray) -> tuple[np.ndarray, pa.Array]:
