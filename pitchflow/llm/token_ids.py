@@ -1,6 +1,7 @@
 """Token ids from a `tokenizers` JSON file."""
 
 import json
+import os
 from functools import cached_property
 from itertools import chain
 
@@ -44,6 +45,8 @@ class TokenEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, so threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self._definition)
 
     @cached_property
