@@ -21,6 +21,7 @@ from pitchflow.llm.tasks import with_computed
 from pitchflow.llm.vocabulary import UNKNOWN_MARK, Vocabulary
 from pitchflow.llm.words import SPACE, WordMemo, encode
 
+_FEW_EDGES = 200
 _REMEMBERED_PAIRS = 1 << 18
 
 
@@ -159,9 +160,13 @@ class _MergeOrder:
         previous, piece = np.arange(len(lattice.text)), np.full(len(lattice.text), UNKNOWN)
         size = len(self._pieces)
         for starts, ends, pieces in lattice.steps():
-            codes, pairs = encode(piece[starts] % size * size + pieces % size)
-            kept = np.fromiter(map(self._stays_apart, pairs.to_numpy().tolist()), bool)[codes]
-            previous[ends[kept]], piece[ends[kept]] = starts[kept], pieces[kept]
+            pairs, codes = piece[starts] % size * size + pieces % size, slice(None)
+            # The many small steps through a very long word would only be slowed by looking for equal pairs.
+            if len(pairs) > _FEW_EDGES:
+                codes, pairs = encode(pairs)
+            kept = np.fromiter(map(self._stays_apart, np.asarray(pairs).tolist()), bool)[codes]
+            reached = ends[kept]
+            previous[reached], piece[reached] = starts[kept], pieces[kept]
         return previous, piece
 
     def _replay(self, pair: int) -> bool:
