@@ -17,7 +17,6 @@ from pyspark.sql.window import Window
 
 from pitchflow.llm.arrays import nested, offsets_of, unnested
 from pitchflow.llm.tasks import with_computed
-from pitchflow.session import materialize
 
 UNDETERMINED = "und"
 SAMPLE_SIZE = 1_000
@@ -94,21 +93,19 @@ def train(
     if there are no others, the model calls every text undetermined.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.select("lang", "text", F.xxhash64("text").alias("lot"))
-    drawn = materialize(_first_rows(labelled.select("lang", "lot").distinct(), ["lang"], ["lot"], sample_size))
-    labels = sorted(row.lang for row in drawn.where("place = 1").take(_MAX_LANGUAGES + 1))
-    if len(labels) > _MAX_LANGUAGES:
+    labelled = labelled.select("lang", "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("lot"))
+    n_texts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("lot")).take(_MAX_LANGUAGES + 1))
+    if len(n_texts) > _MAX_LANGUAGES:
         raise ValueError(f"more than {_MAX_LANGUAGES} different labels")
 
     family_of = {language: family for family, languages in families.items() for language in languages}
     members: dict[str, list[str]] = {}
-    for language in labels:
+    for language in sorted(n_texts):
         members.setdefault(family_of.get(language, language), []).append(language)
     matches = [(members[first], members[second]) for first, second in combinations(members, 2)]
     matches += [([first], [second]) for related in members.values() for first, second in combinations(related, 2)]
 
-    sample = labelled.join(F.broadcast(drawn), ["lang", "lot"]).dropDuplicates(["lang", "lot"])
-    machines = iter(_fit_machines(sample, matches, sample_size))
+    machines = iter(_fit_machines(_draw(labelled, n_texts, sample_size), matches, sample_size) if matches else [])
 
     def tournament(names: Sequence[str]) -> Tournament:
         weights = [next(machines) for _ in combinations(names, 2)]
@@ -177,16 +174,24 @@ def fit_svm(indices: Sequence[np.ndarray], values: Sequence[np.ndarray], signs:
     return weights
 
 
+def _draw(labelled: DataFrame, n_texts: Mapping[str, int], sample_size: int) -> DataFrame:
+    """Each language's distinct texts with the lowest `lot`, and their `place` in that order.
+
+    Lots are spread evenly from 0 to 1, so a generous cut-off discards nearly all other rows before any shuffle.
+    """
+    cutoffs = [(1.5 * sample_size + 50) / count for count in n_texts.values()]
+    cutoff = F.map_from_arrays(F.lit(list(n_texts)), F.lit(cutoffs))[F.col("lang")]
+    return _first_rows(labelled.where(F.col("lot") <= cutoff).distinct(), ["lang"], ["lot"], sample_size)
+
+
 def _first_rows(rows: DataFrame, group: list[str], order: list[str], count: int) -> DataFrame:
-    """The first rows of each group with their `place`. Spark already thins them out before the shuffle."""
+    """The first rows of each group with their `place`."""
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
 def _fit_machines(sample: DataFrame, matches: list[tuple[list[str], list[str]]], sample_size: int) -> list[np.ndarray]:
     """For each two sets of languages, weights that are positive for the first."""
-    if not matches:
-        return []
     sides = [
         (language, match, sign)
         for match, contenders in enumerate(matches)
