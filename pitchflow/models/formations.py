@@ -36,14 +36,15 @@ def formation_phases(
 ) -> DataFrame:
     """Split each team's half into phases of one formation. Repeated rows count once.
 
-    `lines` is the shape that fits best in most of a phase's windows, whatever it is called. `misfit` is the
-    mean share of the spread in depth that the windows' formations leave unexplained, 0 for flat and even
-    lines. The formation is null where too few players are placed or the team's direction is unknown.
+    `lines` is the shape that fits best in most of a phase's windows, whatever it is called, and `n_frames` how
+    many frames they have. `misfit` is the mean share of the spread in depth that the windows' formations leave
+    unexplained, 0 for flat and even lines. The formation is null where too few players are placed or the
+    team's direction is unknown.
 
     Args:
         window_seconds: Positions are averaged over windows of this length.
-        vote_seconds: A window takes the formation that prevails this far around it, nearer windows weighing
-            more. Shorter spells of another shape thus start no phase.
+        vote_seconds: A window takes the formation that prevails this far around it, nearer and fuller windows
+            weighing more. Shorter spells of another shape thus start no phase.
         customary: Formations that are preferred as long as their misfit is at most `allowance` above the best.
         keeper_metres: Whoever is this close to the deepest player is the goalkeeper too, under a second id.
     """
@@ -54,20 +55,39 @@ def formation_phases(
     def best(value: str, cost: Column) -> Column:
         return F.min_by(value, F.when(cost.isNotNull(), F.struct(cost, "name")))
 
-    windows = _fits(shapes).groupBy(*_WINDOW, runs.RUN_START, runs.RUN_END).agg(
+    windows = _fits(shapes).groupBy(*_WINDOW, runs.RUN_START, runs.RUN_END, "n_frames").agg(
         best("name", F.col("misfit")).alias("lines"),
         *(best(value, F.col("misfit") + handicap).alias(value) for value in ("name", "misfit")),
     )
     voted = _with_prevailing_formation(windows, vote_seconds // window_seconds)
+    # Spells in which the team stands in the same lines are one phase, whatever name each of them would get.
+    spells = _merge_neighbours(voted, "formation", F.mode("lines", deterministic=True).alias("lines"))
+    longest = F.max_by("formation", F.struct("n_frames", "formation")).alias("formation")
+    return _merge_neighbours(spells, "lines", longest).selectExpr(
+        *TEAM_HALF,
+        f"int({runs.RUN}) AS phase_id",
+        "formation",
+        "lines",
+        f"{runs.RUN_START} AS start_frame",
+        f"{runs.RUN_END} AS end_frame",
+        f"({runs.RUN_END} - {runs.RUN_START} + 1) / {config.frames_per_second} AS duration_sec",
+        "n_frames",
+        "misfit",
+    )
+
+
+def _merge_neighbours(parts: DataFrame, key: str, summary: Column) -> DataFrame:
+    """One row for each run of a team's windows, or spells, that agree in `key`."""
+    fitted_frames = F.sum(F.when(F.col("misfit").isNotNull(), F.col("n_frames")))
     return (
-        runs.tag_runs(voted, TEAM_HALF, "window", ["formation"])
-        .groupBy(*TEAM_HALF, F.col(runs.RUN).cast("int").alias("phase_id"), "formation")
+        runs.tag_runs(parts, TEAM_HALF, runs.RUN_START, [key])
+        .groupBy(*TEAM_HALF, runs.RUN, key)
         .agg(
-            F.min(runs.RUN_START).alias("start_frame"),
-            F.max(runs.RUN_END).alias("end_frame"),
-            ((F.max(runs.RUN_END) - F.min(runs.RUN_START) + 1) / config.frames_per_second).alias("duration_sec"),
-            F.mode("lines", deterministic=True).alias("lines"),
-            F.avg("misfit").alias("misfit"),
+            summary,
+            F.min(runs.RUN_START).alias(runs.RUN_START),
+            F.max(runs.RUN_END).alias(runs.RUN_END),
+            F.sum("n_frames").alias("n_frames"),
+            F.try_divide(F.sum(F.col("misfit") * F.col("n_frames")), fitted_frames).alias("misfit"),
         )
     )
 
@@ -105,6 +125,7 @@ def _outfield_depths(places: DataFrame, keeper_metres: float) -> DataFrame:
         .agg(
             F.min("first").alias(runs.RUN_START),
             F.max("last").alias(runs.RUN_END),
+            F.max("n_frames").alias("n_frames"),
             F.round(F.sum("presence")).cast("int").alias("n"),
             F.sort_array(F.collect_list(F.struct("filled", "depth"))).alias("players"),
         )
@@ -142,8 +163,8 @@ def _fits(shapes: DataFrame) -> DataFrame:
 def _with_prevailing_formation(windows: DataFrame, reach: int) -> DataFrame:
     """Add the `formation` whose `name` has the most weight among the windows within `reach`."""
     nearby = Window.partitionBy(*TEAM_HALF).orderBy("window").rangeBetween(-reach, reach)
-    votes = F.collect_list(F.when(F.col("name").isNotNull(), F.struct("window", "name"))).over(nearby)
-    weight = f"if(vote.name = candidate, {reach + 1} - abs(vote.window - window), 0)"
+    votes = F.collect_list(F.when(F.col("name").isNotNull(), F.struct("window", "name", "n_frames"))).over(nearby)
+    weight = f"if(vote.name = candidate, vote.n_frames * ({reach + 1} - abs(vote.window - window)), 0)"
     tally = f"struct(aggregate(votes, 0L, (total, vote) -> total + {weight}) AS weight, candidate AS name)"
     winner = F.expr(f"array_max(transform(array_distinct(votes.name), candidate -> {tally})).name")
     return windows.withColumn("votes", votes).withColumn("formation", winner)
