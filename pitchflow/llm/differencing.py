@@ -1,38 +1,48 @@
 """Divide pieces among windows of limited capacity by multiway differencing (Karmarkar and Karp, 1982)."""
 
 import heapq
+import math
 from collections.abc import Sequence
 
 # The total length of some pieces, and their numbers.
 Window = tuple[int, list[int]]
 
 
-def balanced_windows(lengths: Sequence[int], capacity: int, max_windows: int | None = None) -> list[Window] | None:
-    """Near-equal windows within `capacity`, or `None` if that takes more than `max_windows`.
+def balanced_windows(lengths: Sequence[int], capacity: int, max_windows: float = math.inf) -> list[Window]:
+    """Near-equal windows within `capacity`. Only if `max_windows` do not suffice are some too full.
 
     It starts with the fewest windows that could hold all pieces. Whenever one comes out too full, their
     number rises by as many as the overflow would fill.
     """
     if max(lengths) > capacity:
         raise ValueError("a piece is longer than a window")
-    count = -(-sum(lengths) // capacity)
-    while max_windows is None or count <= max_windows:
+    count = math.ceil(sum(lengths) / capacity)
+    while True:
         windows = difference(lengths, count)
         overflow = sum(max(load - capacity, 0) for load, _ in windows)
-        if not overflow:
+        if not overflow or count >= max_windows:
             return windows
-        count += -(-overflow // capacity)
-    return None
+        count = min(count + math.ceil(overflow / capacity), max_windows)
 
 
 def difference(lengths: Sequence[int], count: int) -> list[Window]:
-    """Divide the pieces among `count` windows, leaving out those that stay empty.
+    """Divide the pieces among `count` windows. Each piece starts as a partial partition of its own."""
+    return merge_partitions([[(length, [piece])] for piece, length in enumerate(lengths)], count)
 
-    Each piece starts as a partial partition of its own. The two with the widest spread between fullest and
-    emptiest window are merged, the fullest window of one with the emptiest of the other, until one is left.
+
+def merge_partitions(partial: Sequence[Sequence[Window]], count: int) -> list[Window]:
+    """Merge partial partitions of `count` windows, of which only those that are not empty are listed.
+
+    The two with the widest spread between fullest and emptiest window are merged, the fullest window of one
+    with the emptiest of the other, until one is left.
     """
-    # A partial partition is a heap of its windows that are not empty, which keeps most merges tiny.
-    partitions = [(-length, piece, length, [(length, [piece])]) for piece, length in enumerate(lengths)]
+
+    def entry(name: int, fullest: int, windows: list[Window]) -> tuple:
+        emptiest = windows[0][0] if len(windows) == count else 0
+        return emptiest - fullest, name, fullest, windows
+
+    # Each partition is a heap of its windows, which keeps most merges tiny.
+    partitions = [entry(name, max(windows)[0], sorted(windows)) for name, windows in enumerate(partial)]
     heapq.heapify(partitions)
     while len(partitions) > 1:
         _, name, fullest, windows = heapq.heappop(partitions)
@@ -48,6 +58,5 @@ def difference(lengths: Sequence[int], count: int) -> list[Window]:
             fullest = max(fullest, load + other_load)
         for window in others:
             heapq.heappush(windows, window)
-        emptiest = windows[0][0] if len(windows) == count else 0
-        heapq.heappush(partitions, (emptiest - fullest, name, fullest, windows))
+        heapq.heappush(partitions, entry(name, fullest, windows))
     return partitions[0][-1]

@@ -5,16 +5,18 @@ key can be hot. A document longer than a sequence fills whole sequences first. W
 shorter documents, are divided among near-equal sequences by multiway differencing (see `differencing`).
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchflow.llm.arrays import nested, offsets_of, owners, ranges, structs, unnested
-from pitchflow.llm.differencing import balanced_windows
+from pitchflow.llm.arrays import nested, offsets_of, ranges, structs, unnested
+from pitchflow.llm.differencing import Window, balanced_windows, merge_partitions
 from pitchflow.llm.tasks import map_batches, text_slices
 from pitchflow.llm.token_ids import TokenEncoder
 
@@ -36,14 +38,14 @@ class Packing:
         end_id: Follows each document.
         pad_id: Fills the rest of a sequence, unless its length is a power of two, which trains well as it is.
         max_padding: Share of padding that a pool may have beyond its last sequence. If its lengths do not
-            combine that well, its pieces are cut to half the greatest length, and again if need be.
+            combine that well, what juts out of a sequence is cut off and differenced into the emptier ones.
         pool_tokens: A pool is closed once it has this many ids. Larger pools combine better.
     """
 
     capacity: int = 2_048
     end_id: int = 1
     pad_id: int = 0
-    max_padding: float = 0.01
+    max_padding: float = 0.003
     pool_tokens: int = 2_000_000
 
     def __post_init__(self) -> None:
@@ -54,6 +56,12 @@ class Packing:
 DEFAULT_PACKING = Packing()
 
 
+class _Piece(NamedTuple):
+    doc: int
+    start: int
+    length: int
+
+
 def pack_documents(docs: DataFrame, encoder: TokenEncoder, packing: Packing = DEFAULT_PACKING) -> DataFrame:
     """One row per sequence, with a unique `sequence_id`.
 
@@ -100,7 +108,9 @@ def _pools(batches: Iterable[pa.RecordBatch], encoder: TokenEncoder, packing: Pa
 def _pack_pool(pool: pa.RecordBatch, packing: Packing, first_id: int) -> pa.RecordBatch:
     ids, doc_tokens = unnested(pool["ids"])
     doc_tokens = doc_tokens.astype(np.int64)
-    docs, starts, lengths, n_pieces = _plan(doc_tokens, packing)
+    plan = _plan(doc_tokens.tolist(), packing)
+    docs, starts, lengths = np.array([piece for sequence in plan for piece in sequence]).T
+    n_pieces = [len(sequence) for sequence in plan]
     piece_offsets, before = offsets_of(n_pieces), offsets_of(lengths)
     n_tokens = np.diff(before[piece_offsets])
     windows = np.full((len(n_pieces), packing.capacity), packing.pad_id, "<u4")
@@ -125,26 +135,38 @@ def _pack_pool(pool: pa.RecordBatch, packing: Packing, first_id: int) -> pa.Reco
     )
 
 
-def _plan(doc_tokens: np.ndarray, packing: Packing) -> tuple[np.ndarray, ...]:
-    """The document, start and length of all pieces, sequence by sequence, and each sequence's number of them."""
+def _plan(doc_tokens: list[int], packing: Packing) -> list[list[_Piece]]:
+    """The pieces of each sequence."""
     capacity = packing.capacity
-    rests = doc_tokens % capacity
-    full = _cut(np.zeros_like(rests), doc_tokens - rests, capacity)
-    if not rests.any():
-        return *full, np.ones(full.shape[1], np.int64)
-    max_windows = int(np.ceil(doc_tokens.sum() / (1 - packing.max_padding) / capacity)) - full.shape[1]
-    longest, windows = capacity, None
-    # Pieces of a single id always fit, so this ends.
-    while windows is None:
-        loose = _cut(doc_tokens - rests, rests, longest)
-        windows = balanced_windows(loose[2].tolist(), capacity, max_windows)
-        longest //= 2
-    placed = loose[:, [piece for _, pieces in windows for piece in sorted(pieces)]]
-    return *np.hstack([full, placed]), np.array([1] * full.shape[1] + [len(pieces) for _, pieces in windows])
-
-
-def _cut(starts: np.ndarray, lengths: np.ndarray, longest: int) -> np.ndarray:
-    """Cut one span of each document into pieces of at most `longest` ids: rows of document, start and length."""
-    n_pieces = -(-lengths // longest)
-    docs, skipped = owners(n_pieces), ranges(0, n_pieces) * longest
-    return np.array([docs, starts[docs] + skipped, np.minimum(lengths[docs] - skipped, longest)])
+    pieces = [
+        _Piece(doc, start, min(size - start, capacity))
+        for doc, size in enumerate(doc_tokens)
+        for start in range(0, size, capacity)
+    ]
+    full = [[piece] for piece in pieces if piece.length == capacity]
+    loose = [piece for piece in pieces if piece.length < capacity]
+    if not loose:
+        return full
+    max_windows = math.ceil(sum(doc_tokens) / (1 - packing.max_padding) / capacity) - len(full)
+    windows = balanced_windows([piece.length for piece in loose], capacity, max_windows)
+    # The emptiest window always takes a tail and has room, so less juts out each time.
+    while tails := _cut_overflow(windows, loose, capacity):
+        windows = merge_partitions([windows, *([(loose[tail].length, [tail])] for tail in tails)], max_windows)
+    return full + [sorted(loose[number] for number in numbers) for _, numbers in windows]
+
+
+def _cut_overflow(windows: list[Window], pieces: list[_Piece], capacity: int) -> list[int]:
+    """Take out of the windows what juts out, splitting `pieces` where needed, and return its numbers."""
+    tails = []
+    for place, (load, numbers) in enumerate(windows):
+        while load > capacity:
+            doc, start, length = pieces[numbers[-1]]
+            excess = min(load - capacity, length)
+            if excess < length:
+                pieces[numbers[-1]] = _Piece(doc, start, length - excess)
+                pieces.append(_Piece(doc, start + length - excess, excess))
+                numbers.append(len(pieces) - 1)
+            tails.append(numbers.pop())
+            load -= excess
+        windows[place] = load, numbers
+    return tails

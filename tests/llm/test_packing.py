@@ -36,7 +36,7 @@ def test_differencing_by_hand(count, loads):
 def test_window_count_rises_when_one_is_too_full():
     assert len(balanced_windows([8, 7, 6, 5, 4], 16)) == 2
     assert len(balanced_windows([8, 7, 6, 5, 4], 15)) == 3
-    assert balanced_windows([8, 7, 6, 5, 4], 15, max_windows=2) is None
+    assert sorted(load for load, _ in balanced_windows([8, 7, 6, 5, 4], 15, max_windows=2)) == [14, 16]
 
 
 def test_windows_are_near_equal():
