@@ -3,8 +3,8 @@
 Every assistant turn becomes an example of its own. All earlier turns are its context, and only the reply
 itself is under the loss mask.
 
-An example grows with its conversation, so it is held in *parts*, one for each range of `PART_TURNS` turn
-numbers. Nearly all examples have one part. For the others, no row and no task ever holds the whole.
+An example grows with its conversation, so it is held in *parts* of at most `PART_TURNS` turns. Nearly all
+examples have one part. For the others, no row ever holds the whole.
 """
 
 import re
@@ -18,6 +18,9 @@ from pyspark.sql.window import Window
 ASSISTANT = "assistant"
 PART_TURNS = 64
 
+_SPAN = ["conversation", "span"]
+_LAST_SPAN = 2**63 - 1
+
 # What opens and closes the turn of each role.
 _MARKS = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), ASSISTANT: ("<s>", "</s>")}
 
@@ -102,15 +105,10 @@ def expand_examples(
     Turns are ordered by number, nulls last, then by role and text. Repeated rows are repeated turns. A null
     role or text is empty, and the rows with a null `conv_id` are one conversation. No rows give no examples.
     """
-    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    numbered = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        F.coalesce(F.expr(f"turn DIV {part_turns}"), F.lit(2**63 - 1)).alias("part"),
-        F.struct("turn", role.alias("role"), text.alias("text")).alias("said"),
-    )
-    ordered = numbered.groupBy("conversation", "part").agg(F.sort_array(F.collect_list("said")).alias("said"))
+    if part_turns < 1:
+        raise ValueError("part_turns must be positive")
     parts = (
-        ordered.join(_part_numbers(numbered).hint("merge"), ["conversation", "part"])
+        _in_parts(turns, part_turns)
         .withColumn("marked", F.transform("said", lambda said: template.render(said.role, said.text)))
         .withColumn("rendered", F.transform("marked", lambda turn: F.concat(turn.opening, turn.body, turn.closing)))
     )
@@ -150,14 +148,40 @@ def trainable_text(template: Template = DEFAULT_TEMPLATE) -> Column:
     return template.unescape(F.expr("substring(text, loss_start + 1, loss_length)"))
 
 
-def _part_numbers(numbered: DataFrame) -> DataFrame:
-    """Each part's `part_no`, the `turns_before` it and whether it `is_last_part`, from one small row per part."""
-    in_order = Window.partitionBy("conversation").orderBy("part")
-    sizes = numbered.groupBy("conversation", "part").count()
-    return sizes.select(
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """What was `said` in each part, with its `part_no`, the `turns_before` it and whether it `is_last_part`.
+
+    Each span of `part_turns` turn numbers is ordered by itself, which spreads a long conversation over tasks.
+    A span that is crowded, because numbers are repeated or null, gives several parts.
+    """
+    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
+    spanned = turns.select(
+        F.struct("conv_id").alias("conversation"),
+        F.coalesce(F.expr(f"turn DIV {part_turns}"), F.lit(_LAST_SPAN)).alias("span"),
+        F.struct("turn", role.alias("role"), text.alias("text")).alias("said"),
+    )
+    parts = (
+        spanned.withColumn("place", F.row_number().over(Window.partitionBy(*_SPAN).orderBy("said")) - 1)
+        .groupBy(*_SPAN, F.expr(f"place DIV {part_turns}").alias("part_in_span"))
+        .agg(F.sort_array(F.collect_list("said")).alias("said"))
+    )
+    return parts.join(_span_offsets(spanned, part_turns).hint("merge"), _SPAN).selectExpr(
         "conversation",
-        "part",
-        (F.row_number().over(in_order) - 1).alias("part_no"),
+        "said",
+        "int(parts_before + part_in_span) AS part_no",
+        f"turns_before + part_in_span * {part_turns} AS turns_before",
+        "is_last_span AND part_in_span = parts_in_span - 1 AS is_last_part",
+    )
+
+
+def _span_offsets(spanned: DataFrame, part_turns: int) -> DataFrame:
+    """How many turns and parts precede each span in its conversation, from one small row per span."""
+    in_order = Window.partitionBy("conversation").orderBy("span")
+    sizes = spanned.groupBy(*_SPAN).count().withColumn("parts_in_span", F.ceil(F.col("count") / part_turns))
+    return sizes.select(
+        *_SPAN,
+        "parts_in_span",
+        (F.sum("parts_in_span").over(in_order) - F.col("parts_in_span")).alias("parts_before"),
         (F.sum("count").over(in_order) - F.col("count")).alias("turns_before"),
-        F.lead("part").over(in_order).isNull().alias("is_last_part"),
+        F.lead("span").over(in_order).isNull().alias("is_last_span"),
     )

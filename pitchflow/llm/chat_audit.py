@@ -34,18 +34,30 @@ def digest_conversations(examples: DataFrame, template: Template = DEFAULT_TEMPL
     unanswered turns must have been kept. `loss_chars` and `loss_sha256` cover what is trainable in all its
     `n_examples`, in order, and `formatted_chars` is their total length. Digests are fed part by part.
     """
-    turns = F.when(F.col("is_final"), template.parse(F.col("text")))
+    examples = examples.withColumns(
+        {"conv_id": F.col("conv_id").cast("long"), "ends_example": F.col("part_no") + 1 == F.col("n_parts")}
+    )
+    is_read = F.col("is_final") | F.col("ends_example")
+    read = examples.where(is_read).withColumn("turns", F.when(F.col("is_final"), template.parse(F.col("text"))))
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    read_back = examples.withColumn("turns", turns).select(
-        F.col("conv_id").cast("long"),
+    read_back = read.select(
+        "conv_id",
         "n_turns",
         "part_no",
-        F.zeroifnull(F.array_size("turns")).alias("turns_read"),
+        "ends_example",
+        F.array_size("turns").alias("turns_read"),
         F.concat_ws("", lines).alias("transcript"),
         trainable_text(template).alias("trainable"),
         F.length("text").alias("length"),
     )
-    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "n_turns", "part_no")
+    # The other parts grow with the square of a conversation, so they are added up before they meet in its task.
+    context = examples.where(~is_read).groupBy("conv_id").agg(F.sum(F.length("text")).alias("length"))
+    in_order = (
+        read_back.unionByName(context, allowMissingColumns=True)
+        .fillna({"ends_example": False, "turns_read": 0, "transcript": "", "trainable": ""})
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "n_turns", "part_no")
+    )
     return map_batches(in_order, _digest_all, from_arrow_schema(_DIGESTS).toDDL())
 
 
@@ -65,5 +77,5 @@ def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
         counts["n_turns"] += part["turns_read"]
         counts["loss_chars"] += len(part["trainable"])
         counts["formatted_chars"] += part["length"]
-        counts["n_examples"] += part["part_no"] == 0
+        counts["n_examples"] += part["ends_example"]
     return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **counts}

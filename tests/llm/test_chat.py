@@ -43,6 +43,15 @@ def test_long_examples_come_in_parts(spark):
     ]
 
 
+@pytest.mark.parametrize("number", [None, 7])
+def test_parts_stay_small_when_all_turns_have_one_number(spark, number):
+    examples = expand_examples(turns(spark, [(1, number, "assistant", "ok")] * 10), part_turns=4)
+    final = values(examples.where("is_final"), "part_no", "text")
+    assert final == [(0, 4 * "<s>ok</s>"), (1, 4 * "<s>ok</s>"), (2, 2 * "<s>ok</s>")]
+    digests = values(digest_conversations(examples), "n_turns", "n_examples", "loss_chars", "formatted_chars")
+    assert digests == [(10, 10, 20, sum(range(1, 11)) * len("<s>ok</s>"))]
+
+
 def test_odd_and_hostile_conversations_are_read_back_exactly(spark):
     chance = random.Random(0)
     fragments = [*"<>[]/\\\n$s🙂", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "[TEXT]", "[/ROLE]", "SYS"]
