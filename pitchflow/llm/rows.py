@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchflow.session import materialize
+
 HOT_KEYS = 10_000
+ROWS_PER_SALT = 10_000
 
 
 def unused_name(rows: DataFrame, name: str = "_scratch") -> str:
@@ -17,9 +20,34 @@ def unused_name(rows: DataFrame, name: str = "_scratch") -> str:
 
 
 def document_key() -> Column:
-    """Tells documents apart even where `doc_id` is null or repeated. Equal ids with equal texts share a key."""
-    number = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    return F.struct(number.alias("number"), F.hash("text").alias("checksum"))
+    """96 bits that tell documents apart, however many share a `doc_id` or have none.
+
+    Equal ids with equal texts share a key.
+    """
+    return F.struct(F.xxhash64("doc_id", "text").alias("number"), F.hash("text").alias("checksum"))
+
+
+class SaltedRows:
+    """Rows to join with tables whose values are too large to broadcast, even for the hottest keys.
+
+    A key with more than `ROWS_PER_SALT` rows is dealt to several tasks, and each gets a copy of its values.
+    That is done for up to `HOT_KEYS` keys, so no other can have more than one in `HOT_KEYS` of the rows.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self.rows, self.key = rows, key
+        self._salt = salt = unused_name(rows, "_salt")
+        n_salts = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(salt))
+        self._n_salts = F.broadcast(materialize(n_salts.where(F.col(salt) > 1).orderBy(F.desc(salt)).limit(HOT_KEYS)))
+        # A repeated task deals its rows alike, in whatever order it gets them.
+        dealt = F.zeroifnull(F.spark_partition_id() % F.col(salt))
+        self._salted = rows.join(self._n_salts, key, "left").withColumn(salt, dealt)
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """An `inner` or `left` join on the key. Joins that keep the same columns share one shuffle of the rows."""
+        every_salt = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col(self._salt) - 1)))
+        copies = table.join(self._n_salts, self.key, "left").withColumn(self._salt, every_salt)
+        return self._salted.join(copies.hint("merge"), [self.key, self._salt], how).drop(self._salt)
 
 
 def skewed_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -62,12 +62,13 @@ def drop_near_duplicates(
 
     Of several rows with that id, repeated or not, one stays.
     """
-    precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), document_key().alias("key"))
+    precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", document_key().alias("key"))
     prints = materialize(with_fingerprint(docs, shingle_words).select(precedence.alias("precedence"), "fingerprint"))
     grouped = _grouped_fingerprints(prints, "precedence", max_distance)
     keepers = grouped.groupBy("root").agg(F.min("least")["key"].alias("key")).select("key")
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("original"))
-    return keyed.join(keepers.hint("merge"), "key", "left_semi").dropDuplicates(["key"]).select("original.*")
+    # Repeated rows go before the shuffle, so that no number of them can crowd a task.
+    return keyed.dropDuplicates(["key"]).join(keepers.hint("merge"), "key").select("original.*")
 
 
 def _grouped_fingerprints(prints: DataFrame, order: str, max_distance: int) -> DataFrame:

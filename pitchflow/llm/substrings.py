@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from pitchflow.llm import recompression
 from pitchflow.llm.arrays import covered, nested, offsets_of, owners, ranges, structs, texts_from_bytes, unnested
-from pitchflow.llm.rows import document_key, skewed_lookup, unused_name
+from pitchflow.llm.rows import SaltedRows, document_key, skewed_lookup, unused_name
 from pitchflow.llm.tasks import map_batches, text_slices, with_computed
 from pitchflow.llm.words import Words
 from pitchflow.session import materialize
@@ -50,14 +50,15 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     key, verdicts = unused_name(docs, "_key"), unused_name(docs, "_verdicts")
     keyed = docs.withColumn(key, document_key())
     shared = materialize(_shared_stretches(keyed.select(f"{key}.*", "text"), window))
-    single = _single_windows(keyed, key, shared, window)
+    salted = SaltedRows(keyed, key)
+    single = _single_windows(salted, shared, window)
 
     marks = shared.select("number", "checksum", "start", "n_windows").unionByName(single, allowMissingColumns=True)
     stretch = F.when(F.col("start").isNotNull(), F.struct("start", "n_windows"))
     per_document = marks.groupBy(F.struct("number", "checksum").alias(key)).agg(
         F.struct(F.collect_set(stretch).alias("shared"), F.collect_set("single").alias("single")).alias(verdicts)
     )
-    judged = keyed.join(per_document.hint("merge"), key, "left")
+    judged = salted.join(per_document, "left")
     cut = with_computed(judged, partial(_cut, window), _RESULT, "text", f"{verdicts}.shared", f"{verdicts}.single")
     return cut.drop(key, verdicts)
 
@@ -73,20 +74,20 @@ def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
     return skewed_lookup(map_batches(texts, partial(_list_stretches, window), schema), counts, ["anchor"], "inner")
 
 
-def _single_windows(keyed: DataFrame, key: str, shared: DataFrame, window: int) -> DataFrame:
+def _single_windows(docs: SaltedRows, shared: DataFrame, window: int) -> DataFrame:
     """The windows of shared stretches that occur only once: a document's key, and their start as `single`."""
     kinds = shared.groupBy("anchor", "words", "n_rows").agg(
         F.count("*").alias("copies"), F.min(F.struct("number", "checksum", "start", "n_windows")).alias("example")
     )
-    stretches = unused_name(keyed, "_stretches")
+    key, stretches = docs.key, unused_name(docs.rows, "_stretches")
     examples = (
         kinds.where("copies < n_rows")
         .groupBy(F.struct("example.number", "example.checksum").alias(key))
         .agg(F.collect_list(F.struct("example.start", "example.n_windows", "copies")).alias(stretches))
     )
     # With all their columns, the documents take the same shuffle here as when they are cut, and Spark reuses it.
-    row = F.struct(key, *map(quoted, keyed.drop(key, "text").columns))
-    candidates = keyed.join(examples.hint("merge"), key).select("text", stretches, row).toDF("text", "stretches", "row")
+    row = F.struct(key, *map(quoted, docs.rows.drop(key, "text").columns))
+    candidates = docs.join(examples).select("text", stretches, row).toDF("text", "stretches", "row")
     schema = f"{_KEY}, start int, copies long, high long, low long"
     windows = map_batches(candidates, partial(_list_windows, window, key), schema)
     places = [F.min("number").alias("number"), F.min("checksum").alias("checksum"), F.min("start").alias("single")]

@@ -21,7 +21,7 @@ ODD_TEXTS = [
 
 # Names that the operators use for results or for columns of their own.
 CLASHING_NAMES = [
-    *"_scratch _key _verdicts _stretches _hot original other key row word count rare score kept".split(),
+    *"_scratch _key _verdicts _stretches _hot _salt original other key row word count rare score kept".split(),
     *"fingerprint root n_rows n_words start ids task lot place bucket part payload dotted.name".split(),
 ]
 

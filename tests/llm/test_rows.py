@@ -1,7 +1,8 @@
-"""The join for skewed keys, and the memo of words."""
+"""Document keys, the joins for skewed keys, and the memo of words."""
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
 
 from pitchflow.llm import rows
 from pitchflow.llm.words import WordMemo
@@ -17,6 +18,25 @@ def test_hot_and_cold_keys_are_both_found(spark, monkeypatch):
         assert_same_rows(rows.skewed_lookup(facts, table, ["key"], how), expected)
 
 
+def test_a_crowded_key_is_joined_whole_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(rows, "ROWS_PER_SALT", 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    facts = session.range(0, 240, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    table = session.range(100).selectExpr("id AS key", "-id AS value")
+    salted = rows.SaltedRows(facts, "key")
+    for how in ("left", "inner"):
+        assert_same_rows(salted.join(table, how), facts.join(table, "key", how))
+    placed = salted.join(table).select("key", F.spark_partition_id()).collect()
+    assert len({task for key, task in placed if key == 0}) > 2
+
+
+def test_many_texts_with_one_id_have_different_keys(spark):
+    docs = spark.range(400_000).selectExpr("1L AS doc_id", "sha1(string(id)) AS text")
+    n_checksums, n_keys = docs.agg(F.count_distinct(F.hash("text")), F.count_distinct(rows.document_key())).first()
+    assert n_checksums < n_keys == 400_000
+
+
 def test_a_full_memo_still_answers():
     asked = []
     memo = WordMemo(lambda words: asked.extend(words.to_pylist()) or pc.utf8_length(words), max_bytes=24)

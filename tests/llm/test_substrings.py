@@ -84,5 +84,14 @@ def test_layout_outside_the_cuts_stays(spark):
     ]
 
 
+def test_the_texts_are_shuffled_once(spark, capsys):
+    passage = prose(60, 1)
+    cleaned = remove_repeats(documents(spark, [(number, f"{prose(50, number)} {passage}") for number in range(2, 8)]))
+    assert all(row.n_removed >= 60 for row in cleaned.collect())
+    cleaned.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert any("ReusedExchange" in step and "text#" in step for step in final_plan.splitlines())
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
