@@ -5,10 +5,14 @@ the last return documents with the columns that they were given, whatever these
 passes through every stage. Null and empty texts go in the first; repeated rows count as copies.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchflow.llm import language, quality, queries, simhash, substrings
+from pitchflow.session import build_session
 from pitchflow.shipping import scratch_folder
 from pitchflow.sources.fields import quoted
 
@@ -72,5 +76,21 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage wrote."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("dataset", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder below which each stage gets a new one")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    run(spark, options.dataset, options.output)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{options.output}/{name}").count())
+
+
 def _other_columns(docs: DataFrame) -> Column:
     return F.struct(*(quoted(name) for name in docs.drop("doc_id", "text").columns))
+
+
+if __name__ == "__main__":
+    main()

@@ -10,7 +10,7 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 OTHER_SYLLABLES = "eau oi que ment ré ç ai ou elle ier"
 
 
-def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
+def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, capsys):
     clean = {number: prose(120, number) for number in range(10)}
     clean |= {number: prose(120, number, OTHER_SYLLABLES) for number in range(10, 20)}
     clean |= {20: prose(5_000, 20), None: prose(120, 21)}
@@ -29,8 +29,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     docs = with_clashing_columns(spark.createDataFrame([*rows, rows[1]], COLUMNS).coalesce(2))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 
-    pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
-    stages = [spark.read.parquet(str(tmp_path / "stages" / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "stages")])
+    *stages, pieces = (spark.read.parquet(str(tmp_path / "stages" / name)) for name, _ in corpus_pipeline.STAGES)
     assert all(stage.dtypes == docs.dtypes for stage in stages)
     left = [{key for (key,) in values(stage, "doc_id")} - set(clean) for stage in stages]
     assert left == [set(planted), {31, 32, 33, 34, 35}, {33, 34, 35}, {33, 34}]
@@ -38,6 +38,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     found = values(stages[-1], "doc_id", "text", "n_chars", "n_words")
     assert sorted(found, key=str) == sorted(((key, text, len(text), "extra") for key, text in final.items()), key=str)
     assert {key for (key,) in values(pieces, "doc_id")} == set(final)
+    assert f"substring_dedup {len(final)}" in capsys.readouterr().out.splitlines()
 
 
 @pytest.mark.parametrize(
