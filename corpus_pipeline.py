@@ -18,8 +18,8 @@ from pitchflow.sources.fields import quoted
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, short, repetitive or incompressible."""
-    return quality.keep_good(docs)
+    """Drop the documents that are null, short, repetitive or incompressible, by limits fitted to them all."""
+    return quality.keep_good(docs, quality.fit_bands(docs))
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Quality rules: reject short and repetitive texts, and those that compress too well or too badly."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -16,6 +16,7 @@ from pitchflow.llm.words import Words, encode
 SYMBOLS = b"#*$%&|<>"
 
 # Length in bytes, and the least and greatest Zstandard ratio (compressed to raw) of prose of that length.
+# They allow for any prose. `fit_bands` narrows them to that of one corpus.
 PROSE_BANDS = (
     (64, 0.45, 1.30),
     (128, 0.40, 1.15),
@@ -28,6 +29,12 @@ PROSE_BANDS = (
 )
 
 _REPEAT_WINDOW = 3
+_STEPS_PER_DOUBLING = 16
+_LEAST_CLASS_STEPS = 4
+_RATIO_STEPS = 2_000
+_MAD_TO_DEVIATION = 1.4826
+_SHINGLE_BYTES = 32
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "compression_ratio double, least_ratio double, greatest_ratio double, "
@@ -48,6 +55,8 @@ class QualityRules:
             text that the ratio of the whole hides, such as an encoded blob next to boilerplate.
         max_chunk_pct: Greatest share of chunks outside the band for their length.
         level: The Zstandard level for which the bands hold.
+        max_deviations: How many robust standard deviations a fitted limit lies below the median ratio.
+        min_class_texts: Least number of distinct texts from which the limit of one length is fitted.
     """
 
     min_words: int = 50
@@ -56,6 +65,8 @@ class QualityRules:
     chunk_bytes: int = 1_024
     max_chunk_pct: int = 40
     level: int = 3
+    max_deviations: float = 3.5
+    min_class_texts: int = 100
 
     def band(self, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The least and greatest ratio for texts of these sizes."""
@@ -67,6 +78,31 @@ class QualityRules:
 DEFAULT_RULES = QualityRules()
 
 
+def fit_bands(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> QualityRules:
+    """`rules` with the least ratios raised to what is usual in a corpus. No band gets wider.
+
+    All texts that `rules` keep are counted, copies and most near copies once. They form classes by length,
+    each with at least `min_class_texts`, whose limit lies `max_deviations` below their median ratio. Beyond the
+    outermost classes it runs in proportion to the given one. With too few texts for a class, nothing changes.
+
+    The greatest ratios stay, because the texts just above the usual ratio are prose in the rarer languages.
+    Most texts of each length must be good. Scripts compress differently, so each should be fitted by itself.
+    """
+    kept = assess(docs.select("text"), rules).where("kept")
+    texts = with_computed(kept, _min_hashes, "min_hash long", "text").select(
+        "min_hash",
+        F.round(F.log2(F.octet_length("text")) * _STEPS_PER_DOUBLING).alias("step"),
+        F.round(F.col("compression_ratio") * _RATIO_STEPS).alias("cell"),
+    )
+    distinct = texts.groupBy("step", "min_hash").agg((F.min("cell") / _RATIO_STEPS).alias("ratio"))
+    # The size of this histogram is bounded by its grid, however many texts there are.
+    histogram = distinct.groupBy("step", "ratio").count().toArrow().drop_null()
+    steps, ratios, counts = (column.to_numpy() for column in histogram.columns)
+    if counts.sum() < rules.min_class_texts:
+        return rules
+    return replace(rules, bands=_narrowed_bands(steps, ratios, counts, rules))
+
+
 def assess(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """Add each text's measures and the verdict, without a shuffle.
 
@@ -96,10 +132,55 @@ def assess(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
-    """The rows that `assess` keeps, unchanged."""
+    """The rows that `assess` keeps, unchanged. Pass the rules of `fit_bands` to judge them by their corpus."""
     return assess(docs.select("text", F.struct("*").alias("original")), rules).where("kept").select("original.*")
 
 
+def _narrowed_bands(
+    steps: np.ndarray, ratios: np.ndarray, counts: np.ndarray, rules: QualityRules
+) -> tuple[tuple[int, float, float], ...]:
+    classes = _length_classes(steps, counts, rules.min_class_texts)
+
+    def medians(values: np.ndarray) -> np.ndarray:
+        return np.array([np.quantile(values[of], 0.5, weights=counts[of], method="inverted_cdf") for of in classes])
+
+    middles, typical = medians(steps), medians(ratios)
+    # Ratios fall with the length within a class too, which must not count as spread.
+    spread = np.maximum(medians(np.abs(ratios - np.interp(steps, middles, typical))), 1 / _RATIO_STEPS)
+    limits = typical - rules.max_deviations * _MAD_TO_DEVIATION * spread
+    fitted = np.round(2 ** (middles / _STEPS_PER_DOUBLING)).astype(int)
+    lengths = np.union1d(fitted, [length for length, _, _ in rules.bands])
+    least, greatest = rules.band(lengths)
+    beyond = np.maximum(least, 1 / _RATIO_STEPS)
+    beyond /= beyond[np.searchsorted(lengths, np.clip(lengths, fitted[0], fitted[-1]))]
+    raised = np.clip(np.interp(np.log(lengths), np.log(fitted), limits) * beyond, least, greatest)
+    return tuple(zip(lengths.tolist(), raised.tolist(), greatest.tolist(), strict=True))
+
+
+def _length_classes(steps: np.ndarray, counts: np.ndarray, min_texts: int) -> list[np.ndarray]:
+    """Masks for runs of neighbouring lengths with at least `min_texts` each."""
+    classes, first = [], steps.min()
+    for step in np.unique(steps):
+        members = (steps >= first) & (steps < step)
+        if step - first >= _LEAST_CLASS_STEPS and min(counts[members].sum(), counts[steps >= step].sum()) >= min_texts:
+            classes.append(members)
+            first = step
+    return [*classes, steps >= first]
+
+
+def _min_hashes(texts: pa.Array) -> dict[str, np.ndarray]:
+    """The least hash of the stretches of bytes that begin at a text's words. Near copies mostly share it."""
+    words = Words(texts)
+    fits = words.starts + _SHINGLE_BYTES <= words.text_offsets[words.text_of + 1]
+    stretches = np.lib.stride_tricks.sliding_window_view(np.pad(words.data, (0, _SHINGLE_BYTES)), _SHINGLE_BYTES)
+    hashes = np.zeros(fits.sum(), np.uint64)
+    for part in stretches[words.starts[fits]].view(np.uint64).T:
+        hashes = (hashes ^ hashes >> 32 ^ part) * _HASH_MULTIPLIER
+    least = np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(least, words.text_of[fits], hashes.view(np.int64))
+    return {"min_hash": least}
+
+
 def _measure(rules: QualityRules, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
     words = Words(texts)
 

@@ -88,7 +88,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and compression ratio, and whether the quality rules keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    assessed = quality.assess(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    assessed = quality.assess(docs, quality.fit_bands(docs))
     return assessed.select("doc_id", *counts, "base_failed", "kept", "rejection", "compression_ratio")
 
 

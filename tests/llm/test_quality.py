@@ -6,6 +6,7 @@ import random
 import pyarrow.parquet as pq
 import zstandard
 
+import corpus_pipeline
 from pitchflow.llm import quality, queries
 from pitchflow.llm.cross_checks import QUALITY_COUNTS_SQL
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -20,6 +21,31 @@ def test_counts_equal_sql_and_good_documents_stay(spark, sample_dir):
     assert all(row["kept"] for row in labelled if row["quality"] and not row["base_failed"])
 
 
+def test_most_labelled_junk_that_passes_the_counts_is_rejected(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    assessed = queries.document_quality(spark, folder).where("NOT base_failed").toArrow()
+    labelled = assessed.join(pq.read_table(f"{folder}/labels.parquet"), "doc_id", join_type="inner").to_pylist()
+    junk, clean = ([not row["kept"] for row in labelled if row["quality"] == label] for label in (0, 1))
+    assert sum(junk) > 0.6 * len(junk)
+    assert sum(clean) < 0.002 * len(clean)
+    staged = corpus_pipeline.filter_by_quality(spark, queries.read_table(spark, folder, "documents"), folder)
+    assert {key for (key,) in values(staged, "doc_id")} == set(assessed.filter(assessed["kept"])["doc_id"].to_pylist())
+
+
+def test_fitted_limits_withstand_copies_and_stay_within_the_given_ones(spark):
+    # Junk that is made up for the test: padded words, in more copies and near copies than there are good texts.
+    padded = " ".join(f"{word}##" for word in prose(220, 0).split())
+    good = [prose(250 + seed % 100, seed) for seed in range(150)] + [prose(60, 1), prose(9_000, 2)]
+    docs = documents(spark, enumerate([*good, *[padded] * 300, *(f"{padded} {number}" for number in range(300))]))
+    assert quality.keep_good(docs).count() == docs.count()
+    rules = quality.fit_bands(with_clashing_columns(docs))
+    assert {text for (text,) in values(quality.keep_good(docs, rules), "text")} == set(good)
+    for length, least, greatest in rules.bands:
+        outer_least, outer_greatest = quality.DEFAULT_RULES.band(length)
+        assert outer_least <= least < greatest == outer_greatest
+    assert quality.fit_bands(documents(spark, enumerate([*good[:5] * 50, *ODD_TEXTS]))) == quality.DEFAULT_RULES
+
+
 def test_counts_of_odd_texts_equal_sql(spark, tmp_path):
     docs = documents(spark, enumerate([*ODD_TEXTS, "a b c a b c a b", "a a a a"]))
     pq.write_table(docs.toArrow(), tmp_path / "documents.parquet")
