@@ -75,12 +75,17 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str | None, str, float]:
         """The family, the language and a confidence from 0 to 1."""
+        family, language, family_chance, chance = self.play(text)
+        return family, language, family_chance * chance
+
+    def play(self, text: str | None) -> tuple[str | None, str, float, float]:
+        """The family, the language, and the chance of each in its step. That is 1 for a step without a rival."""
         if not self.languages or not any(map(str.isalpha, text or "")):
-            return None, UNDETERMINED, 0.0
+            return None, UNDETERMINED, 0.0, 0.0
         features = ngram_features(text)
         family, family_chance = self.families.play(*features)
         language, chance = self.languages[family].play(*features)
-        return family, language, family_chance * chance
+        return family, language, family_chance, chance
 
 
 def train(
@@ -132,13 +137,21 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The unchanged rows that are in a learnt language with at least `min_score`.
 
-    A text unlike any learnt language scores about 0.5 in each step. A model that has learnt nothing
-    cannot judge, and only rejects the texts without a letter.
+    A text unlike any learnt language scores about 0.5 in each contested step. So each of the two steps must
+    reach the square root of `min_score`, and one without a rival cannot make up for the other. A model that
+    has learnt one language or none cannot judge, and only rejects the texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = identify(docs.select("text", F.struct("*").alias("original")), model)
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("original.*")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def judge(texts: pa.Array) -> dict[str, pa.Array]:
+        outcomes = map(shared.value.play, texts.to_pylist())
+        is_clear = [language != UNDETERMINED and min(chances) ** 2 >= min_score for _, language, *chances in outcomes]
+        return {"is_clear": pa.array(is_clear)}
+
+    judged = with_computed(docs.select("text", F.struct("*").alias("original")), judge, "is_clear boolean", "text")
+    return judged.where("is_clear").select("original.*")
 
 
 def ngram_features(text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -54,6 +54,16 @@ def test_odd_rows(spark, model):
     assert language.identify(documents(spark, []), model).collect() == []
 
 
+@pytest.mark.parametrize("labels", [("da", "xx"), ("da", "sv"), ("da", "sv", "xx")])
+def test_foreign_text_goes_although_a_step_has_no_rival(spark, labels):
+    learnt = [(label, prose(60, seed, SYLLABLES[label])) for label in labels for seed in range(20)]
+    unlabelled = [(None, prose(60, 100, SYLLABLES[label])) for label in labels]
+    # Made-up words in three scripts that no learnt language uses.
+    foreign = [(None, prose(60, 1, syllables)) for syllables in ("κα λη μέ ρα κό", "по го да се ня", "今 天 气 很 好")]
+    docs = spark.createDataFrame([*learnt, *unlabelled, *foreign], "lang string, text string").coalesce(2)
+    assert set(values(language.keep_identified(docs, language.train(docs)))) == {*learnt, *unlabelled}
+
+
 def test_models_of_no_and_of_one_language(spark):
     labelled = spark.createDataFrame([("en", "some words")], "lang string, text string")
     assert language.train(labelled).predict("anything") == ("germanic", "en", 1.0)
