@@ -41,7 +41,8 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives, equal payloads once, and list the records that are read back."""
     folder = f"{scratch_folder(spark)}/archives"
-    warc.write_archives(warc.chunk_records(warc.page_records(read_table(spark, data_dir, "pages"))), folder)
+    chunks = warc.chunk_records(warc.page_records(read_table(spark, data_dir, "pages")))
+    warc.write_archives(warc.mark_revisits(chunks), folder)
     digest = F.when(F.col("record_type") == REVISIT, F.col("payload_digest")).otherwise(F.col("digest"))
     return (
         warc.read_archives(spark, folder)

@@ -1,11 +1,14 @@
-"""Write and read WARC archives through a table of chunks, so that no task has to hold a whole record.
+"""Write and read WARC archives through a table of chunks, so that no record is shuffled, sorted or read whole.
 
-A chunk is a row with `record_id`, `chunk_no` (from 0), `is_last` and up to `chunk_bytes` of payload in `data`.
+A chunk is a row with `record_id`, `chunk_no` (from 0), `is_last`, up to `chunk_bytes` of payload in `data`, and
+in `digest` the SHA-1 of the payload up to and including the chunk.
 It repeats its record's `record_type`, `date`, `url`, `content_type`, `refers_to`, `payload_bytes` and
 `payload_digest` (SHA-1 in hex). For a revisit, the last two describe the payload that it does not store.
+A page that is given as one value of a table is whole only in the task that scans and cuts it.
 """
 
 import gzip
+import hashlib
 import io
 import uuid
 import zlib
@@ -35,59 +38,72 @@ _CHUNKS = pa.schema(
     dict.fromkeys([*FIELDS, "content_type", "payload_digest"], pa.string())
     | {"payload_bytes": pa.int64(), "chunk_no": pa.int64(), "is_last": pa.bool_(), "data": pa.binary()}
 )
-_READ_CHUNKS = _CHUNKS.append(pa.field("digest", pa.string())).append(pa.field("archive", pa.string()))
+_DIGESTED_CHUNKS = _CHUNKS.append(pa.field("digest", pa.string()))
+_READ_CHUNKS = _DIGESTED_CHUNKS.append(pa.field("archive", pa.string()))
 
 
-def page_records(
-    pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES, captured_at: datetime | None = None
-) -> DataFrame:
-    """One record, with its `payload`, for each row of `page_id`, `url` and `html`.
-
-    Of pages with equal payloads of at least `min_revisit_bytes`, that with the greatest id is the response
-    and the others revisit it. Repeated rows give repeated records, which are all responses if theirs is that
-    id. A null id is less than any other. A null `html` is empty, and a null `url` gives way to the record's id.
-    """
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    pages = pages.select("page_id", "url", payload.alias("payload")).withColumns(
-        {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
-    )
-    responses = (
-        pages.where(F.col("payload_bytes") >= min_revisit_bytes)
-        .groupBy("payload_digest")
-        .agg(F.max("page_id").alias("response_page"), F.count("*").alias("n_rows"))
-        .where("n_rows > 1")
-    )
-    # Small payloads may be equal in any number. They get keys of their own, which match nothing.
-    key = F.when(F.col("payload_bytes") >= min_revisit_bytes, F.col("payload_digest"))
-    keyed = pages.withColumn("key", key.otherwise(F.spark_partition_id().cast("string")))
-    matched = skewed_lookup(keyed, materialize(responses.withColumnRenamed("payload_digest", "key")), ["key"])
-    revisits = F.col("response_page").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("response_page"))
-    return matched.select(
-        _record_id("page_id").alias("record_id"),
-        F.when(revisits, REVISIT).otherwise(RESPONSE).alias("record_type"),
+def page_records(pages: DataFrame, *, captured_at: datetime | None = None) -> DataFrame:
+    """One response, with its `payload`, for each row of `page_id`, `url` and `html`. A null `html` is empty."""
+    return pages.select(
+        F.concat_ws(":", F.lit("urn:page"), F.col("page_id").cast("string")).alias("record_id"),
+        F.lit(RESPONSE).alias("record_type"),
         F.lit(f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}").alias("date"),
-        F.coalesce("url", _record_id("page_id")).alias("url"),
-        F.when(revisits, _record_id("response_page")).alias("refers_to"),
+        "url",
+        F.lit(None).cast("string").alias("refers_to"),
         F.lit("text/html; charset=utf-8").alias("content_type"),
-        "payload_digest",
-        "payload_bytes",
-        F.when(revisits, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
+        F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
     )
 
 
 def page_id_of(record_id: str) -> Column:
-    """The page that a record id of `page_records` names, or null."""
+    """The page that the record id of a chunk of `page_records` names, or null."""
     return F.regexp_extract(record_id, r"^urn:page:(-?\d+):", 1).try_cast("long")
 
 
 def chunk_records(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Cut each record's `payload` into chunks, which follow each other in their partition."""
-    records = records.withColumn("last_no", F.expr(f"greatest(length(payload) - 1, 0) DIV {chunk_bytes}"))
+    """Cut each record's `payload` into chunks, which are hashed one by one and follow each other in their partition.
+
+    The payload's digest is appended to the record's id, and a null `url` gives way to that id.
+    """
+    return map_batches(records, partial(_cut_records, chunk_bytes), from_arrow_schema(_DIGESTED_CHUNKS).toDDL())
+
+
+def mark_revisits(chunks: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
+    """Replace each page that repeats another by the one empty chunk of a revisit. Records stay fit for writing.
+
+    `chunks` must be as `chunk_records` leaves them, and are read twice. Of pages with equal payloads of at
+    least `min_revisit_bytes`, that with the greatest id is the response and the others revisit it. Repeated
+    rows give repeated records, which are all responses if theirs is that id. A null id is less than any other.
+    """
+    is_large = F.col("payload_bytes") >= min_revisit_bytes
+    responses = (
+        chunks.where(is_large & F.col("is_last"))
+        .groupBy(F.col("digest").alias("key"))
+        .agg(
+            F.max(F.struct(page_id_of("record_id"), "record_id"))["record_id"].alias("response_id"),
+            F.count("*").alias("n_records"),
+            F.sum(F.col("chunk_no") + 1).alias("n_rows"),
+        )
+        .where("n_records > 1")
+    )
+    # Small payloads may be equal in any number. They get keys of their own, which match nothing.
+    key = F.when(is_large, F.col("payload_digest")).otherwise(F.spark_partition_id().cast("string"))
+    keyed = chunks.select(*_DIGESTED_CHUNKS.names, key.alias("key"), F.monotonically_increasing_id().alias("place"))
+    matched = skewed_lookup(keyed, materialize(responses), ["key"])
+    revisits = F.col("response_id").isNotNull() & (F.col("record_id") != F.col("response_id"))
+    revisit = {
+        "record_type": F.lit(REVISIT),
+        "refers_to": F.col("response_id"),
+        "is_last": F.lit(True),
+        "data": F.lit(b""),
+        "digest": F.sha1(F.lit(b"")),
+    }
+    # The chunks of a record share their key and come from one task, so the join leaves them in one partition.
     return (
-        records.withColumn("chunk_no", F.expr("explode(sequence(0L, last_no))"))
-        .withColumn("is_last", F.expr("chunk_no = last_no"))
-        .withColumn("data", F.expr(f"substring(payload, chunk_no * {chunk_bytes} + 1, {chunk_bytes})"))
-        .select(_CHUNKS.names)
+        matched.where(~revisits | (F.col("chunk_no") == 0))
+        .withColumns({name: F.when(revisits, value).otherwise(F.col(name)) for name, value in revisit.items()})
+        .sortWithinPartitions("place")
+        .select(_DIGESTED_CHUNKS.names)
     )
 
 
@@ -100,7 +116,7 @@ def arrange_chunks(chunks: DataFrame) -> DataFrame:
 def write_archives(chunks: DataFrame, folder: str, level: int = 3) -> int:
     """Stream each partition into a `.warc.gz` file of a new folder, and return the number of records.
 
-    The chunks of a record must follow each other, as `chunk_records`, `arrange_chunks` and `read_archives`
+    The chunks of a record must follow each other, as all functions of this module that return chunks
     leave them; else the job fails. Control characters in a header are percent-encoded. A file gets its name
     only when it is complete, and a repeated task replaces it, so lost executors leave no partial or doubled
     records. The folder may be on any file system that PyArrow can open. No chunks leave it empty.
@@ -132,8 +148,38 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
     return chunks.withColumn("intact", F.when(is_checked, F.col("digest") == F.col("payload_digest")))
 
 
-def _record_id(page_id: str) -> Column:
-    return F.concat_ws(":", F.lit("urn:page"), F.col(page_id).cast("string"), "payload_digest")
+def _cut_records(chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunks = (
+        chunk
+        for batch in batches
+        for record, payload in zip(batch.drop_columns("payload").to_pylist(), batch["payload"], strict=True)
+        for chunk in _cut_record(record, memoryview(payload.as_buffer() or b""), chunk_bytes)
+    )
+    return _in_batches(chunks, _DIGESTED_CHUNKS)
+
+
+def _cut_record(record: dict, payload: memoryview, chunk_bytes: int) -> Iterator[dict]:
+    parts = [payload[start : start + chunk_bytes] for start in range(0, max(len(payload), 1), chunk_bytes)]
+    running, digests = hashlib.sha1(), []
+    for part in parts:
+        running.update(part)
+        digests.append(running.hexdigest())
+    record_id = f"{record['record_id']}:{digests[-1]}"
+    url = record_id if record["url"] is None else record["url"]
+    head = record | {"record_id": record_id, "url": url, "payload_digest": digests[-1], "payload_bytes": len(payload)}
+    for number, (part, digest) in enumerate(zip(parts, digests, strict=True)):
+        yield head | {"chunk_no": number, "is_last": number == len(parts) - 1, "data": bytes(part), "digest": digest}
+
+
+def _in_batches(chunks: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    rows, n_bytes = [], 0
+    for chunk in chunks:
+        rows.append(chunk)
+        n_bytes += len(chunk["data"])
+        if n_bytes >= SLICE_SIZE or len(rows) >= _ROWS_AT_ONCE:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def _resolve(location: str) -> tuple[FileSystem, str]:
@@ -156,15 +202,9 @@ def _write_archive(folder: str, level: int, batches: Iterable[pa.RecordBatch]) -
 
 
 def _read_archives(chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, n_bytes = [], 0
-    for location in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        for chunk in _read_archive(location, chunk_bytes):
-            rows.append(chunk | {"archive": location})
-            n_bytes += len(chunk["data"])
-            if n_bytes >= SLICE_SIZE or len(rows) >= _ROWS_AT_ONCE:
-                yield pa.RecordBatch.from_pylist(rows, _READ_CHUNKS)
-                rows, n_bytes = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _READ_CHUNKS)
+    paths = chain.from_iterable(batch["path"].to_pylist() for batch in batches)
+    chunks = (chunk | {"archive": path} for path in paths for chunk in _read_archive(path, chunk_bytes))
+    return _in_batches(chunks, _READ_CHUNKS)
 
 
 def _read_archive(location: str, chunk_bytes: int) -> Iterator[dict]:

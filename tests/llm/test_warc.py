@@ -68,6 +68,24 @@ def test_chunks_carry_running_digests_and_can_be_written_again(spark, tmp_path):
         warc.write_archives(shuffled, second)
 
 
+def test_long_pages_are_cut_and_hashed_before_revisits_are_joined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pitchflow.llm.rows.HOT_KEYS", 1)
+    first, second, single = (prose(2_000, seed) for seed in range(3))
+    rows = [(9, first), (10, first), (10, first), (3, second), (4, second), (5, single), (6, "")]
+    chunks = warc.chunk_records(warc.page_records(pages(spark, [(key, None, html) for key, html in rows])), 1_000)
+    for chunk in records(chunks.withColumn("page_id", warc.page_id_of("record_id"))):
+        so_far = dict(rows)[chunk["page_id"]].encode()[: 1_000 * (chunk["chunk_no"] + 1)]
+        assert len(chunk["data"]) <= 1_000 and chunk["digest"] == hashlib.sha1(so_far).hexdigest()
+
+    folder = str(tmp_path / "archives")
+    assert warc.write_archives(warc.mark_revisits(chunks), folder) == len(rows)
+    read = warc.read_archives(spark, folder)
+    found = read.select(warc.page_id_of("record_id"), warc.page_id_of("refers_to"), F.col("data").cast("string"))
+    links = {9: 10, 3: 4}
+    expected = [(key, links.get(key), "" if key in links else html) for key, html in rows]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_archive_of_another_writer(spark, tmp_path):
     (tmp_path / "foreign.warc").write_bytes(FOREIGN_ARCHIVE)
     assert values(warc.read_archives(spark, str(tmp_path)), "record_id", "content_type", "data", "intact") == [
