@@ -3,8 +3,9 @@
 Both models read a text, with A-Z lower-cased, as its words followed by one end token.
 
 - The *lattice model* gives a word the summed probability of all its segmentations into the pieces of an
-  existing vocabulary, by a forward recursion in log space. How likely a text is to end after a word is
-  learnt from the training documents.
+  existing vocabulary, by a forward recursion in log space. A word of the training documents has one more
+  path, as a whole, with its count less `DISCOUNT`; the discounts are what all segmentations share. How likely
+  a text is to end after a word is learnt too, and `fit_pieces` learns how likely each piece is.
 - The *baseline* gives a token that was counted `c` times the probability `(c + 1) / (N + V + 1)`, where the
   training documents have `N` tokens, `V` of them distinct.
 
@@ -13,16 +14,18 @@ words are broadcast. That settles most tokens, and leaves no hot key for the joi
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchflow.llm.arrays import nested, offsets_of
-from pitchflow.llm.lattice import UNKNOWN, lattices
+from pitchflow.llm.arrays import nested, offsets_of, structs
+from pitchflow.llm.lattice import UNKNOWN, Lattice, lattices
 from pitchflow.llm.tasks import map_batches, text_slices, with_computed
 from pitchflow.llm.vocabulary import Vocabulary
 from pitchflow.llm.words import Words, positions_in
@@ -30,10 +33,13 @@ from pitchflow.session import materialize
 from pitchflow.sources.fields import quoted
 
 COMMON_WORDS = 500_000
+DISCOUNT = 0.75
 
 _RESULT = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 # The first code points that take two, three and four bytes in UTF-8.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
+# In a fit, the vocabulary's own probabilities weigh as much as this many observed pieces.
+_PRIOR_PIECES = 1_000
 
 
 @dataclass(frozen=True)
@@ -62,6 +68,11 @@ class WordCounts:
         """The number of distinct tokens, the end included."""
         return sum(size for _, size in self.classes) + (self.n_documents > 0)
 
+    @property
+    def spelt_share(self) -> float:
+        """The probability that a word is put together from pieces instead of being recalled whole."""
+        return DISCOUNT * sum(size for _, size in self.classes) / self.n_words if self.n_words else 1.0
+
     def commonest(self, limit: int) -> DataFrame:
         """As many of the highest classes as together have at most `limit` words."""
         sizes = np.cumsum([size for _, size in self.classes])
@@ -79,6 +90,22 @@ def count_words(docs: DataFrame) -> WordCounts:
     return WordCounts(table, docs.count(), sum(total for *_, total in summary), tuple(classes))
 
 
+def fit_pieces(counts: WordCounts, vocabulary: Vocabulary, steps: int = 2) -> Vocabulary:
+    """The same pieces with probabilities fitted to the training words, by `steps` of expectation maximisation.
+
+    Each distinct word counts once, as the pieces mainly have to explain words that are rare or new.
+    """
+    prior = _PRIOR_PIECES * np.exp(vocabulary.log_probabilities)
+    words = counts.table.select("word")
+    for _ in range(steps):
+        shared = words.sparkSession.sparkContext.broadcast(vocabulary)
+        expected = map_batches(words, partial(_expected_uses, shared), "piece long, uses double")
+        totals = expected.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
+        uses = np.bincount(totals["piece"].to_numpy(), totals["uses"].to_numpy(), len(prior))
+        vocabulary = replace(vocabulary, scores=np.log(prior + uses), is_bpe=False)
+    return vocabulary
+
+
 def score_documents(
     docs: DataFrame, counts: WordCounts, vocabulary: Vocabulary, common_words: int = COMMON_WORDS
 ) -> DataFrame:
@@ -92,28 +119,35 @@ def score_documents(
     pieces = context.broadcast(vocabulary)
 
     def weigh(words: pa.Array) -> dict[str, np.ndarray]:
-        return {"score": word_likelihoods(words, pieces.value)}
+        return {"spelling": word_likelihoods(words, pieces.value)}
 
-    common = context.broadcast(with_computed(counts.commonest(common_words), weigh, "score double", "word").toArrow())
+    gain = _whole_word_gain(counts)
+    spelt = with_computed(counts.commonest(common_words), weigh, "spelling double", "word")
+    common = context.broadcast(spelt.select("word", "count", (F.col("spelling") + gain).alias("score")).toArrow())
     passed_on = [quoted(name) for name in docs.drop("text", *_RESULT).columns]
     summed = with_computed(
         docs.select("text", F.struct(*passed_on).alias("original")),
         lambda texts: _sum_words(texts, common.value, pieces.value),
-        "n_words long, word_score double, common_log_counts double, rare array<string>",
+        "n_words long, word_score double, common_log_counts double, rare array<struct<word: string, spelling: double>>",
         "text",
     )
     summed = materialize(summed.drop("text").withColumn("row", F.monotonically_increasing_id()))
     rare = (
-        summed.select("row", F.explode("rare").alias("word"))
+        summed.select("row", F.inline("rare"))
         .join(counts.table.hint("merge"), "word")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
+        .agg(
+            F.count("*").alias("n_rare_known"),
+            F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
+            F.sum(gain).alias("rare_gain"),
+        )
     )
 
     n_words, ends = F.col("n_words"), counts.n_documents
     log_counts = F.col("common_log_counts") + F.zeroifnull("rare_log_counts") + float(np.log10(ends + 1))
     log_total = float(np.log10(counts.n_tokens + counts.n_distinct + 1))
     log_end, log_go_on = np.log10(np.array([ends + 1, counts.n_words + 1]) / (counts.n_tokens + 2)).tolist()
+    per_word = log_go_on + float(np.log10(counts.spelt_share))
     return (
         summed.withColumn("rare", F.size("rare"))
         .join(rare.hint("merge"), "row", "left")
@@ -123,7 +157,7 @@ def score_documents(
             (n_words - F.col("rare") + F.zeroifnull("n_rare_known") + int(ends > 0)).alias("n_known"),
             F.lit(counts.n_tokens).cast("long").alias("train_tokens"),
             (log_counts - (n_words + 1) * log_total).alias("base_score"),
-            (F.col("word_score") + n_words * log_go_on + log_end).alias("score"),
+            (F.col("word_score") + F.zeroifnull("rare_gain") + n_words * per_word + log_end).alias("score"),
         )
     )
 
@@ -133,17 +167,44 @@ def word_likelihoods(words: pa.StringArray, vocabulary: Vocabulary) -> np.ndarra
 
     A character without a piece counts as its UTF-8 bytes, each as likely as the rarest piece.
     """
+    totals = [forward[lattice.lasts] for lattice, forward, _ in _forward_passes(words, vocabulary)]
+    return np.concatenate([np.empty(0), *totals]) / np.log(10)
+
+
+def _forward_passes(words: pa.StringArray, vocabulary: Vocabulary) -> Iterator[tuple[Lattice, np.ndarray, list]]:
+    """Each lattice of `words`, the log probability of reaching each node, and its steps with their weights."""
     weights = vocabulary.log_probabilities
-    totals = [np.empty(0)]
     for lattice in lattices(pc.binary_join_element_wise("", words, " "), vocabulary):
         as_bytes = weights.min() * (1 + np.searchsorted(_UTF8_STEPS, lattice.text))
         forward = np.full(len(lattice.text), -np.inf)
         forward[lattice.firsts] = 0
+        steps = []
         for starts, ends, pieces in lattice.steps():
             edges = np.where(pieces == UNKNOWN, as_bytes[starts], weights[pieces])
             np.logaddexp.at(forward, ends, forward[starts] + edges)
-        totals.append(forward[lattice.lasts])
-    return np.concatenate(totals) / np.log(10)
+            steps.append((starts, ends, pieces, edges))
+        yield lattice, forward, steps
+
+
+def _expected_uses(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often a task's words use each piece, each segmentation counting by its share of its word."""
+    uses = np.zeros(len(vocabulary.value.pieces))
+    for batch in batches:
+        for lattice, forward, steps in _forward_passes(batch["word"], vocabulary.value):
+            backward = np.full(len(forward), -np.inf)
+            backward[lattice.lasts] = -forward[lattice.lasts]
+            for starts, ends, pieces, edges in reversed(steps):
+                onward, is_piece = edges + backward[ends], pieces != UNKNOWN
+                np.logaddexp.at(backward, starts, onward)
+                np.add.at(uses, pieces[is_piece], np.exp(forward[starts] + onward)[is_piece])
+    used = np.flatnonzero(uses)
+    yield pa.record_batch({"piece": used, "uses": uses[used]})
+
+
+def _whole_word_gain(counts: WordCounts) -> Column:
+    """What its path as a whole adds to the log10 probability of a word with a `count` and a `spelling`."""
+    odds = F.log10((F.col("count") - DISCOUNT) / (counts.spelt_share * max(counts.n_words, 1))) - F.col("spelling")
+    return F.greatest(odds, F.lit(0.0)) + F.log10(1 + F.pow(10.0, -F.abs(odds)))
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,9 +228,10 @@ def _sum_words(texts: pa.Array, common: pa.Table, vocabulary: Vocabulary) -> dic
     scores[~is_common] = word_likelihoods(distinct.filter(~is_common), vocabulary)
     log_counts[is_common] = np.log10(common["count"].to_numpy()[positions[is_common]] + 1)
     is_rare = ~is_common[codes]
+    rare = structs(word=distinct.take(codes[is_rare]), spelling=scores[codes[is_rare]])
     return {
         "n_words": words.counts,
         "word_score": words.sum_per_text(scores[codes]),
         "common_log_counts": words.sum_per_text(log_counts[codes]),
-        "rare": nested(distinct.take(codes[is_rare]), offsets_of(words.sum_per_text(is_rare))),
+        "rare": nested(rare, offsets_of(words.sum_per_text(is_rare))),
     }

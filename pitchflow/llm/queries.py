@@ -63,7 +63,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability in the lattice model and the baseline, with one in seven held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", _in_fold(2, of=7).alias("held_out"), "text")
     counts = likelihood.count_words(docs.where("NOT held_out"))
-    return likelihood.score_documents(docs, counts, Vocabulary.load(spark, PIECE_MODEL))
+    pieces = likelihood.fit_pieces(counts, Vocabulary.load(spark, PIECE_MODEL))
+    return likelihood.score_documents(docs, counts, pieces)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from pitchflow.llm import queries
 from pitchflow.llm.cross_checks import BASE_SCORES_SQL
-from pitchflow.llm.likelihood import count_words, score_documents, word_likelihoods
+from pitchflow.llm.likelihood import count_words, fit_pieces, score_documents, word_likelihoods
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, prose, with_clashing_columns, words_of
 from tests.llm.segmentations import TOY_VOCABULARY, segmentations, toy_words
 from tests.support import assert_same_rows, connect, records, values
@@ -61,14 +61,34 @@ def test_odd_rows_are_scored_whatever_is_broadcast(spark, vocabulary, common_wor
 
     tokens = Counter(token for text in training for token in [*words_of(ascii_lower(text)), " end"])
     end = (len(training) + 1) / (tokens.total() + 2)
+    n_words = tokens.total() - len(training)
     assert Counter(row["copy"] for row in scored) == Counter(texts)
     for row in scored:
         words = words_of(ascii_lower(row["copy"]))
         seen = np.array([tokens[token] for token in [*words, " end"]])
-        spelling = word_likelihoods(pa.array(words, pa.string()), vocabulary).sum()
+        spelling = word_likelihoods(pa.array(words, pa.string()), vocabulary) * math.log(10)
+        whole = [math.log(tokens[word] - 0.75) if tokens[word] else -math.inf for word in words]
+        paths = np.logaddexp(whole, spelling + math.log(0.75 * (len(tokens) - 1))) - math.log(n_words)
+        wording = paths.sum() / math.log(10)
         assert (row["n_tokens"], row["n_known"], row["rare"]) == (len(seen), np.count_nonzero(seen), "extra")
         assert row["base_score"] == pytest.approx(np.log10((seen + 1) / (tokens.total() + len(tokens) + 1)).sum())
-        assert row["score"] == pytest.approx(spelling + len(words) * math.log10(1 - end) + math.log10(end))
+        assert row["score"] == pytest.approx(wording + len(words) * math.log10(1 - end) + math.log10(end))
+
+
+def test_held_out_texts_score_near_the_baseline_although_new_words_are_spelt_out(spark, sample_dir):
+    held_out = queries.document_likelihoods(spark, sample_dir).where("held_out")
+    scores, base_scores = np.array(values(held_out, "score", "base_score")).T
+    assert np.isfinite(scores).all() and scores.sum() > 1.2 * base_scores.sum()
+
+
+def test_a_fitting_step_counts_pieces_over_all_segmentations(spark):
+    words, weights = sorted(set(toy_words())), np.exp(TOY_VOCABULARY.log_probabilities)
+    expected = 1_000 * weights
+    for word in filter(None, words):
+        for path in segmentations(f" {word}", TOY_VOCABULARY):
+            np.add.at(expected, path, weights[path].prod() / 10 ** enumerated(word, TOY_VOCABULARY))
+    counts = count_words(documents(spark, enumerate(words * 2)))
+    assert np.exp(fit_pieces(counts, TOY_VOCABULARY, steps=1).scores) == pytest.approx(expected)
 
 
 def test_empty_tables(spark):
