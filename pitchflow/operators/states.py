@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from pitchflow.config import BALL, DEFAULT, Config
 from pitchflow.functions import entities, geometry
+from pitchflow.operators.blocks import sized_for
 from pitchflow.operators.directions import SIDES
-from pitchflow.operators.frames import FRAME, ball_column, nest_frames, orient_frames, previous_frame
+from pitchflow.operators.frames import FRAME, ball_column, nest_frames, nest_in_blocks, orient_frames, previous_frame
 from pitchflow.operators.positions import select_entities
 from pitchflow.operators.presence import frame_attendance
 from pitchflow.operators.silver import side_metrics, team_metrics
@@ -42,7 +43,8 @@ def frame_states(
         whole_team: Whether to keep all players, not just the two deepest that the metrics need.
         openings: The positions that show the directions, if `positions` are only a part of their halves.
     """
-    frames = nest_frames(select_entities(positions, "non_referee"), ("x", *measures), _BALL_READINGS)
+    config = sized_for(positions, config)
+    frames = nest_in_blocks(select_entities(positions, "non_referee"), ("x", *measures), _BALL_READINGS, config)
     openings = positions if openings is None else openings
     oriented = orient_frames(frames, F.col("entities.team_id"), openings, match_info, config)
     followed = (

@@ -90,3 +90,18 @@ def test_plays_are_not_broadcast_however_small_spark_thinks_they_are(spark, expl
     eager = spark.newSession()
     eager.conf.set("spark.sql.autoBroadcastJoinThreshold", "1g")
     assert "Broadcast" not in explain(all_queries()[query](eager, data.folder))
+
+
+def block_shuffles(plan: str) -> list[int]:
+    """The number of partitions of each shuffle by match and block."""
+    return [int(count) for count in re.findall(r"Exchange hashpartitioning\(match_id, _block, (\d+)\)", plan)]
+
+
+def test_positions_are_nested_within_their_one_shuffle(explain):
+    plan = explain("bronze_null_audit")
+    assert len(block_shuffles(plan)) == 1 and "hashpartitioning(frame_id" not in plan
+
+
+def test_tasks_grow_in_number_and_not_in_size(explain, data):
+    (partitions,) = block_shuffles(explain(bronze.enrich_positions(data.positions, data.matches, Config(task_rows=50))))
+    assert partitions * 50 >= data.positions.count()
