@@ -77,10 +77,11 @@ def previous_frame(frames: DataFrame, columns: Sequence[str], config: Config = D
 def unnest_with_previous(frames: DataFrame) -> DataFrame:
     """One row for each of the `entities` that is also among the `prev_entities`, with both its measures."""
     measures = frames.schema["entities"].dataType.elementType.names[2:]
+    before = "get(prev_entities, int(array_position(_known, entity.person_id)) - 1)"
     return (
         frames.withColumn("_known", F.col("prev_entities.person_id"))
-        .selectExpr("*", "inline(entities)")
-        .selectExpr("*", "get(prev_entities, int(array_position(_known, person_id)) - 1) AS _before")
+        # Paired inside the generator, an entity is looked up once, however many expressions use its past.
+        .selectExpr("*", f"inline(transform(entities, entity -> struct(entity AS _now, {before} AS _before)))")
         .where("_before IS NOT NULL")
-        .selectExpr("*", *(f"_before.{measure} AS prev_{measure}" for measure in measures))
+        .selectExpr("*", "_now.*", *(f"_before.{measure} AS prev_{measure}" for measure in measures))
     )

@@ -88,9 +88,13 @@ def player_zone_moves(bronze: DataFrame) -> DataFrame:
     Both positions must be placed and turned the same way, or the change of zone would be no movement.
     Without a known direction, as in extra time, a position is turned as for direction -1.
     """
+    places = [moment + name for moment in MOMENTS for name in ("x_norm", "y_norm")]
+    compared = [moment + name for moment in MOMENTS for name in ("attacking_direction", "pitch_zone")]
     return (
         select_entities(bronze, "player")
-        .dropna(subset=["x_norm", "y_norm", "prev_x_norm", "prev_y_norm"])
+        # Behind a generator, the filters use these values instead of each repeating the formulas for them.
+        .select(*PERSON_IN_MATCH, "team_id", "speed", F.inline(F.array(F.struct(*places, *compared))))
+        .dropna(subset=places)
         .where("(attacking_direction <=> 1) = (prev_attacking_direction <=> 1) AND pitch_zone != prev_pitch_zone")
         .withColumnsRenamed({"prev_pitch_zone": "from_zone", "pitch_zone": "to_zone"})
         .groupBy(*PERSON_IN_MATCH, "team_id", "from_zone", "to_zone")

@@ -105,3 +105,11 @@ def test_positions_are_nested_within_their_one_shuffle(explain):
 def test_tasks_grow_in_number_and_not_in_size(explain, data):
     (partitions,) = block_shuffles(explain(bronze.enrich_positions(data.positions, data.matches, Config(task_rows=50))))
     assert partitions * 50 >= data.positions.count()
+
+
+def test_bronze_looks_up_the_previous_position_once(explain, data):
+    assert explain(bronze.enrich_positions(data.positions, data.matches)).count("array_position(") == 1
+
+
+def test_zone_moves_are_filtered_without_normalising_again(explain):
+    assert not re.search(r"Filter .*rint\(", explain("player_zone_moves"))
