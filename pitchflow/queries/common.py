@@ -17,16 +17,19 @@ def stored(name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Data
     return warehouse.read(name)
 
 
-def bronze_of(data: Dataset, measures: tuple[str, ...] = bronze.MEASURES) -> DataFrame:
+def bronze_of(data: Dataset, measures: tuple[str, ...] = bronze.MEASURES, keep_blocks: bool = False) -> DataFrame:
     """The bronze layer of a dataset: as it is stored, or else built with at least these `measures`."""
     return data.stored_or(
-        tables.BRONZE, lambda: bronze.enrich_positions(data.positions, data.matches, measures=measures)
+        tables.BRONZE,
+        lambda: bronze.enrich_positions(data.positions, data.matches, measures=measures, keep_blocks=keep_blocks),
     )
 
 
 def silver_of(data: Dataset) -> DataFrame:
     """The silver layer of a dataset, stored or built."""
-    return data.stored_or(tables.SILVER, lambda: silver.team_frame_metrics(bronze_of(data), data.matches))
+    return data.stored_or(
+        tables.SILVER, lambda: silver.team_frame_metrics(bronze_of(data, keep_blocks=True), data.matches)
+    )
 
 
 def states_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pitchflow import Config
 from pitchflow.operators import bronze, directions, gold
 from pitchflow.operators.silver import team_frame_metrics
 from pitchflow.queries.catalog import all_queries
+from pitchflow.queries.common import silver_of
 from pitchflow.sources.dataset import Dataset
 
 
@@ -113,3 +114,7 @@ def test_bronze_looks_up_the_previous_position_once(explain, data):
 
 def test_zone_moves_are_filtered_without_normalising_again(explain):
     assert not re.search(r"Filter .*rint\(", explain("player_zone_moves"))
+
+
+def test_silver_from_positions_does_not_shuffle_bronze(explain, data):
+    assert len(block_shuffles(explain(silver_of(data)))) == 1
