@@ -65,7 +65,7 @@ def roster_tracking_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every row of each match on its way from raw through bronze to silver."""
     data = Dataset(spark, data_dir)
-    bronze = data.stored_or(tables.BRONZE, lambda: materialize(bronze_of(data)))
+    bronze = bronze_of(data, keep_blocks=True)
     silver = data.stored_or(tables.SILVER, lambda: team_frame_metrics(bronze, data.matches))
     return layers.row_reconciliation(data.positions, bronze, silver)
 

@@ -118,3 +118,7 @@ def test_zone_moves_are_filtered_without_normalising_again(explain):
 
 def test_silver_from_positions_does_not_shuffle_bronze(explain, data):
     assert len(block_shuffles(explain(silver_of(data)))) == 1
+
+
+def test_reconciliation_keeps_no_copy_of_bronze(explain):
+    assert "ExistingRDD" not in explain("row_reconciliation")
