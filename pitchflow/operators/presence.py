@@ -8,8 +8,9 @@ smaller than the positions.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pitchflow.config import DEFAULT, Config
 from pitchflow.functions.clock import bucket
-from pitchflow.operators.blocks import overlapping_blocks
+from pitchflow.operators.blocks import BLOCK, overlapping_blocks
 
 TRACK = ("match_id", "game_section", "team_id", "person_id")
 
@@ -124,6 +125,19 @@ def track_history(positions: DataFrame) -> DataFrame:
     )
 
 
+def continued_per_block(positions: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """The number of each person's `continued` frames in each frame block of a match."""
+    start = F.col("word") * 64
+    words = presence_masks(positions).withColumn(BLOCK, overlapping_blocks(start, config.block_frames, 63))
+    first = F.col(BLOCK) * config.block_frames - start
+    outside = {"below": first, "above": 64 - first - config.block_frames}
+    return (
+        words.withColumns({name: F.greatest(bits, F.lit(0)).cast("int") for name, bits in outside.items()})
+        .groupBy("match_id", "person_id", BLOCK)
+        .agg(F.expr("sum(bit_count(shiftleft(shiftrightunsigned(continued, below), below + above))) AS continued"))
+    )
+
+
 def _with_predecessor(track: WindowSpec) -> Column:
     """The `tracked` frames of a word that directly follow another tracked frame of the window."""
     here, before = (F.bit_or("tracked").over(track.orderBy("word").rangeBetween(at, at)) for at in (0, -1))

@@ -2,19 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchflow.config import DEFAULT, Config
 from pitchflow.functions.entities import is_active
 from pitchflow.functions.rounding import round_half_up
 from pitchflow.operators import presence, runs
-from pitchflow.operators.blocks import BLOCK, frame_block
+from pitchflow.operators.blocks import BLOCK, deal_blocks, frame_block, sized_for
 from pitchflow.operators.bronze import MOMENTS, ball_distance
-from pitchflow.operators.frames import nest_frames, previous_frame, unnest_with_previous
+from pitchflow.operators.frames import nest_in_blocks, previous_frame, unnest_with_previous
 from pitchflow.operators.lookups import sheet_entries
 from pitchflow.operators.positions import PERSON_IN_MATCH, SECTION, distinct_positions, select_entities
-from pitchflow.operators.ranking import ordered_head
+from pitchflow.operators.ranking import ordered_head, sum_before
 
 # Speeds in m/s: where high-speed running begins, and above which a reading is a tracking fault.
 HIGH_SPEED = 5.5
@@ -33,15 +33,25 @@ def entity_trace(bronze: DataFrame, match_id: str, person_id: str, limit: int |
 def entity_traces(positions: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Every entity's path through its match, numbered by `step`, with the previous values beside it.
 
-    A step is the number of bits up to its frame in the presence masks, so no path has to be sorted.
+    Steps are numbered within each block. The presence masks tell how many went before it, so the paths
+    are not shuffled again.
     """
-    frames = nest_frames(positions, ["x", "y", "speed"], of_ball=["x", "y"])
-    traced = unnest_with_previous(previous_frame(frames, ["entities", "frame_ball_x", "frame_ball_y"], config))
+    config = sized_for(positions, config)
+    offsets = (
+        presence.continued_per_block(positions, config)
+        .withColumn("offset", sum_before("continued", PERSON_IN_MATCH, [BLOCK]))
+        .where("offset > 0 AND person_id IS NOT NULL")
+        .transform(deal_blocks, config)
+        .groupBy("match_id", BLOCK)
+        .agg(F.map_from_entries(F.collect_list(F.struct("person_id", "offset"))).alias("offsets"))
+    )
+    frames = nest_in_blocks(positions, ["x", "y", "speed"], ["x", "y"], config)
+    followed = previous_frame(frames, ["entities", "frame_ball_x", "frame_ball_y"], config)
+    traced = unnest_with_previous(followed.join(offsets.hint("merge"), ["match_id", BLOCK], "left"))
     distances = {f"{moment}ball_distance": ball_distance(moment) for moment in MOMENTS}
-    step = F.col("steps_before") + F.bit_count(presence.bits_before_frame("all_continued")) + 1
+    step = F.col("offset") + F.row_number().over(Window.partitionBy(*PERSON_IN_MATCH, BLOCK).orderBy("frame_id"))
     return (
-        traced.withColumns({"word": presence.frame_word(), **distances})
-        .join(presence.track_history(positions), ["word", *PERSON_IN_MATCH, "game_section"], "left")
+        traced.withColumns({"offset": F.zeroifnull(F.try_element_at("offsets", "person_id")), **distances})
         .select(*PERSON_IN_MATCH, step.cast("int").alias("step"), "frame_id", *_TRACE_COLUMNS)
     )
 

@@ -10,7 +10,9 @@ from pitchflow.operators import bronze, directions, gold
 from pitchflow.operators.silver import team_frame_metrics
 from pitchflow.queries.catalog import all_queries
 from pitchflow.queries.common import silver_of
+from pitchflow.reports.players import entity_traces
 from pitchflow.sources.dataset import Dataset
+from tests.support import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +124,8 @@ def test_silver_from_positions_does_not_shuffle_bronze(explain, data):
 
 def test_reconciliation_keeps_no_copy_of_bronze(explain):
     assert "ExistingRDD" not in explain("row_reconciliation")
+
+
+def test_traces_are_numbered_within_blocks_of_any_size(explain, data):
+    assert "hashpartitioning(word" not in explain("entity_traces")
+    assert_same_rows(entity_traces(data.positions, Config(block_frames=23)), entity_traces(data.positions))
