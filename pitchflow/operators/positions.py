@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchflow.functions.clock import in_frame_ranges
 from pitchflow.functions.entities import entity_kind, is_ball, is_player, is_referee
+from pitchflow.operators.blocks import BLOCK
 
 POSITION_KEY = ("match_id", "frame_id", "person_id")
 PERSON_IN_MATCH = ("match_id", "person_id")
@@ -33,8 +34,9 @@ def distinct_positions(positions: DataFrame) -> DataFrame:
 
     Section and team follow from the key. Grouping by them too leaves only fixed-width values to
     aggregate, so copies vanish in a hash aggregate before the shuffle and unused measures are pruned.
+    Rows that are partitioned into blocks are made distinct within each block, without a shuffle.
     """
-    implied = [column for column in ("game_section", "team_id") if column in positions.columns]
+    implied = [column for column in ("game_section", "team_id", BLOCK) if column in positions.columns]
     return positions.dropDuplicates([*POSITION_KEY, *implied])
 
 

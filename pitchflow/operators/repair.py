@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitchflow.config import DEFAULT, Config
 from pitchflow.functions.clock import MICROS_PER_SECOND
 from pitchflow.functions.rounding import mean_of_units, to_units
-from pitchflow.operators.blocks import BLOCK, frame_block, overlapping_blocks
+from pitchflow.operators.blocks import BLOCK, deal_blocks, frame_block, overlapping_blocks, sized_for
 from pitchflow.operators.positions import distinct_positions
 from pitchflow.sources.schemas import POSITIONS
 
@@ -25,11 +25,8 @@ def close_gaps(positions: DataFrame, max_gap: int = MAX_GAP, config: Config = DE
     `filled`, `inserted` or `unrepaired`. The result is clustered by match and block, ready to be written.
     """
     reach = max_gap + 1
-    blocks = (
-        distinct_positions(positions.select(*POSITIONS.names))
-        .withColumn(BLOCK, overlapping_blocks(F.col("frame_id") - reach, config.block_frames, 2 * reach))
-        .repartition("match_id", BLOCK)
-    )
+    block = overlapping_blocks(F.col("frame_id") - reach, config.block_frames, 2 * reach).alias(BLOCK)
+    blocks = distinct_positions(deal_blocks(positions.select(*POSITIONS.names, block), sized_for(positions, config)))
     track = Window.partitionBy("person_id", "match_id", BLOCK, "game_section").orderBy("frame_id")
     is_placed = F.expr("x IS NOT NULL AND y IS NOT NULL")
     anchor = F.when(is_placed, F.struct("frame_id", "timestamp", "x", "y", *_BALL_STATE))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from pitchflow import Config
-from pitchflow.operators import bronze, directions, gold
+from pitchflow.operators import bronze, directions, gold, repair
 from pitchflow.operators.silver import team_frame_metrics
 from pitchflow.queries.catalog import all_queries
 from pitchflow.queries.common import silver_of
@@ -129,3 +129,7 @@ def test_reconciliation_keeps_no_copy_of_bronze(explain):
 def test_traces_are_numbered_within_blocks_of_any_size(explain, data):
     assert "hashpartitioning(word" not in explain("entity_traces")
     assert_same_rows(entity_traces(data.positions, Config(block_frames=23)), entity_traces(data.positions))
+
+
+def test_repair_takes_one_shuffle(explain, data):
+    assert explain(repair.close_gaps(data.positions)).count("Exchange") == 1
