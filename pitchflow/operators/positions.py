@@ -5,9 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchflow.config import DEFAULT, Config
 from pitchflow.functions.clock import in_frame_ranges
 from pitchflow.functions.entities import entity_kind, is_ball, is_player, is_referee
-from pitchflow.operators.blocks import BLOCK
+from pitchflow.operators.blocks import BLOCK, sized_for, split_into_blocks
 
 POSITION_KEY = ("match_id", "frame_id", "person_id")
 PERSON_IN_MATCH = ("match_id", "person_id")
@@ -40,6 +41,11 @@ def distinct_positions(positions: DataFrame) -> DataFrame:
     return positions.dropDuplicates([*POSITION_KEY, *implied])
 
 
+def distinct_in_blocks(positions: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """`distinct_positions` for whole tables: in tasks of bounded size, and clustered by match and block."""
+    return distinct_positions(split_into_blocks(positions, sized_for(positions, config))).drop(BLOCK)
+
+
 def ball_track(positions: DataFrame) -> DataFrame:
     """The ball's row of each frame, once."""
     return distinct_positions(select_entities(positions, "ball"))

@@ -13,7 +13,13 @@ from pitchflow.operators.blocks import BLOCK, deal_blocks, frame_block, sized_fo
 from pitchflow.operators.bronze import MOMENTS, ball_distance
 from pitchflow.operators.frames import nest_in_blocks, previous_frame, unnest_with_previous
 from pitchflow.operators.lookups import sheet_entries
-from pitchflow.operators.positions import PERSON_IN_MATCH, SECTION, distinct_positions, select_entities
+from pitchflow.operators.positions import (
+    PERSON_IN_MATCH,
+    SECTION,
+    distinct_in_blocks,
+    distinct_positions,
+    select_entities,
+)
 from pitchflow.operators.ranking import ordered_head, sum_before
 
 # Speeds in m/s: where high-speed running begins, and above which a reading is a tracking fault.
@@ -65,7 +71,7 @@ def player_workload(positions: DataFrame, players: DataFrame, config: Config = D
         "top_speed": F.max(_plausible_speed()),
     }
     workload = (
-        distinct_positions(select_entities(positions, "player"))
+        distinct_in_blocks(select_entities(positions, "player"), config)
         .groupBy(*PERSON_IN_MATCH, "team_id")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
     )

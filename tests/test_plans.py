@@ -133,3 +133,8 @@ def test_traces_are_numbered_within_blocks_of_any_size(explain, data):
 
 def test_repair_takes_one_shuffle(explain, data):
     assert explain(repair.close_gaps(data.positions)).count("Exchange") == 1
+
+
+def test_workload_holds_no_input_split_in_a_hash_table(explain):
+    _, shuffle, before_shuffle = explain("player_workload").partition("hashpartitioning(match_id, _block")
+    assert shuffle and "Aggregate" not in before_shuffle.partition("FileScan")[0]
