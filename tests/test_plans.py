@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pitchflow import Config
 from pitchflow.operators import bronze, directions, gold, repair
 from pitchflow.operators.silver import team_frame_metrics
+from pitchflow.plans import merges
 from pitchflow.queries.catalog import all_queries
 from pitchflow.queries.common import silver_of
 from pitchflow.reports.players import entity_traces
@@ -138,3 +139,10 @@ def test_repair_takes_one_shuffle(explain, data):
 def test_workload_holds_no_input_split_in_a_hash_table(explain):
     _, shuffle, before_shuffle = explain("player_workload").partition("hashpartitioning(match_id, _block")
     assert shuffle and "Aggregate" not in before_shuffle.partition("FileScan")[0]
+
+
+def test_only_touched_matches_are_joined_with_the_changes(explain, spark, data, warehouse):
+    source = Dataset(spark, data.folder)
+    merges.store_positions(source.positions, warehouse)
+    merges.upsert_tracking(source.tracking_lines, warehouse)
+    assert re.search(r"PartitionFilters: \[.*match_id IN", explain(merges.positions_with_action(warehouse)))
