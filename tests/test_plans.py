@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pitchflow import Config
 from pitchflow.operators import bronze, directions, gold, repair
 from pitchflow.operators.silver import team_frame_metrics
-from pitchflow.plans import merges
+from pitchflow.plans import layers, merges, tables
 from pitchflow.queries.catalog import all_queries
 from pitchflow.queries.common import silver_of
 from pitchflow.reports.players import entity_traces
@@ -146,3 +146,16 @@ def test_only_touched_matches_are_joined_with_the_changes(explain, spark, data,
     merges.store_positions(source.positions, warehouse)
     merges.upsert_tracking(source.tracking_lines, warehouse)
     assert re.search(r"PartitionFilters: \[.*match_id IN", explain(merges.positions_with_action(warehouse)))
+
+
+def test_silver_is_built_from_stored_bronze_in_tasks_of_bounded_size(explain, data, warehouse, monkeypatch):
+    source, replace, written = Dataset(warehouse.spark, data.folder), warehouse.replace, {}
+
+    def recording(name, rows, *args, **kwargs):
+        written[name] = rows
+        return replace(name, rows, *args, **kwargs)
+
+    monkeypatch.setattr(warehouse, "replace", recording)
+    config = Config(task_rows=source.positions.count() // 20)
+    layers.refresh_layers(source.positions, source.matches, warehouse, config)
+    assert min(block_shuffles(explain(written[tables.SILVER]))) >= 20
