@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from pitchflow import Config
-from pitchflow.operators import bronze, directions, gold, repair
+from pitchflow.operators import blocks, bronze, directions, gold, repair
 from pitchflow.operators.silver import team_frame_metrics
 from pitchflow.plans import layers, merges, tables
 from pitchflow.queries.catalog import all_queries
 from pitchflow.queries.common import silver_of
 from pitchflow.reports.players import entity_traces
+from pitchflow.session import fixed_partitions
 from pitchflow.sources.dataset import Dataset
 from tests.support import assert_same_rows
 
@@ -159,3 +160,9 @@ def test_silver_is_built_from_stored_bronze_in_tasks_of_bounded_size(explain, da
     config = Config(task_rows=source.positions.count() // 20)
     layers.refresh_layers(source.positions, source.matches, warehouse, config)
     assert min(block_shuffles(explain(written[tables.SILVER]))) >= 20
+
+
+def test_a_cluster_shares_out_the_files_of_many_small_matches(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "is_local", lambda _: False)
+    clustered = blocks.cluster_by_match(spark.range(1_000).selectExpr("string(id) AS match_id"))
+    assert clustered.rdd.getNumPartitions() == fixed_partitions(spark)
