@@ -118,3 +118,16 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_folders_are_not_listed_by_one_task_each(spark, warehouse):
+    context = spark.sparkContext
+    n_matches, tracker = 40 + 2 * context.defaultParallelism, context.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", warehouse.namespace)
+    try:
+        warehouse.replace("t", goals(spark, dict.fromkeys(map(str, range(n_matches)), 1)), BY_MATCH)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(warehouse.namespace))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < n_matches
