@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchflow.operators.blocks import BLOCK, cluster_by_match
-from pitchflow.operators.lookups import broadcast_if_small
+from pitchflow.operators.lookups import broadcast_if_small, measure_bytes
 from pitchflow.session import streaming_session
 from pitchflow.sources.warehouse import BY_MATCH, Warehouse
 
@@ -22,6 +22,7 @@ MAX_BATCH_ROWS = 30_000_000
 SEGMENT_ROWS = 500_000
 
 _FILES_PER_BATCH = 3
+_FILE_BYTES = 256 * 1024 * 1024
 
 
 def replay(
@@ -30,14 +31,17 @@ def replay(
     """Turn a stored table into a stream, by way of files in a new folder.
 
     It has `batches` batches, or as many more as keep each within `max_rows`. They roughly follow `order`,
-    by default the first column.
+    by default the first column. Each file is written by one task, so larger batches have more files.
     """
-    max_file_rows = max(max_rows // _FILES_PER_BATCH, 1)
-    n_files = max(batches * _FILES_PER_BATCH, math.ceil(rows.count() / max_file_rows))
+    n_rows = rows.count()
+    batch_bytes = measure_bytes(rows) / max(batches, n_rows / max_rows)
+    files_per_batch = max(_FILES_PER_BATCH, math.ceil(batch_bytes / _FILE_BYTES))
+    max_file_rows = max(max_rows // files_per_batch, 1)
+    n_files = max(batches * files_per_batch, math.ceil(n_rows / max_file_rows))
     in_order = rows.repartitionByRange(n_files, order or rows.columns[0])
     in_order.write.option("maxRecordsPerFile", max_file_rows).parquet(folder)
     reader = streaming_session(rows.sparkSession).readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", min(_FILES_PER_BATCH, max_rows)).parquet(folder)
+    return reader.option("maxFilesPerTrigger", min(files_per_batch, max_rows)).parquet(folder)
 
 
 def once_each(stream: DataFrame, key: Sequence[str], time: str, max_delay: str | None) -> DataFrame:

@@ -201,3 +201,9 @@ def test_replay_on_one_machine_keeps_few_state_stores_and_leaves_the_session_alo
     assert int(settings.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
     assert settings.get("spark.sql.session.timeZone") == "Europe/Lisbon"
     assert wide.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
+def test_replay_writes_more_files_for_longer_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "_FILE_BYTES", 10_000)
+    runner.replay(spark.range(300).selectExpr("id", "repeat('x', 1000) AS line"), str(tmp_path / "feed"))
+    assert len(list((tmp_path / "feed").glob("*.parquet"))) >= 30
