@@ -6,13 +6,13 @@ from pitchflow.operators.gold import unpack_metrics
 from pitchflow.sources.dataset import Dataset
 from pitchflow.sources.warehouse import Warehouse
 from pitchflow.streaming import events, tracking
-from pitchflow.streaming.runner import SEGMENT, replay
+from pitchflow.streaming.runner import SEGMENT, replay_files
 
 
 def stream_load_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load tracking lines as they arrive, keeping the latest version of each position."""
-    warehouse = Warehouse.temporary(spark)
-    lines = replay(Dataset(spark, data_dir).tracking_lines, warehouse.folder("inbox", "lines"))
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    lines = replay_files(data.tracking_lines, data.path("tracking_lines"), warehouse.folder("inbox", "lines"))
     tracking.load_tracking(lines, warehouse).awaitTermination()
     return warehouse.read(tracking.LIVE_POSITIONS).drop("frame_block")
 
@@ -62,9 +62,10 @@ def stream_event_ball_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _position_feed(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    positions = Dataset(warehouse.spark, data_dir).positions
-    return replay(positions, warehouse.folder("inbox", "positions"), order="timestamp")
+    data, inbox = Dataset(warehouse.spark, data_dir), warehouse.folder("inbox", "positions")
+    return replay_files(data.positions, data.path("raw_positions"), inbox, order="timestamp")
 
 
 def _event_feed(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    return replay(Dataset(warehouse.spark, data_dir).events, warehouse.folder("inbox", "events"), order="event_time")
+    data, inbox = Dataset(warehouse.spark, data_dir), warehouse.folder("inbox", "events")
+    return replay_files(data.events, data.path("match_events"), inbox, order="event_time")

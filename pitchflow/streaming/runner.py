@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchflow.operators.blocks import BLOCK, cluster_by_match
 from pitchflow.operators.lookups import broadcast_if_small, measure_bytes
 from pitchflow.session import streaming_session
+from pitchflow.sources.locations import Location
 from pitchflow.sources.warehouse import BY_MATCH, Warehouse
 
 BATCH = "batch_id"
@@ -40,8 +41,29 @@ def replay(
     n_files = max(batches * files_per_batch, math.ceil(n_rows / max_file_rows))
     in_order = rows.repartitionByRange(n_files, order or rows.columns[0])
     in_order.write.option("maxRecordsPerFile", max_file_rows).parquet(folder)
-    reader = streaming_session(rows.sparkSession).readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", min(files_per_batch, max_rows)).parquet(folder)
+    return _file_stream(rows, folder, min(files_per_batch, max_rows))
+
+
+def replay_files(
+    rows: DataFrame,
+    source: str,
+    folder: str,
+    batches: int = 3,
+    max_rows: int = MAX_BATCH_ROWS,
+    order: str | None = None,
+) -> DataFrame:
+    """`replay` for `rows` that are a whole table, without the copy where that is possible.
+
+    If the table is the Parquet files in `source`, and these divide into at least `batches` batches within
+    `max_rows`, they are streamed where they lie, oldest first.
+    """
+    files, home = rows.inputFiles(), str(Location(rows.sparkSession, source))
+    parents = {file.rpartition("/")[0] for file in files}
+    if len(files) >= batches and all(str(Location(rows.sparkSession, parent)) == home for parent in parents):
+        largest = rows.groupBy("_metadata.file_name").count().agg(F.max("count")).first()[0] or 1
+        if largest <= max_rows:
+            return _file_stream(rows, source, min(len(files) // batches, max_rows // largest))
+    return replay(rows, folder, batches, max_rows, order)
 
 
 def once_each(stream: DataFrame, key: Sequence[str], time: str, max_delay: str | None) -> DataFrame:
@@ -157,3 +179,8 @@ def renew_runs(
     else:
         warehouse.replace(store, cluster_by_match(pieces), BY_MATCH)
     warehouse.put_partitions(table, cluster_by_match(join_up(warehouse.read_matches(store, stale))))
+
+
+def _file_stream(rows: DataFrame, folder: str, files_per_batch: int) -> DataFrame:
+    reader = streaming_session(rows.sparkSession).readStream.schema(rows.schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -207,3 +207,15 @@ def test_replay_writes_more_files_for_longer_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "_FILE_BYTES", 10_000)
     runner.replay(spark.range(300).selectExpr("id", "repeat('x', 1000) AS line"), str(tmp_path / "feed"))
     assert len(list((tmp_path / "feed").glob("*.parquet"))) >= 30
+
+
+@pytest.mark.parametrize(("n_files", "max_rows", "copied"), [(6, 1_000, False), (6, 25, False), (1, 1_000, True)])
+def test_a_table_of_several_files_is_streamed_where_it_lies(spark, tmp_path, n_files, max_rows, copied):
+    source, feed = str(tmp_path / "table"), tmp_path / "feed"
+    spark.range(120, numPartitions=n_files).write.parquet(source)
+    stream = runner.replay_files(spark.read.parquet(source), source, str(feed), max_rows=max_rows)
+    writer = stream.writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path / "progress"))
+    query.awaitTermination()
+    sizes = [progress.numInputRows for progress in query.recentProgress]
+    assert (sum(sizes), feed.exists()) == (120, copied) and len(sizes) >= 3 and max(sizes) <= max_rows
