@@ -28,7 +28,7 @@ def stream_possession_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each match's live possession share over sliding 30-second windows."""
     warehouse = Warehouse.temporary(spark)
     tracking.possession_windows(_position_feed(warehouse, data_dir), warehouse).awaitTermination()
-    return warehouse.read(tracking.LIVE_WINDOWS)
+    return warehouse.read(tracking.LIVE_WINDOWS).drop(SEGMENT)
 
 
 def stream_play_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def stream_live_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect unbroken spells of live play as tracking arrives."""
     warehouse = Warehouse.temporary(spark)
     tracking.live_spells(_position_feed(warehouse, data_dir), warehouse).awaitTermination()
-    return warehouse.read(tracking.LIVE_SPELLS)
+    return warehouse.read(tracking.LIVE_SPELLS).drop(SEGMENT)
 
 
 def stream_possession_zones(spark: SparkSession, data_dir: str) -> DataFrame:

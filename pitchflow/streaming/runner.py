@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchflow.operators.blocks import BLOCK, cluster_by_match
 from pitchflow.operators.lookups import broadcast_if_small, measure_bytes
-from pitchflow.session import streaming_session
+from pitchflow.session import fixed_partitions, streaming_session
 from pitchflow.sources.locations import Location
 from pitchflow.sources.warehouse import BY_MATCH, Warehouse
 
@@ -21,6 +21,7 @@ BY_BLOCK = ("match_id", LOG_BLOCK)
 
 MAX_BATCH_ROWS = 30_000_000
 SEGMENT_ROWS = 500_000
+SUMMARY_SEGMENTS = 64
 
 _FILES_PER_BATCH = 3
 _FILE_BYTES = 256 * 1024 * 1024
@@ -142,10 +143,31 @@ def merge_batch(
     """Replace the partitions that a batch touches by `merge(stored rows, batch rows)`, once per batch."""
     token = f"batch {batch_id}"
     if not warehouse.has(table):
-        warehouse.replace(table, cluster_by_match(rows), partition_by, token)
+        warehouse.replace(table, _clustered(rows, partition_by), partition_by, token)
     elif not warehouse.has(table, token):
         merged = merge(warehouse.read_matches(table, rows, partition_by), rows)
-        warehouse.rewrite(table, cluster_by_match(merged), token=token)
+        warehouse.rewrite(table, _clustered(merged, partition_by), token=token)
+
+
+def merge_summaries(
+    warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """`merge_batch` for a table with few rows per match, whose files would cost more than its rows.
+
+    The matches share `SUMMARY_SEGMENTS` partitions, so `merge` also gets, and must keep, stored rows of
+    other matches. A table that was begun with one partition per match keeps that layout.
+    """
+
+    def segmented(summaries: DataFrame) -> DataFrame:
+        return summaries.withColumn(SEGMENT, F.pmod(F.xxhash64("match_id"), SUMMARY_SEGMENTS))
+
+    def merge_segments(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return segmented(merge(stored.drop(SEGMENT), arrived.drop(SEGMENT)))
+
+    if warehouse.has(table) and SEGMENT not in warehouse.read(table).columns:
+        merge_batch(warehouse, table, rows, batch_id, merge)
+    else:
+        merge_batch(warehouse, table, segmented(rows), batch_id, merge_segments, [SEGMENT])
 
 
 def log_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> str:
@@ -184,3 +206,9 @@ def renew_runs(
 def _file_stream(rows: DataFrame, folder: str, files_per_batch: int) -> DataFrame:
     reader = streaming_session(rows.sparkSession).readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    if "match_id" in partition_by:
+        return cluster_by_match(rows)
+    return rows.repartition(fixed_partitions(rows.sparkSession), *partition_by)

@@ -79,7 +79,7 @@ def possession_windows(
         return overlay(stored, changed, ["match_id", "window_start"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        runner.merge_batch(warehouse, LIVE_WINDOWS, batch, batch_id, updated)
+        runner.merge_summaries(warehouse, LIVE_WINDOWS, batch, batch_id, updated)
 
     return runner.start(windows, warehouse, LIVE_WINDOWS, apply_batch, interval, output_mode="update")
 
@@ -117,7 +117,7 @@ def live_spells(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         frames = batch.withColumn(BLOCK, time_block("timestamp", config))
         spells = runs.collapse_runs(frames, ["match_id"], F.unix_micros("timestamp"), [], counts, max_step)
-        runner.merge_batch(warehouse, LIVE_SPELLS, as_spells(spells), batch_id, joined)
+        runner.merge_summaries(warehouse, LIVE_SPELLS, as_spells(spells), batch_id, joined)
 
     live = ball_frames(positions.where(F.col("ball_status") == ALIVE), max_delay)
     frames = live.select("match_id", "timestamp", "ball_possession")

@@ -219,3 +219,11 @@ def test_a_table_of_several_files_is_streamed_where_it_lies(spark, tmp_path, n_f
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert (sum(sizes), feed.exists()) == (120, copied) and len(sizes) >= 3 and max(sizes) <= max_rows
+
+
+def test_summaries_of_many_matches_share_a_bounded_number_of_files(spark, warehouse):
+    for batch_id, matches in enumerate([spark.range(200), spark.range(195, 205)]):
+        rows = matches.selectExpr("string(id) AS match_id", "id")
+        runner.merge_summaries(warehouse, "t", rows, batch_id, lambda stored, new: stored.union(new).distinct())
+    assert values(warehouse.read("t"), "id") == [(number,) for number in range(205)]
+    assert len(warehouse.read("t").inputFiles()) <= runner.SUMMARY_SEGMENTS
