@@ -58,7 +58,7 @@ def stream_event_ball_join(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     feeds = _event_feed(warehouse, data_dir), _position_feed(warehouse, data_dir)
     events.event_ball_join(*feeds, warehouse).awaitTermination()
-    return warehouse.read(events.LIVE_EVENT_BALL)
+    return warehouse.read(events.LIVE_EVENT_BALL).drop(SEGMENT)
 
 
 def _position_feed(warehouse: Warehouse, data_dir: str) -> DataFrame:

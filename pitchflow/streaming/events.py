@@ -107,7 +107,7 @@ def event_ball_join(
         return per_event(stored.unionByName(arrived))
 
     def apply_batch(pairs: DataFrame, batch_id: int) -> None:
-        runner.merge_batch(warehouse, LIVE_EVENT_BALL, per_event(pairs), batch_id, added)
+        runner.merge_summaries(warehouse, LIVE_EVENT_BALL, per_event(pairs), batch_id, added)
 
     pairs = logged.join(frames, within_a_second).select(*_EVENT, *figures)
     return runner.start(pairs, warehouse, LIVE_EVENT_BALL, apply_batch, interval)

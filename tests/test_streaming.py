@@ -137,6 +137,7 @@ def test_a_maximum_delay_bounds_the_state(spark, warehouse, tmp_path):
     stream.awaitTermination()
 
     assert values(warehouse.read(events.LIVE_EVENT_BALL), "n_frames") == [(10,)] * 5
+    assert all("/segment=" in file for file in warehouse.read(events.LIVE_EVENT_BALL).inputFiles())
     last_day_only = [1, 10, 12]
     assert sorted(operator.numRowsTotal for operator in stream.lastProgress.stateOperators) == last_day_only
 
