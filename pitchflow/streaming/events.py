@@ -39,6 +39,7 @@ def play_sequences(events: DataFrame, warehouse: Warehouse, interval: str | None
     """Keep each match's play sequences. A late play can split one and renumber the rest of its match.
 
     A batch reads only the plays of the half hours that it touches; the others are known by their pieces.
+    A match has few plays in half an hour, so matches that run at the same time share a file of the log.
     """
     block = bucket(F.unix_seconds("event_time"), _LOG_BLOCK_SECONDS).alias(runner.LOG_BLOCK)
     plays = all_plays(events).where("team IS NOT NULL").select(*SEQUENCE_INPUT, block)
@@ -59,9 +60,9 @@ def play_sequences(events: DataFrame, warehouse: Warehouse, interval: str | None
         )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        log = runner.log_batch(warehouse, LIVE_SEQUENCES, batch.distinct(), batch_id)
+        log = runner.log_batch(warehouse, LIVE_SEQUENCES, batch.distinct(), batch_id, by=[runner.LOG_BLOCK])
         stale = batch.select(*runner.BY_BLOCK).distinct()
-        history = warehouse.read_matches(log, stale, runner.BY_BLOCK).drop(runner.BATCH).distinct()
+        history = warehouse.read_matches(log, stale, [runner.LOG_BLOCK]).drop(runner.BATCH).distinct()
         in_blocks = history.withColumnRenamed(runner.LOG_BLOCK, BLOCK)
         pieces = runs.run_pieces(in_blocks, ["match_id"], F.struct(*PLAY_ORDER), ["team"], counts)
         runner.renew_runs(warehouse, LIVE_SEQUENCES, stale, pieces, sequences)

@@ -170,16 +170,16 @@ def merge_summaries(
         merge_batch(warehouse, table, segmented(rows), batch_id, merge_segments, [SEGMENT])
 
 
-def log_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> str:
+def log_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int, by: Sequence[str] = BY_BLOCK) -> str:
     """Add rows, which carry their `log_block`, to the input log of a table, once, and return the log's name.
 
-    The log has one partition per match and block. Those that the batch touches are written anew, and so
-    stay compact however many batches they took.
+    The log has one partition per match and block, or as `by` says. Those that the batch touches are written
+    anew, and so stay compact however many batches they took.
     """
     log = f"{table}_input"
     warehouse.recover(log)
     logged = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-    merge_batch(warehouse, log, logged, batch_id, DataFrame.unionByName, BY_BLOCK)
+    merge_batch(warehouse, log, logged, batch_id, DataFrame.unionByName, by)
     return log
 
 

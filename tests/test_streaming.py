@@ -228,3 +228,12 @@ def test_summaries_of_many_matches_share_a_bounded_number_of_files(spark, wareho
         runner.merge_summaries(warehouse, "t", rows, batch_id, lambda stored, new: stored.union(new).distinct())
     assert values(warehouse.read("t"), "id") == [(number,) for number in range(205)]
     assert len(warehouse.read("t").inputFiles()) <= runner.SUMMARY_SEGMENTS
+
+
+def test_simultaneous_matches_share_the_partitions_of_the_play_log(spark, warehouse, data_root, tmp_path):
+    logged = Dataset(spark, str(data_root / "sf0.001")).events
+    twins = logged.selectExpr("* EXCEPT (match_id)", "explode(array(match_id, match_id || '-twin')) AS match_id")
+    events.play_sequences(runner.replay(twins, str(tmp_path / "feed"), batches=1), warehouse).awaitTermination()
+    log = warehouse.read(f"{events.LIVE_SEQUENCES}_input")
+    folders = {file.rpartition("/")[0] for file in log.inputFiles()}
+    assert len(folders) == log.select(runner.LOG_BLOCK).distinct().count()
