@@ -231,8 +231,9 @@ class Warehouse:
     def _register(self, name: str, status: Status) -> None:
         columns = StructType.fromJson(status.schema).toDDL()
         partitioning = f"PARTITIONED BY ({', '.join(status.partition_by)})" if status.partition_by else ""
+        options = "OPTIONS (compression 'zstd')" if self.file_format == "parquet" else ""
         self.spark.sql(
-            f"CREATE TABLE {self._table(name)} ({columns}) USING {self.file_format} {partitioning} "
+            f"CREATE TABLE {self._table(name)} ({columns}) USING {self.file_format} {options} {partitioning} "
             f"LOCATION {text_literal(self.folder(name))} COMMENT {text_literal(self._label(name))}"
         )
 

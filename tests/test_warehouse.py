@@ -131,3 +131,8 @@ def test_folders_are_not_listed_by_one_task_each(spark, warehouse):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(warehouse.namespace))
     stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
     assert max(stage.numTasks for stage in stages) < n_matches
+
+
+def test_parquet_tables_are_compressed_with_zstd(spark, warehouse):
+    warehouse.replace("t", goals(spark, {"A": 1}), BY_MATCH)
+    assert all(file.name.endswith(".zstd.parquet") for file in stored_files(warehouse, "t", "A"))
