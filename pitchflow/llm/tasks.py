@@ -27,23 +27,26 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
 
 
 def with_computed(
-    rows: DataFrame, compute: Callable[..., dict[str, pa.Array | np.ndarray]], schema: str, *inputs: Column | str
+    rows: DataFrame,
+    compute: Callable[..., dict[str, pa.Array | np.ndarray]],
+    schema: str,
+    *inputs: Column | str,
+    size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` returns by name for slices of the `inputs`.
 
-    The first input decides the size of a slice. No other column leaves the JVM.
+    The first input decides the `size` of a slice. No other column leaves the JVM.
     """
     ship_package(rows.sparkSession)
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch.flatten()
-            for part in slices(columns[0]):
+            for part in slices(columns[0], size):
                 yield pa.record_batch(compute(*(column[part] for column in columns))).to_struct_array()
-        pa.default_memory_pool().release_unused()
 
     # Unless it is marked so, Spark runs the function a second time for a filter on its result.
-    function = F.arrow_udf(evaluate, schema).asNondeterministic()
+    function = F.arrow_udf(_releasing(evaluate), schema).asNondeterministic()
     holder = unused_name(rows)
     rows = rows.withColumn(holder, function(F.struct(*inputs)))
     return rows.withColumns({name: F.col(holder)[name] for name in rows.schema[holder].dataType.names}).drop(holder)
@@ -52,7 +55,16 @@ def with_computed(
 def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable], schema: str) -> DataFrame:
     """`mapInArrow` for functions of this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(_releasing(work), schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, both Arrow's and that of NumPy and other native code.
+
+    Spark keeps idle Python workers for later tasks, and each would otherwise hold on to the most it ever used.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
@@ -60,3 +72,13 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_SIZE) -> It
     for batch in batches:
         for part in slices(batch["text"], size):
             yield batch[part]
+
+
+def _releasing(work: Callable[[Iterator], Iterable]) -> Callable[[Iterator], Iterator]:
+    """`work`, followed by `release_memory` once its arrays are gone."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from work(batches)
+        release_memory()
+
+    return run

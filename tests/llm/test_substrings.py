@@ -1,12 +1,14 @@
 """Recompression and the removal of repeated passages, against brute force."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from pitchflow.llm import queries, recompression
+from pitchflow.llm import queries, recompression, substrings
 from pitchflow.llm.cross_checks import REPEATED_PASSAGES_SQL
 from pitchflow.llm.substrings import remove_repeats
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
@@ -95,3 +97,14 @@ def test_the_texts_are_shuffled_once(spark, capsys):
 
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_a_large_batch_is_parsed_in_little_memory():
+    batch = pa.record_batch({"text": [prose(1_000, 1)] * 1_000})
+    tracemalloc.start()
+    try:
+        n_anchors = sum(map(len, substrings._list_anchors(substrings.WINDOW_WORDS, [batch])))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_anchors >= 1_000 and peak < 40 * 1024 * 1024
