@@ -12,6 +12,7 @@ from pitchflow.operators.events import COMPLETED, PLAY_ORDER, UNSUCCESSFUL, all_
 from pitchflow.operators.sequences import SEQUENCE_INPUT
 from pitchflow.sources.warehouse import Warehouse
 from pitchflow.streaming import runner
+from pitchflow.streaming.history import renew_runs
 from pitchflow.streaming.tracking import ball_frames
 
 # The tables that these streams maintain.
@@ -65,7 +66,7 @@ def play_sequences(events: DataFrame, warehouse: Warehouse, interval: str | None
         history = warehouse.read_matches(log, stale, [runner.LOG_BLOCK]).drop(runner.BATCH).distinct()
         in_blocks = history.withColumnRenamed(runner.LOG_BLOCK, BLOCK)
         pieces = runs.run_pieces(in_blocks, ["match_id"], F.struct(*PLAY_ORDER), ["team"], counts)
-        runner.renew_runs(warehouse, LIVE_SEQUENCES, stale, pieces, sequences)
+        renew_runs(warehouse, LIVE_SEQUENCES, stale, pieces, batch_id, sequences)
 
     return runner.start(plays, warehouse, LIVE_SEQUENCES, apply_batch, interval)
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchflow.operators.blocks import BLOCK, cluster_by_match
-from pitchflow.operators.lookups import broadcast_if_small, measure_bytes
+from pitchflow.operators.blocks import cluster_by_match
+from pitchflow.operators.lookups import measure_bytes
 from pitchflow.session import fixed_partitions, streaming_session
 from pitchflow.sources.locations import Location
 from pitchflow.sources.warehouse import BY_MATCH, Warehouse
@@ -84,8 +84,16 @@ def start(
     apply_batch: Callable[[DataFrame, int], None],
     interval: str | None,
     output_mode: str = "append",
+    cache: bool = True,
 ) -> StreamingQuery:
-    """Start the stream that maintains `table`: every `interval`, or until the present input is used up."""
+    """Start the stream that maintains `table`: every `interval`, or until the present input is used up.
+
+    A stream without state that reads each batch only once or twice is faster without the `cache`.
+    """
+
+    def apply_uncached(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty() or not warehouse.has(table):
+            apply_batch(batch, batch_id)
 
     def apply_cached(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -100,7 +108,7 @@ def start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_cached)
+        .foreachBatch(apply_cached if cache else apply_uncached)
         .option("checkpointLocation", warehouse.folder("_progress", table))
         .trigger(**trigger)
         .start()
@@ -139,13 +147,17 @@ def merge_batch(
     batch_id: int,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     partition_by: Sequence[str] = BY_MATCH,
+    touched: DataFrame | None = None,
 ) -> None:
-    """Replace the partitions that a batch touches by `merge(stored rows, batch rows)`, once per batch."""
+    """Replace the partitions that a batch touches by `merge(stored rows, batch rows)`, once per batch.
+
+    Naming the `touched` partitions saves a pass over the rows.
+    """
     token = f"batch {batch_id}"
     if not warehouse.has(table):
         warehouse.replace(table, _clustered(rows, partition_by), partition_by, token)
     elif not warehouse.has(table, token):
-        merged = merge(warehouse.read_matches(table, rows, partition_by), rows)
+        merged = merge(warehouse.read_matches(table, rows if touched is None else touched, partition_by), rows)
         warehouse.rewrite(table, _clustered(merged, partition_by), token=token)
 
 
@@ -183,26 +195,6 @@ def log_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int,
     return log
 
 
-def renew_runs(
-    warehouse: Warehouse, table: str, stale: DataFrame, pieces: DataFrame, join_up: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Keep a table of runs, in which one late row can renumber the rest of a match. Safe to repeat.
-
-    The runs within each block are kept in `<table>_pieces`. The new `pieces` replace those of the `stale`
-    blocks, and then `join_up` makes the runs of these matches from their pieces, without any input row.
-    """
-    store = f"{table}_pieces"
-    warehouse.recover(store)
-    blocks = broadcast_if_small(stale.withColumnRenamed(LOG_BLOCK, BLOCK))
-    pieces = pieces.join(blocks, blocks.columns, "left_semi")
-    if warehouse.has(store):
-        kept = warehouse.read_matches(store, stale).join(blocks, blocks.columns, "left_anti")
-        warehouse.rewrite(store, cluster_by_match(pieces.unionByName(kept)))
-    else:
-        warehouse.replace(store, cluster_by_match(pieces), BY_MATCH)
-    warehouse.put_partitions(table, cluster_by_match(join_up(warehouse.read_matches(store, stale))))
-
-
 def _file_stream(rows: DataFrame, folder: str, files_per_batch: int) -> DataFrame:
     reader = streaming_session(rows.sparkSession).readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -1,6 +1,6 @@
 """Streams over the tracking feed. `interval` and `max_delay` are explained in `runner`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +18,7 @@ from pitchflow.session import materialize
 from pitchflow.sources.schemas import POSITIONS
 from pitchflow.sources.warehouse import Warehouse
 from pitchflow.streaming import runner
+from pitchflow.streaming.history import Log, extend_log, renew_runs
 
 # The tables that these streams maintain.
 LIVE_POSITIONS = "live_positions"
@@ -140,33 +141,43 @@ def possession_zones(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # A block's last frame is also logged with the next block, whose first frame looks back at it.
         rows = batch.withColumn(runner.LOG_BLOCK, overlapping_blocks(F.col("frame_id"), config.block_frames, 1))
-        log = runner.log_batch(warehouse, LIVE_STAGES, rows, batch_id)
-        openings = warehouse.read_matches(log, batch).where(_is_logged_opening(config))
-        stale = rows.select(*runner.BY_BLOCK)
-        if batch_id and not batch.where(is_opening(config)).isEmpty():
-            before = attack_directions(openings.where(F.col(runner.BATCH) != batch_id), match_info, config)
-            now = attack_directions(openings, match_info, config)
-            turned = now.join(before, [*TEAM_HALF, "attacking_direction"], "left_anti")
-            stale = stale.union(warehouse.read_matches(log, turned, SECTION).select(*runner.BY_BLOCK))
-        stale = materialize(stale.distinct())
-
-        history = warehouse.read_matches(log, stale, runner.BY_BLOCK)
-        held = holder_states(frame_states(history, match_info, config, openings=openings), config)
-        runner.renew_runs(warehouse, LIVE_STAGES, stale, gold.stage_pieces(held, config), stages)
+        touched = materialize(rows.groupBy(*runner.BY_BLOCK).agg(F.bool_or(is_opening(config)).alias("opens")))
+        stale = touched.select(*runner.BY_BLOCK)
+        log = extend_log(warehouse, f"{LIVE_STAGES}_input", rows, stale, batch_id)
+        opened = touched.where("opens")
+        if batch_id and not opened.isEmpty():
+            untouched = materialize(log.keys_of(opened).join(stale, list(runner.BY_BLOCK), "left_anti"))
+            if not untouched.isEmpty():
+                stale = materialize(stale.union(_turned_blocks(log, untouched, batch_id, match_info, config)))
+
+        frames = frame_states(log.read(stale), match_info, config, openings=_logged_openings(log, stale, config))
+        pieces = gold.stage_pieces(holder_states(frames, config), config)
+        renew_runs(warehouse, LIVE_STAGES, stale, pieces, batch_id, stages)
 
     def stages(pieces: DataFrame) -> DataFrame:
         return gold.pack_metrics(gold.stages_from_pieces(pieces, config))
 
     needed = select_entities(positions, "non_referee").drop("z", "acceleration", "m_flag")
-    return runner.start(needed, warehouse, LIVE_STAGES, apply_batch, interval)
+    return runner.start(needed, warehouse, LIVE_STAGES, apply_batch, interval, cache=False)
 
 
-def _is_logged_opening(config: Config) -> Column:
-    """Whether a logged row is an opening frame in its own block. Only those blocks are then read."""
+def _turned_blocks(log: Log, blocks: DataFrame, batch_id: int, match_info: DataFrame, config: Config) -> DataFrame:
+    """Those `blocks` that have rows of a half in which the batch changed a team's direction."""
+    openings = _logged_openings(log, blocks, config)
+    before = attack_directions(openings.where(F.col(runner.BATCH) != batch_id), match_info, config)
+    now = attack_directions(openings, match_info, config)
+    turned = materialize(now.join(before, [*TEAM_HALF, "attacking_direction"], "left_anti").select(*SECTION))
+    halves = log.read(blocks.join(turned, "match_id", "left_semi")).select(*SECTION, runner.LOG_BLOCK).distinct()
+    return halves.join(turned, list(SECTION), "left_semi").select(*runner.BY_BLOCK).distinct()
+
+
+def _logged_openings(log: Log, matches: DataFrame, config: Config) -> DataFrame:
+    """The opening frames of these matches, each from its own block. Only those blocks are read."""
     blocks = {
         frame // config.block_frames
         for start in config.half_starts.values()
         for frame in range(start, start + config.opening_span + 1)
     }
-    logged_in = F.col(runner.LOG_BLOCK)
-    return logged_in.isin(blocks) & (logged_in == frame_block(config)) & is_opening(config)
+    logged_in = F.explode(F.lit(sorted(blocks)).cast("array<long>")).alias(runner.LOG_BLOCK)
+    rows = log.read(matches.select("match_id", logged_in))
+    return rows.where((F.col(runner.LOG_BLOCK) == frame_block(config)) & is_opening(config))

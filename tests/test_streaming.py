@@ -23,7 +23,16 @@ from pitchflow.streaming import events, runner, tracking
 from pitchflow.streaming.catalog import start_stream
 from tests import builders
 from tests.builders import ball
-from tests.support import assert_same_rows, expected_rows, in_background, reopened, run_job, stored_files, values
+from tests.support import (
+    assert_same_rows,
+    expected_rows,
+    in_background,
+    reopened,
+    run_job,
+    stopping,
+    stored_files,
+    values,
+)
 
 SCHEMAS = {"raw_positions": schemas.POSITIONS, "match_events": EVENTS, "tracking_lines": schemas.LINE_ARCHIVE}
 
@@ -237,3 +246,32 @@ def test_simultaneous_matches_share_the_partitions_of_the_play_log(spark, wareho
     log = warehouse.read(f"{events.LIVE_SEQUENCES}_input")
     folders = {file.rpartition("/")[0] for file in log.inputFiles()}
     assert len(folders) == log.select(runner.LOG_BLOCK).distinct().count()
+
+
+def test_batches_of_many_matches_share_their_files_and_mix_with_small_ones(spark, warehouse, tmp_path):
+    names, delivered = [f"M{number}" for number in range(40)], {}
+    matches = builders.matches(spark, *map(builders.match, names))
+
+    def deliver(name: str, rows: list[dict]) -> None:
+        if name not in delivered:
+            builders.write_table(tmp_path / "raw_positions.parquet" / name, rows, schemas.POSITIONS)
+        delivered[name] = rows
+        feed = Dataset(spark, str(tmp_path)).stream("raw_positions")
+        tracking.possession_zones(feed, matches, reopened(warehouse)).awaitTermination()
+
+    def play(match_ids: list[str], *frames: int) -> list[dict]:
+        moments = [(frame, match_id) for frame in frames for match_id in match_ids]
+        keepers = [builders.position(frame, "H1", -45, match_id=match_id) for frame, match_id in moments]
+        return keepers + [ball(frame, 30, match_id=match_id) for frame, match_id in moments]
+
+    deliver("later", play(names, 29_999, 30_000))
+    quiet = stored_files(warehouse, tracking.LIVE_STAGES, "M0")
+    with stopping("_insert", tracking.LIVE_STAGES, after=True):
+        deliver("openings", play(names[2:], 10_000, 10_001))
+    deliver("one match", play(["M1"], 10_000, 29_998))
+
+    expected = stages_from_positions(builders.positions(spark, sum(delivered.values(), [])), matches)
+    assert_same_rows(unpack_metrics(warehouse.read(tracking.LIVE_STAGES)), expected)
+    assert stored_files(warehouse, tracking.LIVE_STAGES, "M0") == quiet
+    files = (tmp_path / "warehouse").rglob("*.parquet")
+    assert sum(tracking.LIVE_STAGES not in file.parts for file in files) < len(names)
