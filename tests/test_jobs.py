@@ -8,9 +8,9 @@ from unittest import mock
 
 import pytest
 
-from pitchflow import cli
+from pitchflow import Config, cli
 from pitchflow.operators.gold import stages_from_positions
-from pitchflow.plans import layers, loads, merges, tables
+from pitchflow.plans import deliveries, layers, loads, merges, tables
 from pitchflow.quality.columns import tracking_field_coverage
 from pitchflow.queries import layers as layer_queries
 from pitchflow.queries import stages as stage_queries
@@ -270,3 +270,32 @@ def test_command_line_lists_and_runs_queries(spark, data_root, tmp_path, capsys)
     with mock.patch.object(cli, "build_session", return_value=spark):
         cli.main(["query", "match_teams", str(data_root / "sf0.001"), "--output", str(tmp_path / "teams")])
     assert spark.read.parquet(str(tmp_path / "teams")).count() == 6
+
+
+def test_an_update_stores_a_short_match_in_one_file_and_still_cuts_a_long_one(spark, warehouse):
+    def halves(match_id: str, n_frames: int) -> list[dict]:
+        frames = [start + step for start in (10_000, 14_999, 29_999, 100_000) for step in range(n_frames)]
+        balls = [builders.ball(frame, 30, match_id=match_id) for frame in frames]
+        return balls + [position(frame, "H1", -45, match_id=match_id) for frame in frames]
+
+    short, long, config = halves("short", 2), halves("long", 10), Config(task_rows=100, block_partitions=16)
+    matches = builders.matches(spark, match("short"), match("long"))
+    layers.initialize(builders.positions(spark, short[:1]), matches, warehouse, config)
+    lines = builders.lines(spark, tracking_lines(short[1:]) + tracking_lines(long))
+    layers.refresh_changed_matches(lines, builders.files(spark, []), warehouse, config)
+
+    for table in (tables.POSITIONS, tables.BRONZE, tables.SILVER):
+        assert len(stored_files(warehouse, table, "short")) == 1
+        assert len(stored_files(warehouse, table, "long")) > 1
+    from_scratch = stages_from_positions(builders.positions(spark, short + long), matches)
+    assert_same_rows(layers.stored_stages(warehouse), from_scratch)
+
+
+def test_a_bulk_delivery_is_kept_in_columns_and_sorted_once(spark, capsys):
+    lines = builders.lines(spark, [*tracking_lines(short_match()), tracking_line([builders.ball(10_002, -30)]), "{"])
+    bulk, plain = deliveries.sort_bulk_tracking(lines), deliveries.sort_tracking(lines)
+    bulk.accepted.explain()
+    plan = capsys.readouterr().out
+    assert "ExistingRDD" not in plan and plan.count("Sort [") == 1
+    assert_same_rows(bulk.accepted, plain.accepted)
+    assert_same_rows(bulk.rejected, plain.rejected)
