@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _NAMES_PER_TASK = 5_000
 _NUMBER_WIDTH = 20
 _ROW_IN_TASK = 2**33 - 1
+_TASKS_PER_CORE = 4
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,9 +28,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder of UTF-8 XML, empty ones included: `file_id`, `file_name` and `xml_text`."""
     source = spark.read.text(folder, wholetext=True)
-    texts = source.selectExpr("_metadata.file_name", "value AS xml_text")
+    # Spark counts a file as 4 MB at least, and would give every later step a task for each few documents.
+    tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    texts = source.selectExpr("_metadata.file_name", "value AS xml_text").coalesce(tasks)
     # Spark lists empty files but gives no row for them. Without `content`, the binary source reads no file.
-    filled = spark.read.format("binaryFile").load(folder).select("_metadata.file_name")
+    filled = spark.read.format("binaryFile").load(folder).select("_metadata.file_name").coalesce(tasks)
     empty = _listed_files(source).exceptAll(filled).withColumn("xml_text", F.lit(""))
     return texts.union(empty).select(_natural_order("file_name").alias("file_id"), "*")
 

@@ -15,7 +15,7 @@ from pitchflow.quality.columns import tracking_field_coverage
 from pitchflow.queries import layers as layer_queries
 from pitchflow.queries import stages as stage_queries
 from pitchflow.sources import schemas
-from pitchflow.sources.folders import read_lines
+from pitchflow.sources.folders import read_documents, read_lines
 from pitchflow.sources.warehouse import TableError
 from tests import builders
 from tests.builders import (
@@ -299,3 +299,25 @@ def test_a_bulk_delivery_is_kept_in_columns_and_sorted_once(spark, capsys):
     assert "ExistingRDD" not in plan and plan.count("Sort [") == 1
     assert_same_rows(bulk.accepted, plain.accepted)
     assert_same_rows(bulk.rejected, plain.rejected)
+
+
+def test_loaded_positions_share_their_files_while_each_layer_has_a_partition_per_match(warehouse, tmp_path):
+    names = [f"M{number}" for number in range(6)]
+    jsonl = {f"{name}.jsonl": "\n".join(tracking_lines(short_match(name))) for name in names}
+    xml = {f"{name}.xml": sheet(name) for name in names}
+    folders = builders.write_folder(tmp_path / "jsonl", jsonl), builders.write_folder(tmp_path / "xml", xml)
+    report = layers.files_to_gold(*folders, warehouse, Config(block_partitions=2))
+
+    assert report.stored_rows[tables.POSITIONS] == 42 * len(names)
+    assert len(warehouse.read(tables.POSITIONS).inputFiles()) == 2
+    for table in (tables.BRONZE, tables.SILVER, *layers.GOLD_TABLES):
+        assert all(len(stored_files(warehouse, table, name)) == 1 for name in names)
+
+
+def test_many_small_documents_are_read_by_few_tasks(spark, tmp_path):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    texts = {f"{number}.xml": f"<a n='{number}'/>" for number in range(20 * cores)} | {"empty.xml": ""}
+    documents = read_documents(session, builders.write_folder(tmp_path / "xml", texts))
+    assert documents.rdd.getNumPartitions() <= 5 * cores
+    assert values(documents, "file_name", "xml_text") == sorted(texts.items())
